@@ -1,4 +1,4 @@
-"""Calendar attributes, period labels and decades."""
+"""Calendar attributes, period labels, decades and UTC times."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ MONTH_NAMES = (
     "December",
 )
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def calendar_columns(date: ColumnOrName) -> dict[str, Column]:
     """A date's year, month, day, quarter and full English month name, ready for ``withColumns``."""
@@ -40,3 +42,13 @@ def period_label(year: ColumnOrName, quarter: ColumnOrName) -> Column:
 def bucket(number: ColumnOrName, width: int = 10) -> Column:
     """The number rounded down to a multiple of the width; for a year, its decade."""
     return (F.floor(as_column(number) / width) * width).cast("int")
+
+
+def as_instant(utc_time: ColumnOrName) -> Column:
+    """A UTC time without a zone as a timestamp with one, whatever the session's time zone."""
+    return F.timestamp_seconds((as_column(utc_time) - F.expr(_EPOCH)).cast("decimal(20, 6)"))
+
+
+def as_utc_time(instant: ColumnOrName) -> Column:
+    """The reverse of ``as_instant``."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)

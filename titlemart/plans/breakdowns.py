@@ -1,13 +1,16 @@
 """The catalog by genre, country, decade and rating band. Every row stands alone, whatever its id."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.functions.labels import rating_band
+from titlemart.functions.labels import LOWEST_BAND, RATING_BANDS, rating_band
 from titlemart.functions.numeric import millionths, rounded_mean, rounded_ratio
 from titlemart.functions.parsing import award_nominations, award_wins
 from titlemart.functions.periods import bucket
 from titlemart.functions.text import distinct_items, first_item
+from titlemart.operators.itemsets import frequent_sets
 from titlemart.operators.joins import lookup
 from titlemart.operators.ordering import first_per_group
 from titlemart.operators.quantiles import value_counts, with_standing
@@ -111,3 +114,31 @@ def awards_by_rating_band(titles: DataFrame) -> DataFrame:
         F.expr("sum(wins * count) / sum(count) AS avg_wins"),
         F.expr("sum(nominations * count) / sum(count) AS avg_nominations"),
     )
+
+
+def genre_band_rules(titles: DataFrame, min_titles: int = 5, one_in: int = 1000) -> DataFrame:
+    """Frequent genre combinations of any size, and how strongly each points to a rating band.
+
+    A rule needs at least ``min_titles`` titles, and one in so many of all rated titles, in its band.
+    """
+    bands = [*RATING_BANDS, LOWEST_BAND]
+    banded = require(titles, "imdb_rating").withColumn("band", rating_band("imdb_rating"))
+    lists = materialize(banded.groupBy("genre").agg(*(F.count_if(F.col("band") == band).alias(band) for band in bands)))
+    band_sizes = lists.agg(*(F.zeroifnull(F.sum(band)) for band in bands)).first()
+    n_rated = sum(band_sizes)
+    min_count = max(min_titles, math.ceil(n_rated / one_in))
+    sets = frequent_sets(lists.withColumn("items", distinct_items("genre")), bands, min_count)
+
+    by_band = ", ".join(f"'{band}', {band}, bigint({size})" for band, size in zip(bands, band_sizes))
+    rules = sets.selectExpr(
+        "array_join(items, ',') AS genres",
+        f"{' + '.join(bands)} AS n_with_genres",
+        f"stack({len(bands)}, {by_band}) AS (rating_band, n_titles, n_in_band)",
+    )
+    return rules.where(F.col("n_titles") >= min_count).selectExpr(
+        "genres",
+        "rating_band",
+        "n_titles",
+        "n_titles / n_with_genres AS confidence",
+        f"n_titles / n_with_genres / (n_in_band / {n_rated}) AS lift",
+    )

@@ -1,6 +1,5 @@
 """The cleaning job: from a raw export, all text, to the typed CSV that the warehouse loads."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +13,7 @@ from titlemart.session import run_together
 from titlemart.sources.csv_files import CSV_TABLE, write_csv_files
 from titlemart.sources.store import Store
 
-log = logging.getLogger(__name__)
+UNREADABLE_VOTES_TABLE = "unreadable_votes"
 
 # The export's columns that become numbers or dates. The others stay text.
 PARSERS = {
@@ -86,12 +85,9 @@ def run_cleaning(raw: DataFrame, location: str, strict: bool = False) -> Cleanin
             raw.count,
             partial(staging.take, 3),
             partial(draft.write, CSV_TABLE, staging, write_csv_files),
-            partial(draft.write, "unreadable_votes", unreadable_votes),
+            partial(draft.write, UNREADABLE_VOTES_TABLE, unreadable_votes),
         ],
     )
     published = draft.publish()
-    report = CleaningReport(
-        published.folders(CSV_TABLE)[0], n_rows, dict(staging.dtypes), first_records, published.read("unreadable_votes")
-    )
-    log.info("%s", report)
-    return report
+    (folder,) = published.folders(CSV_TABLE)
+    return CleaningReport(folder, n_rows, dict(staging.dtypes), first_records, published.read(UNREADABLE_VOTES_TABLE))

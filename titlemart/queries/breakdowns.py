@@ -112,3 +112,8 @@ FROM counted GROUP BY rating_band
 def awards_by_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wins and nominations from the free-text awards column, by rating band."""
     return breakdowns.awards_by_rating_band(staged_titles(spark, data_dir))
+
+
+def genre_band_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent genre combinations and how strongly each points to a rating band."""
+    return breakdowns.genre_band_rules(staged_titles(spark, data_dir))

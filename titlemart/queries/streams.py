@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlemart.functions.periods import as_instant
 from titlemart.operators.moments import measure_scales
 from titlemart.queries import sql_parts as sql
 from titlemart.sources.scratch import materialize, scratch_path
 from titlemart.sources.store import Snapshot
 from titlemart.sources.tables import export_files, rating_readings, raw_titles, staged_titles, title_changes
 from titlemart.streaming import catalog, ratings
-from titlemart.streaming.feeds import as_instant, replay
+from titlemart.streaming.feeds import replay
 from titlemart.streaming.sink import StreamJob
 
 _READINGS = "(SELECT DISTINCT * FROM rating_readings)"

@@ -14,7 +14,7 @@ T = TypeVar("T")
 
 def start_session(app_name: str = "titlemart") -> SparkSession:
     """The session for command-line jobs. Master, memory and partition counts come from spark-submit."""
-    return (
+    return SparkSession.getActiveSession() or (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")

@@ -6,11 +6,13 @@ writer keep every character of a field.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from titlemart.functions.parsing import MISSING_MARKERS, null_if_missing
+from titlemart.functions.periods import as_utc_time
 from titlemart.sources.store import Store
 
 # The name under which a location publishes its CSV files.
@@ -46,13 +48,20 @@ def current_files(spark: SparkSession, location: str) -> str:
     return published.folders(CSV_TABLE)[0] if CSV_TABLE in published else location
 
 
+def _read(spark: SparkSession, location: str, multiline: bool, **options: object) -> DataFrame:
+    files = current_files(spark, location)
+    # Left to detect a CRLF line end by itself, Spark would also turn CRLF inside quotes into LF.
+    header = spark.read.text(files, lineSep="\n").first() if multiline else None
+    line_end = "\r\n" if header and header.value.endswith("\r") else None
+    return spark.read.csv(files, **_DIALECT, multiLine=multiline, lineSep=line_end, enforceSchema=False, **options)
+
+
 def read_text_csv(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
     """Every column as unchanged text under its header name. All files must share one header.
 
     Pass ``multiline=False`` if no field holds a line break: Spark can then split a large file among tasks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    return reader.csv(current_files(spark, location))
+    return _read(spark, location, multiline)
 
 
 def read_raw(
@@ -68,6 +77,18 @@ def read_typed(
     spark: SparkSession, location: str, schema: StructType | None = None, multiline: bool = True
 ) -> DataFrame:
     """Typed rows. A header or value that doesn't fit the schema fails the job; without one, types are inferred."""
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.csv(current_files(spark, location))
+    return _read(spark, location, multiline, schema=schema, inferSchema=schema is None, mode="FAILFAST")
+
+
+def read_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The small CSV files below a folder, one row for each with its whole text, since their layouts may differ.
+
+    A name is sent again in another subfolder. A file's id is a hash of its path, and it counts as delivered when it
+    was last modified.
+    """
+    return reader.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        as_utc_time("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("value").alias("content"),
+    )

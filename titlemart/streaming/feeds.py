@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from titlemart.functions.periods import as_instant
 from titlemart.operators.joins import estimated_bytes
 from titlemart.session import settings
+from titlemart.sources.csv_files import read_deliveries
 from titlemart.sources.store import Snapshot, Store
 from titlemart.streaming.sink import StreamJob
 
@@ -24,23 +26,8 @@ def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFr
 
 
 def watch_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files as they appear below a folder, one row for each. A name is sent again in a new subfolder."""
-    reader = spark.readStream.options(maxBytesPerTrigger=_BYTES_PER_BATCH, recursiveFileLookup=True)
-    return reader.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        (_epoch() + F.expr("INTERVAL 1 MICROSECOND * unix_micros(_metadata.file_modification_time)")).alias("delivered_at"),
-        F.col("value").alias("content"),
-    )
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-
-
-def as_instant(utc_time: str) -> Column:
-    """A UTC time without a zone as a timestamp with one, whatever the session's time zone."""
-    return F.timestamp_seconds((F.col(utc_time) - _epoch()).cast("decimal(20, 6)"))
+    """CSV files as they appear below a folder, in the form of ``read_deliveries``."""
+    return read_deliveries(spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH), folder)
 
 
 def drop_copies(stream: DataFrame, id_column: str, arrival: str = "arrived_at", horizon: str | None = None) -> DataFrame:
