@@ -37,7 +37,8 @@ def assert_maps(spark: SparkSession, function: Callable[[str], Column], cases: d
 def test_missing_markers_are_whole_and_case_sensitive(spark):
     cases = dict.fromkeys([None, *parsing.MISSING_MARKERS]) | {" N/A": " N/A", "none": "none", " ": " "}
     assert_maps(spark, parsing.null_if_missing, cases)
-    assert_maps(spark, lambda x: parsing.null_if_missing(x, ["?"]), {"?": None, "NA": "NA"})
+    assert_maps(spark, lambda x: parsing.null_if_missing(x, ["\\N", "'"]), {"\\N": None, "'": None, "NA": "NA"})
+    assert_maps(spark, lambda x: parsing.null_if_missing(x, []), {"": ""})
 
 
 def test_first_number_ignores_units(spark):

@@ -84,8 +84,9 @@ def test_a_failed_rebuild_or_append_leaves_the_old_warehouse(spark, first_load,
 def test_a_rebuild_keeps_nothing_old_yet_disturbs_no_reader(spark, first_load, second_load, root):
     old = build_warehouse(first_load, root)
     build_warehouse(second_load, root)
-    assert_same_rows(star.open_warehouse(spark, root).title_genres(), [("t2", "Comedy"), ("t2", "Drama")])
-    assert_same_rows(old.title_genres(), [("t1", "Drama"), ("t1", "Short")])
+    genres = "SELECT imdb_id, genre_name FROM bridge_title_genre FULL JOIN dim_genre USING (genre_sk)"
+    assert_same_rows(star.open_warehouse(spark, root).sql(genres), [("t2", "Comedy"), ("t2", "Drama")])
+    assert_same_rows(old.sql(genres), [("t1", "Drama"), ("t1", "Short")])
 
 
 def test_an_append_keeps_keys_and_files_and_happens_once(first_load, second_load, root):

@@ -9,3 +9,13 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """A column given by name or as an expression."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def sql_name(column: str) -> str:
+    """Any column name as SQL."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """Any text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

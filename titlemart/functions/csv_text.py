@@ -35,5 +35,4 @@ def fields(record: ColumnOrName) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's value."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"\z|"(")', "$1")).otherwise(field)

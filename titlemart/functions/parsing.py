@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from titlemart.functions import ColumnOrName, as_column
+from titlemart.functions import ColumnOrName, as_column, sql_name, sql_text
 from titlemart.functions.periods import MONTH_NAMES
 
 # Whole fields that exports write in place of a missing value.
@@ -56,10 +56,10 @@ LONG_DATE = DateLayout(rf"\A{_MONTH}{_GAP}{_DAY},{_GAP}{_YEAR}\z", 2, 1, MONTH_N
 SHORT_DATE = DateLayout(rf"\A{_DAY}{_GAP}{_MONTH}{_GAP}{_YEAR}\z", 1, 2, [name[:3] for name in MONTH_NAMES])
 
 
-def null_if_missing(text: ColumnOrName, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    """The text, or null where the whole of it is a missing marker."""
-    text = as_column(text)
-    return F.when(~text.isin(*markers), text)
+def null_if_missing(column: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """A column's text, or null where the whole of it is a missing marker."""
+    text = sql_name(column)
+    return F.expr(f"IF({text} IN ({', '.join(map(sql_text, markers))}), NULL, {text})" if markers else text)
 
 
 def _finite_double(text: Column) -> Column:

@@ -37,17 +37,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def pagerank(ties: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """(node, degree, score) from ties that have a ``weight`` and are listed in both directions. Scores average 1."""
-    nodes = ties.groupBy("src").agg(F.count("*").alias("degree"), F.sum("weight").alias("volume"))
-    edges = materialize(lookup(ties, nodes, ["src"]).select("src", "dst", F.expr("weight / volume AS share")))
-    hubs = [] if fits_broadcast(edges) else hot_keys(edges, ["src"])
-    next_score = ((1 - damping) + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-    degree, receiver = F.count("*").alias("degree"), F.col("dst").alias("src")
-    scores = nodes.select("src", "degree", F.lit(1.0).alias("score"))
-    for iteration in range(iterations):
-        if iteration and iteration % _ITERATIONS_BETWEEN_STORES == 0:
+    nodes = ties.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"), F.sum("weight").alias("volume"))
+    # Numbers are cheaper than names to shuffle and sort again and again. Storing them fixes them.
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    edges = lookup(ties, nodes.selectExpr("node AS src", "id", "volume"), ["src"])
+    edges = lookup(edges, nodes.selectExpr("node AS dst", "id AS receiver"), ["dst"])
+    edges = materialize(edges.selectExpr("id", "receiver", "weight / volume AS share"))
+    hubs = [] if fits_broadcast(edges) else hot_keys(edges, ["id"])
+
+    next_score = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.select("id", F.lit(1.0).alias("score"))
+    for iteration in range(1, iterations + 1):
+        scores = salted_join(edges, scores, ["id"], "inner", hubs).groupBy("receiver").agg(next_score).toDF("id", "score")
+        if iteration % _ITERATIONS_BETWEEN_STORES == 0:
             scores = materialize(scores)
-        scores = salted_join(edges, scores, ["src"], "inner", hubs).groupBy(receiver).agg(degree, next_score)
-    return scores.withColumnRenamed("src", "node")
+    return nodes.join(scores, "id").select("node", "degree", "score")
 
 
 def communities(ties: DataFrame, min_share: float = 0.1, max_levels: int = 30) -> DataFrame:

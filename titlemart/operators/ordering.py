@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from titlemart.functions import ColumnOrName
 from titlemart.sources.scratch import materialize
 
+# Spark counts the rows of a partition in the lower 33 bits of its increasing ids.
+_ROWS_PER_PARTITION_ID = 2**33
+
 
 def top_k(rows: DataFrame, by: ColumnOrName, k: int, ties: Sequence[str]) -> DataFrame:
     """The k rows with the largest value, ties going to the smallest ``ties`` columns. Nulls come last."""
@@ -51,14 +55,11 @@ def number_sorted(rows: DataFrame, name: str = "position", start: int = 0) -> Da
     Each partition numbers its own rows, and storing them fixes those numbers. One shift for each partition then
     makes them consecutive.
     """
-    numbered = materialize(
-        rows.withColumns({"_range": F.spark_partition_id(), "_number": F.monotonically_increasing_id()})
-    )
-    sizes = numbered.groupBy("_range").agg(F.min("_number"), F.count("*"))
-    shifts, position = {}, start
-    for range_no, first_number, n_rows in sorted(sizes.collect()):
-        shifts[range_no] = position - first_number
-        position += n_rows
-    by_range = [shifts.get(range_no, 0) for range_no in range(max(shifts, default=0) + 1)]
-    shift = F.get(F.from_json(F.lit(json.dumps(by_range)), "array<bigint>"), "_range")
-    return numbered.select((F.col("_number") + shift).alias(name), *rows.columns)
+    in_range = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID
+    numbered = materialize(rows.withColumns({"_range": F.spark_partition_id(), "_number": in_range}))
+    first_position = F.lit(start)
+    if len(numbered.inputFiles()) > 1:
+        sizes = dict(numbered.groupBy("_range").count().collect())
+        firsts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes))), initial=start)
+        first_position = F.get(F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>"), "_range")
+    return numbered.select((first_position + F.col("_number")).alias(name), *rows.columns)

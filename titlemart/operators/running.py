@@ -88,6 +88,8 @@ def order_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Or
     """Prepare rows for running aggregates. ``order`` must be unique within a group; ``by`` may be empty."""
     ranges = rows.withColumn(_GROUP, F.xxhash64(F.lit(0), *by)).repartitionByRange(_GROUP, *by, *order)
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    if len(sliced.inputFiles()) == 1:
+        return OrderedGroups(sliced, by, order, [])
     # A group that continues from an earlier slice is the first one in its slice.
     first_groups = sorted(sliced.groupBy(_SLICE).agg(F.min(_GROUP)).collect())
     return OrderedGroups(sliced, by, order, sorted({group for _, group in first_groups[1:]}))

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +19,15 @@ def require(rows: DataFrame, *columns: str) -> DataFrame:
     return reduce(lambda kept, name: kept.where(F.isnotnull(name)), columns, rows)
 
 
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once for each row.
+
+    After a plain ``withColumn``, Spark copies the expression into every filter that uses it. It never looks through
+    a generator, so the value is passed through one.
+    """
+    return rows.withColumn(name, F.explode(F.array(costly)))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same column names."""
     return reduce(DataFrame.unionByName, parts)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from titlemart.operators.joins import lookup
 from titlemart.operators.keyed_table import KeyedTable
 from titlemart.operators.ordering import latest_per_key
-from titlemart.operators.tabular import explode_distinct, require
+from titlemart.operators.tabular import explode_distinct, require, union_all
 from titlemart.plans.cleaning import clean_titles, cleaned
 from titlemart.schema import STAGING_COLUMNS
 from titlemart.session import run_together
 from titlemart.sources.scratch import materialize, scratch_scope
-from titlemart.sources.store import Draft, Snapshot, Store
+from titlemart.sources.store import Draft, Store
 
 # Of two changes or readings of a title, the one that is greater in these columns is the later.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -103,12 +103,11 @@ class GenreTotals:
     """Each genre's rated titles and mean rating at a location, updated from only the titles that changed.
 
     The summary counts titles by genre and rating. Counts can be taken back exactly, whereas a running sum of
-    ratings would drift.
+    ratings would drift. It is small, so every version of it is kept.
     """
 
     _COLUMNS = ("imdb_id", "genre", "imdb_rating")
     _SUMMARY = "rating_counts"
-    _HISTORY = "totals_by_batch"
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._store = Store(spark, location)
@@ -117,8 +116,7 @@ class GenreTotals:
         """Start over from these titles."""
         draft = self._store.draft()
         _start_catalog(draft, titles.select(*self._COLUMNS))
-        summary = draft.replace(self._SUMMARY, self._add_up(self._contributions(titles, 1)))
-        draft.write(self._HISTORY, self._totals(summary, None))
+        self._store_summary(draft, self._contributions(titles, 1), None)
         draft.publish()
 
     def apply(self, batch_month: date, changes: DataFrame) -> None:
@@ -135,7 +133,10 @@ class GenreTotals:
 
     def history(self) -> DataFrame:
         """The totals as they were after each batch."""
-        return require(self._store.snapshot().read(self._HISTORY), "batch_month")
+        summaries = require(self._store.snapshot().read(self._SUMMARY), "batch_month")
+        return summaries.groupBy("batch_month", "genre_name").agg(
+            F.sum("n").alias("n_titles"), F.expr("sum(imdb_rating * n) / sum(n) AS avg_rating")
+        )
 
     def _apply(self, batch_month: date, latest: DataFrame) -> None:
         before = self._store.snapshot()
@@ -146,9 +147,9 @@ class GenreTotals:
             merged = _merge_newer(draft, latest)
             replaced = lookup(_CATALOG.read(before), merged.select("imdb_id"), ["imdb_id"], "left_semi")
             added, removed = merged.where("NOT is_deleted"), replaced.where("NOT is_deleted")
-            difference = self._contributions(added, 1).unionByName(self._contributions(removed, -1))
-            summary = draft.replace(self._SUMMARY, self._add_up(before.read(self._SUMMARY).unionByName(difference)))
-        draft.append(self._HISTORY, self._totals(summary, batch_month))
+            summary = before.read(self._SUMMARY).where(F.col("version") == before.version).drop("version", "batch_month")
+            counts = union_all([summary, self._contributions(added, 1), self._contributions(removed, -1)])
+            self._store_summary(draft, counts, batch_month)
         draft.mark_applied(batch_month.isoformat())
         draft.publish()
 
@@ -157,15 +158,10 @@ class GenreTotals:
         by_genre = explode_distinct(require(titles, "imdb_rating"), "genre", "genre_name")
         return by_genre.select("genre_name", "imdb_rating", F.lit(sign).cast("bigint").alias("n"))
 
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("genre_name", "imdb_rating").agg(F.sum("n").alias("n")).where("n <> 0")
-
-    @staticmethod
-    def _totals(summary: DataFrame, batch_month: date | None) -> DataFrame:
-        return summary.groupBy(F.lit(batch_month).cast("date").alias("batch_month"), "genre_name").agg(
-            F.sum("n").alias("n_titles"), F.expr("sum(imdb_rating * n) / sum(n) AS avg_rating")
-        )
+    def _store_summary(self, draft: Draft, counts: DataFrame, batch_month: date | None) -> None:
+        summary = counts.groupBy("genre_name", "imdb_rating").agg(F.sum("n").alias("n")).where("n <> 0")
+        stamp = {"version": F.lit(draft.version), "batch_month": F.lit(batch_month).cast("date")}
+        draft.append(self._SUMMARY, summary.withColumns(stamp))
 
 
 class RatedCatalog:

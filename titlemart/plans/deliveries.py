@@ -9,7 +9,7 @@ from titlemart.functions import csv_text
 from titlemart.functions.parsing import null_if_missing
 from titlemart.operators.joins import lookup
 from titlemart.operators.ordering import latest_per_key
-from titlemart.operators.tabular import require
+from titlemart.operators.tabular import require, with_column_once
 from titlemart.schema import CATALOG_COLUMNS
 from titlemart.sources.scratch import materialize
 from titlemart.sources.store import Snapshot, Store
@@ -34,9 +34,7 @@ def check_files(files: DataFrame) -> DataFrame:
         .when(F.array_max("widths") > F.get("widths", 0), "long_record")
         .otherwise("accepted")
     )
-    # Spark can't move a filter below a generator, so filtering on the status doesn't repeat the work above.
-    judged = measured.withColumn("status", F.explode(F.array(status)))
-    return judged.selectExpr(
+    return with_column_once(measured, "status", status).selectExpr(
         *files.columns,
         "status",
         "bigint(IF(status = 'accepted', size(widths) - 1, NULL)) AS n_records",
@@ -56,16 +54,12 @@ def read_records(accepted_files: DataFrame, keep: Sequence[str] = ("file_id",))
     places = F.array(*(F.array_position("header", name) for name in CATALOG_COLUMNS)).cast("array<int>")
     located = headed.select(*keep, "records", places.alias("places"))
     records = located.select(*keep, "places", F.posexplode_outer("records").alias("record_no", "record"))
-    fielded = records.where("record_no > 0").withColumn("fields", F.explode(F.array(csv_text.fields("record"))))
-    picked = fielded.selectExpr(
-        *keep, "bigint(record_no) AS record_no", *(f"get(fields, places[{i}] - 1) AS {name}" for i, name in enumerate(CATALOG_COLUMNS))
+    fielded = with_column_once(records.where("record_no > 0"), "fields", csv_text.fields("record"))
+    picked = fielded.withColumn("fields", F.expr("transform(places, place -> get(fields, place - 1))"))
+    named = picked.withColumn("fields", F.transform("fields", csv_text.unquote)).selectExpr(
+        *keep, "bigint(record_no) AS record_no", *(f"fields[{i}] AS {name}" for i, name in enumerate(CATALOG_COLUMNS))
     )
-    unquoted = picked.withColumns({name: csv_text.unquote(F.col(name)) for name in CATALOG_COLUMNS})
-    return _without_markers(unquoted)
-
-
-def _without_markers(records: DataFrame) -> DataFrame:
-    return records.withColumns({name: null_if_missing(name) for name in CATALOG_COLUMNS})
+    return named.withColumns({name: null_if_missing(name) for name in CATALOG_COLUMNS})
 
 
 def ingest_files(files: DataFrame, location: str) -> Snapshot:

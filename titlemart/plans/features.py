@@ -22,17 +22,22 @@ _NUMBERS = {
     "runtime": lambda: F.log1p(_clip(F.col("runtime_min"), 0, 1000)),
     "release": lambda: _clip(F.col("year"), 1880, 2100) - 2000,
     "age": lambda: _clip(F.year("added_at") - F.col("year"), -5, 150),
-    "wins": lambda: F.log1p(_clip(award_wins("awards"), 0, 1000)),
-    "nominations": lambda: F.log1p(_clip(award_nominations("awards"), 0, 1000)),
+    "wins": lambda: F.log1p(F.least(award_wins("awards"), F.lit(1000))),
+    "nominations": lambda: F.log1p(F.least(award_nominations("awards"), F.lit(1000))),
 }
 _LABELS = {
-    "genres": lambda: F.coalesce(distinct_items("genre"), F.array()),
-    "country": lambda: F.array(first_item("country")),
-    "type": lambda: F.array("type"),
-    "certificate": lambda: F.array("rated"),
+    "genres": lambda: F.coalesce(distinct_items(F.lower("genre")), F.array()),
+    "country": lambda: _one_label("country", first_item("country")),
+    "type": lambda: _one_label("type", F.col("type")),
+    "certificate": lambda: _one_label("certificate", F.col("rated")),
 }
 
 
+def _one_label(kind: str, value: Column) -> Column:
+    """The comma keeps the label apart from every genre."""
+    return F.array(F.concat_ws(",", F.lit(kind), F.lower(F.coalesce(value, F.lit("")))))
+
+
 def _clip(number: Column, lowest: float, highest: float) -> Column:
     return F.when(number < lowest, lowest).when(number > highest, highest).otherwise(number)
 
@@ -48,12 +53,7 @@ def with_attributes(titles: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 
 def _labels(attributes: Sequence[str]) -> Column:
-    tagged = (
-        f"transform({attribute_column(name)}, label -> concat_ws('=', '{name}', lower(label)))"
-        for name in attributes
-        if name in _LABELS
-    )
-    return F.concat(*map(F.expr, tagged))
+    return F.concat(*(attribute_column(name) for name in attributes if name in _LABELS))
 
 
 @dataclass(frozen=True)

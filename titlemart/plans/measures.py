@@ -1,12 +1,12 @@
 """How the catalog's measures are distributed and how they go together."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.functions.numeric import pearson, round_to
+from titlemart.functions.numeric import round_to
+from titlemart.operators.correlations import pair_moments, pooled_correlations
 from titlemart.operators.joins import lookup
 from titlemart.operators.moments import measure_jointly
 from titlemart.operators.quantiles import centred_rank, quantile, value_counts, with_standing
@@ -44,18 +44,14 @@ def measure_summary(titles: DataFrame) -> DataFrame:
 
 
 def genre_correlation_matrix(titles: DataFrame) -> DataFrame:
-    """The correlation of every pair of measures within each genre, each over the titles that have both."""
-    pairs = (
-        F.struct(
-            F.lit(a).alias("measure_a"),
-            F.lit(b).alias("measure_b"),
-            F.regr_count(a, b).alias("n_pairs"),
-            round_to(pearson(a, b), 4).alias("correlation"),
-        )
-        for a, b in combinations(MEASURES, 2)
-    )
-    genres = explode_distinct(titles, "genre", "genre_name").groupBy("genre_name").agg(F.array(*pairs).alias("pairs"))
-    return genres.select("genre_name", F.inline("pairs"))
+    """The correlation of every pair of measures within each genre, each over the titles that have both.
+
+    Moments are taken once for each different genre list and then pooled, so titles aren't repeated for their genres.
+    """
+    by_list = materialize(pair_moments(require(titles, "genre"), ["genre"], MEASURES))
+    pooled = pooled_correlations(explode_distinct(by_list, "genre", "genre_name"), ["genre_name"])
+    named = pooled.withColumnsRenamed({"a": "measure_a", "b": "measure_b"})
+    return named.withColumn("correlation", round_to("correlation", 4))
 
 
 def rank_correlations(titles: DataFrame, measures: Sequence[str] = ("runtime_min", "imdb_votes", "metascore")) -> DataFrame:

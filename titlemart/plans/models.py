@@ -33,24 +33,26 @@ def _subset(target: str, unknown: str, test_from: date) -> Column:
     return F.when(F.isnull(target), unknown).when(F.col("added_at") >= test_from, "test").otherwise("train")
 
 
-def _with_estimate(titles: DataFrame, target: str, highest: float, attributes: Sequence[str]) -> DataFrame:
-    """Add a ridge regression's ``estimate`` of a score, learned from the train subset; null if that is empty.
+def _estimate(
+    titles: DataFrame, target: str, highest: float, attributes: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """The ``keep`` columns, among them ``subset`` and the target score, and a ridge regression's ``estimate`` of it.
 
-    The normal equations take one pass over the rows, where an iterative solver would take dozens.
+    The estimate is null if the train subset is empty. The normal equations are solved from sums over the rows, where
+    an iterative solver would need dozens of passes.
     """
     described = with_attributes(titles, attributes)
     training = described.where("subset = 'train'")
     if training.isEmpty():
-        return titles.withColumn("estimate", F.lit(None).cast("double"))
+        return titles.select(*keep, F.lit(None).cast("double").alias("estimate"))
 
     def on_scale(score: str) -> Column:
         return F.least(F.greatest(score, F.lit(0.0)), F.lit(highest))
 
-    encoder = fit_encoder(training, attributes)
-    examples = encoder.encode(training).select("features", on_scale(target).alias("label"))
-    model = LinearRegression(solver="normal", regParam=highest / 1000).fit(examples)
-    predicted = model.transform(encoder.encode(described))
-    return predicted.select(*titles.columns, round_to(on_scale("prediction"), 2).alias("estimate"))
+    encoded = materialize(fit_encoder(training, attributes).encode(described).select(*keep, "features"))
+    examples = encoded.where("subset = 'train'").select("features", on_scale(target).alias("label"))
+    predicted = LinearRegression(solver="normal", regParam=highest / 1000).fit(examples).transform(encoded)
+    return predicted.select(*keep, round_to(on_scale("prediction"), 2).alias("estimate"))
 
 
 def classify_bands(titles: DataFrame, location: str, test_from: date = TEST_FROM) -> Snapshot:
@@ -59,7 +61,8 @@ def classify_bands(titles: DataFrame, location: str, test_from: date = TEST_FROM
     The bands are ordered, so the model estimates the rating itself and takes that estimate's band.
     """
     split = titles.withColumn("subset", _subset("imdb_rating", "unrated", test_from))
-    predictions = _with_estimate(split, "imdb_rating", 10.0, [*_DESCRIPTIVE, "critics"]).select(
+    estimated = _estimate(split, "imdb_rating", 10.0, [*_DESCRIPTIVE, "critics"], ["record_id", "subset", "imdb_rating"])
+    predictions = estimated.select(
         "record_id",
         "subset",
         rating_band("imdb_rating").alias("actual_band"),
@@ -77,7 +80,7 @@ def classify_bands(titles: DataFrame, location: str, test_from: date = TEST_FROM
 def impute_metascore(titles: DataFrame, location: str, test_from: date = TEST_FROM) -> Snapshot:
     """Publish the catalog with missing critics' scores estimated and flagged, and the error on the test titles."""
     split = titles.withColumn("subset", _subset("metascore", "missing", test_from))
-    estimated = _with_estimate(split, "metascore", 100.0, [*_DESCRIPTIVE, "rating"])
+    estimated = _estimate(split, "metascore", 100.0, [*_DESCRIPTIVE, "rating"], split.columns)
     filled = estimated.withColumns(
         {
             "metascore": F.coalesce("metascore", "estimate"),
@@ -115,7 +118,7 @@ def rating_importances(titles: DataFrame, test_from: date = TEST_FROM, seed: int
 
     encoder = fit_encoder(training, _RANKED)
     forest = RandomForestRegressor(numTrees=16, maxDepth=7, minInstancesPerNode=10, seed=seed)
-    model = forest.fit(encoder.encode(training))
+    model = forest.fit(materialize(encoder.encode(training).select("features", "label")))
     variants = _with_each_attribute_shuffled(testing, sizes.get("test") or sizes["train"], seed)
     errors = model.transform(encoder.encode(variants)).groupBy("shuffled")
     rmse = dict(errors.agg(F.expr("sqrt(avg(pow(label - prediction, 2)))")).collect())

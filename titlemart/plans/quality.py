@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.functions.parsing import null_if_missing
-from titlemart.operators.tabular import small_table
+from titlemart.operators.tabular import small_table, with_column_once
 from titlemart.plans.cleaning import PARSERS, clean_titles, cleaned, is_unreadable
 from titlemart.schema import CONTENT_TYPES
 from titlemart.session import run_together
@@ -73,26 +73,21 @@ def parse_losses(raw: DataFrame) -> DataFrame:
 
 
 def _is_bad_number(column: str, highest: float = float("inf")) -> Column:
-    is_in_range = F.coalesce(cleaned(column).between(0, highest), F.lit(False))
-    return F.isnotnull(null_if_missing(column)) & ~is_in_range
+    number = F.coalesce(cleaned(column), F.lit(-1.0))
+    return F.isnotnull(null_if_missing(column)) & ~number.between(0, highest)
 
 
-def _broken_rules() -> Column:
-    """An array of (rule, raw_value) for the rules that a record breaks."""
-    rules = {
+def _rules() -> dict[str, tuple[str, Column]]:
+    """Each rule's column, and whether a record breaks it."""
+    return {
         "missing_id": ("imdb_id", F.isnull(cleaned("imdb_id"))),
         "missing_title": ("title", F.isnull(cleaned("title"))),
-        "unknown_type": ("type", ~cleaned("type").isin(*CONTENT_TYPES)),
+        "unknown_type": ("type", F.isnotnull(cleaned("type")) & ~F.col("type").isin(*CONTENT_TYPES)),
         "bad_added_at": ("added_at", is_unreadable("added_at")),
         "bad_votes": ("imdb_votes", _is_bad_number("imdb_votes")),
         "bad_rating": ("imdb_rating", _is_bad_number("imdb_rating", 10)),
         "bad_metascore": ("metascore", _is_bad_number("metascore", 100)),
     }
-    findings = (
-        F.when(is_broken, F.struct(F.lit(rule).alias("rule"), null_if_missing(column).alias("raw_value")))
-        for rule, (column, is_broken) in rules.items()
-    )
-    return F.array_compact(F.array(*findings))
 
 
 def validate_export(raw: DataFrame, location: str) -> Snapshot:
@@ -100,10 +95,16 @@ def validate_export(raw: DataFrame, location: str) -> Snapshot:
 
     Nothing is published unless the two tables add up to the input.
     """
-    spark = raw.sparkSession
-    judged = raw.withColumn("broken_rules", _broken_rules())
-    is_sound = F.size("broken_rules") == 0
-    outputs = {SOUND_TABLE: clean_titles(judged.where(is_sound)), QUARANTINE_TABLE: judged.where(~is_sound)}
+    spark, rules = raw.sparkSession, _rules()
+    judged = with_column_once(raw, "_breaks", F.array(*(is_broken for _, is_broken in rules.values())))
+    # A lambda also ends the generated method here. With the cleaning fused in, it is too long for the JVM to compile.
+    is_bad = F.exists("_breaks", lambda is_broken: is_broken)
+    findings = (
+        F.when(F.get("_breaks", place), F.struct(F.lit(rule).alias("rule"), null_if_missing(column).alias("raw_value")))
+        for place, (rule, (column, _)) in enumerate(rules.items())
+    )
+    quarantined = judged.where(is_bad).withColumn("broken_rules", F.array_compact(F.array(*findings))).drop("_breaks")
+    outputs = {SOUND_TABLE: clean_titles(judged.where(~is_bad)), QUARANTINE_TABLE: quarantined}
     draft = Store(spark, location).draft()
 
     def store(name: str) -> int:

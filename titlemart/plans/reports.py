@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from titlemart.functions.labels import outlier_class, rating_band
 from titlemart.functions.numeric import millionths, pearson, round_to, rounded_ratio
 from titlemart.functions.periods import bucket
-from titlemart.operators.dimensions import totals_through_bridge
 from titlemart.operators.moments import with_zscore
 from titlemart.operators.ordering import number_sorted, top_k
 from titlemart.operators.tabular import require, summarize, union_all
@@ -44,8 +43,7 @@ def with_rating_scores(titles: DataFrame) -> DataFrame:
 
 def genre_ratings(star: Star) -> DataFrame:
     """Every genre's mean rating. A title counts once for each bridge row that has its id."""
-    rated = require(star.titles(), "imdb_rating")
-    totals = totals_through_bridge(rated, star.title_genres(), "imdb_id", "genre_name", total=millionths("imdb_rating"))
+    totals = star.genre_totals(require(star.titles(), "imdb_rating"), total=millionths("imdb_rating"))
     return totals.select(
         "genre_name",
         rounded_ratio(F.col("total"), F.col("n_matches"), 2).alias("avg_rating"),
@@ -55,8 +53,7 @@ def genre_ratings(star: Star) -> DataFrame:
 
 def genre_type_matches(warehouse: Warehouse) -> DataFrame:
     """The matches of stored fact rows, rated or not and typed or not, with bridge rows, by genre and type."""
-    facts = warehouse.titles(TYPE, how="left")
-    return totals_through_bridge(facts, warehouse.title_genres(), "imdb_id", "genre_name", by=["type_name"])
+    return warehouse.genre_totals(warehouse.titles(TYPE, how="left"), by=["type_name"])
 
 
 def top_genres(star: Star, k: int = 10) -> DataFrame:

@@ -1,13 +1,15 @@
 """The catalog's star schema, and the two ways that reports can read it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from titlemart.functions.periods import calendar_columns
 from titlemart.functions.text import first_item, list_items
-from titlemart.operators.dimensions import Dimension, build_bridge, build_fact, with_dimensions
+from titlemart.operators.dimensions import Dimension, build_bridge, build_fact, totals_through_bridge, with_dimensions
 from titlemart.operators.tabular import require
 from titlemart.sources.store import MissingTableError, Snapshot, Store
 
@@ -54,8 +56,8 @@ class Star(Protocol):
     def titles(self, *dimensions: Dimension) -> DataFrame:
         """Fact rows with the columns of the given dimensions. A row with no member in one of them drops out."""
 
-    def title_genres(self) -> DataFrame:
-        """The bridge's rows as (imdb_id, genre_name)."""
+    def genre_totals(self, titles: DataFrame, by: Sequence[str] = (), **values: Column) -> DataFrame:
+        """``n_matches`` and sums over the matches of fact rows with the bridge, by ``genre_name`` and ``by``."""
 
 
 @dataclass(frozen=True)
@@ -71,9 +73,11 @@ class StagedStar:
             rows = dimension.with_attributes(dimension.with_member(require(rows, dimension.source)))
         return rows
 
-    def title_genres(self) -> DataFrame:
-        """See ``Star.title_genres``."""
-        return GENRE.with_member(self.staging).select("imdb_id", GENRE.member)
+    def genre_totals(self, titles: DataFrame, by: Sequence[str] = (), **values: Column) -> DataFrame:
+        """See ``Star.genre_totals``. Whole lists go through the join, and only their totals are split up."""
+        lists = totals_through_bridge(titles, self.staging, "imdb_id", GENRE.source, by, **values)
+        sums = (F.sum(name).alias(name) for name in ("n_matches", *values))
+        return GENRE.with_member(lists).groupBy(GENRE.member, *by).agg(*sums)
 
 
 @dataclass(frozen=True)
@@ -90,10 +94,10 @@ class Warehouse:
         """See ``Star.titles``. With ``how="left"`` rows without a member stay."""
         return with_dimensions(self.table(FACT_TABLE), {each: self.table(each.table) for each in dimensions}, how)
 
-    def title_genres(self) -> DataFrame:
-        """See ``Star.title_genres``."""
-        named = with_dimensions(self.table(BRIDGE_TABLE), {GENRE: self.table(GENRE.table)})
-        return named.select("imdb_id", GENRE.member)
+    def genre_totals(self, titles: DataFrame, by: Sequence[str] = (), **values: Column) -> DataFrame:
+        """See ``Star.genre_totals``."""
+        totals = totals_through_bridge(titles, self.table(BRIDGE_TABLE), "imdb_id", GENRE.key, by, **values)
+        return with_dimensions(totals, {GENRE: self.table(GENRE.table)}).select(GENRE.member, *by, "n_matches", *values)
 
     def sql(self, text: str) -> DataFrame:
         """Answer Spark SQL that names the seven tables. They stay registered as temporary views."""

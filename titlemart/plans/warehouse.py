@@ -1,6 +1,5 @@
 """The warehouse job: building, rebuilding, resuming and extending the stored star schema."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,7 +30,7 @@ class WarehouseBuild:
     whenever the input does. Readers keep seeing the earlier warehouse, if there is one, until ``finish`` returns.
     """
 
-    def __init__(self, titles: DataFrame, root: str, load_id: str) -> None:
+    def __init__(self, titles: DataFrame, root: str, load_id: str | None = None) -> None:
         self._titles = titles
         self._spark = titles.sparkSession
         self._load_id = load_id
@@ -62,13 +61,14 @@ class WarehouseBuild:
         )
         with scratch_scope(self._spark):
             run_together(self._spark, steps)
-        self._draft.mark_applied(self._load_id)
+        if self._load_id is not None:
+            self._draft.mark_applied(self._load_id)
         return Warehouse(self._draft.publish())
 
 
 def build_warehouse(titles: DataFrame, root: str, load_id: str | None = None) -> Warehouse:
     """Store the warehouse of cleaned titles in place of any earlier one. Give a ``load_id`` to be able to resume."""
-    return WarehouseBuild(titles, root, load_id or uuid.uuid4().hex).finish()
+    return WarehouseBuild(titles, root, load_id).finish()
 
 
 def append_to_warehouse(titles: DataFrame, root: str, load_id: str) -> Warehouse:

@@ -11,6 +11,14 @@ from titlemart.session import run_together
 # Findings that mean the warehouse is corrupt. The others only describe its data.
 FATAL_CHECKS = ("dangling_keys", "repeated_keys")
 
+# A value of each stored type as a (text, number) pair, so that all columns can be counted in one aggregate.
+_CELLS = {
+    "string": "{}, double(NULL)",
+    "double": "string(NULL), {}",
+    "bigint": "string(NULL), double({})",
+    "date": "string(NULL), double(unix_date({}))",
+}
+
 _NULL_CHECKS = {
     "fact_no_type": "type_sk",
     "fact_no_time": "time_sk",
@@ -36,14 +44,15 @@ def describe(warehouse: Warehouse) -> DataFrame:
     columns = [(name, column) for name, table in tables.items() for column in table.columns]
 
     def cells(name: str) -> DataFrame:
-        pairs = (f"{columns.index((name, column))}, CAST({column} AS STRING)" for column in tables[name].columns)
-        return tables[name].selectExpr(f"stack({len(tables[name].columns)}, {', '.join(pairs)}) AS (column_no, value)")
+        triples = [f"{columns.index((name, column))}, {_CELLS[kind].format(column)}" for column, kind in tables[name].dtypes]
+        return tables[name].selectExpr(f"stack({len(triples)}, {', '.join(triples)}) AS (column_no, text, number)")
 
-    counts = union_all(map(cells, tables)).groupBy("column_no", "value").count()
+    counts = union_all(map(cells, tables)).groupBy("column_no", "text", "number").count()
+    is_null = F.isnull("text") & F.isnull("number")
     figures = counts.groupBy("column_no").agg(
         F.sum("count").alias("n_rows"),
-        F.sum(F.when(F.isnull("value"), F.col("count"))).alias("n_null"),
-        F.count("value").alias("n_distinct"),
+        F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
+        F.count_if(~is_null).alias("n_distinct"),
     )
     names = small_table(
         figures.sparkSession,

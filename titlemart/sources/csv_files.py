@@ -69,8 +69,7 @@ def read_raw(
 ) -> DataFrame:
     """Like ``read_text_csv``, with missing markers turned into nulls."""
     text = read_text_csv(spark, location, multiline)
-    quoted = {name: F.col("`" + name.replace("`", "``") + "`") for name in text.columns}
-    return text.select([null_if_missing(column, markers).alias(name) for name, column in quoted.items()])
+    return text.select([null_if_missing(name, markers).alias(name) for name in text.columns])
 
 
 def read_typed(

@@ -2,7 +2,12 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write rows into a new folder. It gets no success marker, as nobody learns its name before it is complete."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
 
 
 class FileSystem:

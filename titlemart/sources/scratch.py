@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemart.sources.files import FileSystem
+from titlemart.sources.files import FileSystem, write_parquet
 
 _application_folders: dict[str, str] = {}
 _application_folders_lock = threading.Lock()
@@ -58,5 +58,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back: lineage is cut and Spark learns their true size."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

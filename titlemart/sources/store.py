@@ -18,7 +18,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from titlemart.sources.files import FileSystem
+from titlemart.sources.files import FileSystem, write_parquet
 
 Writer = Callable[[DataFrame, str], None]
 
@@ -27,10 +27,6 @@ class MissingTableError(LookupError):
     """A table was asked for that has not been published."""
 
 
-def _write_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.parquet(folder)
-
-
 class Store:
     """A folder of published tables."""
 
@@ -108,7 +104,7 @@ class Snapshot:
 class Draft(Snapshot):
     """A version in the making. It sees its own writes; nobody else does until ``publish``."""
 
-    def write(self, name: str, rows: DataFrame, writer: Writer = _write_parquet) -> None:
+    def write(self, name: str, rows: DataFrame, writer: Writer = write_parquet) -> None:
         """Make the rows the table's whole content, in the writer's file format."""
         folder = f"{name}/v-{self.version}-{uuid.uuid4().hex}"
         writer(rows, f"{self.store.root}/{folder}")
@@ -131,8 +127,12 @@ class Draft(Snapshot):
         self._tables[name] = {**earlier, "folders": earlier["folders"] + self._tables[name]["folders"]}
         return added
 
-    def replace_once(self, name: str, load_id: str, make_rows: Callable[[], DataFrame]) -> DataFrame:
-        """Like ``replace``, but take over the table if an earlier attempt at the same load finished it."""
+    def replace_once(self, name: str, load_id: str | None, make_rows: Callable[[], DataFrame]) -> DataFrame:
+        """Like ``replace``, but take over the table if this draft or an earlier attempt at a named load made it."""
+        if name in self:
+            return self.read(name)
+        if load_id is None:
+            return self.replace(name, make_rows())
         receipt = f"{self.store.root}/_loads/load-{quote(load_id, safe='')}/{name}.json"
         if self.store.files.exists(receipt):
             self._tables[name] = json.loads(self.store.files.read_text(receipt))
