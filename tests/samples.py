@@ -29,7 +29,7 @@ SCHEMAS = {
 
 # Eight records whose reports were worked out by hand.
 SMALL_EXPORT = f'''{",".join(schema.CATALOG_COLUMNS)}
-t1,Alpha,movie,PG,1999,31 Mar 1999,"November 12, 2019",97 min,"Comedy, Drama",D1,English,"USA, UK",70,8.0,"283,945",1 win
+t1,Alpha,movie,PG,1999,31 Mar 1999,"November 12, 2019",97 min,"Comedy, Drama",D1,English,"USA, UK",70,8.0,"283,945",
 t2,Beta,series,TV-Y,2018–,01 Oct 2018,"January 1, 2020",7 min,Animation,N/A,English,Australia,N/A,6.5,900,N/A
 t3,"Gamma, the ""long"" cut",movie,G,1937,N/A,"November 12, 2019",1 h 30 min,"Drama,Drama",D2,English,UK,55,5.0,"1,000",
 t4,Delta,episode,N/A,2008–2020,TBA,"February 30, 2019",unknown,"Comedy,",D3,French,N/A,40,4.9,50,N/A
@@ -59,6 +59,7 @@ _TITLES = (
 _GENRES = ("Drama", " Drama", f"Drama{NO_BREAK_SPACE}", "drama", "Comedy", "Short", "\tShort", "Sci Fi", "", " ")
 _COUNTRIES = ("Aland", " Aland ", "aland", "Borovia", f"{WIDE_SPACE}Borovia", "Costa Luna", "")
 _PEOPLE = ("House Name",) * 8 + tuple(f"Person {number}" for number in range(14)) + (" Person 1", "", "N/A")
+_AWARDS = ("Won 2 Tin Comets. Another 3 wins & 1 nomination.", "NOMINATED FOR 12 Owls.", "Many wins")
 _RAW_FIELDS = {
     "year": ("1999", "2018–", "2008–2020", "2011-2012", " 2019 ", "2020–2001", "2031–", "c. 1987", "99", "19990101"),
     "released_at": ("05 Mar 1999", "5 MAR 1999", "7  Feb\t1940", "31 Apr 2001", "5 March 1999", "29 Feb 2000", "TBA"),
@@ -139,7 +140,8 @@ def _with_copies(draw: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _title_id(draw: random.Random) -> str:
-    return "hot" if draw.random() < 0.3 else draw.choice(("t{}", "t{}", "t{}", "T{}", "t{} ")).format(draw.randrange(50))
+    spelling = draw.choice(("t{}", "t{}", "t{}", "T{}", "t{} ")) if draw.random() >= 0.3 else None
+    return spelling.format(draw.randrange(50)) if spelling else "hot"
 
 
 def _texts(draw: random.Random) -> dict:
@@ -152,7 +154,7 @@ def _texts(draw: random.Random) -> dict:
         "director": _some(draw, _PEOPLE[:-1]),
         "language": "Alandic",
         "country": _some(draw, _COUNTRIES),
-        "awards": draw.choice(("Won 2 Tin Comets. Another 3 wins & 1 nomination.", "NOMINATED FOR 12 Owls.", "Many wins")),
+        "awards": draw.choice(_AWARDS),
     }
 
 
@@ -177,7 +179,8 @@ def _raw_record(draw: random.Random) -> dict:
 
 def _times(draw: random.Random) -> tuple[datetime, datetime]:
     """When something happened and arrived. Times repeat, and some fall in New York's skipped hour of 9 March."""
-    happened = datetime(2025, 3, 9) + timedelta(days=draw.choice((-40, -12, -7, -1, 0, 0, 6)), minutes=30 * draw.randrange(7))
+    day = datetime(2025, 3, 9) + timedelta(days=draw.choice((-40, -12, -7, -1, 0, 0, 6)))
+    happened = day + timedelta(minutes=30 * draw.randrange(7))
     return happened, happened + timedelta(seconds=draw.choice((-5, 0, 0.25, 3600, 3600.000001, 9000, 10800, 2e6)))
 
 
@@ -185,8 +188,9 @@ def _change(draw: random.Random, change_id: int) -> dict:
     kind = draw.choice(("upsert", "upsert", "upsert", "upsert", "delete", "patch"))
     record = _raw_record(draw)
     if draw.random() < 0.6:
-        record |= {"title": "Same", "type": "movie", "rated": draw.choice(("", None)), "genre": "Drama", "country": None}
-    return {"change_id": change_id, "change_kind": kind, **dict(zip(("changed_at", "arrived_at"), _times(draw))), **record}
+        record.update(title="Same", type="movie", rated=draw.choice(("", None)), genre="Drama", country=None)
+    changed_at, arrived_at = _times(draw)
+    return {"change_id": change_id, "change_kind": kind, "changed_at": changed_at, "arrived_at": arrived_at, **record}
 
 
 def _reading(draw: random.Random, reading_id: int) -> dict:

@@ -117,7 +117,8 @@ def test_forecast(spark, data_dir, titles):
 
 @pytest.mark.parametrize(("last_month", "n_rows"), [(date(2021, 12, 1), 0), (date(2022, 1, 1), 12)])
 def test_a_forecast_needs_two_years_after_the_launch(spark, last_month, n_rows):
-    titles = frame(spark, "staged_titles", [{"added_at": day, "genre": "Drama"} for day in (date(2020, 1, 31), last_month)])
+    days = (date(2020, 1, 31), last_month)
+    titles = frame(spark, "staged_titles", [{"added_at": day, "genre": "Drama"} for day in days])
     assert len(additions_forecast(titles).collect()) == n_rows
 
 
@@ -147,14 +148,18 @@ def test_multivariate_outliers(spark, data_dir, titles):
     rows, values = brute_force.measured(titles, ["runtime_min", "metascore", "imdb_rating", "log_votes"])
     gaps = values - values.mean(axis=0)
     distances = (gaps @ np.linalg.inv(np.cov(values.T)) * gaps).sum(axis=1)
-    expected = [(row["record_id"], row["title"], distance) for row, distance in zip(rows, distances) if distance > 18.47]
+    expected = [(row["record_id"], row["title"], each) for row, each in zip(rows, distances) if each > 18.47]
     assert expected
     assert_same_rows(outliers.multivariate_outliers(spark, data_dir), expected)
 
 
 def test_degenerate_measures(spark):
     titles = spark.range(1, 60).selectExpr(
-        "id AS record_id", "'x' AS title", "id * 1D AS runtime_min", "id * 7D % 13 AS metascore", "id * id * 1D AS imdb_votes"
+        "id AS record_id",
+        "'x' AS title",
+        "id * 1D AS runtime_min",
+        "id * 7D % 13 AS metascore",
+        "id * id * 1D AS imdb_votes",
     )
     constant = titles.selectExpr("*", "6.1D AS imdb_rating")
     assert_same_rows(measure_plans.rating_regression(constant).drop("term"), [(6.1, None, 59)] + [(0.0, None, 59)] * 3)

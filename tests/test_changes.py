@@ -56,7 +56,12 @@ def test_genre_totals_take_back_what_changes_remove(spark, tmp_path):
     totals.apply(march, change(3, 10, "upsert", genre="Short", imdb_rating="9"))
     assert_same_rows(
         totals.history(),
-        [(january, "Drama", 2, 5e29), (january, "Short", 1, 1e30), (february, "Drama", 1, 6.1), (march, "Drama", 1, 6.1)],
+        [
+            (january, "Drama", 2, 5e29),
+            (january, "Short", 1, 1e30),
+            (february, "Drama", 1, 6.1),
+            (march, "Drama", 1, 6.1),
+        ],
     )
 
 

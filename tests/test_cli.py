@@ -8,7 +8,6 @@ from tests.comparing import assert_same_rows
 from tests.samples import SMALL_EXPORT, frame
 from titlemart.cli import main
 from titlemart.plans import charts, deliveries, quality, reports
-from titlemart.plans.changes import StoredCatalog
 from titlemart.sources.store import Store
 
 
@@ -81,26 +80,35 @@ def test_profile_and_validate(titlemart, export, published, tmp_path):
     assert tables.read(quality.SOUND_TABLE).count() == 5
     assert_same_rows(
         tables.read(quality.QUARANTINE_TABLE).select("title", "rated", "broken_rules.rule"),
-        [("Delta", "N/A", ["bad_added_at"]), ("Zeta", "PG", ["missing_id"]), (None, None, ["missing_id", "missing_title"])],
+        [
+            ("Delta", "N/A", ["bad_added_at"]),
+            ("Zeta", "PG", ["missing_id"]),
+            (None, None, ["missing_id", "missing_title"]),
+        ],
     )
 
 
-@pytest.mark.parametrize(("command", "table"), [("ingest", "delivered_records"), ("stream-deliveries", "delivered_staging")])
+@pytest.mark.parametrize(
+    ("command", "table"), [("ingest", "delivered_records"), ("stream-deliveries", "delivered_staging")]
+)
 def test_a_folder_of_deliveries(titlemart, export, published, tmp_path, command, table):
     (export.parent / "broken.csv").write_text('"cut off')
     titlemart(command, export.parent, tmp_path / "out")
     tables = published(tmp_path / "out")
     assert tables.read(table).count() == 8
-    assert_same_rows(tables.read(deliveries.REJECTED_TABLE).select("file_name", "reason"), [("broken.csv", "bad_quoting")])
+    rejected = tables.read(deliveries.REJECTED_TABLE)
+    assert_same_rows(rejected.select("file_name", "reason"), [("broken.csv", "bad_quoting")])
 
 
-def test_merging_changes(spark, titlemart, export, tmp_path):
+def test_merged_changes_reach_the_warehouse(spark, titlemart, export, published, tmp_path):
     deletion = {"change_kind": "delete", "imdb_id": "t1", "changed_at": datetime(2025, 1, 1)}
     frame(spark, "title_changes", [deletion]).write.parquet(str(tmp_path / "changes"))
     titlemart("clean", export, tmp_path / "clean")
     titlemart("load-catalog", tmp_path / "clean", tmp_path / "catalog")
     titlemart("merge", tmp_path / "changes", tmp_path / "catalog")
-    assert StoredCatalog(spark, str(tmp_path / "catalog")).titles().count() == 7
+    titlemart("compact", tmp_path / "catalog")
+    titlemart("build", tmp_path / "catalog", tmp_path / "warehouse")
+    assert published(tmp_path / "warehouse").read("fact_titles").count() == 7
 
 
 def test_a_query_by_name(titlemart, odd_dir):

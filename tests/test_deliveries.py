@@ -53,7 +53,8 @@ def test_diff(spark, data_dir):
 
 
 def test_the_stream_keeps_each_names_last_sound_delivery(spark, data_dir):
-    sound = [file for file in in_delivery_order(data_dir) if brute_force.read_delivery(file["content"])[0] == "accepted"]
+    files = in_delivery_order(data_dir)
+    sound = [file for file in files if brute_force.read_delivery(file["content"])[0] == "accepted"]
     in_force = {file["file_name"]: file for file in sound}
     expected = [(*place, *brute_force.clean(record)) for *place, record in numbered_records(in_force.values())]
     assert_same_rows(streams.stream_export_files(spark, data_dir), expected)

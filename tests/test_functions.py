@@ -42,7 +42,7 @@ def test_missing_markers_are_whole_and_case_sensitive(spark):
 
 
 def test_first_number_ignores_units(spark):
-    cases = {"97 min": 97, "1 h 30 min": 1, "1,080 min": 1, "unknown": None, "٩٧ min": None, "9" * 400: None, None: None}
+    cases = {"97 min": 97, "1 h 30 min": 1, "1,080 min": 1} | dict.fromkeys(["unknown", "٩٧ min", "9" * 400, None])
     assert_maps(spark, parsing.first_number, cases)
 
 
@@ -64,13 +64,15 @@ def test_grouped_number(spark):
 
 def test_long_dates(spark):
     readable = ["May 1, 2020", "May 01, 2020", "mAY 1, 2020", f"May{NO_BREAK_SPACE} 1,\t2020"]
-    unreadable = ["February 30, 2019", "Nov 12, 2019", "May 1, 20", " May 1, 2020", "May 1, 2020\n", "2020-05-01", "2020"]
-    cases = dict.fromkeys(readable, date(2020, 5, 1)) | dict.fromkeys([*unreadable, "May 0, 2020", "May 1, 0000", None])
+    unreadable = ["Nov 12, 2019", "May 1, 20", " May 1, 2020", "May 1, 2020\n", "2020-05-01", "2020", None]
+    impossible = ["February 30, 2019", "May 0, 2020", "May 1, 0000"]
+    cases = dict.fromkeys(readable, date(2020, 5, 1)) | dict.fromkeys(unreadable + impossible)
     assert_maps(spark, lambda x: parsing.parse_date(x, parsing.LONG_DATE), cases)
 
 
 def test_short_dates(spark):
-    cases = {"5 Mar 1999": date(1999, 3, 5), "29 FEB 2000": date(2000, 2, 29), "29 Feb 1900": None, "5 March 1999": None}
+    cases = {"5 Mar 1999": date(1999, 3, 5), "29 FEB 2000": date(2000, 2, 29)}
+    cases |= dict.fromkeys(["29 Feb 1900", "5 March 1999"])
     assert_maps(spark, lambda x: parsing.parse_date(x, parsing.SHORT_DATE), cases)
 
 
@@ -156,8 +158,8 @@ def test_pearson_uses_complete_pairs_and_never_fails(spark, pairs, correlation):
 
 
 def test_rating_bands_include_their_bounds(spark):
-    cases = {8.0: "excellent", 7.9: "good", 6.5: "good", 6.4: "average", 5.0: "average", 4.9: "below_average", None: None}
-    assert_maps(spark, labels.rating_band, cases, "double")
+    cases = {8.0: "excellent", 7.9: "good", 6.5: "good", 6.4: "average", 5.0: "average", 4.9: "below_average"}
+    assert_maps(spark, labels.rating_band, cases | {None: None}, "double")
 
 
 def test_outlier_classes_exclude_their_bounds(spark):

@@ -24,7 +24,10 @@ def subset(row, target, unknown):
 def test_the_classifier_beats_the_commonest_band(spark, supplied_dir):
     titles = read_rows(supplied_dir, "staged_titles")
     found = models.rating_band_classifier(spark, supplied_dir).collect()
-    known = [(row["record_id"], subset(row, "imdb_rating", "unrated"), brute_force.band(row["imdb_rating"])) for row in titles]
+    known = [
+        (row["record_id"], subset(row, "imdb_rating", "unrated"), brute_force.band(row["imdb_rating"]))
+        for row in titles
+    ]
     assert_same_rows([row[:3] for row in found], known)
     assert all(row.predicted_band for row in found)
 
@@ -93,13 +96,15 @@ def test_the_ranked_model_beats_the_mean(spark, supplied_dir):
     ranking = models.rating_drivers(spark, supplied_dir).collect()
     titles = read_rows(supplied_dir, "staged_titles")
     assert sorted(row.importance_rank for row in ranking) == [1, 2, 3, 4, 5, 6]
-    assert ranking[0].model_rmse < np.std([row["imdb_rating"] for row in titles if subset(row, "imdb_rating", "") == "test"])
+    held_out = [row["imdb_rating"] for row in titles if subset(row, "imdb_rating", "unrated") == "test"]
+    assert ranking[0].model_rmse < np.std(held_out)
 
 
 def test_similar_titles_are_the_nearest(spark, data_dir):
     ids, points = brute_force.standardized_points(read_rows(data_dir, "staged_titles"))
     found, point_of = rows_of(models.similar_titles(spark, data_dir)), dict(zip(ids, points))
-    assert_same_rows([(a, n, gap) for a, n, _, gap in found], [(a, n, gap) for a, n, _, gap in brute_force.nearest(ids, points, 5)])
+    nearest = brute_force.nearest(ids, points, 5)
+    assert_same_rows([(a, n, gap) for a, n, _, gap in found], [(a, n, gap) for a, n, _, gap in nearest])
     assert_same_rows(found, [(a, n, b, float(np.linalg.norm(point_of[a] - point_of[b]))) for a, n, b, _ in found])
     assert len({(a, b) for a, _, b, _ in found if a != b}) == len(found)
 

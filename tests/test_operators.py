@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, permutations
 
 import numpy as np
 import pytest
@@ -58,11 +58,15 @@ def test_top_k_puts_nulls_last_and_breaks_ties(spark):
     assert rows_of(ordering.top_k(rows, "n", 3, ["name"])) == [(2, "b"), (2, None), (1, "c")]
 
 
-def test_running_aggregates_continue_across_slices(spark):
+@pytest.mark.parametrize("only_hot", [False, True])
+def test_running_aggregates_continue_across_slices(spark, only_hot):
     draw = random.Random(1)
-    rows = [(draw.choice(["hot", "hot", None, f"k{draw.randrange(30)}"]), at, draw.randrange(-9, 99)) for at in range(900)]
-    groups = running.order_groups(small_table(spark, rows, "key string, at int, value int"), ["key"], ["at"])
-    actual = groups.before(total=running.total("value"), top=running.greatest("value")).after(low=running.least("value"))
+    keys = ["hot"] * 60 + [None] * 30 + [f"k{number}" for number in range(30)]
+    rows = [(draw.choice(keys), at, draw.randrange(-9, 99)) for at in range(900)]
+    table = small_table(spark, rows, "key string, at int, value int")
+    groups = running.order_groups(table, ["key"], ["at"], joins.hot_keys(table, ["key"]) if only_hot else None)
+    actual = groups.before(total=running.total("value"), top=running.greatest("value"))
+    actual = actual.after(low=running.least("value"))
 
     expected = []
     for key, at, value in rows:
@@ -74,7 +78,8 @@ def test_running_aggregates_continue_across_slices(spark):
 
 
 def test_as_of_join_takes_the_last_version_up_to_the_instant(spark):
-    rows = small_table(spark, [("a", 9, 1), ("a", 10, 2), ("a", 25, 3), (None, 99, 4)], "key string, at int, row_id int")
+    rows = [("a", 9, 1), ("a", 10, 2), ("a", 25, 3), (None, 99, 4)]
+    rows = small_table(spark, rows, "key string, at int, row_id int")
     versions = [("a", 10, 8, "second"), ("a", 10, 7, "first"), ("a", 20, 5, "third"), (None, 1, 6, "nobody's")]
     versions = small_table(spark, versions, "key string, since int, version_id int, name string")
     matched = running.as_of_join(rows, versions, "key", ["at", "row_id"], ["since", "version_id"])
@@ -98,6 +103,13 @@ def test_pivot_averages_fills_and_keeps_case(spark):
     assert_same_rows(wide, [("q1", 1.0, 0.0, 3.0), ("q2", 0.0, 5.0, 0.0)])
 
 
+def test_ties_of_a_long_list_are_complete(spark):
+    lists = [list(range(150)), [3, 2], [2, 3], [7], [], None]
+    ties = graph.list_ties(small_table(spark, zip(lists), "members array<int>"), F.col("members"), weight=F.lit(1))
+    expected = Counter(pair for members in lists for pair in permutations(members or [], 2))
+    assert {(src, dst): weight for src, dst, weight in ties.collect()} == expected
+
+
 def test_components_follow_a_long_chain_and_a_large_star(spark):
     links = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 400)] + [(1000, 1001), (1001, 1000)]
     found = graph.connected_components(small_table(spark, links, "src bigint, dst bigint"))

@@ -25,7 +25,8 @@ def rated(spark, *ratings):
 
 
 def test_top_genres(star):
-    assert rows_of(reports.top_genres(star)) == [("Animation", 6.5, 1), ("Comedy", 6.45, 2), ("Drama", 6.0, 3), ("", 4.9, 1)]
+    expected = [("Animation", 6.5, 1), ("Comedy", 6.45, 2), ("Drama", 6.0, 3), ("", 4.9, 1)]
+    assert rows_of(reports.top_genres(star)) == expected
 
 
 def test_quarterly_additions(star):
@@ -90,7 +91,8 @@ def test_a_repeated_id_counts_once_for_each_pair_of_its_rows(spark):
 
 def test_the_class_goes_by_the_unrounded_score(spark):
     star = rated(spark, *[6.0] * 7, 4.0, 8.004)
-    assert rows_of(reports.top_outliers(star, 2).select("z_score", "outlier_class")) == [(2.0, "high"), (-2.0, "normal")]
+    furthest = reports.top_outliers(star, 2).select("z_score", "outlier_class")
+    assert rows_of(furthest) == [(2.0, "high"), (-2.0, "normal")]
     assert rows_of(charts.outlier_labels(star)) == [(8, "8.004", 2.0, "high")]
 
 

@@ -21,7 +21,8 @@ AWKWARD_TEXTS = ["".join(chars) for size in (1, 2, 3) for chars in product('a ,"
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
-    rows = [(text, 1e7 + 0.1, date(1500, 2, 28), text) for text in AWKWARD_TEXTS] + [(None,) * 4, ("N/A", None, None, "null")]
+    rows = [(text, 1e7 + 0.1, date(1500, 2, 28), text) for text in AWKWARD_TEXTS]
+    rows += [(None,) * 4, ("N/A", None, None, "null")]
     table = small_table(spark, rows, "first string, number double, day date, last string")
     write_csv(table, str(tmp_path))
     assert_same_rows(read_typed(spark, str(tmp_path), table.schema), rows)
@@ -68,7 +69,11 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
-    [("day,score\n,\n", "header does not conform"), ("score,day\nhigh,\n", "MALFORMED"), ("score,day\n1,May\n", "MALFORMED")],
+    [
+        ("day,score\n,\n", "header does not conform"),
+        ("score,day\nhigh,\n", "MALFORMED"),
+        ("score,day\n1,May\n", "MALFORMED"),
+    ],
 )
 def test_a_declared_schema_refuses_what_does_not_fit(spark, tmp_path, content, complaint):
     (tmp_path / "typed.csv").write_text(content)
@@ -88,6 +93,16 @@ def test_a_draft_is_invisible_and_a_snapshot_stays_readable(spark, tmp_path):
     assert (old.count(), store.snapshot().read("numbers").count()) == (1, 5)
 
 
+def test_consolidating_keeps_all_rows_and_spares_large_folders(spark, tmp_path):
+    draft = Store(spark, str(tmp_path)).draft()
+    for n_rows in (1, 5000, 2, 3):
+        draft.append("numbers", spark.range(n_rows, numPartitions=1))
+    largest = draft.folders("numbers")[1]
+    draft.consolidate("numbers", max_folders=3)
+    assert len(draft.folders("numbers")) == 2 and largest in draft.folders("numbers")
+    assert draft.publish().read("numbers").count() == 5006
+
+
 def test_unused_folders_are_those_replaced(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     save_table(spark.range(1), store.root, "numbers")

@@ -22,7 +22,8 @@ ALERTS = partial(ratings.outlier_alerts, baseline=Scale(6.5, 0.3))
 
 
 def daily_genre_ratings(readings):
-    titles = frame(readings.sparkSession, "staged_titles", [{"imdb_id": key, "genre": "A, B"} for key in ("hot", "t1", "t2")])
+    rows = [{"imdb_id": imdb_id, "genre": "A, B"} for imdb_id in ("hot", "t1", "t2")]
+    titles = frame(readings.sparkSession, "staged_titles", rows)
     return ratings.daily_genre_ratings(readings, ratings.genres_by_id(titles))
 
 
@@ -88,7 +89,10 @@ def test_each_late_reading_is_diverted_once(spark, odd_dir, tmp_path):
 def test_a_horizon_refuses_only_rows_that_first_arrived_before_it(spark, tmp_path):
     inbox, location = str(tmp_path / "inbox"), str(tmp_path / "alerts")
     for arrivals in ({1: 1, 2: 20}, {1: 1, 2: 20, 3: 2, 4: 19}):
-        rows = [{"reading_id": n, "arrived_at": datetime(2025, 1, day), "imdb_rating": 1.0} for n, day in arrivals.items()]
+        rows = [
+            {"reading_id": reading_id, "arrived_at": datetime(2025, 1, day), "imdb_rating": 1.0}
+            for reading_id, day in arrivals.items()
+        ]
         frame(spark, "rating_readings", rows).write.mode("append").parquet(inbox)
         ALERTS(watch_folder(spark, inbox, RATING_READINGS), horizon="5 days").start(location).awaitTermination()
     alerts = Store(spark, location).snapshot().read(ratings.ALERTS_TABLE)

@@ -17,7 +17,8 @@ def root(tmp_path):
 
 @pytest.fixture
 def first_load(spark):
-    return frame(spark, "staged_titles", [{"imdb_id": "t1", "type": "series", "genre": "Drama, Short"}, {"type": "movie"}])
+    titles = [{"imdb_id": "t1", "type": "series", "genre": "Drama, Short"}, {"type": "movie"}]
+    return frame(spark, "staged_titles", titles)
 
 
 @pytest.fixture

@@ -28,7 +28,7 @@ from titlemart.streaming.sink import StreamJob
 
 _ARGUMENTS = {
     "export": {"help": "raw export: CSV with a header, or Parquet if the name ends in .parquet"},
-    "titles": {"help": "cleaned titles: the clean CSV, or Parquet if the name ends in .parquet"},
+    "titles": {"help": "cleaned titles: the clean CSV, a stored catalog, or Parquet if the name ends in .parquet"},
     "warehouse": {"help": "location of the warehouse"},
     "catalog": {"help": "location of the stored catalog"},
     "changes": {"help": "Parquet files of the change feed"},
@@ -58,7 +58,8 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
 def _titles(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.titles.endswith(".parquet"):
         return spark.read.parquet(args.titles)
-    return read_typed(spark, args.titles, schema.STAGING)
+    stored = StoredCatalog(spark, args.titles)
+    return stored.titles() if stored.exists() else read_typed(spark, args.titles, schema.STAGING)
 
 
 def _show(heading: str, table: DataFrame, args: Namespace) -> None:
@@ -159,6 +160,11 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     StoredCatalog(spark, args.catalog).apply(spark.read.schema(schema.TITLE_CHANGES).parquet(args.changes))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a stored catalog with all merged changes folded in."""
+    StoredCatalog(spark, args.catalog).compact()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries."""
     _deliver(args.name, all_queries()[args.name](spark, args.data_dir), args)
@@ -229,6 +235,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "ingest": (_ingest, "folder output"),
     "load-catalog": (_load_catalog, "titles catalog"),
     "merge": (_merge, "changes catalog"),
+    "compact": (_compact, "catalog"),
     "stream-deliveries": (_stream_deliveries, "folder output --interval"),
     "stream-additions": (_stream_additions, "folder output --interval"),
     "stream-titles": (_stream_titles, "folder output --interval --horizon"),

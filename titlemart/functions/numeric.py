@@ -1,4 +1,4 @@
-"""Rounding, means that round exactly, and correlations that tolerate degenerate input."""
+"""Rounding, exactly rounded means, and correlations that tolerate degenerate input."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from titlemart.operators.joins import lookup
 
+_OWN_MOMENTS = "struct(avg({0}) AS mean, var_pop({0}) AS variance, min({0}) AS low, max({0}) AS high)"
+
 
 def pair_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Moments of all pairs of columns, as an array named ``pairs``, for each group and pattern of nulls.
@@ -15,7 +17,7 @@ def pair_moments(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     Rows with the same pattern have the same complete pairs, so a column's own moments serve all of its pairs.
     """
     pairs = list(combinations(columns, 2))
-    own = (f"struct(avg({x}) AS mean, var_pop({x}) AS variance, min({x}) AS low, max({x}) AS high) AS {x}" for x in columns)
+    own = (f"{_OWN_MOMENTS.format(column)} AS {column}" for column in columns)
     joint = (f"covar_pop({a}, {b}) AS covariance_{place}" for place, (a, b) in enumerate(pairs))
     moments = rows.groupBy(*by, *map(F.isnull, columns)).agg(F.count("*").alias("n"), *map(F.expr, [*own, *joint]))
     entries = (

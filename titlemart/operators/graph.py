@@ -7,13 +7,29 @@ steps is stored in the shared folder, which keeps plans short and makes the loss
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
 from titlemart.sources.scratch import materialize
 
 _ITERATIONS_BETWEEN_STORES = 5
+_MAX_LEVELS = 30
+_MEMBERS_PER_PART = 64
+
+
+def list_ties(rows: DataFrame, members: Column, **values: Column) -> DataFrame:
+    """The graph of members that share a list, in both directions, with the values summed over the rows they share.
+
+    Each different list is expanded once, however many rows have it, and a long one is expanded by several tasks.
+    """
+    listed = rows.withColumn("_members", F.sort_array(members))
+    starts = F.when(F.size("_members") > 1, F.sequence(F.lit(1), F.size("_members"), F.lit(_MEMBERS_PER_PART)))
+    parts = listed.withColumn("_start", F.explode(starts)).groupBy("_members", "_start")
+    distinct = parts.agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    sources = distinct.withColumn("src", F.explode(F.slice("_members", F.col("_start"), _MEMBERS_PER_PART)))
+    ties = sources.withColumn("dst", F.explode("_members")).where("src <> dst")
+    return ties.groupBy("src", "dst").agg(*(F.sum(name).alias(name) for name in values))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,8 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(edges.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst").distinct())
         if merges and edges.isEmpty():
             return _follow(merges).withColumnRenamed("parent", "component")
-        first_end = F.least(*(F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("name")) for end in ("src", "dst")))
-        ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), first_end.alias("first"))
+        drawn = (F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("name")) for end in ("src", "dst"))
+        ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*drawn).alias("first"))
         merges.append(materialize(ends.groupBy("node").agg(F.min("first")["name"].alias("parent"))))
         edges = _rename(edges, merges[-1], "src", "dst").where("src <> dst")
 
@@ -48,27 +64,30 @@ def pagerank(ties: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
     next_score = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("id", F.lit(1.0).alias("score"))
     for iteration in range(1, iterations + 1):
-        scores = salted_join(edges, scores, ["id"], "inner", hubs).groupBy("receiver").agg(next_score).toDF("id", "score")
+        offers = salted_join(edges, scores, ["id"], "inner", hubs)
+        scores = offers.groupBy("receiver").agg(next_score).toDF("id", "score")
         if iteration % _ITERATIONS_BETWEEN_STORES == 0:
             scores = materialize(scores)
     return nodes.join(scores, "id").select("node", "degree", "score")
 
 
-def communities(ties: DataFrame, min_share: float = 0.1, max_levels: int = 30) -> DataFrame:
+def communities(ties: DataFrame, min_share: float = 0.1, tolerance: float = 0.01) -> DataFrame:
     """(node, community) from ties that have a ``weight`` and are listed in both directions.
 
     Communities start as single nodes and merge level by level. One joins a heavier neighbour if that raises
     modularity and their tie holds at least ``min_share`` of its own weight. Modularity alone would, in a large
     graph, merge any two groups that share one tie. A community that is being joined waits for the next level, so
-    all communities stay connected. Each is named after the node it grew from.
+    all communities stay connected. Each is named after the node it grew from. Merging ends after the first level
+    in which the communities that want to move number at most ``tolerance`` times the nodes.
     """
-    total_weight = ties.agg(F.sum("weight")).first()[0] or 0
-    merges = [ties.select(F.col("src").alias("node"), F.col("src").alias("parent")).distinct()]
-    for _ in range(max_levels):
+    nodes = ties.groupBy("src").agg(F.sum("weight").alias("volume"))
+    n_nodes, total_weight = nodes.agg(F.count("*"), F.zeroifnull(F.sum("volume"))).first()
+    merges = [nodes.selectExpr("src AS node", "src AS parent")]
+    for _ in range(_MAX_LEVELS):
         wishes = materialize(_best_merges(ties, float(total_weight), min_share))
-        if wishes.isEmpty():
+        merges.append(wishes.join(wishes.selectExpr("parent AS node").distinct(), "node", "left_anti"))
+        if wishes.count() <= tolerance * n_nodes:
             break
-        merges.append(wishes.join(wishes.select(F.col("parent").alias("node")).distinct(), "node", "left_anti"))
         merged = _rename(ties, merges[-1], "src", "dst")
         ties = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     return _follow(merges).withColumnRenamed("parent", "community")

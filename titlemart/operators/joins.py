@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemart.session import shuffle_partitions
 from titlemart.sources.scratch import materialize
 
 _SALT = "_salt"
-_SAMPLE_FRACTION = 0.01
-_MIN_HOT_ROWS = 10_000
+
+# Hot keys are looked for in about this much of a table, but in no less than this fraction of it.
+_INSPECTED_BYTES = 2**20
+_MIN_INSPECTED_FRACTION = 0.01
+_MIN_SIGHTINGS = 20
 _MAX_HOT_KEYS = 1_000
 
 
@@ -26,36 +30,49 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one or a few rows for each key: inner, left, left_semi or left_anti.
 
-    A table that fits is broadcast, so the rows aren't shuffled. Estimates of derived tables run far too high, so
-    one that seems too large is stored and measured first. If it really is, the rows' hot keys are salted.
+    A table that fits is broadcast, so the rows aren't shuffled. Estimates of aggregates and joins run far too high,
+    so one that seems too large is stored and measured first. If it really is, the rows' hot keys are salted.
     """
-    if not fits_broadcast(table):
+    if not fits_broadcast(table) and not _is_plain_scan(table):
         table = materialize(table)
-        if not fits_broadcast(table):
-            return salted_join(rows, table, on, how, hot_keys(rows, on))
-    return _rows_first(rows.join(F.broadcast(table), list(on), how), rows)
+    if fits_broadcast(table):
+        return _rows_first(rows.join(F.broadcast(table), list(on), how), rows)
+    return salted_join(rows, table, on, how, hot_keys(rows, on))
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of the keys that are frequent in a sample. Any other key is rare or holds under 0.1% of the rows."""
-    sampled = rows.select(*on).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*on).alias("key")).count()
-    frequent = sampled.where(F.col("count") >= _MIN_HOT_ROWS * _SAMPLE_FRACTION)
-    return [row.key for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    """The ``xxhash64`` of each key that would fill over half a shuffle partition, up to the 1,000 largest.
+
+    They are estimated from a sample. That decides only how rows are spread over tasks, never a result.
+    """
+    fraction = min(1.0, max(_MIN_INSPECTED_FRACTION, _INSPECTED_BYTES / (estimated_bytes(rows.select(*on)) + 1)))
+    counts = rows.select(F.xxhash64(*on).alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    half_a_partition = counts.agg(F.sum("count") / (2 * shuffle_partitions(rows.sparkSession))).scalar()
+    hot = counts.where(F.col("count") > F.greatest(half_a_partition, F.lit(_MIN_SIGHTINGS)))
+    return [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
-    """A shuffle join that spreads the rows of the ``hot_keys`` over many tasks. The result doesn't depend on them.
+    """A shuffle join that spreads the rows of the ``hot_keys`` over many tasks.
 
-    The salt is the row's input partition, which splits even exact copies and is the same when a task is retried.
+    The salt mixes one of the row's other columns with its input partition. That splits even exact copies, and
+    unlike a random number it is the same when a task is retried.
     """
     if not hot:
         return _rows_first(rows.join(table, list(on), how), rows)
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = 2 * shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*on).isin(*hot)
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0))
+    others = [name for name, data_type in rows.dtypes if name not in on and data_type in ("bigint", "string")]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), n_salts)
+    salted = rows.withColumn(_SALT, F.when(is_hot, salt).otherwise(0))
     replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
     return _rows_first(salted.join(replicated, [*on, _SALT], how).drop(_SALT), rows)
 
 
+def _is_plain_scan(table: DataFrame) -> bool:
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
+
+
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))

@@ -63,7 +63,7 @@ def with_counted_zscore(counts: DataFrame, by: Sequence[str], column: str, name:
 
 @dataclass(frozen=True)
 class JointMoments:
-    """The row count, scales and correlation matrix of some columns. A constant column correlates 0, even with itself."""
+    """The row count, scales and correlation matrix of some columns. A constant column's row of it is all zeros."""
 
     columns: Sequence[str]
     n_rows: int

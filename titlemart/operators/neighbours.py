@@ -1,7 +1,7 @@
 """Exact nearest neighbours of every point in a space of a few dimensions.
 
 Space is cut into cells of bounded size. Each point is searched in its own cell, which bounds how far its neighbours
-can be, and then only in those other cells that lie within that distance.
+can be, and then only in those other cells that lie within that ``radius``.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,6 +16,7 @@ from titlemart.operators.joins import lookup
 from titlemart.operators.ordering import first_per_group
 from titlemart.sources.scratch import materialize
 
+# Every radius is widened by this much, so that arithmetic noise can't hide a neighbour.
 _SLACK = 1e-9
 _QUERIES_AT_ONCE = 128
 
@@ -39,8 +40,9 @@ def nearest_neighbours(
 
 
 def _neighbours_of_further_copies(points: DataFrame, candidates: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    crowded = candidates.where(F.col("copy_no") == k + 1).select(*axes, F.col("id").alias("last_candidate"))
-    first_copies = candidates.where(F.col("copy_no") <= k).withColumnsRenamed({"id": "neighbour", "copy_no": "position"})
+    """A copy that isn't a candidate has the first k copies of its point as neighbours."""
+    crowded = candidates.where(F.col("copy_no") == k + 1).selectExpr(*axes, "id AS last_candidate")
+    first_copies = candidates.where(F.col("copy_no") <= k).selectExpr(*axes, "id AS neighbour", "copy_no AS position")
     copies = lookup(points, first_copies.join(crowded, list(axes)), axes, "inner").where("id > last_candidate")
     return copies.select("id", "neighbour", F.lit(0.0).alias("distance"), "position")
 
@@ -49,13 +51,16 @@ def _search(points: DataFrame, axes: Sequence[str], k: int, cell_size: int) -> D
     """(id, neighbour, distance) rows that include every point's k nearest."""
     placed, levels = _cut_into_cells(points, axes, cell_size)
     search_cell = _cell_search(axes, k)
-    result = f"{placed.schema.toDDL()}, found array<struct<neighbour: bigint, distance: double>>".replace(" NOT NULL", "")
+    result = (
+        f"id bigint, {', '.join(f'{axis} double' for axis in axes)}, cell bigint, radius double, "
+        "found array<struct<neighbour: bigint, distance: double>>"
+    )
     at_home = materialize(placed.groupBy("cell").applyInArrow(lambda cell: search_cell(cell, cell), result))
 
-    visits = at_home.drop("found").withColumnRenamed("cell", "home").withColumn("cell", F.lit(0).cast("bigint"))
+    visits = at_home.selectExpr("id", *axes, "0L AS cell", "radius", "cell AS home")
     for cuts in levels:
         visits = _visit_parts_within_radius(visits, cuts, axes)
-    visits = visits.where("cell <> home").select(*placed.columns)
+    visits = visits.where("cell <> home").drop("home")
     residents = at_home.select("id", *axes, "cell").toDF("id", *axes, "home")
     abroad = visits.groupBy("cell").cogroup(residents.groupBy("home")).applyInArrow(search_cell, result)
     return at_home.unionByName(abroad).select("id", F.inline("found"))
@@ -64,29 +69,27 @@ def _search(points: DataFrame, axes: Sequence[str], k: int, cell_size: int) -> D
 def _cut_into_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Cut overfull cells at their mean until none is left. Returns the placed points and each level's cuts.
 
-    A point's ``radius`` is the diagonal of the last overfull cell that held it, which surely contains k others.
+    A point's first ``radius`` is the diagonal of the last overfull cell that held it, which surely contains k others.
     """
-    placed = points.withColumns({"cell": F.lit(0).cast("bigint"), "radius": F.lit(float("inf"))})
+    placed = points.selectExpr("*", "0L AS cell", "double('Infinity') AS radius")
+    n_points = F.count("*")
+    diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in axes))
+    cut_points = [_cut_point(axis) for axis in axes]
+    own_part = F.xxhash64("cell", _part_code(axes, F.lit(0.0)))
     levels = []
     for level in count():
-        n_points = F.count("*")
-        diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in axes))
         # Cut along just enough axes for parts of about a quarter of the limit, a different one first each time.
-        cut_points = (
-            F.when(n_points > cell_size / 4 * 2 ** ((i + level) % len(axes)), _cut_point(axis)).alias(f"cut_{axis}")
+        needed_cuts = (
+            F.when(n_points > cell_size / 4 * 2 ** ((i + level) % len(axes)), cut_points[i]).alias(f"cut_{axis}")
             for i, axis in enumerate(axes)
         )
-        cells = placed.groupBy("cell").agg(n_points.alias("n"), diagonal.alias("diagonal"), *cut_points)
+        cells = placed.groupBy("cell").agg(n_points.alias("n"), diagonal.alias("diagonal"), *needed_cuts)
         cuts = materialize(cells.where(F.col("n") > cell_size).drop("n"))
         if cuts.isEmpty():
             return placed, levels
         levels.append(cuts)
-        placed = lookup(placed, cuts, ["cell"]).select(
-            "id",
-            *axes,
-            F.xxhash64("cell", _part_code(axes, F.lit(0.0))).alias("cell"),
-            F.least("radius", "diagonal").alias("radius"),
-        )
+        moved = {"cell": own_part, "radius": F.least("radius", "diagonal")}
+        placed = lookup(placed, cuts, ["cell"]).withColumns(moved).select(*placed.columns)
 
 
 def _cut_point(axis: str) -> Column:
@@ -100,34 +103,43 @@ def _part_code(axes: Sequence[str], shift: Column) -> Column:
 
 
 def _visit_parts_within_radius(visits: DataFrame, cuts: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Replace each visit to a cell by visits to those of its parts that the box around the radius touches."""
     reach = F.col("radius") + _SLACK
-    corners = {"lowest": _part_code(axes, -reach), "highest": _part_code(axes, reach)}
-    between = F.expr("filter(sequence(lowest, highest), code -> (code & lowest) = lowest AND (code | highest) = highest)")
+    corners = {"low": _part_code(axes, -reach), "high": _part_code(axes, reach)}
+    between = F.expr("filter(sequence(low, high), code -> (code & low) = low AND (code | high) = high)")
     parts = lookup(visits, cuts, ["cell"]).withColumns(corners).withColumn("code", F.explode(between))
     return parts.withColumn("cell", F.xxhash64("cell", "code")).select(*visits.columns)
 
 
 def _cell_search(axes: Sequence[str], k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The search within one cell. It is a closure, so executors don't need this package installed."""
+    """A function that adds to queries what they ``found`` among a cell's residents, and narrows their radius.
+
+    It is a closure, so executors don't need this package installed.
+    """
+
+    def within_reach(queries: np.ndarray, residents: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """Which residents each query reaches, once its radius is narrowed in place to its k + 1 nearest."""
+        own_norms = (queries**2).sum(axis=1)
+        # Squared distances less the query's own squared norm, which is the same along a row.
+        partial = queries @ (-2 * residents.T) + (residents**2).sum(axis=1)
+        if len(residents) > k:
+            enough = np.maximum(np.partition(partial, k, axis=1)[:, k] + own_norms, 0)
+            np.minimum(radius, np.sqrt(enough + _SLACK), out=radius)
+        return partial <= (radius**2 + _SLACK - own_norms)[:, None]
 
     def search_cell(queries: pa.Table, residents: pa.Table) -> pa.Table:
         query_points, points = (np.column_stack([side[axis] for axis in axes]) for side in (queries, residents))
         query_ids, ids = queries["id"].to_numpy(), residents["id"].to_numpy()
         radius = queries["radius"].to_numpy().copy()
-        norms, query_norms = (points**2).sum(axis=1), (query_points**2).sum(axis=1)
+
         hits = [np.empty(0, dtype=np.int64)]
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             block = slice(start, start + _QUERIES_AT_ONCE)
-            # Squared distances less the query's own squared norm, which is the same along a row.
-            partial = query_points[block] @ (-2 * points.T) + norms
-            if len(residents) > k:
-                enough = np.partition(partial, k, axis=1)[:, k] + query_norms[block]
-                radius[block] = np.minimum(radius[block], np.sqrt(np.maximum(enough, 0) + _SLACK))
-            limit = radius[block] ** 2 + _SLACK - query_norms[block]
-            hits.append(start * len(residents) + np.flatnonzero(partial <= limit[:, None]))
-        query, resident = np.divmod(np.concatenate(hits), max(len(residents), 1))
+            hits.append(start * len(ids) + np.flatnonzero(within_reach(query_points[block], points, radius[block])))
+        query, resident = np.divmod(np.concatenate(hits), max(len(ids), 1))
         is_other = query_ids[query] != ids[resident]
         query, resident = query[is_other], resident[is_other]
+
         distance = np.sqrt(((query_points[query] - points[resident]) ** 2).sum(axis=1))
         found = pa.ListArray.from_arrays(
             np.searchsorted(query, np.arange(len(queries) + 1)).astype(np.int32),

@@ -60,6 +60,6 @@ def number_sorted(rows: DataFrame, name: str = "position", start: int = 0) -> Da
     first_position = F.lit(start)
     if len(numbered.inputFiles()) > 1:
         sizes = dict(numbered.groupBy("_range").count().collect())
-        firsts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes))), initial=start)
+        firsts = accumulate((sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))), initial=start)
         first_position = F.get(F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>"), "_range")
     return numbered.select((first_position + F.col("_number")).alias(name), *rows.columns)

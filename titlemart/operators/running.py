@@ -8,7 +8,7 @@ a table that has at most two rows for each slice.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from titlemart.functions import ColumnOrName
@@ -16,6 +16,9 @@ from titlemart.sources.scratch import materialize
 
 _GROUP = "_group"
 _SLICE = "_slice"
+_UNSLICED = -1
+
+Direction = Callable[[str], Column]
 
 
 class Running(NamedTuple):
@@ -65,38 +68,65 @@ class OrderedGroups(NamedTuple):
         """The rows with the aggregates added so far."""
         return self.sliced.drop(_GROUP, _SLICE)
 
-    def _accumulate(self, aggregates: Mapping[str, Running], direction: Callable[[str], Column]) -> DataFrame:
-        preceding = Window.rowsBetween(Window.unboundedPreceding, -1)
-        in_slice = preceding.partitionBy(_SLICE, _GROUP, *self.by).orderBy(*map(direction, self.order))
+    def _accumulate(self, aggregates: Mapping[str, Running], direction: Direction) -> DataFrame:
         rows, carried = self.sliced, dict.fromkeys(aggregates, F.lit(None))
         if self.split_groups:
+            # Structs, unlike columns, join on null fields too.
             rows = rows.withColumn("_key", F.struct(_GROUP, *self.by))
-            split = rows.where(F.col(_GROUP).isin(*self.split_groups)).groupBy("_key", _SLICE)
-            by_slice = split.agg(*(each.aggregate(each.value).alias(name) for name, each in aggregates.items()))
-            other_slices = preceding.partitionBy("_key").orderBy(direction(_SLICE))
-            carry = F.struct(*(each.aggregate(name).over(other_slices).alias(name) for name, each in aggregates.items()))
-            rows = rows.join(F.broadcast(by_slice.select("_key", _SLICE, carry.alias("_carry"))), ["_key", _SLICE], "left")
+            rows = rows.join(F.broadcast(self._carries(rows, aggregates, direction)), ["_key", _SLICE], "left")
             carried = {name: F.col(f"_carry.{name}") for name in aggregates}
+        in_slice = _preceding([_GROUP, _SLICE, *self.by], self.order, direction)
         results = {
             name: each.combine(each.aggregate(each.value).over(in_slice), carried[name])
             for name, each in aggregates.items()
         }
         return rows.withColumns(results).drop("_key", "_carry")
 
+    def _carries(self, rows: DataFrame, aggregates: Mapping[str, Running], direction: Direction) -> DataFrame:
+        """For each slice of each split group, the aggregates over the group's preceding slices."""
+        split = rows.where((F.col(_SLICE) != _UNSLICED) & F.col(_GROUP).isin(*self.split_groups))
+        own = (each.aggregate(each.value).alias(name) for name, each in aggregates.items())
+        other_slices = _preceding(["_key"], [_SLICE], direction)
+        carry = F.struct(*(each.aggregate(name).over(other_slices).alias(name) for name, each in aggregates.items()))
+        return split.groupBy("_key", _SLICE).agg(*own).select("_key", _SLICE, carry.alias("_carry"))
+
+
+def _preceding(by: Sequence[str], order: Sequence[str], direction: Direction) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+
 
-def order_groups(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-    """Prepare rows for running aggregates. ``order`` must be unique within a group; ``by`` may be empty."""
-    ranges = rows.withColumn(_GROUP, F.xxhash64(F.lit(0), *by)).repartitionByRange(_GROUP, *by, *order)
+def order_groups(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], hot: Sequence[int] | None = None
+) -> OrderedGroups:
+    """Prepare rows for running aggregates. ``order`` must be unique within a group; ``by`` may be empty.
+
+    Slicing costs a shuffle and a stored copy. If most groups are small, give the ``hot_keys`` to slice only those.
+    """
+    rows = rows.withColumn(_GROUP, F.xxhash64(*by) if by else F.lit(0))
+    whole = rows.withColumn(_SLICE, F.lit(_UNSLICED))
+    if hot is not None and not hot:
+        return OrderedGroups(whole, by, order, [])
+    is_sliced = F.lit(True) if hot is None else F.col(_GROUP).isin(*hot)
+    ranges = rows.where(is_sliced).repartitionByRange(_GROUP, *by, *order)
     sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return OrderedGroups(sliced.unionByName(whole.where(~is_sliced)), by, order, _split_groups(sliced))
+
+
+def _split_groups(sliced: DataFrame) -> list[int]:
+    """The groups that may continue from an earlier slice: those that come first in any slice but the first."""
     if len(sliced.inputFiles()) == 1:
-        return OrderedGroups(sliced, by, order, [])
-    # A group that continues from an earlier slice is the first one in its slice.
+        return []
     first_groups = sorted(sliced.groupBy(_SLICE).agg(F.min(_GROUP)).collect())
-    return OrderedGroups(sliced, by, order, sorted({group for _, group in first_groups[1:]}))
+    return sorted({group for _, group in first_groups[1:]})
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, row_order: Sequence[str], version_order: Sequence[str]
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    row_order: Sequence[str],
+    version_order: Sequence[str],
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Give each row the columns of its key's last version at or before the row's time; null if there is none.
 
@@ -104,15 +134,14 @@ def as_of_join(
     match nothing. Both sides are sorted into one timeline, so no row is ever paired with every version.
     """
 
-    def timeline(side: DataFrame, order: Sequence[str], is_row: bool, payload: Column) -> DataFrame:
+    def place(order: Sequence[str], is_row: bool) -> list[Column]:
         time, unique_id = map(F.col, order)
-        return side.select(key, time.alias("time"), F.lit(is_row).alias("is_row"), unique_id.alias("id"), payload)
+        return [time.alias("_time"), F.lit(is_row).alias("_is_row"), unique_id.alias("_id")]
 
-    version_columns = [*version_order, *(name for name in versions.columns if name not in (key, *version_order))]
-    keyed_versions = versions.where(F.isnotnull(key))
-    events = timeline(rows, row_order, True, F.struct(*rows.columns).alias("row")).unionByName(
-        timeline(keyed_versions, version_order, False, F.struct(*version_columns).alias("version")),
+    version = F.struct(*version_order, *(name for name in versions.columns if name not in (key, *version_order)))
+    timeline = rows.select("*", *place(row_order, True)).unionByName(
+        versions.where(F.isnotnull(key)).select(key, *place(version_order, False), version.alias("_version")),
         allowMissingColumns=True,
     )
-    matched = order_groups(events, [key], ["time", "is_row", "id"]).before(in_force=greatest("version"))
-    return matched.rows().where("is_row").select("row.*", "in_force.*")
+    matched = order_groups(timeline, [key], ["_time", "_is_row", "_id"], hot).before(_in_force=greatest("_version"))
+    return matched.rows().where("_is_row").select(*rows.columns, "_in_force.*")

@@ -10,6 +10,7 @@ from titlemart.functions.numeric import millionths, rounded_mean, rounded_ratio
 from titlemart.functions.parsing import award_nominations, award_wins
 from titlemart.functions.periods import bucket
 from titlemart.functions.text import distinct_items, first_item
+from titlemart.operators.graph import list_ties
 from titlemart.operators.itemsets import frequent_sets
 from titlemart.operators.joins import lookup
 from titlemart.operators.ordering import first_per_group
@@ -77,22 +78,16 @@ def weighted_rating_rank(titles: DataFrame, prior_votes: int = 1000) -> DataFram
 
 
 def coproduction_pairs(titles: DataFrame) -> DataFrame:
-    """Countries that make titles together, and the share of either's titles that are joint ones.
-
-    Pairs come from inside one country list, and each different list is expanded once, not once for every title.
-    """
-    lists = (
+    """Countries that make titles together, and the share of either's titles that are joint ones."""
+    lists = materialize(
         titles.groupBy("country")
         .agg(F.count("*").alias("n"), F.count("imdb_rating").alias("n_rated"), F.sum("imdb_rating").alias("ratings"))
         .withColumn("countries", distinct_items("country"))
     )
-    credits = materialize(lists.drop("country")).withColumn("country_a", F.explode("countries"))
-    totals = credits.groupBy("country_a").agg(F.sum("n"))
-    pairs = (
-        credits.withColumn("country_b", F.explode("countries"))
-        .where("country_a < country_b")
-        .groupBy("country_a", "country_b")
-        .agg(F.sum("n").alias("n_titles"), F.try_divide(F.sum("ratings"), F.sum("n_rated")).alias("avg_rating"))
+    totals = lists.withColumn("name", F.explode("countries")).groupBy("name").agg(F.sum("n"))
+    ties = list_ties(lists, F.col("countries"), n=F.col("n"), n_rated=F.col("n_rated"), ratings=F.col("ratings"))
+    pairs = ties.where("src < dst").selectExpr(
+        "src AS country_a", "dst AS country_b", "n AS n_titles", "try_divide(ratings, n_rated) AS avg_rating"
     )
     for side in "ab":
         pairs = lookup(pairs, totals.toDF(f"country_{side}", f"n_{side}"), [f"country_{side}"])

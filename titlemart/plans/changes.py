@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from titlemart.operators.joins import lookup
 from titlemart.operators.keyed_table import KeyedTable
 from titlemart.operators.ordering import latest_per_key
-from titlemart.operators.tabular import explode_distinct, require, union_all
+from titlemart.operators.tabular import explode_distinct, require
 from titlemart.plans.cleaning import clean_titles, cleaned
 from titlemart.schema import STAGING_COLUMNS
 from titlemart.session import run_together
@@ -63,6 +63,10 @@ class StoredCatalog:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._store = Store(spark, location)
 
+    def exists(self) -> bool:
+        """Whether a catalog has been loaded at the location."""
+        return _CATALOG.name in self._store.snapshot()
+
     def load(self, titles: DataFrame) -> None:
         """Start over from these titles."""
         draft = self._store.draft()
@@ -74,7 +78,7 @@ class StoredCatalog:
         draft = self._store.draft()
         unidentified = changes.where(~has_id()).dropDuplicates(["change_id"])
         if UNIDENTIFIED_TABLE in draft:
-            unidentified = lookup(unidentified, draft.read(UNIDENTIFIED_TABLE).select("change_id"), ["change_id"], "anti")
+            unidentified = unidentified.join(draft.read(UNIDENTIFIED_TABLE), "change_id", "left_anti")
         steps = [
             partial(_merge_newer, draft, _latest_changes(changes)),
             partial(draft.append, UNIDENTIFIED_TABLE, unidentified),
@@ -147,9 +151,9 @@ class GenreTotals:
             merged = _merge_newer(draft, latest)
             replaced = lookup(_CATALOG.read(before), merged.select("imdb_id"), ["imdb_id"], "left_semi")
             added, removed = merged.where("NOT is_deleted"), replaced.where("NOT is_deleted")
-            summary = before.read(self._SUMMARY).where(F.col("version") == before.version).drop("version", "batch_month")
-            counts = union_all([summary, self._contributions(added, 1), self._contributions(removed, -1)])
-            self._store_summary(draft, counts, batch_month)
+            summary = before.read(self._SUMMARY).where(F.col("version") == before.version)
+            difference = self._contributions(added, 1).unionByName(self._contributions(removed, -1))
+            self._store_summary(draft, summary.select(*difference.columns).unionByName(difference), batch_month)
         draft.mark_applied(batch_month.isoformat())
         draft.publish()
 
@@ -181,7 +185,7 @@ class RatedCatalog:
         draft.publish()
 
     def refresh(self, readings: DataFrame) -> None:
-        """Give each measure its latest non-null reading, of this call or an earlier one. Only changed rows are written."""
+        """Give each measure its latest non-null reading, of this call or an earlier one, writing only what changes."""
         draft = self._store.draft()
         stamped = require(readings, "imdb_id").select(
             "imdb_id",
@@ -191,7 +195,8 @@ class RatedCatalog:
         if self._LATEST in draft:
             stamped = stamped.unionByName(draft.read(self._LATEST))
         refreshed = ["last_read_at", *POLLED_MEASURES]
-        latest = draft.replace(self._LATEST, stamped.groupBy("imdb_id").agg(*(F.max(name).alias(name) for name in refreshed)))
+        newest = (F.max(name).alias(name) for name in refreshed)
+        latest = draft.replace(self._LATEST, stamped.groupBy("imdb_id").agg(*newest))
 
         new_values = {name: F.coalesce(f"polled.{name}.{name}", name) for name in POLLED_MEASURES}
         new_values["last_read_at"] = F.col("polled.last_read_at")

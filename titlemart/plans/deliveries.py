@@ -93,8 +93,8 @@ def diff_against_export(files: DataFrame, raw: DataFrame) -> DataFrame:
         "imdb_id", F.struct(*(null_if_missing(name).alias(name) for name in compared)).alias("exported")
     )
     differing = F.concat_ws(",", *(F.expr(f"IF({name} <=> exported.{name}, NULL, '{name}')") for name in compared))
-    pairs = delivered.join(current, "imdb_id", "left").withColumn("differing", F.when(F.isnotnull("exported"), differing))
-    return pairs.selectExpr(
+    pairs = delivered.join(current, "imdb_id", "left")
+    return pairs.withColumn("differing", F.when(F.isnotnull("exported"), differing)).selectExpr(
         "imdb_id",
         "file_id",
         "CASE WHEN differing IS NULL THEN 'new' WHEN differing = '' THEN 'same' ELSE 'changed' END AS status",

@@ -14,7 +14,7 @@ from titlemart.schema import CONTENT_TYPES
 from titlemart.sources.scratch import materialize, scratch_scope
 from titlemart.sources.store import Snapshot, Store
 
-DIRECTOR = Dimension("dim_director", "director_sk", "director_name", source="director", extract=distinct_items, many=True)
+DIRECTOR = Dimension("dim_director", "director_sk", "director_name", "director", extract=distinct_items, many=True)
 DIRECTOR_BRIDGE_TABLE = "bridge_title_director"
 
 
@@ -62,11 +62,9 @@ def director_track_record(titles: DataFrame) -> DataFrame:
 
 
 def partnerships(titles: DataFrame) -> DataFrame:
-    """(src, dst, weight), in both directions, for directors who share credits. Each different team is expanded once."""
+    """(src, dst, weight), in both directions, for directors who share credits."""
     shared = titles.where(F.col("director").contains(","))
-    teams = shared.groupBy(F.sort_array(distinct_items("director")).alias("team")).count()
-    pairs = teams.withColumn("src", F.explode("team")).withColumn("dst", F.explode("team")).where("src <> dst")
-    return materialize(pairs.groupBy("src", "dst").agg(F.sum("count").alias("weight")))
+    return materialize(graph.list_ties(shared, distinct_items("director"), weight=F.lit(1)))
 
 
 def director_influence(titles: DataFrame, iterations: int = 20) -> DataFrame:

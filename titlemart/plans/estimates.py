@@ -27,7 +27,8 @@ def director_sketches(titles: DataFrame) -> DataFrame:
 def distinct_directors(sketches: DataFrame) -> DataFrame:
     """Estimated directors of each genre, by year and over all years. Sketches of several loads may be mixed."""
     periods = sketches.withColumn("period", F.explode(F.array(F.col("added_year").cast("string"), F.lit("all"))))
-    return periods.groupBy("genre_name", "period").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_directors"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return periods.groupBy("genre_name", "period").agg(estimate.alias("n_directors"))
 
 
 def vote_quantiles(titles: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:

@@ -54,7 +54,9 @@ def genre_correlation_matrix(titles: DataFrame) -> DataFrame:
     return named.withColumn("correlation", round_to("correlation", 4))
 
 
-def rank_correlations(titles: DataFrame, measures: Sequence[str] = ("runtime_min", "imdb_votes", "metascore")) -> DataFrame:
+def rank_correlations(
+    titles: DataFrame, measures: Sequence[str] = ("runtime_min", "imdb_votes", "metascore")
+) -> DataFrame:
     """Spearman's correlation of each measure with the rating, from counts of value pairs rather than sorted titles."""
     paired = require(titles, "imdb_rating").unpivot("imdb_rating", list(measures), "measure", "other")
     pairs = materialize(value_counts(paired, ["measure", "imdb_rating"], "other"))
@@ -73,7 +75,9 @@ def rank_correlations(titles: DataFrame, measures: Sequence[str] = ("runtime_min
     )
 
 
-def rating_regression(titles: DataFrame, inputs: Sequence[str] = ("runtime_min", "metascore", "log_votes")) -> DataFrame:
+def rating_regression(
+    titles: DataFrame, inputs: Sequence[str] = ("runtime_min", "metascore", "log_votes")
+) -> DataFrame:
     """The least-squares fit of the rating on several measures at once. A fit that isn't unique gives nulls."""
     columns = [*inputs, "imdb_rating"]
     moments = measure_jointly(fully_measured(titles, columns), columns)
@@ -92,4 +96,5 @@ def measure_components(
         for number, (eigenvalue, vector) in enumerate(components, start=1)
         for measure, loading in zip(measures, vector)
     ]
-    return small_table(titles.sparkSession, rows, "component int, measure string, loading double, variance_share double")
+    columns = "component int, measure string, loading double, variance_share double"
+    return small_table(titles.sparkSession, rows, columns)

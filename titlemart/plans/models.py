@@ -61,7 +61,8 @@ def classify_bands(titles: DataFrame, location: str, test_from: date = TEST_FROM
     The bands are ordered, so the model estimates the rating itself and takes that estimate's band.
     """
     split = titles.withColumn("subset", _subset("imdb_rating", "unrated", test_from))
-    estimated = _estimate(split, "imdb_rating", 10.0, [*_DESCRIPTIVE, "critics"], ["record_id", "subset", "imdb_rating"])
+    keep = ["record_id", "subset", "imdb_rating"]
+    estimated = _estimate(split, "imdb_rating", 10.0, [*_DESCRIPTIVE, "critics"], keep)
     predictions = estimated.select(
         "record_id",
         "subset",

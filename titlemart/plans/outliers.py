@@ -26,7 +26,8 @@ def _typed(titles: DataFrame, measure: str) -> DataFrame:
 def genre_outliers(titles: DataFrame) -> DataFrame:
     """Titles whose rating is high or low for one of their own genres."""
     rated = explode_distinct(require(titles, "imdb_rating"), "genre", "genre_name")
-    scored = with_group_zscore(rated.select("genre_name", "record_id", "imdb_rating"), ["genre_name"], "imdb_rating", "z_score")
+    ratings = rated.select("genre_name", "record_id", "imdb_rating")
+    scored = with_group_zscore(ratings, ["genre_name"], "imdb_rating", "z_score")
     return scored.withColumn("outlier_class", outlier_class("z_score")).where("outlier_class <> 'normal'")
 
 
@@ -71,7 +72,8 @@ def multivariate_outliers(titles: DataFrame, threshold: float = 18.47) -> DataFr
     """Titles with an unusual mix of measures. Normal data exceeds the default squared distance once in 1000."""
     measures = ["runtime_min", "metascore", "imdb_rating", "log_votes"]
     points = fully_measured(titles, measures)
-    distances = points.select("record_id", "title", measure_jointly(points, measures).mahalanobis_sq().alias("distance_sq"))
+    distance = measure_jointly(points, measures).mahalanobis_sq()
+    distances = points.select("record_id", "title", distance.alias("distance_sq"))
     return distances.where(F.col("distance_sq") > threshold)
 
 

@@ -26,7 +26,7 @@ def _text_counts(raw: DataFrame, columns: list[str]) -> DataFrame:
     """
     cells = raw.unpivot([], columns, "column_name", "text")
     counts = cells.groupBy("column_name", "text").agg(F.count("*").alias("n"))
-    zeros = small_table(raw.sparkSession, [(name, None, 0) for name in columns], "column_name string, text string, n long")
+    zeros = small_table(raw.sparkSession, [(name, None, 0) for name in columns], counts.schema.toDDL())
     return counts.withColumn("text", null_if_missing("text")).unionByName(zeros)
 
 

@@ -140,10 +140,9 @@ def report_cells(delivered: Snapshot) -> DataFrame:
 
     def cells(name: str) -> DataFrame:
         report = delivered.read(name)
-        no_text, no_number = "CAST(NULL AS STRING)", "CAST(NULL AS DOUBLE)"
         triples = [
-            f"'{column}', {column}, {no_number}" if data_type == "string" else f"'{column}', {no_text}, double({column})"
-            for column, data_type in report.drop("position").dtypes
+            f"'{column}', " + (f"{column}, double(NULL)" if kind == "string" else f"string(NULL), double({column})")
+            for column, kind in report.drop("position").dtypes
         ]
         stacked = f"stack({len(triples)}, {', '.join(triples)}) AS (column_name, text_value, number_value)"
         return report.selectExpr(f"'{name}' AS report", "position", stacked)

@@ -26,7 +26,8 @@ def _points(titles: DataFrame) -> DataFrame:
 
 def similar_titles(titles: DataFrame, k: int = 5) -> DataFrame:
     """For every title, the k others nearest to it."""
-    return nearest_neighbours(_points(titles), "record_id", _AXES, k).withColumnRenamed("neighbour", "similar_record_id")
+    nearest = nearest_neighbours(_points(titles), "record_id", _AXES, k)
+    return nearest.withColumnRenamed("neighbour", "similar_record_id")
 
 
 def segment_titles(titles: DataFrame, location: str, k: int = 6, seed: int = 0) -> Snapshot:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemart.operators.joins import hot_keys
 from titlemart.operators.ordering import latest_per_key
 from titlemart.operators.running import as_of_join, greatest, least, order_groups, total
 from titlemart.plans.changes import CHANGE_ORDER, READING_ORDER, has_id, is_delete
@@ -20,7 +21,7 @@ def title_history(changes: DataFrame) -> DataFrame:
     states = changes.where(has_id()).select("imdb_id", *CHANGE_ORDER, state.alias("state"))
     one_per_instant = latest_per_key(states, ["imdb_id", "changed_at"], ["change_id"]).drop("change_id")
     turning_points = (
-        order_groups(one_per_instant, ["imdb_id"], ["changed_at"])
+        order_groups(one_per_instant, ["imdb_id"], ["changed_at"], hot_keys(states, ["imdb_id"]))
         .before(previous=greatest(F.struct("changed_at", "state")))
         .where(~F.col("state").eqNullSafe(F.col("previous.state")))
         .before(n_earlier=total(F.isnotnull("state").cast("bigint")))
@@ -41,7 +42,8 @@ def readings_with_title_version(readings: DataFrame, changes: DataFrame) -> Data
         *(F.when(~is_delete(), cleaned(name)).alias(name) for name in ("type", "rated")),
     )
     moments = readings.select("reading_id", "imdb_id", "read_at").distinct()
-    matched = as_of_join(moments, versions.distinct(), "imdb_id", READING_ORDER, CHANGE_ORDER)
+    hot = hot_keys(readings.select("imdb_id").union(versions.select("imdb_id")), ["imdb_id"])
+    matched = as_of_join(moments, versions.distinct(), "imdb_id", READING_ORDER, CHANGE_ORDER, hot)
     return matched.drop("changed_at").fillna("unchanged", ["state"])
 
 
@@ -49,10 +51,11 @@ def lateness_by_day(readings: DataFrame, late_after_seconds: int = 3600) -> Data
     """For each day of arrival: readings, copies, late readings and those that a newer one had overtaken."""
     distinct = readings.groupBy("reading_id", "imdb_id", "read_at", "arrived_at").agg(F.count("*").alias("n_rows"))
     # Readings that arrive together are put oldest first, so they never overtake each other.
-    arrivals = order_groups(distinct, ["imdb_id"], ["arrived_at", *READING_ORDER]).before(newest_seen=greatest("read_at"))
+    arrivals = order_groups(distinct, ["imdb_id"], ["arrived_at", *READING_ORDER], hot_keys(readings, ["imdb_id"]))
     delay = F.col("arrived_at") - F.col("read_at")
     return (
-        arrivals.rows()
+        arrivals.before(newest_seen=greatest("read_at"))
+        .rows()
         .groupBy(F.to_date("arrived_at").alias("arrival_date"))
         .agg(
             F.count("*").alias("n_readings"),

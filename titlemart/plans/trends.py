@@ -56,7 +56,8 @@ def genre_share_trend(titles: DataFrame) -> DataFrame:
     quarter, genre_quarter = ["year", "quarter"], ["year", "quarter", "genre_name"]
     dated = require(titles, "added_at").withColumns(calendar_columns("added_at"))
     lists = dated.groupBy(*quarter, "genre").count()
-    genres = explode_distinct(lists, "genre", "genre_name").groupBy(*genre_quarter).agg(F.sum("count").alias("n_titles"))
+    by_genre = explode_distinct(lists, "genre", "genre_name").groupBy(*genre_quarter)
+    genres = by_genre.agg(F.sum("count").alias("n_titles"))
     year_before = genres.selectExpr("year + 1 AS year", "quarter", "genre_name", "n_titles AS n_year_before")
 
     # Ranking the different counts, not the genres, bounds the window: n titles give under sqrt(2n) different counts.

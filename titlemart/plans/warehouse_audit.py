@@ -44,7 +44,8 @@ def describe(warehouse: Warehouse) -> DataFrame:
     columns = [(name, column) for name, table in tables.items() for column in table.columns]
 
     def cells(name: str) -> DataFrame:
-        triples = [f"{columns.index((name, column))}, {_CELLS[kind].format(column)}" for column, kind in tables[name].dtypes]
+        types = tables[name].dtypes
+        triples = [f"{columns.index((name, column))}, {_CELLS[kind].format(column)}" for column, kind in types]
         return tables[name].selectExpr(f"stack({len(triples)}, {', '.join(triples)}) AS (column_no, text, number)")
 
     counts = union_all(map(cells, tables)).groupBy("column_no", "text", "number").count()

@@ -100,7 +100,8 @@ def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 READINGS_WITH_TITLE_VERSION_SQL = f"""
 SELECT DISTINCT ON (reading_id) reading_id, reading.imdb_id, read_at, change_id,
-       CASE WHEN change_id ISNULL THEN 'unchanged' WHEN change_kind = 'delete' THEN 'removed' ELSE 'edited' END AS state,
+       CASE WHEN change_id ISNULL THEN 'unchanged' WHEN change_kind = 'delete' THEN 'removed'
+            ELSE 'edited' END AS state,
        CASE WHEN state = 'edited' THEN {sql.present("type")} END AS type,
        CASE WHEN state = 'edited' THEN {sql.present("rated")} END AS rated
 FROM rating_readings AS reading

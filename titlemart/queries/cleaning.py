@@ -84,7 +84,8 @@ WITH fields AS (
                    'bad_metascore']) AS rule,
            unnest([imdb_id, title, type, added_at, imdb_votes, imdb_rating, metascore]) AS field,
            unnest([true, true, type IN ('movie', 'series', 'episode'), {sql.ADDED_AT} IS NOT NULL, {sql.VOTES} >= 0,
-                   {sql.number("imdb_rating")} BETWEEN 0 AND 10, {sql.number("metascore")} BETWEEN 0 AND 100]) AS is_good
+                   {sql.number("imdb_rating")} BETWEEN 0 AND 10,
+                   {sql.number("metascore")} BETWEEN 0 AND 100]) AS is_good
     FROM raw_titles
 )
 SELECT record_id, rule, {sql.present("field")} AS raw_value FROM fields

@@ -101,7 +101,9 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.withColumns(periods.calendar_columns("added_at"))
 
 
-PERIOD_LABEL_SQL = "SELECT record_id, added_at, year(added_at) || ' Q' || quarter(added_at) AS period FROM staged_titles"
+PERIOD_LABEL_SQL = """
+SELECT record_id, added_at, year(added_at) || ' Q' || quarter(added_at) AS period FROM staged_titles
+"""
 
 
 def period_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def millionths(number: str) -> str:
 def ratio(total_millionths: str, divisor: str, places: int) -> str:
     """A ratio rounded half away from zero in whole-number arithmetic."""
     unit = f"(nullif({divisor}, 0) * {10 ** (6 - places)})"
-    return f"CAST(sign({total_millionths}) * ((2 * abs({total_millionths}) + {unit}) // (2 * {unit})) AS DOUBLE) / {10**places}"
+    n_units = f"((2 * abs({total_millionths}) + {unit}) // (2 * {unit}))"
+    return f"CAST(sign({total_millionths}) * {n_units} AS DOUBLE) / {10**places}"
 
 
 def mean(number: str, places: int) -> str:

@@ -23,7 +23,8 @@ def _members_sql(dimension: Dimension, titles: str) -> str:
         star.COUNTRY: sql.MAIN_COUNTRY,
         star.GENRE: f"unnest({sql.items('genre')})",
     }[dimension]
-    return f"(SELECT member, count(*) AS n FROM (SELECT {member} AS member FROM {titles}) WHERE member NOTNULL GROUP BY 1)"
+    uses = f"(SELECT {member} AS member FROM {titles})"
+    return f"(SELECT member, count(*) AS n FROM {uses} WHERE member NOTNULL GROUP BY 1)"
 
 
 def _dimension_sql(dimension: Dimension) -> str:

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,15 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at the path."""
+        return self._hadoop.isDirectory(self._path(path))
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last name in a folder that matches a glob pattern, found without bringing them all to Python."""
+        in_order = self._hadoop.globStatus(self._path(re.sub(r"([][{}*?\\])", r"\\\1", folder) + f"/{pattern}"))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if it is absent."""
         if not self.exists(folder):

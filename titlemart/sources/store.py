@@ -37,10 +37,10 @@ class Store:
 
     def snapshot(self) -> "Snapshot":
         """The tables as they are now. Later writes don't affect the snapshot."""
-        versions = [name for name in self.files.names(f"{self.root}/_versions") if name[0].isdigit()]
-        if not versions:
+        newest = self.files.last_name(f"{self.root}/_versions", "*.json") if self.files.is_folder(self.root) else None
+        if newest is None:
             return Snapshot(self, {"version": 0, "tables": {}, "progress": {}})
-        return Snapshot(self, json.loads(self.files.read_text(f"{self.root}/_versions/{versions[-1]}")))
+        return Snapshot(self, json.loads(self.files.read_text(f"{self.root}/_versions/{newest}")))
 
     def draft(self) -> "Draft":
         """Start the next version."""
@@ -141,6 +141,15 @@ class Draft(Snapshot):
             self.store.files.create_text(receipt, json.dumps(self._tables[name]))
         return self.read(name)
 
+    def consolidate(self, name: str, max_folders: int) -> None:
+        """If a Parquet table has been appended to too often, rewrite the smaller half of its folders as one."""
+        if len(self.folders(name)) <= max_folders:
+            return
+        by_size = sorted(self.folders(name), key=self.store.files.size, reverse=True)
+        kept = [folder.removeprefix(f"{self.store.root}/") for folder in by_size[: max_folders // 2]]
+        self.write(name, self._read(name, by_size[len(kept) :]))
+        self._tables[name]["folders"] += kept
+
     def drop(self, name: str) -> None:
         """Leave a table out of this version."""
         self._tables.pop(name, None)

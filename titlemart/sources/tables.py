@@ -1,4 +1,4 @@
-"""The input tables of a data folder. Each is ``<name>.parquet``, a file or a folder, read with a declared schema."""
+"""The input tables of a data folder. Each is ``<name>.parquet``, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,8 +11,8 @@ def _read(spark: SparkSession, data_dir: str, name: str, columns: StructType) ->
 
 
 def raw_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalog export before cleaning, all text."""
-    return _read(spark, data_dir, "raw_titles", schema.RAW_TITLES)
+    """A catalog export before cleaning, all text. It keeps its own columns, so that an absent one is noticed."""
+    return spark.read.parquet(f"{data_dir}/raw_titles.parquet")
 
 
 def staged_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from titlemart.functions.periods import as_instant
 from titlemart.operators.joins import estimated_bytes
-from titlemart.session import settings
+from titlemart.session import settings, shuffle_partitions
 from titlemart.sources.csv_files import read_deliveries
 from titlemart.sources.store import Snapshot, Store
 from titlemart.streaming.sink import StreamJob
@@ -30,7 +30,9 @@ def watch_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_deliveries(spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH), folder)
 
 
-def drop_copies(stream: DataFrame, id_column: str, arrival: str = "arrived_at", horizon: str | None = None) -> DataFrame:
+def drop_copies(
+    stream: DataFrame, id_column: str, arrival: str = "arrived_at", horizon: str | None = None
+) -> DataFrame:
     """Pass each id on once. Copies are thinned before the shuffle, so a flood of one row can't swamp a task.
 
     By default every id is remembered and no row is ever refused. A ``horizon``, like "30 days", bounds the state:
@@ -54,7 +56,7 @@ def replay(
     """Backfill a job at a new location from an archived feed, in batches that follow the numeric ``arrival``.
 
     The job is stopped after each batch and resumed for the next, as under a scheduler. It can afterwards go on
-    live, watching ``<location>/_inbox``.
+    live, watching ``<location>/_inbox``. Its state gets as many partitions as the archive's size calls for.
     """
     spark = archive.sparkSession
     store, inbox = Store(spark, location), f"{location}/_inbox"
@@ -62,10 +64,7 @@ def replay(
         raise FileExistsError(f"{location} has been fed before; replaying into it would repeat rows")
     fractions = [batch_no / n_batches for batch_no in range(1, n_batches)]
     cuts = archive.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    n_partitions = min(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        2 + estimated_bytes(archive) // _ARCHIVE_BYTES_PER_STATE_PARTITION,
-    )
+    n_partitions = min(shuffle_partitions(spark), 2 + estimated_bytes(archive) // _ARCHIVE_BYTES_PER_STATE_PARTITION)
     for start, end in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
         archive.where((arrival > start) & (arrival <= end)).write.mode("append").parquet(inbox)
         job = make_job(watch_folder(spark, inbox, archive.schema))

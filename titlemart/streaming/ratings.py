@@ -55,7 +55,9 @@ def vote_momentum(readings: DataFrame, days: int = 7, horizon: str | None = None
     return StreamJob(gains, VOTE_MOMENTUM.merge, "update")
 
 
-def hourly_ratings(readings: DataFrame, cutoff: timedelta = timedelta(hours=2), horizon: str | None = None) -> StreamJob:
+def hourly_ratings(
+    readings: DataFrame, cutoff: timedelta = timedelta(hours=2), horizon: str | None = None
+) -> StreamJob:
     """Keep hourly rating figures, diverting readings that arrive more than ``cutoff`` after their hour's end.
 
     Lateness is judged by each reading's own arrival time. A watermark would make it depend on the other rows.
@@ -79,7 +81,8 @@ def hourly_ratings(readings: DataFrame, cutoff: timedelta = timedelta(hours=2),
 
 def genres_by_id(titles: DataFrame) -> DataFrame:
     """Each id's genres over all its catalog rows, as (imdb_id, genre_name)."""
-    return explode_distinct(require(titles, "imdb_id"), "genre", "genre_name").select("imdb_id", "genre_name").distinct()
+    genres = explode_distinct(require(titles, "imdb_id"), "genre", "genre_name")
+    return genres.select("imdb_id", "genre_name").distinct()
 
 
 def daily_genre_ratings(readings: DataFrame, genres: DataFrame, horizon: str | None = None) -> StreamJob:

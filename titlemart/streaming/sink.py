@@ -11,6 +11,7 @@ from titlemart.sources.scratch import scratch_scope
 from titlemart.sources.store import Draft, Store
 
 _SOURCE = "stream"
+_MAX_FOLDERS_PER_TABLE = 64
 
 # State is kept on executors' disks and logged to the checkpoint, since it outgrows their memory.
 _STATE_DEFAULTS = {
@@ -48,6 +49,8 @@ class StreamJob:
             draft = published.draft()
             with scratch_scope(spark):
                 self.store_batch(draft, batch)
+            for name in draft.names:
+                draft.consolidate(name, _MAX_FOLDERS_PER_TABLE)
             draft.mark_applied(_SOURCE, batch_no)
             published = draft.publish()
 
