@@ -15,6 +15,7 @@ from titlemart.operators.clustering import with_clusters
 from titlemart.operators.keyed_table import DELETED, KeyedTable
 from titlemart.operators.neighbours import nearest_neighbours
 from titlemart.operators.sampling import sample_per_group
+from titlemart.operators.sizing import on_all_cores
 from titlemart.operators.tabular import small_table
 from titlemart.sources.store import Store
 
@@ -47,6 +48,14 @@ def test_lookup_spreads_hot_and_null_keys(spark, skewed):
     assert largest_partition_share(joins.lookup(skewed, table, ["key"])) < 0.3
 
 
+def test_only_a_small_input_in_few_files_is_spread(spark, tmp_path):
+    noise = spark.range(40_000).selectExpr("sha2(string(id), 256) AS text")
+    noise.coalesce(1).write.parquet(str(tmp_path / "one-file"))
+    one_file, large = spark.read.parquet(str(tmp_path / "one-file")), spark.range(10**12)
+    assert largest_partition_share(on_all_cores(one_file)) < 0.6
+    assert on_all_cores(large) is large
+
+
 def test_positions_follow_the_order_through_a_mass_of_copies(skewed):
     numbered = ordering.with_position(skewed.select("key"), [F.asc_nulls_last("key")], start=5)
     keys = [0] * 60_000 + list(range(1, 120_000, 4)) + [None] * 30_000

@@ -17,7 +17,7 @@ from titlemart.sources.csv_files import read_raw, read_typed, write_csv
 from titlemart.sources.store import MissingTableError, Store, save_table
 
 # Every short combination of the characters that CSV readers tend to damage.
-AWKWARD_TEXTS = ["".join(chars) for size in (1, 2, 3) for chars in product('a ,"\\\n\r\t#🎬', repeat=size)]
+AWKWARD_TEXTS = ["".join(chars) for size in (1, 2, 3) for chars in product('a ,"\\\n\r\t\0#🎬', repeat=size)]
 
 
 def test_csv_keeps_every_character(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""K-means clusters that are never fewer than the data allows."""
+"""K-means clusters that are settled and never fewer than the data allows."""
 
 from collections.abc import Sequence
 
@@ -8,45 +8,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.functions.numeric import varies
+from titlemart.operators.sizing import on_all_cores
 
 Point = Sequence[float]
 
+# Clusters are settled once at most this share of the points is nearer to another cluster's mean.
+_UNSETTLED_SHARE = 0.02
+_MAX_REPAIRS = 50
+
 
 def with_clusters(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Add ``cluster_id``, from 0, and the ``distance`` to the mean of that cluster's points.
 
-    Where most rows are copies of a few points, random seeding can miss the rest and leave clusters empty. Each
-    missing cluster is then started at the point that lies furthest from its centre.
+    MLlib finds the centres, and they are then checked. Where most rows are copies of a few points, its random seeding
+    can miss the rest and leave clusters empty; each is then restarted at the point furthest from its centre.
     """
     if points.isEmpty():
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
-    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points).select("features")
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.01).fit(vectors)
+    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(on_all_cores(points.select(*axes)))
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.02).fit(vectors)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
-    while True:
-        assigned = points.withColumn("_nearest", _nearest_centre(axes, centres))
-        assigned = assigned.withColumn("cluster_id", F.col("_nearest.cluster_id"))
-        summary = assigned.groupBy("cluster_id").agg(
-            F.array(*map(F.avg, axes)).alias("mean"), F.array_max(F.array(*map(varies, axes))).alias("can_split")
-        )
-        clusters = sorted(summary.collect())
-        splittable = [cluster.cluster_id for cluster in clusters if cluster.can_split]
-        if len(clusters) == k or not splittable:
+
+    for _ in range(_MAX_REPAIRS):
+        assigned = points.withColumn("cluster_id", _nearest(_distances(axes, centres)))
+        summary = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, axes)), F.array(*map(varies, axes))).collect()
+        means = {cluster_id: mean for cluster_id, mean, _ in sorted(summary)}
+        splittable = [cluster_id for cluster_id, _, axis_varies in summary if any(axis_varies)]
+        to_means = _distances(axes, [means.get(cluster_id, centre) for cluster_id, centre in enumerate(centres)])
+        clustered = assigned.withColumn("distance", F.get(to_means, "cluster_id"))
+
+        centres = list(means.values())
+        if len(means) < k and splittable:
+            furthest_first = clustered.where(F.col("cluster_id").isin(splittable)).orderBy(F.desc("distance"), *axes)
+            centres.append(furthest_first.select(*axes).first())
+        elif _share(clustered, F.array_min(to_means) < F.col("distance")) <= _UNSETTLED_SHARE:
             break
-        furthest = assigned.where(F.col("cluster_id").isin(splittable)).orderBy(F.desc("_nearest"), *axes)
-        centres = [*(centres[cluster.cluster_id] for cluster in clusters), list(furthest.select(*axes).first())]
+    return clustered
+
 
-    own_mean = (F.when(F.col("cluster_id") == each.cluster_id, _squared_distance(axes, each.mean)) for each in clusters)
-    return assigned.withColumn("distance", F.sqrt(F.coalesce(*own_mean))).drop("_nearest")
+def _distances(axes: Sequence[str], centres: Sequence[Point]) -> Column:
+    squares = (" + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(axes, centre)) for centre in centres)
+    return F.array(*(F.expr(f"sqrt({square})") for square in squares))
 
 
-def _squared_distance(axes: Sequence[str], centre: Point) -> Column:
-    return sum(F.pow(F.col(axis) - value, 2) for axis, value in zip(axes, centre))
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _nearest_centre(axes: Sequence[str], centres: Sequence[Point]) -> Column:
-    options = (
-        F.struct(_squared_distance(axes, centre).alias("squared"), F.lit(cluster_id).alias("cluster_id"))
-        for cluster_id, centre in enumerate(centres)
-    )
-    return F.array_min(F.array(*options))
+def _share(rows: DataFrame, condition: Column) -> float:
+    return rows.agg(F.avg(condition.cast("int"))).first()[0]

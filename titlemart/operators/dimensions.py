@@ -16,7 +16,7 @@ from titlemart.operators.tabular import require
 class Dimension:
     """How a dimension table derives from one column of the source rows.
 
-    ``extract`` turns the source column into a member, or into an array of members if ``many`` is set.
+    ``extract`` turns a non-null source value into a member, or into an array of members if ``many`` is set.
     ``attributes`` turns the member column into further columns of the dimension.
     """
 
@@ -38,8 +38,9 @@ class Dimension:
         return rows.withColumns(self.attributes(self.member)) if self.attributes else rows
 
     def members(self, rows: DataFrame) -> DataFrame:
-        """The distinct non-null members of source rows."""
-        return require(self.with_member(rows).select(self.member), self.member).distinct()
+        """The distinct non-null members of source rows. Each different list is split only once."""
+        sources = rows.select(self.source).distinct() if self.many else rows
+        return self.with_member(require(sources, self.source)).select(self.member).distinct()
 
     def build(self, rows: DataFrame) -> DataFrame:
         """The dimension table of source rows. Keys run from 1 in member order, so equal input gives equal keys."""

@@ -10,7 +10,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemart.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from titlemart.operators.joins import hot_keys, lookup, salted_join
+from titlemart.operators.sizing import fits_broadcast
+from titlemart.operators.tabular import with_column_once
 from titlemart.sources.scratch import materialize
 
 _ITERATIONS_BETWEEN_STORES = 5
@@ -23,7 +25,7 @@ def list_ties(rows: DataFrame, members: Column, **values: Column) -> DataFrame:
 
     Each different list is expanded once, however many rows have it, and a long one is expanded by several tasks.
     """
-    listed = rows.withColumn("_members", F.sort_array(members))
+    listed = with_column_once(rows, "_members", F.sort_array(members))
     starts = F.when(F.size("_members") > 1, F.sequence(F.lit(1), F.size("_members"), F.lit(_MEMBERS_PER_PART)))
     parts = listed.withColumn("_start", F.explode(starts)).groupBy("_members", "_start")
     distinct = parts.agg(*(F.sum(value).alias(name) for name, value in values.items()))

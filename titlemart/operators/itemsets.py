@@ -15,7 +15,7 @@ from titlemart.operators.tabular import union_all
 from titlemart.sources.scratch import materialize
 
 # Sets grow by this many items between two prunings: a few hopeless candidates cost less than more Spark jobs.
-_ITEMS_PER_PASS = 3
+_ITEMS_PER_PASS = 4
 
 
 def frequent_sets(baskets: DataFrame, counts: Sequence[str], min_count: int) -> DataFrame:
@@ -29,21 +29,26 @@ def frequent_sets(baskets: DataFrame, counts: Sequence[str], min_count: int) ->
     def frequent_among(candidates: DataFrame) -> DataFrame:
         return candidates.groupBy("items").agg(*sums).where(is_frequent)
 
-    distinct = materialize(baskets.groupBy(F.sort_array("items").alias("basket")).agg(*sums))
-    singles = distinct.withColumn("items", F.explode("basket"))
+    singles = baskets.groupBy(F.sort_array("items").alias("basket")).agg(*sums).withColumn("items", F.explode("basket"))
     useful = lookup(singles, frequent_among(singles).select("items"), ["items"], "left_semi")
     growing = useful.groupBy("basket", *counts).agg(F.sort_array(F.collect_list("items")).alias("rest"))
-    growing = materialize(growing.selectExpr("slice(rest, 1, 0) AS items", "rest", *counts))
+    growing = growing.selectExpr("slice(rest, 1, 0) AS items", "rest", *counts)
     found = []
     for size in count(_ITEMS_PER_PASS, _ITEMS_PER_PASS):
-        candidates = []
-        for _ in range(_ITEMS_PER_PASS):
-            growing = growing.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
-                "array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", *counts
-            )
-            candidates.append(growing)
-        found.append(materialize(frequent_among(union_all(candidates))))
+        candidates = _grow(materialize(growing), counts)
+        found.append(materialize(frequent_among(candidates)))
         longest = found[-1].where(F.size("items") == size).select("items")
         if longest.isEmpty():
             return union_all(found)
-        growing = lookup(growing, longest, ["items"], "left_semi")
+        growing = lookup(candidates.where("size(rest) > 0"), longest, ["items"], "left_semi")
+
+
+def _grow(sets: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Extend each set in every way by up to ``_ITEMS_PER_PASS`` items from the ``rest`` of its basket."""
+    for step in range(_ITEMS_PER_PASS):
+        # The place just past the end adds nothing, which lets a set stop growing after the first step.
+        places = f"explode(sequence(1, size(rest) + {min(step, 1)})) AS place"
+        sets = sets.selectExpr("*", places).selectExpr(
+            "concat(items, slice(rest, place, 1)) AS items", "slice(rest, place + 1, size(rest)) AS rest", *counts
+        )
+    return sets

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemart.operators.sizing import estimated_bytes, fits_broadcast, measured
 from titlemart.session import shuffle_partitions
-from titlemart.sources.scratch import materialize
 
 _SALT = "_salt"
 
@@ -17,24 +17,14 @@ _MIN_SIGHTINGS = 20
 _MAX_HOT_KEYS = 1_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of a table's size. For a stored table it comes from the size of the files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one or a few rows for each key: inner, left, left_semi or left_anti.
 
-    A table that fits is broadcast, so the rows aren't shuffled. Estimates of aggregates and joins run far too high,
-    so one that seems too large is stored and measured first. If it really is, the rows' hot keys are salted.
+    A table that fits is broadcast, so the rows aren't shuffled. One that seems too large is stored and measured
+    first. If it really is, the rows' hot keys are salted.
     """
-    if not fits_broadcast(table) and not _is_plain_scan(table):
-        table = materialize(table)
+    if not fits_broadcast(table):
+        table = measured(table)
     if fits_broadcast(table):
         return _rows_first(rows.join(F.broadcast(table), list(on), how), rows)
     return salted_join(rows, table, on, how, hot_keys(rows, on))
@@ -69,10 +59,5 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
     return _rows_first(salted.join(replicated, [*on, _SALT], how).drop(_SALT), rows)
 
 
-def _is_plain_scan(table: DataFrame) -> bool:
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
-
-
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))

@@ -48,9 +48,8 @@ def weighted_genre_totals(titles: DataFrame) -> DataFrame:
         titles.groupBy("genre")
         .agg(F.count("*"), F.count("imdb_rating"), F.sum("imdb_rating"), F.zeroifnull(F.sum("imdb_votes")))
         .toDF("genre", "n", "n_rated", "ratings", "votes")
-        .withColumn("genres", distinct_items("genre"))
     )
-    shares = lists.select("*", F.size("genres").alias("k"), F.explode("genres").alias("genre_name"))
+    shares = explode_distinct(lists.withColumn("k", F.size(distinct_items("genre"))), "genre", "genre_name")
     return shares.groupBy("genre_name").agg(
         F.sum("n").alias("n_titles"),
         F.expr("sum(n / k) AS weighted_titles"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from titlemart.functions import parsing
+from titlemart.operators.sizing import on_all_cores
 from titlemart.schema import CATALOG_COLUMNS, STAGING_COLUMNS
 from titlemart.session import run_together
 from titlemart.sources.csv_files import CSV_TABLE, write_csv_files
@@ -73,7 +74,7 @@ def run_cleaning(raw: DataFrame, location: str, strict: bool = False) -> Cleanin
 
     With ``strict``, any such record fails the job before anything is written.
     """
-    staging = clean_titles(raw)
+    staging = clean_titles(on_all_cores(raw))
     unreadable_votes = raw.where(is_unreadable("imdb_votes")).select(*CATALOG_COLUMNS)
     if strict and (examples := unreadable_votes.select("imdb_id", "imdb_votes").take(10)):
         raise BadExportError(f"Some vote counts can't be read, among them {[tuple(row) for row in examples]}")
@@ -83,7 +84,7 @@ def run_cleaning(raw: DataFrame, location: str, strict: bool = False) -> Cleanin
         raw.sparkSession,
         [
             raw.count,
-            partial(staging.take, 3),
+            lambda: clean_titles(raw).take(3),
             partial(draft.write, CSV_TABLE, staging, write_csv_files),
             partial(draft.write, UNREADABLE_VOTES_TABLE, unreadable_votes),
         ],

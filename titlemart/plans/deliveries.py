@@ -9,6 +9,7 @@ from titlemart.functions import csv_text
 from titlemart.functions.parsing import null_if_missing
 from titlemart.operators.joins import lookup
 from titlemart.operators.ordering import latest_per_key
+from titlemart.operators.sizing import on_all_cores
 from titlemart.operators.tabular import require, with_column_once
 from titlemart.schema import CATALOG_COLUMNS
 from titlemart.sources.scratch import materialize
@@ -56,7 +57,7 @@ def read_records(accepted_files: DataFrame, keep: Sequence[str] = ("file_id",))
     records = located.select(*keep, "places", F.posexplode_outer("records").alias("record_no", "record"))
     fielded = with_column_once(records.where("record_no > 0"), "fields", csv_text.fields("record"))
     picked = fielded.withColumn("fields", F.expr("transform(places, place -> get(fields, place - 1))"))
-    named = picked.withColumn("fields", F.transform("fields", csv_text.unquote)).selectExpr(
+    named = with_column_once(picked, "fields", F.transform("fields", csv_text.unquote)).selectExpr(
         *keep, "bigint(record_no) AS record_no", *(f"fields[{i}] AS {name}" for i, name in enumerate(CATALOG_COLUMNS))
     )
     return named.withColumns({name: null_if_missing(name) for name in CATALOG_COLUMNS})
@@ -64,6 +65,7 @@ def read_records(accepted_files: DataFrame, keep: Sequence[str] = ("file_id",))
 
 def ingest_files(files: DataFrame, location: str) -> Snapshot:
     """Publish the records of the sound files, and the other files whole with the reason for rejecting them."""
+    files = on_all_cores(files)
     draft = Store(files.sparkSession, location).draft()
     rejected = draft.replace(REJECTED_TABLE, rejected_files(files))
     draft.write(RECORDS_TABLE, read_records(files.join(rejected.select("file_id"), "file_id", "left_anti")))
@@ -72,17 +74,17 @@ def ingest_files(files: DataFrame, location: str) -> Snapshot:
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's status and record counts, and in ``copy_of`` the first delivery of the same content."""
-    digested = files.withColumn("digest", F.sha2("content", 256))
-    firsts = digested.groupBy("digest").agg(F.min(F.struct(*DELIVERY_ORDER)).alias("first"), F.count("*").alias("n"))
+    digested = check_files(on_all_cores(files)).withColumn("digest", F.sha2("content", 256))
+    checked = materialize(digested.drop("content"))
+    firsts = checked.groupBy("digest").agg(F.min(F.struct(*DELIVERY_ORDER)).alias("first"), F.count("*").alias("n"))
     repeated = firsts.where("n > 1").select("digest", F.col("first.file_id").alias("first_id"))
-    checked = lookup(check_files(digested).drop("content"), repeated, ["digest"])
     copy_of = F.nullif(F.col("first_id"), F.col("file_id")).alias("copy_of")
-    return checked.select("file_id", "status", "n_records", "n_short_records", copy_of)
+    return lookup(checked, repeated, ["digest"]).select("file_id", "status", "n_records", "n_short_records", copy_of)
 
 
 def diff_against_export(files: DataFrame, raw: DataFrame) -> DataFrame:
     """For each delivered id, whether its last record is new, the same as in the export, or changed and where."""
-    accepted = check_files(files).where("status = 'accepted'").select(*files.columns)
+    accepted = check_files(on_all_cores(files)).where("status = 'accepted'").select(*files.columns)
     records = require(read_records(accepted, DELIVERY_ORDER), "imdb_id")
     delivered = materialize(latest_per_key(records, ["imdb_id"], [*DELIVERY_ORDER, "record_no"]))
 

@@ -9,7 +9,7 @@ from titlemart.functions.text import distinct_items
 from titlemart.operators import graph
 from titlemart.operators.dimensions import Dimension, with_dimensions
 from titlemart.operators.joins import lookup
-from titlemart.operators.tabular import explode_distinct, pivot_mean, require
+from titlemart.operators.tabular import explode_distinct, pivot_mean, require, with_column_once
 from titlemart.schema import CONTENT_TYPES
 from titlemart.sources.scratch import materialize, scratch_scope
 from titlemart.sources.store import Snapshot, Store
@@ -20,7 +20,7 @@ DIRECTOR_BRIDGE_TABLE = "bridge_title_director"
 
 def store_director_tables(titles: DataFrame, root: str) -> Snapshot:
     """Publish the director dimension and a bridge that has each credit's order and its share of the title."""
-    teams = titles.select("record_id", distinct_items("director").alias("team"))
+    teams = with_column_once(titles, "team", distinct_items("director"))
     credits = teams.select("record_id", F.size("team").alias("k"), F.posexplode("team").alias("place", DIRECTOR.member))
     draft = Store(titles.sparkSession, root).draft()
     with scratch_scope(titles.sparkSession):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from titlemart.functions.text import trim_spaces
 from titlemart.operators.graph import connected_components
 from titlemart.operators.joins import lookup
-from titlemart.operators.tabular import require
+from titlemart.operators.tabular import require, with_column_once
 from titlemart.schema import STAGING_COLUMNS
 from titlemart.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def _links_to_first_record(titles: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def same_work_groups(titles: DataFrame) -> DataFrame:
     """Group records that are connected by shared ids, or by the same name and year, through chains of any length."""
-    named = titles.withColumn("name", F.nullif(F.lower(trim_spaces("title")), F.lit("")))
+    named = with_column_once(titles, "name", F.lower(trim_spaces("title"))).where("name <> ''")
     links = _links_to_first_record(titles, ["imdb_id"]).unionByName(_links_to_first_record(named, ["year", "name"]))
     members = materialize(connected_components(links).withColumnRenamed("node", "record_id"))
     groups = members.groupBy("component").agg(F.min("record_id").alias("group_id"), F.count("*").alias("group_size"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.parsing import null_if_missing
 from titlemart.functions.text import distinct_items, first_item
+from titlemart.operators.sizing import on_all_cores
 from titlemart.operators.tabular import explode_distinct, require, small_table
 
 # 2**14 registers give a standard error of 0.8%, in about 8 KB.
@@ -49,7 +50,8 @@ def busiest_people(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     A Misra-Gries summary of fixed size names every possible candidate, and a second pass counts only those. The
     long tail of rare names is never shuffled.
     """
-    lists = raw.select(*(distinct_items(null_if_missing(column)).alias(role) for role, column in _ROLES.items()))
+    texts = on_all_cores(raw.select(*_ROLES.values()))
+    lists = texts.select(*(distinct_items(null_if_missing(column)).alias(role) for role, column in _ROLES.items()))
     credits = lists.unpivot([], list(_ROLES), "role", "names").select("role", F.explode("names").alias("person_name"))
     by_role = credits.select(*(F.when(F.col("role") == role, F.col("person_name")).alias(role) for role in _ROLES))
     summaries = by_role.freqItems(list(_ROLES), support=1 / (2 * one_in)).first()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.labels import rating_band
 from titlemart.functions.numeric import round_to
+from titlemart.operators.sizing import on_all_cores
 from titlemart.operators.tabular import require, small_table
 from titlemart.plans.features import attribute_column, fit_encoder, with_attributes
 from titlemart.sources.scratch import materialize
@@ -41,14 +42,14 @@ def _estimate(
     The estimate is null if the train subset is empty. The normal equations are solved from sums over the rows, where
     an iterative solver would need dozens of passes.
     """
-    described = with_attributes(titles, attributes)
-    training = described.where("subset = 'train'")
+    training = with_attributes(titles.where("subset = 'train'"), attributes)
     if training.isEmpty():
         return titles.select(*keep, F.lit(None).cast("double").alias("estimate"))
 
     def on_scale(score: str) -> Column:
         return F.least(F.greatest(score, F.lit(0.0)), F.lit(highest))
 
+    described = with_attributes(on_all_cores(titles), attributes)
     encoded = materialize(fit_encoder(training, attributes).encode(described).select(*keep, "features"))
     examples = encoded.where("subset = 'train'").select("features", on_scale(target).alias("label"))
     predicted = LinearRegression(solver="normal", regParam=highest / 1000).fit(examples).transform(encoded)
@@ -103,7 +104,7 @@ def rating_importances(titles: DataFrame, test_from: date = TEST_FROM, seed: int
     whole for both. ``importance`` is an attribute's share of all the growth.
     """
     columns = "attribute string, importance_rank bigint, importance double, rmse_increase double, model_rmse double"
-    described = with_attributes(require(titles, "imdb_rating"), [*_RANKED, "rating"])
+    described = with_attributes(require(on_all_cores(titles), "imdb_rating"), [*_RANKED, "rating"])
     rated = materialize(
         described.select(
             "record_id",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.functions.parsing import null_if_missing
+from titlemart.operators.sizing import on_all_cores
 from titlemart.operators.tabular import small_table, with_column_once
 from titlemart.plans.cleaning import PARSERS, clean_titles, cleaned, is_unreadable
 from titlemart.schema import CONTENT_TYPES
@@ -24,7 +25,7 @@ def _text_counts(raw: DataFrame, columns: list[str]) -> DataFrame:
 
     Counting first means that each different text is examined once, however often it occurs.
     """
-    cells = raw.unpivot([], columns, "column_name", "text")
+    cells = on_all_cores(raw.select(*columns)).unpivot([], columns, "column_name", "text")
     counts = cells.groupBy("column_name", "text").agg(F.count("*").alias("n"))
     zeros = small_table(raw.sparkSession, [(name, None, 0) for name in columns], counts.schema.toDDL())
     return counts.withColumn("text", null_if_missing("text")).unionByName(zeros)
@@ -96,7 +97,7 @@ def validate_export(raw: DataFrame, location: str) -> Snapshot:
     Nothing is published unless the two tables add up to the input.
     """
     spark, rules = raw.sparkSession, _rules()
-    judged = with_column_once(raw, "_breaks", F.array(*(is_broken for _, is_broken in rules.values())))
+    judged = with_column_once(on_all_cores(raw), "_breaks", F.array(*(is_broken for _, is_broken in rules.values())))
     # A lambda also ends the generated method here. With the cleaning fused in, it is too long for the JVM to compile.
     is_bad = F.exists("_breaks", lambda is_broken: is_broken)
     findings = (

@@ -103,7 +103,7 @@ def series_running_per_year(raw: DataFrame, through_year: int) -> DataFrame:
     texts = raw.where("type = 'series'").groupBy("year").count()
     runs = texts.select(run.first.alias("first"), run.last.alias("last"), "count")
     end = F.coalesce("last", F.lit(through_year))
-    years = runs.where(F.col("first") <= end).withColumn("year", F.explode(F.sequence("first", end)))
+    years = runs.withColumn("year", F.explode(F.when(F.col("first") <= end, F.sequence("first", end))))
     return years.groupBy("year").agg(
         F.sum("count").alias("n_running"),
         F.expr("sum(IF(year = first, count, 0)) AS n_started"),

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from titlemart.operators.dimensions import Dimension
+from titlemart.operators.sizing import on_all_cores
 from titlemart.plans.star import (
     BRIDGE_TABLE,
     DIMENSIONS,
@@ -15,7 +16,7 @@ from titlemart.plans.star import (
     fact_rows,
     open_warehouse,
 )
-from titlemart.schema import STAGING_COLUMNS
+from titlemart.schema import STAGING, STAGING_COLUMNS
 from titlemart.session import run_together
 from titlemart.sources.scratch import scratch_scope
 from titlemart.sources.store import Store
@@ -23,6 +24,10 @@ from titlemart.sources.store import Store
 _KEYED_TABLES = {FACT_TABLE: fact_rows, BRIDGE_TABLE: bridge_rows}
 
 
+def _staging_rows(titles: DataFrame) -> DataFrame:
+    return on_all_cores(titles.select(*STAGING_COLUMNS).to(STAGING))
+
+
 class WarehouseBuild:
     """One load's way into the warehouse. Each step first runs those before it.
 
@@ -39,7 +44,7 @@ class WarehouseBuild:
 
     def store_staging(self) -> DataFrame:
         """Store the input, so that it is parsed once and the other tables read only the columns they need."""
-        return self._draft.replace_once(STAGING_TABLE, self._load_id, lambda: self._titles.select(*STAGING_COLUMNS))
+        return self._draft.replace_once(STAGING_TABLE, self._load_id, partial(_staging_rows, self._titles))
 
     def store_dimensions(self) -> dict[Dimension, DataFrame]:
         """Store the four dimensions."""
@@ -78,7 +83,7 @@ def append_to_warehouse(titles: DataFrame, root: str, load_id: str) -> Warehouse
     if warehouse.tables.has_applied(load_id):
         return warehouse
     draft = warehouse.tables.draft()
-    added = draft.append(STAGING_TABLE, titles.select(*STAGING_COLUMNS))
+    added = draft.append(STAGING_TABLE, _staging_rows(titles))
 
     def extend(dimension: Dimension) -> DataFrame:
         draft.append(dimension.table, dimension.additions(added, warehouse.table(dimension.table)))

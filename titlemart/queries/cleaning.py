@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlemart.operators.sizing import on_all_cores
 from titlemart.plans import quality
 from titlemart.plans.cleaning import run_cleaning
 from titlemart.queries import sql_parts as sql
@@ -25,8 +26,8 @@ LOAD_CLEAN_CSV_SQL = "SELECT * EXCLUDE (record_id) FROM staged_titles"
 
 def load_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the staged titles over as CSV and load them again with every value and type intact."""
-    folder = write_csv(staged_titles(spark, data_dir).select(*STAGING_COLUMNS), scratch_path(spark, "clean"))
-    return read_typed(spark, folder, STAGING)
+    staging = on_all_cores(staged_titles(spark, data_dir).select(*STAGING_COLUMNS))
+    return read_typed(spark, write_csv(staging, scratch_path(spark, "clean")), STAGING)
 
 
 PROFILE_RAW_EXPORT_SQL = rf"""

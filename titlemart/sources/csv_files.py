@@ -18,7 +18,13 @@ from titlemart.sources.store import Store
 # The name under which a location publishes its CSV files.
 CSV_TABLE = "csv"
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "dateFormat": "yyyy-MM-dd",
+}
 
 # A file with line breaks inside quotes is read by one task, so no written file may grow large.
 _RECORDS_PER_FILE = 500_000

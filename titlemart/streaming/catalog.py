@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from titlemart.operators.keyed_table import DELETED, KeyedTable
 from titlemart.operators.ordering import latest_per_key
-from titlemart.operators.tabular import summarize
+from titlemart.operators.tabular import summarize, with_column_once
 from titlemart.plans.changes import CHANGE_ORDER, UNIDENTIFIED_TABLE, has_id, is_delete
 from titlemart.plans.cleaning import clean_titles, cleaned
 from titlemart.plans.deliveries import DELIVERY_ORDER, REJECTED_TABLE, read_records, rejected_files
@@ -24,7 +24,7 @@ _ACCEPTED_TABLE = "accepted_deliveries"
 
 def quarterly_additions(raw: DataFrame) -> StreamJob:
     """Keep the quarterly additions report current from raw records. Its state is one count for each report row."""
-    staging = raw.select(cleaned("type").alias("type"), cleaned("added_at").alias("added_at"))
+    staging = with_column_once(raw.select(cleaned("type").alias("type"), "added_at"), "added_at", cleaned("added_at"))
     report = summarize(StagedStar(staging).titles(TIME, TYPE), ["year", "quarter", "type_name"])
     return StreamJob(report, lambda draft, batch: draft.write(ADDITIONS_TABLE, batch), "complete")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from titlemart.functions.periods import as_instant
-from titlemart.operators.joins import estimated_bytes
+from titlemart.operators.sizing import estimated_bytes
 from titlemart.session import settings, shuffle_partitions
 from titlemart.sources.csv_files import read_deliveries
 from titlemart.sources.store import Snapshot, Store
