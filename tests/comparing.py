@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("raw_titles", "staged_titles", "title_changes", "rating_readings", "export_files", "country_lookup")
+from tests.samples import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -38,12 +38,18 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected), f"{len(actual)} rows should be {len(expected)}"
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    """Fail unless a result has the columns, types and rows that DuckDB gives for the statement."""
+def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows that DuckDB gives for a statement."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM '{Path(data_dir) / table}.parquet'")
         columns = database.execute(f"DESCRIBE {statement}").fetchall()
-        expected = database.execute(statement).fetchall()
-    assert actual.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns], columns
-    assert_same_rows(actual, expected)
+        rows = database.execute(statement).fetchall()
+    return [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns], rows
+
+
+def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
+    """Fail unless a result has the columns, types and rows that DuckDB gives for the statement."""
+    types, rows = run_sql(statement, data_dir)
+    assert actual.dtypes == types, f"{actual.dtypes} should be {types}"
+    assert_same_rows(actual, rows)

@@ -18,6 +18,12 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Settings under which small tables behave like large ones: nothing is broadcast and no partitions are merged.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 SCHEMAS = {
     "raw_titles": schema.RAW_TITLES,
     "staged_titles": schema.STAGED_TITLES,

@@ -1,9 +1,14 @@
 """Every query that has SQL beside it returns what that SQL does, and every query copes with empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.samples import AS_ON_A_CLUSTER
 from titlemart.queries import all_queries, sql_of
+from titlemart.session import settings
 
 QUERIES = all_queries()
 
@@ -26,12 +31,40 @@ ROWS_WITHOUT_DATA = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A function that gives the types and rows of a query on some tables.
+
+    Small queries leave most cores idle, so all selected cases are started at once, each in a session of its own.
+    """
+
+    def run(name, tables, data_dir):
+        session = spark.newSession()
+        with settings(session, AS_ON_A_CLUSTER if tables == "odd" else {}):
+            result = QUERIES[name](session, data_dir)
+            return result.dtypes, rows_of(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    running = {
+        (name, tables): pool.submit(run, name, tables, request.getfixturevalue(f"{tables}_dir"))
+        for name, tables in map(itemgetter("name", "tables"), cases)
+    }
+    yield lambda name, tables: running[name, tables].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["supplied", "odd"])
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+def test_query_matches_its_sql(result_of, request, name, tables):
+    types, rows = result_of(name, tables)
+    expected_types, expected_rows = run_sql(sql_of(QUERIES[name]), request.getfixturevalue(f"{tables}_dir"))
+    assert types == expected_types
+    assert_same_rows(rows, expected_rows)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_query_runs_without_rows(result_of, name, tables):
+    _, rows = result_of(name, tables)
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)

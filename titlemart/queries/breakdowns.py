@@ -52,13 +52,13 @@ def top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEIGHTED_RATING_RANK_SQL = f"""
 WITH voted AS (SELECT * FROM staged_titles WHERE imdb_rating NOTNULL AND imdb_votes >= 0), weighed AS (
-    SELECT record_id, CAST(imdb_votes AS HUGEINT) AS votes,
+    SELECT record_id, {sql.millionths("imdb_votes")} AS votes, {sql.millionths("1000")} AS prior_votes,
            votes * {sql.millionths("imdb_rating")}
-               + 1000 * (SELECT {sql.millionths(sql.mean("imdb_rating", 2))} FROM voted) AS points
+               + prior_votes * (SELECT {sql.millionths(sql.mean("imdb_rating", 2))} FROM voted) AS points
     FROM voted
 )
 SELECT *, rank() OVER (ORDER BY score DESC) AS catalog_rank
-FROM (SELECT record_id, {sql.ratio("points", "votes + 1000", 4)} AS score FROM weighed)
+FROM (SELECT record_id, {sql.ratio("points", "votes + prior_votes", 4)} AS score FROM weighed)
 """
 
 
