@@ -51,15 +51,20 @@ def test_director_influence(spark, data_dir, titles):
     assert_same_rows(directors.director_influence(spark, data_dir), expected)
 
 
-def test_director_communities_are_connected_and_close_knit(spark, supplied_dir):
-    ties = brute_force.partnerships(read_rows(supplied_dir, "staged_titles"))
-    found = directors.director_communities(spark, supplied_dir).collect()
+def test_director_communities_are_connected(spark, data_dir, titles):
+    ties = brute_force.partnerships(titles)
+    found = directors.director_communities(spark, data_dir).collect()
     circle = {row.director_name: row.community for row in found}
     inside = {(a, b): weight for (a, b), weight in ties.items() if circle[a] == circle[b]}
     assert len(found) == len({name for name, _ in ties})
     assert len(set(brute_force.smallest_linked(list(circle), list(inside)).values())) == len(set(circle.values()))
     assert {row.community: row.community_size for row in found} == Counter(circle.values())
 
+
+def test_director_communities_are_close_knit(spark, supplied_dir):
+    ties = brute_force.partnerships(read_rows(supplied_dir, "staged_titles"))
+    circle = dict(directors.director_communities(spark, supplied_dir).select("director_name", "community").collect())
+    inside = {(a, b): weight for (a, b), weight in ties.items() if circle[a] == circle[b]}
     volumes = Counter(circle[name] for name, _ in ties.elements())
     modularity = sum(inside.values()) / ties.total() - sum((each / ties.total()) ** 2 for each in volumes.values())
     assert modularity > 0.85

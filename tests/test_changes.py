@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.samples import frame, read_rows
-from titlemart.plans.changes import POLLED_MEASURES, GenreTotals, RatedCatalog, StoredCatalog
+from titlemart.plans.changes import GenreTotals, StoredCatalog
+from titlemart.plans.readings import POLLED_MEASURES, RatedCatalog
 from titlemart.queries.changes import REFRESH_TITLE_RATINGS_SQL, UPSERT_TITLE_CHANGES_SQL
 from titlemart.sources.store import Draft
 from titlemart.sources.tables import rating_readings, staged_titles, title_changes

@@ -1,5 +1,6 @@
 """The commands, run as a user would run them."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -111,5 +112,23 @@ def test_merged_changes_reach_the_warehouse(spark, titlemart, export, published,
     assert published(tmp_path / "warehouse").read("fact_titles").count() == 7
 
 
+@pytest.mark.parametrize(
+    ("command", "feed", "needs_titles", "table"),
+    [
+        ("stream-titles", "title_changes", False, "current_titles"),
+        ("stream-hourly", "rating_readings", False, "hourly_ratings"),
+        ("stream-momentum", "rating_readings", False, "vote_momentum"),
+        ("stream-genres", "rating_readings", True, "daily_genre_ratings"),
+        ("stream-alerts", "rating_readings", True, "outlier_alerts"),
+    ],
+)
+def test_streams_with_a_horizon(titlemart, odd_dir, published, tmp_path, command, feed, needs_titles, table):
+    (tmp_path / "in").mkdir()
+    shutil.copy(f"{odd_dir}/{feed}.parquet", tmp_path / "in")
+    titles = [f"{odd_dir}/staged_titles.parquet"] if needs_titles else []
+    titlemart(command, tmp_path / "in", *titles, tmp_path / "out", "--horizon", "30 days")
+    assert not published(tmp_path / "out").read(table).isEmpty()
+
+
 def test_a_query_by_name(titlemart, odd_dir):
     assert "Borovia" in titlemart("query", "top_countries", odd_dir)

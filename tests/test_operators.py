@@ -127,7 +127,7 @@ def test_components_follow_a_long_chain_and_a_large_star(spark):
 
 
 def test_communities_recover_circles_that_a_hub_connects(spark):
-    circles = [[f"{circle}-{member}" for member in range(5)] for circle in range(12)]
+    circles = [[f"{circle}-{member}" for member in range(5 if circle else 30)] for circle in range(12)]
     links = [(a, b, 3) for members in circles for a in members for b in members if a < b]
     links += [("hub", members[0], 1) for members in circles]
     ties = small_table(spark, links + [(b, a, weight) for a, b, weight in links], "src string, dst string, weight long")

@@ -12,6 +12,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import BYTE_ORDER_MARK, csv_text
 from titlemart.operators.tabular import small_table
+from titlemart.session import settings
 from titlemart.sources import scratch
 from titlemart.sources.csv_files import read_raw, read_typed, write_csv
 from titlemart.sources.store import MissingTableError, Store, save_table
@@ -61,6 +62,37 @@ def test_csv_from_other_tools_keeps_every_character(spark, tmp_path, quoting):
     assert rows_of(read_raw(spark, str(tmp_path / "raw.csv"))) == rows
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
+        yield
+
+
+@pytest.mark.usefixtures("tiny_splits", "as_on_a_cluster")
+@pytest.mark.parametrize(("line_end", "quoting"), [("\n", csv.QUOTE_ALL), ("\r\n", csv.QUOTE_MINIMAL)])
+def test_large_files_are_split_even_inside_quotes(spark, tmp_path, line_end, quoting):
+    rows = [(text, text) for text in AWKWARD_TEXTS] + [("spans splits", 'a,"b"\n\n' * 500), (None, None)]
+    content = csv_text([("first", "la.st"), *rows], lineterminator=line_end, quoting=quoting)
+    (tmp_path / "a.csv").write_text(BYTE_ORDER_MARK + content + line_end + "short", "utf-8", newline="")
+    (tmp_path / "b.csv").write_text(content, "utf-8", newline="")
+    raw = read_raw(spark, str(tmp_path))
+    assert raw.columns == ["first", "la.st"] and raw.rdd.getNumPartitions() > 2
+    assert_same_rows(raw, [*rows, *rows, ("short", None)])
+
+
+@pytest.mark.usefixtures("tiny_splits")
+@pytest.mark.parametrize(
+    ("other_file", "complaint"),
+    [('a,b\n1,5" disk\n2,3" disk\n', "Bad quoting"), ('a,b\n1,"cut\noff', "Bad quoting"), ("b,a\n", "header differs")],
+)
+def test_a_damaged_large_export_fails(spark, tmp_path, other_file, complaint):
+    # The damaged files are made up for this test.
+    (tmp_path / "large.csv").write_text("a,b\n" + "1,2\n" * 2000)
+    (tmp_path / "other.csv").write_text(other_file)
+    with pytest.raises(Exception, match=complaint):
+        read_raw(spark, str(tmp_path)).count()
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "typed.csv").write_text("name,score,day\nx,7.5,2020-05-01\n")
     typed = read_typed(spark, str(tmp_path / "typed.csv"))

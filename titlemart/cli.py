@@ -41,7 +41,7 @@ _ARGUMENTS = {
     "load_id": {"help": "name of this load; a load is only ever added once"},
     "--load-id": {"help": "name of this load; run again with the same name to resume a stopped build"},
     "--strict": {"action": "store_true", "help": "fail, writing nothing, if a vote count can't be read"},
-    "--single-line": {"action": "store_true", "help": "no field holds a line break, so large files can be split"},
+    "--single-line": {"action": "store_true", "help": "no field holds a line break, so large files split for free"},
     "--output": {"help": "publish the whole result here instead of showing its first rows"},
     "--rows": {"type": int, "default": 200, "help": "rows of each table to show (default: %(default)s)"},
     "--interval": {"help": 'time between batches, like "1 minute"; without it, work off the backlog and stop'},

@@ -37,23 +37,21 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 _YEAR_RUN = r"\A *+([0-9]{4})(?:([–-])([0-9]{4})?)? *+\z"
 
 _GAP = r"\p{IsWhite_Space}++"
-_DAY = "([0-9]{1,2})"
+_DAY = "[0-9]{1,2}"
 _MONTH = "([A-Za-z]++)"
 _YEAR = "(?!0000)[0-9]{4}"
 
 
 class DateLayout(NamedTuple):
-    """A way to write a date that ends in a four-digit year: its pattern, two of its groups and its month names."""
+    """A way to write a date that ends in a four-digit year: a pattern that captures the month, and month names."""
 
     pattern: str
-    day_group: int
-    month_group: int
     months: Sequence[str]
 
 
 # "November 12, 2019" and "31 Mar 1999".
-LONG_DATE = DateLayout(rf"\A{_MONTH}{_GAP}{_DAY},{_GAP}{_YEAR}\z", 2, 1, MONTH_NAMES)
-SHORT_DATE = DateLayout(rf"\A{_DAY}{_GAP}{_MONTH}{_GAP}{_YEAR}\z", 1, 2, [name[:3] for name in MONTH_NAMES])
+LONG_DATE = DateLayout(rf"\A{_MONTH}{_GAP}{_DAY},{_GAP}{_YEAR}\z", MONTH_NAMES)
+SHORT_DATE = DateLayout(rf"\A{_DAY}{_GAP}{_MONTH}{_GAP}{_YEAR}\z", [name[:3] for name in MONTH_NAMES])
 
 
 def null_if_missing(column: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
@@ -96,10 +94,11 @@ def parse_date(text: ColumnOrName, layout: DateLayout) -> Column:
     """A real date in the given layout, in any letter case and with any white space between its parts.
 
     The text is rearranged into ISO form, so the result doesn't depend on locale, time zone or parser policy.
+    Text in another layout gets month 0, which no date has.
     """
-    month_name = F.lower(F.regexp_extract(text, layout.pattern, layout.month_group))
+    month_name = F.lower(F.regexp_extract(text, layout.pattern, 1))
     month = F.find_in_set(month_name, F.lit(",".join(layout.months).lower()))
-    day = F.regexp_extract(text, layout.pattern, layout.day_group)
+    day = F.regexp_extract(text, _DAY, 0)
     return F.concat_ws("-", F.substring(text, -4, 4), month, day).try_cast("date")
 
 

@@ -77,7 +77,7 @@ def communities(ties: DataFrame, min_share: float = 0.1, tolerance: float = 0.01
     """(node, community) from ties that have a ``weight`` and are listed in both directions.
 
     Communities start as single nodes and merge level by level. One joins a heavier neighbour if that raises
-    modularity and their tie holds at least ``min_share`` of its own weight. Modularity alone would, in a large
+    modularity and their tie holds at least ``min_share`` of the weight inside it. Modularity alone would, in a large
     graph, merge any two groups that share one tie. A community that is being joined waits for the next level, so
     all communities stay connected. Each is named after the node it grew from. Merging ends after the first level
     in which the communities that want to move number at most ``tolerance`` times the nodes.
@@ -96,13 +96,16 @@ def communities(ties: DataFrame, min_share: float = 0.1, tolerance: float = 0.01
 
 
 def _best_merges(ties: DataFrame, total_weight: float, min_share: float) -> DataFrame:
-    volumes = ties.groupBy("src").agg(F.sum("weight").cast("double"))
-    weighed = lookup(lookup(ties, volumes.toDF("src", "own"), ["src"]), volumes.toDF("dst", "other"), ["dst"])
+    """(node, parent) for each community that has a neighbour worth joining. A tie to itself holds its inner weight."""
+    inner = F.expr("sum(IF(src = dst, weight, 0)) AS inner")
+    volumes = ties.groupBy("src").agg(F.sum("weight").cast("double").alias("own"), inner)
+    if not fits_broadcast(volumes):
+        volumes = materialize(volumes)
+    weighed = lookup(lookup(ties, volumes, ["src"]), volumes.selectExpr("src AS dst", "own AS other"), ["dst"])
     is_heavier = F.expr("other > own OR (other = own AND xxhash64(dst) > xxhash64(src))")
-    least_weight = F.col("own") * min_share
     raises_modularity = F.col("weight") * total_weight > F.col("own") * F.col("other")
-    options = weighed.where(is_heavier & raises_modularity & (F.col("weight") >= least_weight))
-    closest = F.max_by("dst", F.struct(F.col("weight") / F.col("other"), "dst"))
+    options = weighed.where(is_heavier & raises_modularity & (F.col("weight") >= F.col("inner") * min_share))
+    closest = F.max_by("dst", F.struct(F.col("weight") / F.col("other"), F.xxhash64("dst")))
     return options.groupBy(F.col("src").alias("node")).agg(closest.alias("parent"))
 
 

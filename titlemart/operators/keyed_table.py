@@ -5,7 +5,7 @@ instead appended to a second table of edits, which reading applies with an anti-
 main table once they have grown to a fair share of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -32,13 +32,13 @@ class KeyedTable:
     def _edits(self) -> str:
         return f"{self.name}_edits"
 
-    def read(self, tables: Snapshot) -> DataFrame:
-        """The current rows."""
-        rows = tables.read(self.name)
+    def read(self, tables: Snapshot, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those that ``choose`` keeps. It runs before the anti-join, which then sees only them."""
+        rows = choose(tables.read(self.name))
         if self._edits not in tables:
             return rows
         untouched = lookup(rows, tables.read(self._edits).select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(_without_deletes(self._last_edits(tables)))
+        return untouched.unionByName(choose(_without_deletes(self._last_edits(tables))))
 
     def replace(self, draft: Draft, rows: DataFrame) -> None:
         """Make the rows the table's whole content. Keys may repeat or be null."""

@@ -9,11 +9,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from titlemart.operators.joins import lookup
 from titlemart.operators.ordering import first_per_group
+from titlemart.session import shuffle_partitions
 from titlemart.sources.scratch import materialize
 
 # Every radius is widened by this much, so that arithmetic noise can't hide a neighbour.
@@ -55,17 +56,22 @@ def _search(points: DataFrame, axes: Sequence[str], k: int, cell_size: int) -> D
         f"id bigint, {', '.join(f'{axis} double' for axis in axes)}, cell bigint, radius double, "
         "found array<struct<neighbour: bigint, distance: double>>"
     )
-    at_home = materialize(placed.groupBy("cell").applyInArrow(lambda cell: search_cell(cell, cell), result))
+    at_home = materialize(_by_cell(placed, "cell").applyInArrow(lambda cell: search_cell(cell, cell), result))
 
     visits = at_home.selectExpr("id", *axes, "0L AS cell", "radius", "cell AS home")
     for cuts in levels:
         visits = _visit_parts_within_radius(visits, cuts, axes)
     visits = visits.where("cell <> home").drop("home")
     residents = at_home.select("id", *axes, "cell").toDF("id", *axes, "home")
-    abroad = visits.groupBy("cell").cogroup(residents.groupBy("home")).applyInArrow(search_cell, result)
+    abroad = _by_cell(visits, "cell").cogroup(_by_cell(residents, "home")).applyInArrow(search_cell, result)
     return at_home.unionByName(abroad).select("id", F.inline("found"))
 
 
+def _by_cell(rows: DataFrame, cell: str) -> GroupedData:
+    """Points are few bytes but much work, so Spark is kept from merging their partitions."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), cell).groupBy(cell)
+
+
 def _cut_into_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
     """Cut overfull cells at their mean until none is left. Returns the placed points and each level's cuts.
 

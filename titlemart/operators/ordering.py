@@ -40,6 +40,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return first_per_group(rows, key, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
+def newer_than(rows: DataFrame, known: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The rows whose ``order`` columns are greater than those of every known row with their key.
+
+    Both sides should be down to one or a few rows for each key.
+    """
+    stamps = known.select(F.col(key).alias("_key"), F.struct(*order).alias("_stamp"))
+    return rows.join(stamps, (F.col(key) == F.col("_key")) & (F.struct(*order) <= F.col("_stamp")), "left_anti")
+
+
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position", start: int = 0) -> DataFrame:
     """Number all rows without gaps in the given order, with no single task seeing them all.
 

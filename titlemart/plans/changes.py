@@ -1,4 +1,4 @@
-"""Keeping the stored catalog and its genre summary current from the feeds, without reloading them."""
+"""Keeping the stored catalog and its genre summary current from the change feed, without reloading them."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from titlemart.operators.joins import lookup
 from titlemart.operators.keyed_table import KeyedTable
-from titlemart.operators.ordering import latest_per_key
+from titlemart.operators.ordering import latest_per_key, newer_than
 from titlemart.operators.tabular import explode_distinct, require
 from titlemart.plans.cleaning import clean_titles, cleaned
 from titlemart.schema import STAGING_COLUMNS
@@ -17,11 +17,9 @@ from titlemart.session import run_together
 from titlemart.sources.scratch import materialize, scratch_scope
 from titlemart.sources.store import Draft, Store
 
-# Of two changes or readings of a title, the one that is greater in these columns is the later.
+# Of two changes of a title, the one that is greater in these columns is the later.
 CHANGE_ORDER = ("changed_at", "change_id")
-READING_ORDER = ("read_at", "reading_id")
 
-POLLED_MEASURES = ("imdb_rating", "imdb_votes", "metascore")
 UNIDENTIFIED_TABLE = "changes_without_id"
 
 # Rows carry the change that last decided them. A deleted id keeps a row, so that an older change can't revive it.
@@ -51,10 +49,8 @@ def _latest_changes(changes: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
 def _merge_newer(draft: Draft, latest: DataFrame) -> DataFrame:
     """Merge those of the latest changes that are newer than what the catalog has seen, and return them."""
-    catalog = _CATALOG.read(draft)
-    decided = require(catalog, "change_id").select(F.col("imdb_id").alias("id"), F.struct(*CHANGE_ORDER).alias("by"))
-    is_stale = (F.col("imdb_id") == F.col("id")) & (F.struct(*CHANGE_ORDER) <= F.col("by"))
-    return _CATALOG.merge(draft, latest.join(decided, is_stale, "left_anti").select(*catalog.columns))
+    decided = _CATALOG.read(draft, lambda rows: require(rows, "change_id"))
+    return _CATALOG.merge(draft, newer_than(latest, decided, "imdb_id", CHANGE_ORDER).select(*decided.columns))
 
 
 class StoredCatalog:
@@ -149,7 +145,7 @@ class GenreTotals:
         draft = before.draft()
         with scratch_scope(self._store.spark):
             merged = _merge_newer(draft, latest)
-            replaced = lookup(_CATALOG.read(before), merged.select("imdb_id"), ["imdb_id"], "left_semi")
+            replaced = _CATALOG.read(before, lambda rows: lookup(rows, merged.select("imdb_id"), ["imdb_id"], "semi"))
             added, removed = merged.where("NOT is_deleted"), replaced.where("NOT is_deleted")
             summary = before.read(self._SUMMARY).where(F.col("version") == before.version)
             difference = self._contributions(added, 1).unionByName(self._contributions(removed, -1))
@@ -166,47 +162,3 @@ class GenreTotals:
         summary = counts.groupBy("genre_name", "imdb_rating").agg(F.sum("n").alias("n")).where("n <> 0")
         stamp = {"version": F.lit(draft.version), "batch_month": F.lit(batch_month).cast("date")}
         draft.append(self._SUMMARY, summary.withColumns(stamp))
-
-
-class RatedCatalog:
-    """Titles with a unique ``record_id`` at a location, whose scores are kept current from the readings feed."""
-
-    _TITLES = KeyedTable("titles", ["record_id"])
-    _LATEST = "latest_readings"
-
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._store = Store(spark, location)
-
-    def load(self, titles: DataFrame) -> None:
-        """Start over from these titles."""
-        draft = self._store.draft()
-        draft.start_over()
-        self._TITLES.replace(draft, titles.withColumn("last_read_at", F.lit(None).cast("timestamp_ntz")))
-        draft.publish()
-
-    def refresh(self, readings: DataFrame) -> None:
-        """Give each measure its latest non-null reading, of this call or an earlier one, writing only what changes."""
-        draft = self._store.draft()
-        stamped = require(readings, "imdb_id").select(
-            "imdb_id",
-            F.col("read_at").alias("last_read_at"),
-            *(F.when(F.isnotnull(name), F.struct(*READING_ORDER, name)).alias(name) for name in POLLED_MEASURES),
-        )
-        if self._LATEST in draft:
-            stamped = stamped.unionByName(draft.read(self._LATEST))
-        refreshed = ["last_read_at", *POLLED_MEASURES]
-        newest = (F.max(name).alias(name) for name in refreshed)
-        latest = draft.replace(self._LATEST, stamped.groupBy("imdb_id").agg(*newest))
-
-        new_values = {name: F.coalesce(f"polled.{name}.{name}", name) for name in POLLED_MEASURES}
-        new_values["last_read_at"] = F.col("polled.last_read_at")
-        differs = F.array_max(F.array(*(~value.eqNullSafe(F.col(name)) for name, value in new_values.items())))
-        with scratch_scope(self._store.spark):
-            polled = latest.select("imdb_id", F.struct(*refreshed).alias("polled"))
-            matched = lookup(self._TITLES.read(draft), polled, ["imdb_id"], "inner")
-            self._TITLES.merge(draft, matched.where(differs).withColumns(new_values).drop("polled"))
-        draft.publish()
-
-    def titles(self) -> DataFrame:
-        """The current rows, with the time of each title's last reading."""
-        return self._TITLES.read(self._store.snapshot())

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from titlemart.operators.joins import hot_keys
 from titlemart.operators.ordering import latest_per_key
 from titlemart.operators.running import as_of_join, greatest, least, order_groups, total
-from titlemart.plans.changes import CHANGE_ORDER, READING_ORDER, has_id, is_delete
+from titlemart.plans.changes import CHANGE_ORDER, has_id, is_delete
 from titlemart.plans.cleaning import cleaned
+from titlemart.plans.readings import READING_ORDER
 
 TRACKED_COLUMNS = ("title", "type", "rated", "genre", "country")
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemart.plans import timelines
-from titlemart.plans.changes import POLLED_MEASURES, GenreTotals, RatedCatalog, StoredCatalog
+from titlemart.plans.changes import GenreTotals, StoredCatalog
+from titlemart.plans.readings import POLLED_MEASURES, RatedCatalog
 from titlemart.queries import sql_parts as sql
 from titlemart.sources.scratch import scratch_path
 from titlemart.sources.store import save_table

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from titlemart.functions.parsing import MISSING_MARKERS, null_if_missing
 from titlemart.functions.periods import as_utc_time
+from titlemart.sources.large_csv import read_large_csv
 from titlemart.sources.store import Store
 
 # The name under which a location publishes its CSV files.
@@ -29,6 +30,9 @@ _DIALECT = {
 # A file with line breaks inside quotes is read by one task, so no written file may grow large.
 _RECORDS_PER_FILE = 500_000
 
+# A file is left to one task while it is at most this many times the size of an input partition.
+_MAX_SPLITS_PER_TASK = 8
+
 
 def write_csv_files(rows: DataFrame, folder: str) -> None:
     """Write part files into a new folder. Nulls and empty strings both become empty fields."""
@@ -65,9 +69,18 @@ def _read(spark: SparkSession, location: str, multiline: bool, **options: object
 def read_text_csv(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
     """Every column as unchanged text under its header name. All files must share one header.
 
-    Pass ``multiline=False`` if no field holds a line break: Spark can then split a large file among tasks.
+    Files that are too large for one task are split at the cost of a shuffle. Pass ``multiline=False`` if no field
+    holds a line break, and they are split for free.
     """
-    return _read(spark, location, multiline)
+    text = _read(spark, location, multiline)
+    files = current_files(spark, location)
+    if multiline and _largest_file(spark, files) > _MAX_SPLITS_PER_TASK * spark._jconf.filesMaxPartitionBytes():
+        return read_large_csv(spark, files, text.columns)
+    return text
+
+
+def _largest_file(spark: SparkSession, files: str) -> int:
+    return spark.read.format("binaryFile").load(files).agg(F.zeroifnull(F.max("length"))).first()[0]
 
 
 def read_raw(

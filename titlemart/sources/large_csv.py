@@ -1,0 +1,70 @@
+"""Reading one huge CSV file with many tasks, although its quoted fields hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts mid-file can't know whether it is inside
+quotes. But that follows from the number of quotes before it. So the file is read as plain lines, which does split,
+and the lines of each record that spans several are joined again.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from titlemart.functions import csv_text
+
+_SPLIT = ["file", "split"]
+
+
+def read_large_csv(spark: SparkSession, files: str, columns: Sequence[str]) -> DataFrame:
+    """The text fields of files that start with the header ``columns``. A stray or unclosed quote fails the job."""
+    records = _records(_lines(spark, files)).withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    split = records.where("text <> ''").withColumn("fields", F.transform(csv_text.fields("text"), csv_text.unquote))
+    is_expected_header = F.assert_true(
+        F.col("fields") == F.lit(list(columns)), F.concat(F.lit("The header differs in "), "file")
+    ).isNull()
+    data = split.where(F.when(F.col("is_header"), ~is_expected_header).otherwise(True))
+    return data.selectExpr(*(f"nullif(get(fields, {place}), '')" for place in range(len(columns)))).toDF(*columns)
+
+
+def _lines(spark: SparkSession, files: str) -> DataFrame:
+    """Each line, whether it ``toggles`` between outside and inside quotes, and how many earlier lines did."""
+    lines = spark.read.text(files, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("toggles"),
+    )
+    splits = lines.groupBy(*_SPLIT).agg(F.sum("toggles").alias("n"))
+    carried = splits.select(
+        *_SPLIT,
+        (F.sum("n").over(Window.partitionBy("file").orderBy("split")) - F.col("n")).alias("n_in_earlier_splits"),
+        F.sum("n").over(Window.partitionBy("file")).alias("n_in_file"),
+    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    placed = lines.join(carried, _SPLIT).withColumns(
+        {
+            "n_before": F.col("n_in_earlier_splits") + F.sum("toggles").over(in_split) - F.col("toggles"),
+            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
+        }
+    )
+
+    # Checked before any lines are gathered: after a stray quote, the rest of the file would look like one record.
+    as_if_closed = F.concat("text", F.repeat(F.lit('"'), "toggles"))
+    is_inside_quotes, is_never_closed = F.expr("n_before % 2 = 1"), F.expr("toggles = 1 AND n_before + 1 = n_in_file")
+    is_sound = is_inside_quotes | (csv_text.is_well_quoted(F.concat(as_if_closed, F.lit("\n"))) & ~is_never_closed)
+    complaint = F.concat(F.lit("Bad quoting in "), "file", F.lit(": "), "text")
+    return placed.withColumn("text", F.when(is_sound, F.col("text")).otherwise(F.raise_error(complaint)))
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """A record is a line outside quotes, or runs from one toggling line through the next."""
+    is_whole = F.expr("toggles = 0 AND n_before % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    joined = (
+        lines.where(~is_whole)
+        .groupBy("file", F.expr("n_before DIV 2"))
+        .agg(F.max("is_header").alias("is_header"), F.array_join(in_order["text"], "\n").alias("text"))
+    )
+    columns = ["file", "is_header", "text"]
+    return lines.where(is_whole).select(*columns).unionByName(joined.select(*columns))

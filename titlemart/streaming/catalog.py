@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.operators.keyed_table import DELETED, KeyedTable
-from titlemart.operators.ordering import latest_per_key
+from titlemart.operators.ordering import latest_per_key, newer_than
 from titlemart.operators.tabular import summarize, with_column_once
 from titlemart.plans.changes import CHANGE_ORDER, UNIDENTIFIED_TABLE, has_id, is_delete
 from titlemart.plans.cleaning import clean_titles, cleaned
@@ -62,10 +62,7 @@ def _store_deliveries(draft: Draft, files: DataFrame) -> None:
     sound = files.select("file_name", *DELIVERY_ORDER).join(rejected.select("file_id"), "file_id", "left_anti")
     newest = latest_per_key(sound, ["file_name"], DELIVERY_ORDER)
     if _ACCEPTED_TABLE in draft:
-        in_force = draft.read(_ACCEPTED_TABLE).groupBy(F.col("file_name").alias("name"))
-        in_force = in_force.agg(F.max(F.struct(*DELIVERY_ORDER)).alias("delivery"))
-        is_superseded = (F.col("file_name") == F.col("name")) & (F.struct(*DELIVERY_ORDER) <= F.col("delivery"))
-        newest = newest.join(in_force, is_superseded, "left_anti")
+        newest = newer_than(newest, draft.read(_ACCEPTED_TABLE), "file_name", DELIVERY_ORDER)
     winners = draft.append(_ACCEPTED_TABLE, newest)
 
     records = read_records(files.join(winners.select("file_id"), "file_id", "left_semi"), keep=["file_name", "file_id"])

@@ -17,7 +17,7 @@ from titlemart.sources.store import Snapshot, Store
 from titlemart.streaming.sink import StreamJob
 
 _BYTES_PER_BATCH = 16 * 2**30
-_ARCHIVE_BYTES_PER_STATE_PARTITION = 2**20
+_ARCHIVE_BYTES_PER_STATE_PARTITION = 16 * 2**20
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -56,7 +56,7 @@ def replay(
     """Backfill a job at a new location from an archived feed, in batches that follow the numeric ``arrival``.
 
     The job is stopped after each batch and resumed for the next, as under a scheduler. It can afterwards go on
-    live, watching ``<location>/_inbox``. Its state gets as many partitions as the archive's size calls for.
+    live, watching ``<location>/_inbox``. Its state gets no more partitions than cores and data call for.
     """
     spark = archive.sparkSession
     store, inbox = Store(spark, location), f"{location}/_inbox"
@@ -64,7 +64,8 @@ def replay(
         raise FileExistsError(f"{location} has been fed before; replaying into it would repeat rows")
     fractions = [batch_no / n_batches for batch_no in range(1, n_batches)]
     cuts = archive.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
-    n_partitions = min(shuffle_partitions(spark), 2 + estimated_bytes(archive) // _ARCHIVE_BYTES_PER_STATE_PARTITION)
+    n_needed = estimated_bytes(archive) // _ARCHIVE_BYTES_PER_STATE_PARTITION
+    n_partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, n_needed))
     for start, end in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
         archive.where((arrival > start) & (arrival <= end)).write.mode("append").parquet(inbox)
         job = make_job(watch_folder(spark, inbox, archive.schema))

@@ -10,7 +10,7 @@ from titlemart.functions.numeric import round_to
 from titlemart.operators.keyed_table import KeyedTable
 from titlemart.operators.moments import Scale
 from titlemart.operators.tabular import explode_distinct, require
-from titlemart.plans.changes import READING_ORDER
+from titlemart.plans.readings import READING_ORDER
 from titlemart.sources.scratch import materialize
 from titlemart.sources.store import Draft
 from titlemart.streaming.feeds import drop_copies
