@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.samples import SMALL_EXPORT, frame
 from titlemart.cli import main
 from titlemart.plans import charts, deliveries, quality, reports
@@ -90,11 +90,11 @@ def test_profile_and_validate(titlemart, export, published, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "table"), [("ingest", "delivered_records"), ("stream-deliveries", "delivered_staging")]
+    ("command", "table"), [("ingest", "delivered_records"), ("stream deliveries", "delivered_staging")]
 )
 def test_a_folder_of_deliveries(titlemart, export, published, tmp_path, command, table):
     (export.parent / "broken.csv").write_text('"cut off')
-    titlemart(command, export.parent, tmp_path / "out")
+    titlemart(*command.split(), export.parent, tmp_path / "out")
     tables = published(tmp_path / "out")
     assert tables.read(table).count() == 8
     rejected = tables.read(deliveries.REJECTED_TABLE)
@@ -113,22 +113,32 @@ def test_merged_changes_reach_the_warehouse(spark, titlemart, export, published,
 
 
 @pytest.mark.parametrize(
-    ("command", "feed", "needs_titles", "table"),
+    ("job", "feed", "table"),
     [
-        ("stream-titles", "title_changes", False, "current_titles"),
-        ("stream-hourly", "rating_readings", False, "hourly_ratings"),
-        ("stream-momentum", "rating_readings", False, "vote_momentum"),
-        ("stream-genres", "rating_readings", True, "daily_genre_ratings"),
-        ("stream-alerts", "rating_readings", True, "outlier_alerts"),
+        ("titles", "title_changes", "current_titles"),
+        ("hourly", "rating_readings", "hourly_ratings"),
+        ("momentum", "rating_readings", "vote_momentum"),
+        ("genres", "rating_readings", "daily_genre_ratings"),
+        ("alerts", "rating_readings", "outlier_alerts"),
     ],
 )
-def test_streams_with_a_horizon(titlemart, odd_dir, published, tmp_path, command, feed, needs_titles, table):
+def test_streams_with_a_horizon(titlemart, odd_dir, published, tmp_path, job, feed, table):
     (tmp_path / "in").mkdir()
     shutil.copy(f"{odd_dir}/{feed}.parquet", tmp_path / "in")
-    titles = [f"{odd_dir}/staged_titles.parquet"] if needs_titles else []
-    titlemart(command, tmp_path / "in", *titles, tmp_path / "out", "--horizon", "30 days")
+    options = ["--titles", f"{odd_dir}/staged_titles.parquet", "--horizon", "30 days"]
+    titlemart("stream", job, tmp_path / "in", tmp_path / "out", *options)
     assert not published(tmp_path / "out").read(table).isEmpty()
 
 
+def test_a_backfilled_job_goes_on_live(spark, titlemart, odd_dir, published, tmp_path):
+    titlemart("backfill", "additions", f"{odd_dir}/raw_titles.parquet", tmp_path, "--batches", 2)
+    backfilled = rows_of(published(tmp_path).read("quarterly_additions"))
+    arrival = frame(spark, "raw_titles", [{"type": "movie", "added_at": "May 1, 2030"}])
+    arrival.write.mode("append").parquet(str(tmp_path / "inbox"))
+    titlemart("stream", "additions", tmp_path / "inbox", tmp_path)
+    assert backfilled
+    assert_same_rows(published(tmp_path).read("quarterly_additions"), [*backfilled, (2030, 2, "movie", 1)])
+
+
 def test_a_query_by_name(titlemart, odd_dir):
     assert "Borovia" in titlemart("query", "top_countries", odd_dir)

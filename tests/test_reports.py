@@ -89,6 +89,13 @@ def test_a_repeated_id_counts_once_for_each_pair_of_its_rows(spark):
     assert rows_of(reports.top_genres(StagedStar(copies))) == [("Drama", 7.5, 200_000**2)]
 
 
+@pytest.mark.parametrize(
+    ("usual", "odd", "label"), [(7.0, 1.0, (0, "1.0", -2.85, "low")), (5.0, 9.5, (9, "9.5", 2.85, "high"))]
+)
+def test_one_rating_far_from_nine_others(spark, usual, odd, label):
+    assert rows_of(charts.outlier_labels(rated(spark, *[usual] * 9, odd))) == [label]
+
+
 def test_the_class_goes_by_the_unrounded_score(spark):
     star = rated(spark, *[6.0] * 7, 4.0, 8.004)
     furthest = reports.top_outliers(star, 2).select("z_score", "outlier_class")

@@ -5,7 +5,6 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.samples import frame
@@ -67,7 +66,7 @@ def test_disorder_and_failures_change_nothing(spark, odd_dir, tmp_path, monkeypa
                 run()
         run()
 
-    at_once = replay(rows, F.lit(0), make_job, str(tmp_path / "calm"), n_batches=1)
+    at_once = replay(rows, rows.columns[0], make_job, str(tmp_path / "calm"), n_batches=1)
     for table in outputs:
         assert not read(at_once, table).isEmpty()
         assert_same_rows(read(Store(spark, location).snapshot(), table), read(at_once, table))
@@ -75,7 +74,7 @@ def test_disorder_and_failures_change_nothing(spark, odd_dir, tmp_path, monkeypa
 
 def test_each_late_reading_is_diverted_once(spark, odd_dir, tmp_path):
     readings = tables.rating_readings(spark, odd_dir)
-    stored = replay(readings, F.col("reading_id"), ratings.hourly_ratings, str(tmp_path))
+    stored = replay(readings, "reading_id", ratings.hourly_ratings, str(tmp_path))
     late = [
         tuple(row)
         for row in set(readings.collect())
@@ -83,17 +82,27 @@ def test_each_late_reading_is_diverted_once(spark, odd_dir, tmp_path):
     ]
     assert_same_rows(stored.read(ratings.LATE_TABLE), late)
     with pytest.raises(FileExistsError):
-        replay(readings, F.col("reading_id"), ratings.hourly_ratings, str(tmp_path))
+        replay(readings, "reading_id", ratings.hourly_ratings, str(tmp_path))
 
 
-def test_a_horizon_refuses_only_rows_that_first_arrived_before_it(spark, tmp_path):
+def test_a_horizon_refuses_only_readings_taken_before_it(spark, tmp_path):
     inbox, location = str(tmp_path / "inbox"), str(tmp_path / "alerts")
     for arrivals in ({1: 1, 2: 20}, {1: 1, 2: 20, 3: 2, 4: 19}):
         rows = [
-            {"reading_id": reading_id, "arrived_at": datetime(2025, 1, day), "imdb_rating": 1.0}
+            {"reading_id": reading_id, "read_at": datetime(2025, 1, day), "imdb_rating": 1.0}
             for reading_id, day in arrivals.items()
         ]
         frame(spark, "rating_readings", rows).write.mode("append").parquet(inbox)
         ALERTS(watch_folder(spark, inbox, RATING_READINGS), horizon="5 days").start(location).awaitTermination()
     alerts = Store(spark, location).snapshot().read(ratings.ALERTS_TABLE)
     assert sorted(row.reading_id for row in alerts.collect()) == [1, 2, 4]
+
+
+@pytest.mark.parametrize(("horizon", "n_forgotten"), [(None, 0), ("5 days", 1 + 7)])
+def test_a_horizon_frees_old_ids_and_periods(spark, tmp_path, horizon, n_forgotten):
+    rows = [{"imdb_id": "t1", "imdb_votes": 5.0, "read_at": datetime(2025, month, 1)} for month in (1, 3)]
+    frame(spark, "rating_readings", rows).write.parquet(str(tmp_path / "inbox"))
+    readings = watch_folder(spark, str(tmp_path / "inbox"), RATING_READINGS)
+    query = ratings.vote_momentum(readings, horizon=horizon).start(str(tmp_path / "momentum"))
+    query.awaitTermination()
+    assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) == n_forgotten

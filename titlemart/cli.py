@@ -6,8 +6,11 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from titlemart import schema
 from titlemart.operators.moments import measure_scales
@@ -23,9 +26,24 @@ from titlemart.sources.csv_files import read_deliveries, read_text_csv, read_typ
 from titlemart.sources.scratch import materialize
 from titlemart.sources.store import MissingTableError, Snapshot, Store, save_table
 from titlemart.streaming import catalog, ratings
-from titlemart.streaming.feeds import watch_csv_deliveries, watch_folder
+from titlemart.streaming.feeds import replay, watch_csv_deliveries, watch_folder
 from titlemart.streaming.sink import StreamJob
 
+
+class _Feed(NamedTuple):
+    schema: StructType
+    arrival: str
+
+
+# What each streaming job reads, and the jobs that also need the catalog.
+_FEEDS = {
+    "deliveries": _Feed(schema.EXPORT_FILES, "delivered_at"),
+    "additions": _Feed(schema.RAW_TITLES, "record_id"),
+    "titles": _Feed(schema.TITLE_CHANGES, "arrived_at"),
+    **dict.fromkeys(["hourly", "momentum", "genres", "alerts"], _Feed(schema.RATING_READINGS, "arrived_at")),
+}
+_JOBS_WITH_TITLES = ("genres", "alerts")
+
 _ARGUMENTS = {
     "export": {"help": "raw export: CSV with a header, or Parquet if the name ends in .parquet"},
     "titles": {"help": "cleaned titles: the clean CSV, a stored catalog, or Parquet if the name ends in .parquet"},
@@ -39,6 +57,10 @@ _ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder that holds the input tables as <table>.parquet"},
     "load_id": {"help": "name of this load; a load is only ever added once"},
+    "job": {"choices": list(_FEEDS), "help": "which table to keep"},
+    "archive": {"help": "Parquet files of the job's feed"},
+    "--titles": {"help": "cleaned titles, for the jobs genres and alerts"},
+    "--batches": {"type": int, "default": 3, "help": "parts to replay the archive in (default: %(default)s)"},
     "--load-id": {"help": "name of this load; run again with the same name to resume a stopped build"},
     "--strict": {"action": "store_true", "help": "fail, writing nothing, if a vote count can't be read"},
     "--single-line": {"action": "store_true", "help": "no field holds a line break, so large files split for free"},
@@ -176,49 +198,40 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-def _keep_running(job: StreamJob, args: Namespace) -> None:
-    job.start(args.output, args.interval).awaitTermination()
-
-
-def _readings(spark: SparkSession, args: Namespace) -> DataFrame:
-    return watch_folder(spark, args.folder, schema.RATING_READINGS)
-
-
-def _stream_deliveries(spark: SparkSession, args: Namespace) -> None:
-    """Keep a cleaned staging table current from arriving CSV files."""
-    _keep_running(catalog.delivered_staging(watch_csv_deliveries(spark, args.folder)), args)
-
-
-def _stream_additions(spark: SparkSession, args: Namespace) -> None:
-    """Keep the quarterly additions current from arriving raw records."""
-    _keep_running(catalog.quarterly_additions(watch_folder(spark, args.folder, schema.RAW_TITLES)), args)
-
-
-def _stream_titles(spark: SparkSession, args: Namespace) -> None:
-    """Keep every edited title's latest state current from arriving changes."""
-    _keep_running(catalog.current_titles(watch_folder(spark, args.folder, schema.TITLE_CHANGES), args.horizon), args)
-
-
-def _stream_hourly(spark: SparkSession, args: Namespace) -> None:
-    """Keep hourly rating figures current from arriving readings."""
-    _keep_running(ratings.hourly_ratings(_readings(spark, args), horizon=args.horizon), args)
-
-
-def _stream_momentum(spark: SparkSession, args: Namespace) -> None:
-    """Keep seven-day vote gains current from arriving readings."""
-    _keep_running(ratings.vote_momentum(_readings(spark, args), horizon=args.horizon), args)
-
-
-def _stream_genres(spark: SparkSession, args: Namespace) -> None:
-    """Keep each genre's daily rating current from arriving readings."""
-    genres = materialize(ratings.genres_by_id(_titles(spark, args)))
-    _keep_running(ratings.daily_genre_ratings(_readings(spark, args), genres, args.horizon), args)
+def _stream_job(args: Namespace, feed: DataFrame) -> StreamJob:
+    match args.job:
+        case "deliveries":
+            return catalog.delivered_staging(feed)
+        case "additions":
+            return catalog.quarterly_additions(feed)
+        case "titles":
+            return catalog.current_titles(feed, args.horizon)
+        case "hourly":
+            return ratings.hourly_ratings(feed, horizon=args.horizon)
+        case "momentum":
+            return ratings.vote_momentum(feed, horizon=args.horizon)
+        case "genres":
+            genres = materialize(ratings.genres_by_id(_titles(feed.sparkSession, args)))
+            return ratings.daily_genre_ratings(feed, genres, args.horizon)
+        case "alerts":
+            (baseline,) = measure_scales(_titles(feed.sparkSession, args), ["imdb_rating"])
+            return ratings.outlier_alerts(feed, baseline, args.horizon)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a job's tables current from a watched folder: CSV files for deliveries, else Parquet files."""
+    if args.job == "deliveries":
+        feed = watch_csv_deliveries(spark, args.folder)
+    else:
+        feed = watch_folder(spark, args.folder, _FEEDS[args.job].schema)
+    _stream_job(args, feed).start(args.output, args.interval).awaitTermination()
 
 
-def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
-    """Raise alerts for arriving ratings that are outliers among the titles."""
-    (baseline,) = measure_scales(_titles(spark, args), ["imdb_rating"])
-    _keep_running(ratings.outlier_alerts(_readings(spark, args), baseline, args.horizon), args)
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Fill a new streaming job's tables from an archive of its feed."""
+    feed = _FEEDS[args.job]
+    archive = spark.read.schema(feed.schema).parquet(args.archive)
+    _list_tables(replay(archive, feed.arrival, partial(_stream_job, args), args.output, args.batches))
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
@@ -236,13 +249,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "load-catalog": (_load_catalog, "titles catalog"),
     "merge": (_merge, "changes catalog"),
     "compact": (_compact, "catalog"),
-    "stream-deliveries": (_stream_deliveries, "folder output --interval"),
-    "stream-additions": (_stream_additions, "folder output --interval"),
-    "stream-titles": (_stream_titles, "folder output --interval --horizon"),
-    "stream-hourly": (_stream_hourly, "folder output --interval --horizon"),
-    "stream-momentum": (_stream_momentum, "folder output --interval --horizon"),
-    "stream-genres": (_stream_genres, "folder titles output --interval --horizon"),
-    "stream-alerts": (_stream_alerts, "folder titles output --interval --horizon"),
+    "stream": (_stream, "job folder output --titles --horizon --interval"),
+    "backfill": (_backfill, "job archive output --titles --horizon --batches"),
     "query": (_query, "name data_dir --output --rows"),
     "unused": (_unused, "location"),
 }
@@ -261,7 +269,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "job", None) in _JOBS_WITH_TITLES and not args.titles:
+        parser.error(f"the job {args.job} needs --titles")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("titlemart").setLevel(logging.INFO)
     try:

@@ -20,11 +20,12 @@ _MAX_HOT_KEYS = 1_000
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one or a few rows for each key: inner, left, left_semi or left_anti.
 
-    A table that fits is broadcast, so the rows aren't shuffled. One that seems too large is stored and measured
-    first. If it really is, the rows' hot keys are salted.
+    A table that Spark already takes for small is left to Spark. Any other is stored and measured. If it then fits,
+    it is broadcast and the rows aren't shuffled; if not, the rows' hot keys are salted.
     """
-    if not fits_broadcast(table):
-        table = measured(table)
+    if fits_broadcast(table):
+        return _rows_first(rows.join(table, list(on), how), rows)
+    table = measured(table)
     if fits_broadcast(table):
         return _rows_first(rows.join(F.broadcast(table), list(on), how), rows)
     return salted_join(rows, table, on, how, hot_keys(rows, on))

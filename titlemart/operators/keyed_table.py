@@ -40,6 +40,11 @@ class KeyedTable:
         untouched = lookup(rows, tables.read(self._edits).select(*self.key), self.key, "left_anti")
         return untouched.unionByName(choose(_without_deletes(self._last_edits(tables))))
 
+    def read_with_superseded(self, tables: Snapshot) -> DataFrame:
+        """The current rows and some that they replaced. It is a plain scan, for questions that those don't upset."""
+        rows = tables.read(self.name)
+        return rows.unionByName(_without_deletes(tables.read(self._edits))) if self._edits in tables else rows
+
     def replace(self, draft: Draft, rows: DataFrame) -> None:
         """Make the rows the table's whole content. Keys may repeat or be null."""
         draft.write(self.name, rows)

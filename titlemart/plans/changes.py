@@ -49,7 +49,7 @@ def _latest_changes(changes: DataFrame, within: Sequence[str] = ()) -> DataFrame
 
 def _merge_newer(draft: Draft, latest: DataFrame) -> DataFrame:
     """Merge those of the latest changes that are newer than what the catalog has seen, and return them."""
-    decided = _CATALOG.read(draft, lambda rows: require(rows, "change_id"))
+    decided = require(_CATALOG.read_with_superseded(draft), "change_id")
     return _CATALOG.merge(draft, newer_than(latest, decided, "imdb_id", CHANGE_ORDER).select(*decided.columns))
 
 

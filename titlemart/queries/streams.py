@@ -4,9 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from titlemart.functions.periods import as_instant
 from titlemart.operators.moments import measure_scales
 from titlemart.queries import sql_parts as sql
 from titlemart.sources.scratch import materialize, scratch_path
@@ -20,7 +18,7 @@ _READINGS = "(SELECT DISTINCT * FROM rating_readings)"
 
 
 def _backfill(archive: DataFrame, make_job: Callable[[DataFrame], StreamJob], arrival: str = "arrived_at") -> Snapshot:
-    return replay(archive, F.unix_micros(as_instant(arrival)), make_job, scratch_path(archive.sparkSession, "stream"))
+    return replay(archive, arrival, make_job, scratch_path(archive.sparkSession, "stream"))
 
 
 STREAM_QUARTERLY_ADDITIONS_SQL = f"""
@@ -32,8 +30,7 @@ FROM (SELECT {sql.CLEANED} FROM raw_titles) WHERE added_at NOTNULL AND type NOTN
 def stream_quarterly_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarterly additions report, kept current while raw records stream in."""
     records = raw_titles(spark, data_dir).select("record_id", "type", "added_at")
-    tables = replay(records, F.col("record_id"), catalog.quarterly_additions, scratch_path(spark, "stream"))
-    return tables.read(catalog.ADDITIONS_TABLE)
+    return _backfill(records, catalog.quarterly_additions, arrival="record_id").read(catalog.ADDITIONS_TABLE)
 
 
 STREAM_CURRENT_TITLES_SQL = f"""

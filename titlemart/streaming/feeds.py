@@ -5,9 +5,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from titlemart.functions.periods import as_instant
 from titlemart.operators.sizing import estimated_bytes
@@ -16,6 +16,8 @@ from titlemart.sources.csv_files import read_deliveries
 from titlemart.sources.store import Snapshot, Store
 from titlemart.streaming.sink import StreamJob
 
+EVENT_TIME = "event_time"
+
 _BYTES_PER_BATCH = 16 * 2**30
 _ARCHIVE_BYTES_PER_STATE_PARTITION = 16 * 2**20
 
@@ -30,44 +32,43 @@ def watch_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_deliveries(spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH), folder)
 
 
-def drop_copies(
-    stream: DataFrame, id_column: str, arrival: str = "arrived_at", horizon: str | None = None
-) -> DataFrame:
-    """Pass each id on once. Copies are thinned before the shuffle, so a flood of one row can't swamp a task.
+def drop_copies(stream: DataFrame, id_column: str, utc_time: str, horizon: str | None = None) -> DataFrame:
+    """Pass each id on once, with its time as ``EVENT_TIME``. A flood of copies is thinned before the shuffle.
 
-    By default every id is remembered and no row is ever refused. A ``horizon``, like "30 days", bounds the state:
-    ids are forgotten, and rows refused, once their first arrival is that much older than the newest one seen.
+    By default every id is remembered and no row is ever refused. A ``horizon``, like "30 days", sets a watermark that
+    bounds the state: ids and time windows are forgotten, and rows refused, once they are that far behind the newest.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
 
-    thinned = stream.mapInArrow(thin, stream.schema)
+    thinned = stream.mapInArrow(thin, stream.schema).withColumn(EVENT_TIME, as_instant(utc_time))
     if horizon is None:
         return thinned.dropDuplicates([id_column])
-    timed = thinned.withColumn("_arrival", as_instant(arrival)).withWatermark("_arrival", horizon)
-    return timed.dropDuplicates([id_column, "_arrival"]).drop("_arrival")
+    return thinned.withWatermark(EVENT_TIME, horizon).dropDuplicates([id_column, EVENT_TIME])
 
 
 def replay(
-    archive: DataFrame, arrival: Column, make_job: Callable[[DataFrame], StreamJob], location: str, n_batches: int = 3
+    archive: DataFrame, arrival: str, make_job: Callable[[DataFrame], StreamJob], location: str, n_batches: int = 3
 ) -> Snapshot:
-    """Backfill a job at a new location from an archived feed, in batches that follow the numeric ``arrival``.
+    """Backfill a job at a new location from an archived feed, in batches that follow its ``arrival`` column.
 
     The job is stopped after each batch and resumed for the next, as under a scheduler. It can afterwards go on
-    live, watching ``<location>/_inbox``. Its state gets no more partitions than cores and data call for.
+    live, watching ``<location>/inbox``. Its state gets no more partitions than cores and data call for.
     """
     spark = archive.sparkSession
-    store, inbox = Store(spark, location), f"{location}/_inbox"
+    store, inbox = Store(spark, location), f"{location}/inbox"
     if store.files.exists(inbox):
         raise FileExistsError(f"{location} has been fed before; replaying into it would repeat rows")
+    is_time = isinstance(archive.schema[arrival].dataType, TimestampNTZType)
+    place = F.unix_micros(as_instant(arrival)) if is_time else F.col(arrival)
     fractions = [batch_no / n_batches for batch_no in range(1, n_batches)]
-    cuts = archive.agg(F.percentile_approx(arrival, fractions, 100)).first()[0] or []
+    cuts = archive.agg(F.percentile_approx(place, fractions, 100)).first()[0] or []
     n_needed = estimated_bytes(archive) // _ARCHIVE_BYTES_PER_STATE_PARTITION
     n_partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, n_needed))
     for start, end in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
-        archive.where((arrival > start) & (arrival <= end)).write.mode("append").parquet(inbox)
+        archive.where((place > start) & (place <= end)).write.mode("append").parquet(inbox)
         job = make_job(watch_folder(spark, inbox, archive.schema))
         with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
             query = job.start(location)

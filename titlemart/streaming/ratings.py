@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.labels import outlier_class
 from titlemart.functions.numeric import round_to
+from titlemart.functions.periods import as_utc_time
 from titlemart.operators.keyed_table import KeyedTable
 from titlemart.operators.moments import Scale
 from titlemart.operators.tabular import explode_distinct, require
 from titlemart.plans.readings import READING_ORDER
 from titlemart.sources.scratch import materialize
 from titlemart.sources.store import Draft
-from titlemart.streaming.feeds import drop_copies
+from titlemart.streaming.feeds import EVENT_TIME, drop_copies
 from titlemart.streaming.sink import StreamJob
 
 ALERTS_TABLE = "outlier_alerts"
@@ -28,8 +29,8 @@ _TITLE_DAYS_TABLE = "title_days"
 def outlier_alerts(readings: DataFrame, baseline: Scale, horizon: str | None = None) -> StreamJob:
     """Append an alert for each reading whose rating is an outlier against a fixed baseline."""
     z = baseline.z("imdb_rating")
-    outliers = readings.drop("imdb_votes", "metascore").where(outlier_class(z) != "normal")
-    alerts = drop_copies(outliers, "reading_id", horizon=horizon).select(
+    outliers = readings.drop("arrived_at", "imdb_votes", "metascore").where(outlier_class(z) != "normal")
+    alerts = drop_copies(outliers, "reading_id", "read_at", horizon).select(
         "reading_id",
         "imdb_id",
         "read_at",
@@ -42,15 +43,18 @@ def outlier_alerts(readings: DataFrame, baseline: Scale, horizon: str | None = N
 
 def vote_momentum(readings: DataFrame, days: int = 7, horizon: str | None = None) -> StreamJob:
     """Keep each title's gain in votes over periods of some days, one of which starts at every midnight."""
-    voted = require(readings, "imdb_id", "imdb_votes").drop("imdb_rating", "metascore")
+    voted = require(readings, "imdb_id", "imdb_votes").drop("arrived_at", "imdb_rating", "metascore")
     in_order = F.struct(*READING_ORDER, "imdb_votes")
     periods = (
-        drop_copies(voted, "reading_id", horizon=horizon)
-        .groupBy("imdb_id", F.window("read_at", f"{days} days", "1 day"))
+        drop_copies(voted, "reading_id", "read_at", horizon)
+        .groupBy("imdb_id", F.window(EVENT_TIME, f"{days} days", "1 day"))
         .agg(F.count("*").alias("n_readings"), F.min(in_order).alias("first"), F.max(in_order).alias("last"))
     )
-    gains = periods.where("n_readings > 1").selectExpr(
-        "imdb_id", "date(window.start) AS period_start", "n_readings", "last.imdb_votes - first.imdb_votes AS vote_gain"
+    gains = periods.where("n_readings > 1").select(
+        "imdb_id",
+        F.to_date(as_utc_time("window.start")).alias("period_start"),
+        "n_readings",
+        F.expr("last.imdb_votes - first.imdb_votes AS vote_gain"),
     )
     return StreamJob(gains, VOTE_MOMENTUM.merge, "update")
 
@@ -76,7 +80,7 @@ def hourly_ratings(
         )
         _add_to_figures(draft, HOURLY_TABLE, ["hour_start"], counts, "n_rated")
 
-    return StreamJob(drop_copies(readings, "reading_id", horizon=horizon), store_batch)
+    return StreamJob(drop_copies(readings, "reading_id", "read_at", horizon), store_batch)
 
 
 def genres_by_id(titles: DataFrame) -> DataFrame:
@@ -105,8 +109,8 @@ def daily_genre_ratings(readings: DataFrame, genres: DataFrame, horizon: str | N
         by_genre = sums.unionByName(new_titles, allowMissingColumns=True).join(genres, "imdb_id").drop("imdb_id")
         _add_to_figures(draft, DAILY_TABLE, ["reading_date", "genre_name"], by_genre, "n_readings")
 
-    rated = require(readings, "imdb_id", "imdb_rating").drop("imdb_votes", "metascore")
-    return StreamJob(drop_copies(rated, "reading_id", horizon=horizon), store_batch)
+    rated = require(readings, "imdb_id", "imdb_rating").drop("arrived_at", "imdb_votes", "metascore")
+    return StreamJob(drop_copies(rated, "reading_id", "read_at", horizon), store_batch)
 
 
 def _add_to_figures(draft: Draft, table: str, key: list[str], additions: DataFrame, n_ratings: str) -> None:
