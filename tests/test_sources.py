@@ -140,7 +140,7 @@ def test_unused_folders_are_those_replaced(spark, tmp_path):
     save_table(spark.range(1), store.root, "numbers")
     replaced = store.snapshot().folders("numbers")
     save_table(spark.range(2), store.root, "numbers")
-    (tmp_path / "numbers" / "somebody-elses").mkdir()
+    (tmp_path / "numbers" / "v-of-somebody-else").mkdir()
     assert store.unused_folders() == replaced
 
 

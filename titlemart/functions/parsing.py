@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -96,7 +97,8 @@ def parse_date(text: ColumnOrName, layout: DateLayout) -> Column:
     The text is rearranged into ISO form, so the result doesn't depend on locale, time zone or parser policy.
     Text in another layout gets month 0, which no date has.
     """
-    month_name = F.lower(F.regexp_extract(text, layout.pattern, 1))
+    # The name is ASCII, so executors are spared the seconds that ``lower`` takes to load its Unicode tables.
+    month_name = F.translate(F.regexp_extract(text, layout.pattern, 1), ascii_uppercase, ascii_lowercase)
     month = F.find_in_set(month_name, F.lit(",".join(layout.months).lower()))
     day = F.regexp_extract(text, _DAY, 0)
     return F.concat_ws("-", F.substring(text, -4, 4), month, day).try_cast("date")

@@ -59,10 +59,18 @@ def weighted_genre_totals(titles: DataFrame) -> DataFrame:
 
 
 def top_titles_per_genre(titles: DataFrame, k: int = 10) -> DataFrame:
-    """The best-rated titles of every genre and decade. More votes, then the earlier record, break ties."""
+    """The best-rated titles of every genre and decade. More votes, then the earlier record, break ties.
+
+    Only titles that reach their group's k-th best different rating can be among its best, so only they are sorted.
+    """
+    group = ["genre_name", "decade"]
     rated = require(titles, "imdb_rating", "year").withColumn("decade", bucket("year"))
+    ratings = explode_distinct(rated.select("genre", "decade", "imdb_rating").distinct(), "genre", "genre_name")
+    top_ratings = first_per_group(ratings.drop("genre").distinct(), group, [F.desc("imdb_rating")], k)
+    cutoffs = top_ratings.groupBy(*group).agg(F.min("imdb_rating").alias("cutoff"))
+    contenders = lookup(explode_distinct(rated, "genre", "genre_name"), cutoffs, group).where("imdb_rating >= cutoff")
     best_first = [F.desc("imdb_rating"), F.desc_nulls_last("imdb_votes"), "record_id"]
-    best = first_per_group(explode_distinct(rated, "genre", "genre_name"), ["genre_name", "decade"], best_first, k)
+    best = first_per_group(contenders, group, best_first, k)
     return best.select("genre_name", "decade", "position", "record_id", "title", "imdb_rating", "imdb_votes")
 
 

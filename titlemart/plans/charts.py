@@ -22,21 +22,24 @@ from titlemart.sources.store import Snapshot, Store
 FIRST_CHARTED_YEAR = 1940
 
 
-def _additions_by_period(star: Star) -> DataFrame:
-    additions = reports.quarterly_additions(star)
+def _by_period(additions: DataFrame) -> DataFrame:
     return additions.select(period_label("year", "quarter").alias("period"), "type_name", "n_titles")
 
 
 def additions_matrix(star: Star, types: Sequence[str] | None = None) -> DataFrame:
     """Quarterly additions with a column for each of the given types, by default all, and zeros in empty cells."""
-    matrix = pivot_mean(_additions_by_period(star), "period", "type_name", "n_titles", types, cell_type="bigint")
-    return matrix.orderBy("period")
+    additions = _by_period(reports.quarterly_additions(star))
+    return pivot_mean(additions, "period", "type_name", "n_titles", types, cell_type="bigint").orderBy("period")
+
+
+def _as_pairs(correlations: DataFrame) -> DataFrame:
+    pairs = correlations.unpivot([], list(reports.CORRELATIONS), "metric", "value")
+    return pairs.withColumn("direction", direction("value"))
 
 
 def correlation_pairs(star: Star) -> DataFrame:
     """The rating's three correlations as rows, each with its direction."""
-    pairs = reports.metric_correlations(star).unpivot([], list(reports.CORRELATIONS), "metric", "value")
-    return pairs.withColumn("direction", direction("value"))
+    return _as_pairs(reports.metric_correlations(star))
 
 
 def _scored_titles(star: Star) -> DataFrame:
@@ -65,34 +68,59 @@ def outlier_labels(star: Star) -> DataFrame:
     return outliers.select(position.alias("position"), ellipsize("title").alias("label"), "z_score", "outlier_class")
 
 
-def _series(report: Callable[[Star], DataFrame], category: str, *series: str) -> Callable[[Star], DataFrame]:
-    def plotted(star: Star) -> DataFrame:
-        values = report(star).select(
-            F.col(category).cast("string").alias("category"), *(F.col(name).cast("double") for name in series)
-        )
-        return values.unpivot("category", list(series), "series", "value")
+class ChartInput(NamedTuple):
+    """A warehouse, and its delivered reports if they are at hand."""
+
+    warehouse: Warehouse
+    delivered: Snapshot | None
+
+    def report(self, name: str) -> DataFrame:
+        """One of the standard reports, computed only if it wasn't delivered."""
+        return self.delivered.read(name) if self.delivered else reports.REPORTS[name](self.warehouse)
+
+
+def _series(report: DataFrame, category: str, *series: str) -> DataFrame:
+    values = (F.col(name).cast("double") for name in series)
+    plotted = report.select(F.col(category).cast("string").alias("category"), *values)
+    return plotted.unpivot("category", list(series), "series", "value")
+
 
-    return plotted
+def _genre_series(source: ChartInput) -> DataFrame:
+    return _series(source.report("top_genres"), "genre_name", "avg_rating")
 
 
-def _additions_series(star: Star) -> DataFrame:
-    additions = _additions_by_period(star).toDF("category", "series", "value")
+def _additions_series(source: ChartInput) -> DataFrame:
+    """Every type gets a bar in every quarter that has any additions."""
+    additions = _by_period(source.report("quarterly_additions")).toDF("category", "series", "value")
     quarters = additions.agg(F.collect_set("category")).scalar()
-    bars = additions.select("series").distinct().withColumn("quarters", quarters)
-    bars = bars.select(F.explode("quarters").alias("category"), "series")
+    types = additions.select("series").distinct().withColumn("quarters", quarters)
+    bars = types.select(F.explode("quarters").alias("category"), "series")
     filled = bars.join(additions, ["category", "series"], "left")
     return filled.withColumn("value", F.zeroifnull("value").cast("double"))
 
 
-def _correlation_bars(star: Star) -> DataFrame:
-    places = {name: place for place, name in enumerate(reports.CORRELATIONS)}
-    bars = correlation_pairs(star).select(recode("metric", places).cast("bigint"), "value", "direction", "metric")
+def _country_series(source: ChartInput) -> DataFrame:
+    return _series(source.report("top_countries"), "country_name", "n_titles", "avg_rating")
+
+
+def _decade_series(source: ChartInput) -> DataFrame:
+    decades = source.report("decade_trend").where(F.col("decade") >= FIRST_CHARTED_YEAR)
+    return _series(decades, "decade", "n_titles", "avg_rating")
+
+
+def _type_series(source: ChartInput) -> DataFrame:
+    return _series(source.report("type_comparison"), "type_name", "n_titles", "avg_rating", "avg_runtime_min")
+
+
+def _correlation_bars(source: ChartInput) -> DataFrame:
+    position = recode("metric", {name: place for place, name in enumerate(reports.CORRELATIONS)}).cast("bigint")
+    bars = _as_pairs(source.report("metric_correlations")).select(position, "value", "direction", "metric")
     return bars.toDF("position", "value", "category", "label")
 
 
-def _zscore_points(star: Star) -> DataFrame:
+def _zscore_points(source: ChartInput) -> DataFrame:
     label = F.when(F.col("outlier_class") != "normal", ellipsize("title"))
-    points = zscore_distribution(star).select("position", "z_score", "outlier_class", label)
+    points = zscore_distribution(source.warehouse).select("position", "z_score", "outlier_class", label)
     return points.toDF("position", "value", "category", "label")
 
 
@@ -100,18 +128,16 @@ class Chart(NamedTuple):
     """A chart's number and the way to compute what it plots."""
 
     number: int
-    data: Callable[[Star], DataFrame]
+    data: Callable[[ChartInput], DataFrame]
 
 
 # Bar and line charts, as (category, series, value).
 OVERVIEW_CHARTS = {
-    "genre_ratings": Chart(1, _series(reports.top_genres, "genre_name", "avg_rating")),
+    "genre_ratings": Chart(1, _genre_series),
     "additions": Chart(2, _additions_series),
-    "countries": Chart(3, _series(reports.top_countries, "country_name", "n_titles", "avg_rating")),
-    "decades": Chart(
-        4, _series(partial(reports.decade_trend, min_year=FIRST_CHARTED_YEAR), "decade", "n_titles", "avg_rating")
-    ),
-    "types": Chart(5, _series(reports.type_comparison, "type_name", "n_titles", "avg_rating", "avg_runtime_min")),
+    "countries": Chart(3, _country_series),
+    "decades": Chart(4, _decade_series),
+    "types": Chart(5, _type_series),
 }
 
 # Charts of single marks, as (position, value, category, label).
@@ -120,13 +146,18 @@ STATISTICS_CHARTS = {"correlations": Chart(6, _correlation_bars), "zscores": Cha
 CHARTS = OVERVIEW_CHARTS | STATISTICS_CHARTS
 
 
-def deliver_charts(warehouse: Warehouse, location: str, charts: Mapping[str, Chart] = CHARTS) -> Snapshot:
-    """Publish one table for each chart, replacing earlier ones of the same name."""
-    spark = warehouse.tables.store.spark
-    draft = Store(spark, location).draft()
+def deliver_charts(
+    warehouse: Warehouse, location: str, charts: Mapping[str, Chart] = CHARTS, delivered: Snapshot | None = None
+) -> Snapshot:
+    """Publish one table for each chart, replacing earlier ones of the same name.
+
+    Pass the reports just ``delivered`` from the same warehouse, and only the z-score chart reads the facts again.
+    """
+    spark = warehouse.spark
+    source, draft = ChartInput(warehouse, delivered), Store(spark, location).draft()
 
     def deliver(name: str) -> None:
-        draft.write(name, charts[name].data(warehouse))
+        draft.write(name, charts[name].data(source))
 
     with scratch_scope(spark):
         run_together(spark, (partial(deliver, name) for name in charts))

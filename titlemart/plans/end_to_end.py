@@ -31,4 +31,4 @@ def run_all_stages(raw: DataFrame, output: str, strict: bool = False) -> Outputs
     cleaning = run_cleaning(raw, f"{output}/clean", strict)
     warehouse = build_warehouse(read_typed(raw.sparkSession, cleaning.folder, STAGING), f"{output}/warehouse")
     reports = deliver_reports(warehouse, f"{output}/reports")
-    return Outputs(cleaning, warehouse, reports, deliver_charts(warehouse, f"{output}/charts"))
+    return Outputs(cleaning, warehouse, reports, deliver_charts(warehouse, f"{output}/charts", delivered=reports))

@@ -26,7 +26,7 @@ _NUMBERS = {
     "nominations": lambda: F.log1p(F.least(award_nominations("awards"), F.lit(1000))),
 }
 _LABELS = {
-    "genres": lambda: F.coalesce(distinct_items(F.lower("genre")), F.array()),
+    "genres": lambda: F.coalesce(distinct_items("genre"), F.array()),
     "country": lambda: _one_label("country", first_item("country")),
     "type": lambda: _one_label("type", F.col("type")),
     "certificate": lambda: _one_label("certificate", F.col("rated")),
@@ -35,7 +35,7 @@ _LABELS = {
 
 def _one_label(kind: str, value: Column) -> Column:
     """The comma keeps the label apart from every genre."""
-    return F.array(F.concat_ws(",", F.lit(kind), F.lower(F.coalesce(value, F.lit("")))))
+    return F.array(F.concat_ws(",", F.lit(kind), F.coalesce(value, F.lit(""))))
 
 
 def _clip(number: Column, lowest: float, highest: float) -> Column:

@@ -124,7 +124,7 @@ REPORTS = {
 
 def deliver_reports(warehouse: Warehouse, location: str) -> Snapshot:
     """Publish all reports together, each under its name and with a ``position`` column that keeps its order."""
-    spark = warehouse.tables.store.spark
+    spark = warehouse.spark
     draft = Store(spark, location).draft()
 
     def deliver(name: str) -> None:

@@ -86,6 +86,11 @@ class Warehouse:
 
     tables: Snapshot
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the warehouse was opened in."""
+        return self.tables.store.spark
+
     def table(self, name: str) -> DataFrame:
         """One of the stored tables."""
         return self.tables.read(name)
@@ -103,7 +108,7 @@ class Warehouse:
         """Answer Spark SQL that names the seven tables. They stay registered as temporary views."""
         for name in TABLES:
             self.table(name).createOrReplaceTempView(name)
-        return self.tables.store.spark.sql(text)
+        return self.spark.sql(text)
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:

@@ -89,7 +89,7 @@ def compare_members(before: Warehouse, after: Warehouse) -> DataFrame:
 
 def audit(warehouse: Warehouse) -> DataFrame:
     """Count the rows that reports drop or count twice. Raises ``BrokenKeysError`` on dangling or repeated keys."""
-    spark = warehouse.tables.store.spark
+    spark = warehouse.spark
     summaries = [check(warehouse) for check in (_null_counts, _bridge_counts, _empty_members, _key_faults)]
     rows = run_together(spark, (summary.first for summary in summaries))
     findings = {name: n_rows or 0 for row in rows for name, n_rows in row.asDict().items()}

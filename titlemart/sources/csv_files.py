@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from titlemart.functions.parsing import MISSING_MARKERS, null_if_missing
 from titlemart.functions.periods import as_utc_time
 from titlemart.sources.large_csv import read_large_csv
+from titlemart.sources.scratch import materialize
 from titlemart.sources.store import Store
 
 # The name under which a location publishes its CSV files.
@@ -69,13 +70,13 @@ def _read(spark: SparkSession, location: str, multiline: bool, **options: object
 def read_text_csv(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
     """Every column as unchanged text under its header name. All files must share one header.
 
-    Files that are too large for one task are split at the cost of a shuffle. Pass ``multiline=False`` if no field
-    holds a line break, and they are split for free.
+    Files that are too large for one task are split at the cost of a shuffle and a stored copy. Pass
+    ``multiline=False`` if no field holds a line break, and they are split for free.
     """
     text = _read(spark, location, multiline)
     files = current_files(spark, location)
     if multiline and _largest_file(spark, files) > _MAX_SPLITS_PER_TASK * spark._jconf.filesMaxPartitionBytes():
-        return read_large_csv(spark, files, text.columns)
+        return materialize(read_large_csv(spark, files, text.columns))
     return text
 
 

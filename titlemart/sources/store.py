@@ -11,6 +11,7 @@ Readers follow the newest manifest. Replaced folders stay on disk for readers th
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from urllib.parse import quote
@@ -22,6 +23,8 @@ from titlemart.sources.files import FileSystem, write_parquet
 
 Writer = Callable[[DataFrame, str], None]
 
+_FOLDER = re.compile(r"v-\d+-[0-9a-f]{32}")
+
 
 class MissingTableError(LookupError):
     """A table was asked for that has not been published."""
@@ -47,11 +50,11 @@ class Store:
         return self.snapshot().draft()
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of failed writes. Ask only while no job is writing."""
+        """Folders of replaced versions and of failed writes. Ask only while no job is writing or is to be resumed."""
         current = self.snapshot()
         used = {folder for name in current.names for folder in current.folders(name)}
         tables = [f"{self.root}/{name}" for name in self.files.names(self.root) if not name.startswith("_")]
-        found = [f"{table}/{name}" for table in tables for name in self.files.names(table) if name.startswith("v-")]
+        found = [f"{table}/{name}" for table in tables for name in self.files.names(table) if _FOLDER.fullmatch(name)]
         return [folder for folder in found if folder not in used]
 
 
