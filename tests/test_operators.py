@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate, permutations
+from itertools import accumulate, combinations, permutations
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 from titlemart.operators import graph, joins, ordering, quantiles, running, tabular
 from titlemart.operators.clustering import with_clusters
+from titlemart.operators.itemsets import frequent_sets
 from titlemart.operators.keyed_table import DELETED, KeyedTable
 from titlemart.operators.neighbours import nearest_neighbours
 from titlemart.operators.sampling import sample_per_group
@@ -112,6 +113,14 @@ def test_pivot_averages_fills_and_keeps_case(spark):
     assert_same_rows(wide, [("q1", 1.0, 0.0, 3.0), ("q2", 0.0, 5.0, 0.0)])
 
 
+def test_one_rare_basket_of_all_items_does_not_swamp_the_mining(spark):
+    common = [(first, first + 1, first + 2) for first in range(0, 300, 3)] + [tuple(range(1000, 1009))]
+    baskets = [(items, 5) for items in common] + [(tuple(range(300)), 1)]
+    found = frequent_sets(small_table(spark, baskets, "items array<int>, n long"), ["n"], min_count=5)
+    subsets = [chosen for items in common for size in range(1, 10) for chosen in combinations(items, size)]
+    assert_same_rows(found, [(list(chosen), 6 if chosen[0] < 300 else 5) for chosen in subsets])
+
+
 def test_ties_of_a_long_list_are_complete(spark):
     lists = [list(range(150)), [3, 2], [2, 3], [7], [], None]
     ties = graph.list_ties(small_table(spark, zip(lists), "members array<int>"), F.col("members"), weight=F.lit(1))
@@ -161,6 +170,14 @@ def test_every_possible_cluster_is_used_among_copies(spark, n_distinct):
     assert {row.cluster_id for row in clustered} <= set(range(6))
 
 
+@pytest.mark.parametrize("n_points", [1, 2, 5])
+def test_fewer_points_than_clusters(spark, n_points):
+    values = np.random.default_rng(6).normal(size=(n_points, 4))
+    points = small_table(spark, values, "a double, b double, c double, d double")
+    clustered = with_clusters(points, points.columns, k=6).select("cluster_id", "distance")
+    assert_same_rows(clustered, [(cluster_id, 0.0) for cluster_id in range(n_points)])
+
+
 def test_samples_have_the_exact_size_in_any_row_order(spark):
     rows = spark.range(30_000).selectExpr("id", "IF(id < 40, 'few', 'many') AS kind")
     sample = rows_of(sample_per_group(rows, "kind", "id", 100))

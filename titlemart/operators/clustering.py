@@ -26,7 +26,8 @@ def with_clusters(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0)
     if points.isEmpty():
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(on_all_cores(points.select(*axes)))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.02).fit(vectors)
+    # The default solver fails if seeding finds fewer than k different points.
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.02, solver="row").fit(vectors)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
 
     for _ in range(_MAX_REPAIRS):

@@ -5,7 +5,7 @@ counts, which in a catalog shrinks the input by orders of magnitude before any s
 """
 
 from collections.abc import Sequence
-from itertools import count
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from titlemart.operators.joins import lookup
 from titlemart.operators.tabular import union_all
 from titlemart.sources.scratch import materialize
 
-# Sets grow by this many items between two prunings: a few hopeless candidates cost less than more Spark jobs.
-_ITEMS_PER_PASS = 4
+# Sets grow by several items between two prunings, as some hopeless candidates cost less than more Spark jobs.
+_MAX_ITEMS_PER_PASS = 6
+_AFFORDABLE_EXTENSIONS = 4096
 
 
 def frequent_sets(baskets: DataFrame, counts: Sequence[str], min_count: int) -> DataFrame:
@@ -29,24 +30,34 @@ def frequent_sets(baskets: DataFrame, counts: Sequence[str], min_count: int) ->
     def frequent_among(candidates: DataFrame) -> DataFrame:
         return candidates.groupBy("items").agg(*sums).where(is_frequent)
 
-    singles = baskets.groupBy(F.sort_array("items").alias("basket")).agg(*sums).withColumn("items", F.explode("basket"))
+    distinct = baskets.groupBy(F.sort_array("items").alias("basket")).agg(*sums)
+    singles = distinct.withColumn("items", F.explode("basket"))
     useful = lookup(singles, frequent_among(singles).select("items"), ["items"], "left_semi")
     growing = useful.groupBy("basket", *counts).agg(F.sort_array(F.collect_list("items")).alias("rest"))
     growing = growing.selectExpr("slice(rest, 1, 0) AS items", "rest", *counts)
     found = []
-    for size in count(_ITEMS_PER_PASS, _ITEMS_PER_PASS):
-        candidates = _grow(materialize(growing), counts)
+    while True:
+        growing = materialize(growing)
+        longest_rest = growing.agg(F.zeroifnull(F.max(F.size("rest")))).first()[0]
+        n_items = _affordable_growth(longest_rest)
+        candidates = _grow(growing, counts, n_items)
         found.append(materialize(frequent_among(candidates)))
-        longest = found[-1].where(F.size("items") == size).select("items")
-        if longest.isEmpty():
+        if n_items >= longest_rest:
             return union_all(found)
-        growing = lookup(candidates.where("size(rest) > 0"), longest, ["items"], "left_semi")
+        growing = lookup(candidates.where("size(rest) > 0"), found[-1].select("items"), ["items"], "left_semi")
 
 
-def _grow(sets: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Extend each set in every way by up to ``_ITEMS_PER_PASS`` items from the ``rest`` of its basket."""
-    for step in range(_ITEMS_PER_PASS):
-        # The place just past the end adds nothing, which lets a set stop growing after the first step.
+def _affordable_growth(n_available: int) -> int:
+    """How many of the available items to add at once: at least one, and more while that gives few extensions."""
+    sizes = range(1, min(n_available, _MAX_ITEMS_PER_PASS) + 1)
+    affordable = (n for n in sizes if sum(comb(n_available, k) for k in range(n + 1)) <= _AFFORDABLE_EXTENSIONS)
+    return max(affordable, default=1)
+
+
+def _grow(sets: DataFrame, counts: Sequence[str], n_items: int) -> DataFrame:
+    """Extend each set in every way by up to ``n_items`` from the ``rest`` of its basket."""
+    for step in range(n_items):
+        # The place just past the end adds nothing and empties the rest, so a set may stop after the first step.
         places = f"explode(sequence(1, size(rest) + {min(step, 1)})) AS place"
         sets = sets.selectExpr("*", places).selectExpr(
             "concat(items, slice(rest, place, 1)) AS items", "slice(rest, place + 1, size(rest)) AS rest", *counts
