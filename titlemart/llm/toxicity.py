@@ -22,15 +22,18 @@ from titlemart.llm.frames import ids_and_texts, stored
 from titlemart.llm.tfidf import Vectorizer, count_terms, fit_vectorizer
 from titlemart.operators.sizing import on_all_cores
 
-# A term is telling if its log-likelihood ratio G is this high, which chance reaches once in 10,000 times,
+# A term is telling if its log-likelihood ratio G is this high, which chance reaches once in 100,000 times,
 # and toxic examples have it this many times as often as clean ones.
-_MIN_G = 15.1
-_MIN_LIFT = 4
+_MIN_G = 19.5
+_MIN_LIFT = 10
 # Examples with one label that agree on any of this many minimum hashes of their shingles count as copies.
 _MIN_HASHES = 4
 _SHINGLE_WIDTH = 5
-# Every vote starts with this much weight on "clean", so that a few faint neighbours can't carry it.
-_DOUBT = 0.5
+_REHASH = 0x2545F4914F6CDD1D
+# A neighbour weighs its cosine to this power. Every vote starts with a little weight on "clean", so that a few faint
+# neighbours can't carry it.
+_SHARPNESS = 4
+_DOUBT = 0.1
 _NEWTON_STEPS = 50
 
 _VERDICT = "score double, evidence array<struct<doc_id: bigint, similarity: double, toxic: boolean>>"
@@ -48,8 +51,9 @@ class ToxicityModel(NamedTuple):
     intercept: float = -np.inf
 
     def vote(self, neighbours: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic examples' share of the neighbours' squared cosines."""
-        return cosines**2 @ self.is_toxic[neighbours] / (cosines @ cosines + _DOUBT)
+        """The toxic examples' share of the neighbours' weight."""
+        weights = cosines**_SHARPNESS
+        return weights @ self.is_toxic[neighbours] / (weights.sum() + _DOUBT)
 
     def verdict(self, text: ColumnOrName) -> Column:
         """A struct of the ``score`` from 0 to 1 and the ``evidence``: the examples that voted, the nearest first.
@@ -139,8 +143,7 @@ def _min_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = arrays.offsets(n_windows)[:-1][n_windows > 0]
         marks = chunk.select(["doc_id", "toxic"]).filter(n_windows > 0)
         for slot in range(_MIN_HASHES):
-            rotated = shingles << 16 * slot ^ shingles >> 16
-            smallest = pa.array(np.minimum.reduceat(rotated, starts))
+            smallest = pa.array(np.minimum.reduceat(shingles * (_REHASH**slot % 2**63), starts))
             yield marks.append_column("slot", pa.repeat(slot, len(marks))).append_column("hash", smallest)
 
 
