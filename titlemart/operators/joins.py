@@ -14,7 +14,6 @@ _SALT = "_salt"
 _INSPECTED_BYTES = 2**20
 _MIN_INSPECTED_FRACTION = 0.01
 _MIN_SIGHTINGS = 20
-_MAX_HOT_KEYS = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key that would fill over half a shuffle partition, up to the 1,000 largest.
+    """The ``xxhash64`` of each key that would fill over half a shuffle partition: fewer than two per partition.
 
     They are estimated from a sample. That decides only how rows are spread over tasks, never a result.
     """
@@ -40,7 +39,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     counts = rows.select(F.xxhash64(*on).alias("key")).sample(fraction, seed=0).groupBy("key").count()
     half_a_partition = counts.agg(F.sum("count") / (2 * shuffle_partitions(rows.sparkSession))).scalar()
     hot = counts.where(F.col("count") > F.greatest(half_a_partition, F.lit(_MIN_SIGHTINGS)))
-    return [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    return sorted(row.key for row in hot.collect())
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
