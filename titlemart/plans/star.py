@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlemart.functions import sql_name
 from titlemart.functions.periods import calendar_columns
 from titlemart.functions.text import first_item, list_items
 from titlemart.operators.dimensions import Dimension, build_bridge, build_fact, totals_through_bridge, with_dimensions
@@ -110,6 +111,17 @@ class Warehouse:
             self.table(name).createOrReplaceTempView(name)
         return self.spark.sql(text)
 
+    def register(self, database: str) -> None:
+        """Make the seven tables views in a database of the session's catalog, for SQL that knows nothing of stores.
+
+        The views show this load until they are registered again.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)}")
+        for name in TABLES:
+            folders = map(self.tables.store.files.absolute, self.tables.folders(name))
+            rows = " UNION ALL ".join(f"SELECT * FROM parquet.{sql_name(folder)}" for folder in folders)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {sql_name(database)}.{name} AS {rows}")
+
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """The warehouse that was last finished at a location."""

@@ -23,7 +23,8 @@ from titlemart.sources.files import FileSystem, write_parquet
 
 Writer = Callable[[DataFrame, str], None]
 
-_FOLDER = re.compile(r"v-\d+-[0-9a-f]{32}")
+_FOLDER = re.compile(r"v-(?P<version>\d+)-[0-9a-f]{32}")
+_MANIFEST = re.compile(r"\d{10}\.json")
 
 
 class MissingTableError(LookupError):
@@ -43,19 +44,46 @@ class Store:
         newest = self.files.last_name(f"{self.root}/_versions", "*.json") if self.files.is_folder(self.root) else None
         if newest is None:
             return Snapshot(self, {"version": 0, "tables": {}, "progress": {}})
-        return Snapshot(self, json.loads(self.files.read_text(f"{self.root}/_versions/{newest}")))
+        return self._snapshot(newest)
 
     def draft(self) -> "Draft":
         """Start the next version."""
         return self.snapshot().draft()
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and of failed writes. Ask only while no job is writing or is to be resumed."""
-        current = self.snapshot()
-        used = {folder for name in current.names for folder in current.folders(name)}
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The store's own folders that none of the newest versions uses, for a retention job to delete.
+
+        Folders of a version that is still being written, and those that a stopped load can be resumed from, are spared.
+        """
+        if keep_versions < 1:
+            raise ValueError("The current version must be kept")
+        kept = [self._snapshot(name) for name in self._manifest_names()[-keep_versions:]]
+        used = {folder for snapshot in kept for name in snapshot.names for folder in snapshot.folders(name)}
+        used |= self._resumable_folders()
+        newest = max((snapshot.version for snapshot in kept), default=0)
         tables = [f"{self.root}/{name}" for name in self.files.names(self.root) if not name.startswith("_")]
-        found = [f"{table}/{name}" for table in tables for name in self.files.names(table) if _FOLDER.fullmatch(name)]
-        return [folder for folder in found if folder not in used]
+        return [
+            f"{table}/{name}"
+            for table in tables
+            for name in self.files.names(table)
+            if (own := _FOLDER.fullmatch(name)) and int(own["version"]) <= newest and f"{table}/{name}" not in used
+        ]
+
+    def unused_manifests(self, keep_versions: int = 1) -> list[str]:
+        """The manifests of all but the newest versions."""
+        return [f"{self.root}/_versions/{name}" for name in self._manifest_names()[:-keep_versions]]
+
+    def _manifest_names(self) -> list[str]:
+        return [name for name in self.files.names(f"{self.root}/_versions") if _MANIFEST.fullmatch(name)]
+
+    def _snapshot(self, manifest_name: str) -> "Snapshot":
+        return Snapshot(self, json.loads(self.files.read_text(f"{self.root}/_versions/{manifest_name}")))
+
+    def _resumable_folders(self) -> set[str]:
+        loads = [f"{self.root}/_loads/{name}" for name in self.files.names(f"{self.root}/_loads")]
+        receipts = [f"{load}/{name}" for load in loads for name in self.files.names(load) if name.endswith(".json")]
+        tables = [json.loads(self.files.read_text(receipt)) for receipt in receipts]
+        return {f"{self.root}/{folder}" for table in tables for folder in table["folders"]}
 
 
 class Snapshot:
@@ -75,6 +103,11 @@ class Snapshot:
         """The names of the tables, sorted."""
         return sorted(self._tables)
 
+    @property
+    def progress(self) -> dict[str, int]:
+        """The last batch that the tables hold of each load or source."""
+        return dict(self._progress)
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's files."""
         if name not in self:
@@ -173,6 +206,11 @@ class Draft(Snapshot):
         return Snapshot(self.store, manifest)
 
 
+def is_table_folder(path: str) -> bool:
+    """Whether a path is named like the folders that a store writes."""
+    return _FOLDER.fullmatch(path.rpartition("/")[2]) is not None
+
+
 def save_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     """Publish the rows as one table of a store, replacing an earlier one, and return them as stored."""
     draft = Store(rows.sparkSession, root).draft()
