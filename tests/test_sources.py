@@ -15,6 +15,7 @@ from titlemart.operators.tabular import small_table
 from titlemart.session import settings
 from titlemart.sources import scratch
 from titlemart.sources.csv_files import read_raw, read_typed, write_csv
+from titlemart.sources.csv_records import read_records
 from titlemart.sources.store import MissingTableError, Store, save_table
 
 # Every short combination of the characters that CSV readers tend to damage.
@@ -93,6 +94,13 @@ def test_a_damaged_large_export_fails(spark, tmp_path, other_file, complaint):
         read_raw(spark, str(tmp_path)).count()
 
 
+def test_quotes_that_would_join_too_much_are_refused(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text('a,b\n1,"opened\n' + 100 * "2,3\n" + 'closed"\n')
+    assert read_records(spark, str(tmp_path)).count() == 2
+    with pytest.raises(Exception, match="An overlong record"):
+        read_records(spark, str(tmp_path), max_record_bytes=300).count()
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "typed.csv").write_text("name,score,day\nx,7.5,2020-05-01\n")
     typed = read_typed(spark, str(tmp_path / "typed.csv"))
@@ -144,6 +152,16 @@ def test_unused_folders_are_those_replaced(spark, tmp_path):
     assert store.unused_folders() == replaced
 
 
+def test_open_drafts_resumable_loads_and_kept_versions_are_not_unused(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.draft().replace_once("numbers", "stopped", lambda: spark.range(1))
+    for _ in range(2):
+        save_table(spark.range(1), store.root, "numbers")
+    store.draft().write("numbers", spark.range(1))
+    assert (len(store.unused_folders()), len(store.unused_manifests())) == (1, 1)
+    assert store.unused_folders(keep_versions=2) == store.unused_manifests(keep_versions=2) == []
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     first, second = store.draft(), store.draft()

@@ -29,6 +29,6 @@ def run_all_stages(raw: DataFrame, output: str, strict: bool = False) -> Outputs
     Each stage reads only what an earlier one published. If one fails, its error is raised and no later one runs.
     """
     cleaning = run_cleaning(raw, f"{output}/clean", strict)
-    warehouse = build_warehouse(read_typed(raw.sparkSession, cleaning.folder, STAGING), f"{output}/warehouse")
+    warehouse = build_warehouse(read_typed(raw.sparkSession, f"{output}/clean", STAGING), f"{output}/warehouse")
     reports = deliver_reports(warehouse, f"{output}/reports")
     return Outputs(cleaning, warehouse, reports, deliver_charts(warehouse, f"{output}/charts", delivered=reports))

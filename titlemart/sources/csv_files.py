@@ -6,6 +6,7 @@ writer keep every character of a field.
 
 from collections.abc import Sequence
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,15 +14,18 @@ from pyspark.sql.types import StructType
 
 from titlemart.functions.parsing import MISSING_MARKERS, null_if_missing
 from titlemart.functions.periods import as_utc_time
-from titlemart.sources.large_csv import read_large_csv
-from titlemart.sources.scratch import materialize
-from titlemart.sources.store import Store
+from titlemart.operators.tabular import with_column_once
+from titlemart.sources.csv_records import read_records, refusal
+from titlemart.sources.scratch import materialize, scratch_path
+from titlemart.sources.store import Store, is_table_folder
 
 # The name under which a location publishes its CSV files.
 CSV_TABLE = "csv"
 
+# The column in which ``read_text_csv`` can give each record's place.
+PLACE = "_place"
+
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -31,14 +35,17 @@ _DIALECT = {
 # A file with line breaks inside quotes is read by one task, so no written file may grow large.
 _RECORDS_PER_FILE = 500_000
 
-# A file is left to one task while it is at most this many times the size of an input partition.
-_MAX_SPLITS_PER_TASK = 8
+
+class BadCsvError(ValueError):
+    """CSV files can't be read without losing or mixing up records."""
 
 
 def write_csv_files(rows: DataFrame, folder: str) -> None:
     """Write part files into a new folder. Nulls and empty strings both become empty fields."""
     rows.write.options(
         **_DIALECT,
+        header=True,
+        lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         emptyValue="",
@@ -59,29 +66,24 @@ def current_files(spark: SparkSession, location: str) -> str:
     return published.folders(CSV_TABLE)[0] if CSV_TABLE in published else location
 
 
-def _read(spark: SparkSession, location: str, multiline: bool, **options: object) -> DataFrame:
-    files = current_files(spark, location)
-    # Left to detect a CRLF line end by itself, Spark would also turn CRLF inside quotes into LF.
-    header = spark.read.text(files, lineSep="\n").first() if multiline else None
-    line_end = "\r\n" if header and header.value.endswith("\r") else None
-    return spark.read.csv(files, **_DIALECT, multiLine=multiline, lineSep=line_end, enforceSchema=False, **options)
-
+def read_text_csv(spark: SparkSession, location: str, multiline: bool = True, with_place: bool = False) -> DataFrame:
+    """Every column as unchanged text under its header name. ``with_place`` adds ``PLACE``, which sorts in file order.
 
-def read_text_csv(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
-    """Every column as unchanged text under its header name. All files must share one header.
+    Files of any size are read by the same rules. LF and CRLF both end a record, empty lines are skipped and absent
+    last fields are null. ``BadCsvError`` is raised for a stray or unclosed quote, an overlong record, a value beyond
+    the last column, and files whose headers differ.
 
-    Files that are too large for one task are split at the cost of a shuffle and a stored copy. Pass
-    ``multiline=False`` if no field holds a line break, and they are split for free.
+    Finding the records costs two shuffles and a stored copy. Pass ``multiline=False`` if no field holds a line break:
+    every line is then a record, and nothing but the headers is checked.
     """
-    text = _read(spark, location, multiline)
     files = current_files(spark, location)
-    if multiline and _largest_file(spark, files) > _MAX_SPLITS_PER_TASK * spark._jconf.filesMaxPartitionBytes():
-        return materialize(read_large_csv(spark, files, text.columns))
-    return text
-
-
-def _largest_file(spark: SparkSession, files: str) -> int:
-    return spark.read.format("binaryFile").load(files).agg(F.zeroifnull(F.max("length"))).first()[0]
+    by_line = spark.read.csv(files, **_DIALECT, header=True, enforceSchema=False)
+    if multiline:
+        text = _checked(_text_fields(read_records(spark, files), by_line.columns))
+    else:
+        line = F.monotonically_increasing_id().alias("line")
+        text = by_line.withColumn(PLACE, F.struct("_metadata.file_path", "_metadata.file_block_start", line))
+    return text if with_place else text.drop(PLACE)
 
 
 def read_raw(
@@ -92,11 +94,40 @@ def read_raw(
     return text.select([null_if_missing(name, markers).alias(name) for name in text.columns])
 
 
-def read_typed(
-    spark: SparkSession, location: str, schema: StructType | None = None, multiline: bool = True
-) -> DataFrame:
-    """Typed rows. A header or value that doesn't fit the schema fails the job; without one, types are inferred."""
-    return _read(spark, location, multiline, schema=schema, inferSchema=schema is None, mode="FAILFAST")
+def read_typed(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """Typed rows. A header or value that doesn't fit the schema fails the job; without one, types are inferred.
+
+    What ``write_csv`` published is sound and comes in small files, so it is loaded directly. Any other CSV is first
+    read by the rules of ``read_text_csv`` and brought into that form.
+    """
+    files = current_files(spark, location)
+    if not is_table_folder(files):
+        files = write_csv(read_text_csv(spark, files), scratch_path(spark, "csv"))
+    reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=True, lineSep="\n")
+    return reader.csv(files, schema=schema, inferSchema=schema is None, mode="FAILFAST")
+
+
+def _text_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fields = [f"field_{place}" for place in range(len(columns))]
+    layout = ", ".join(f"{name} string" for name in [*fields, "surplus"])
+    split = with_column_once(records, "parsed", F.from_csv("text", layout, {**_DIALECT, "lineSep": "\n"}))
+    values = [F.col(f"parsed.{name}") for name in fields]
+    is_data = (
+        F.when(F.col("is_header") & (F.array(*values) != F.lit(list(columns))), refusal("The header differs"))
+        .when(F.isnotnull("parsed.surplus"), refusal("Too many fields"))
+        .otherwise(~F.col("is_header"))
+    )
+    return split.where(is_data).select(*values, "place").toDF(*columns, PLACE)
+
+
+def _checked(text: DataFrame) -> DataFrame:
+    """Store the rows, so that damage is reported before any job starts on them."""
+    try:
+        return materialize(text)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise BadCsvError(error.getMessageParameters()["errorMessage"]) from None
 
 
 def read_deliveries(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
