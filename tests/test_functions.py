@@ -137,7 +137,14 @@ def test_round_to_goes_by_the_binary_value(spark):
 
 @pytest.mark.parametrize(
     ("values", "mean"),
-    [([8.0, 8.1, 8.1, 8.1], 8.08), ([-8.0, -8.1, -8.1, -8.1], -8.08), ([1.005, None], 1.01), ([None], None)],
+    [
+        ([8.0, 8.1, 8.1, 8.1], 8.08),
+        ([-8.0, -8.1, -8.1, -8.1], -8.08),
+        ([1.005, None], 1.01),
+        ([None], None),
+        ([8e12 + 1, 0.01], 4e12 + 0.51),
+        ([1e300, 1.0], 5e299),
+    ],
 )
 def test_rounded_mean_goes_by_the_decimal_value(spark, values, mean):
     assert apply(spark, lambda x: numeric.rounded_mean(x, 2), values, "double") == [mean]

@@ -5,7 +5,7 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import SMALL_EXPORT, frame
 from titlemart.plans import charts, reports
-from titlemart.plans.cleaning import clean_titles
+from titlemart.plans.cleaning import clean_titles, run_cleaning
 from titlemart.plans.star import StagedStar
 from titlemart.plans.warehouse import build_warehouse
 from titlemart.sources.csv_files import read_text_csv
@@ -111,3 +111,25 @@ def test_ratings_equally_far_from_the_mean_are_ordered_by_title(spark):
 def test_equal_ratings_have_no_score(spark, ratings):
     scores = charts.zscore_distribution(rated(spark, *ratings)).select("z_score", "outlier_class")
     assert rows_of(scores) == [(None, "normal")] * len(ratings)
+
+
+@pytest.mark.parametrize("n_partitions", [1, 4, 200])
+def test_a_tied_mean_of_millions_of_large_values_goes_up(spark, n_partitions):
+    columns = ["'movie' AS type", "7D AS imdb_rating", "1000001D + id % 2 AS imdb_votes"]
+    titles = spark.range(2_000_000, numPartitions=n_partitions).selectExpr(*columns)
+    star = StagedStar(titles.withColumns(dict.fromkeys(["runtime_min", "metascore"], titles.imdb_rating)))
+    assert reports.type_comparison(star).first().avg_votes == 1_000_002
+    assert reports.rating_bands(star).first().avg_votes == 1_000_002
+
+
+def test_a_tied_genre_rating_under_a_hot_id_goes_up(spark):
+    columns = ["'hot' AS imdb_id", "'Drama' AS genre", "IF(id % 4 = 0, 8.0D, 8.1D) AS imdb_rating"]
+    star = StagedStar(spark.range(1_999_996).selectExpr(*columns))
+    assert rows_of(reports.top_genres(star)) == [("Drama", 8.08, 1_999_996**2)]
+
+
+def test_the_cleaning_report_counts_all_records_and_shows_the_first(spark, tmp_path):
+    rows = [{"record_id": n, "title": f"No. {n}", "imdb_votes": "1.2K" if n == 9 else "5"} for n in (9, 4, 30, 2, 7)]
+    report = run_cleaning(frame(spark, "raw_titles", rows), str(tmp_path))
+    assert [row.title for row in report.first_records] == ["No. 2", "No. 4", "No. 7"]
+    assert report.n_rows == 5 and rows_of(report.unreadable_votes.select("title")) == [("No. 9",)]

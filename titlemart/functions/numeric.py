@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from titlemart.functions import ColumnOrName, as_column
 
 _EXACT_PLACES = 6
+_WHOLE_NUMBER = "decimal(38, 0)"
+# Below this, a value's millionths fit 64 bits.
+_HUGE = 9e12
 
 
 def round_to(number: ColumnOrName, places: int) -> Column:
@@ -15,25 +18,43 @@ def round_to(number: ColumnOrName, places: int) -> Column:
 
 
 def millionths(number: ColumnOrName) -> Column:
-    """A measure as a whole number of millionths.
-
-    Doubles add whole numbers without error, so sums of these don't depend on row order. They are several times
-    cheaper than decimal sums, and beyond 2**53 they lose a last digit where a decimal would overflow.
-    """
+    """A measure as a whole number of millionths, in a double."""
     return F.rint(as_column(number) * 10.0**_EXACT_PLACES)
 
 
 def rounded_ratio(total_millionths: Column, divisor: Column, places: int) -> Column:
-    """A total in millionths over a divisor, rounded half away from zero; null for a divisor of zero.
+    """A double in millionths over a divisor, rounded half away from zero; null for a divisor of zero.
 
-    One division of whole numbers decides the rounding, so a true tie such as 6.425 always goes up.
+    One division of whole numbers decides the rounding, so a true tie such as 6.425 always goes up. That holds below
+    2**53, which suits a few terms of one row. Sums over rows need ``summands``.
     """
     return F.round(F.try_divide(total_millionths, divisor * 10.0 ** (_EXACT_PLACES - places))) / 10.0**places
 
 
+def summands(number: ColumnOrName) -> dict[str, Column]:
+    """A measure in two parts to be summed, one of which is null.
+
+    ``exact`` is its millionths as a decimal, whose sum neither depends on row order nor overflows. A value too large
+    for that is ``huge`` and stays a double.
+    """
+    number = as_column(number)
+    whole = number.try_cast("bigint")
+    in_millionths = whole * 10**_EXACT_PLACES + millionths(number - whole).cast("bigint")
+    is_huge = F.abs(number) >= _HUGE
+    return {"exact": F.when(~is_huge, in_millionths).cast(_WHOLE_NUMBER), "huge": F.when(is_huge, number)}
+
+
+def mean_of_sums(exact: Column, huge: Column, count: Column, places: int) -> Column:
+    """The mean from summed ``summands``, rounded half away from zero in whole numbers; null for a count of zero."""
+    unit = count.cast(_WHOLE_NUMBER) * 10 ** (_EXACT_PLACES - places)
+    n_units = F.call_function("div", 2 * exact + F.when(exact < 0, -unit).otherwise(unit), 2 * unit)
+    with_huge = F.try_divide(huge + F.zeroifnull(exact.cast("double")) / 10**_EXACT_PLACES, count)
+    return F.when(F.isnotnull(huge), F.round(with_huge, places)).when(count > 0, n_units / 10.0**places)
+
+
 def rounded_mean(number: ColumnOrName, places: int) -> Column:
     """Aggregate: the decimal mean of the non-null values, rounded half away from zero."""
-    return rounded_ratio(F.sum(millionths(number)), F.count(number), places)
+    return mean_of_sums(*map(F.sum, summands(number).values()), F.count(number), places)
 
 
 def varies(number: ColumnOrName) -> Column:

@@ -58,6 +58,11 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "p
     return number_sorted(ranges.sortWithinPartitions(*order).drop("_input"), name, start)
 
 
+def number_few(rows: DataFrame, name: str = "position", start: int = 0) -> DataFrame:
+    """Number a top list or a one-row aggregate. These end in one partition, so nothing has to be stored."""
+    return rows.select((F.monotonically_increasing_id() + start).alias(name), "*")
+
+
 def number_sorted(rows: DataFrame, name: str = "position", start: int = 0) -> DataFrame:
     """Number rows without gaps in the order that they were just sorted in.
 

@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from titlemart.functions import parsing
+from titlemart.operators.ordering import preview
 from titlemart.operators.sizing import on_all_cores
 from titlemart.schema import CATALOG_COLUMNS, STAGING_COLUMNS
 from titlemart.session import run_together
-from titlemart.sources.csv_files import CSV_TABLE, write_csv_files
+from titlemart.sources.csv_files import CSV_TABLE, PLACE, write_csv_files
 from titlemart.sources.store import Store
 
 UNREADABLE_VOTES_TABLE = "unreadable_votes"
@@ -43,13 +44,17 @@ def is_unreadable(column: str) -> Column:
     return F.isnotnull(parsing.null_if_missing(column)) & F.isnull(cleaned(column))
 
 
+def _require_catalog_columns(raw: DataFrame) -> None:
+    absent = [name for name in CATALOG_COLUMNS if name not in raw.columns]
+    if absent:
+        raise BadExportError(f"The export lacks these columns: {', '.join(absent)}")
+
+
 def clean_titles(
     raw: DataFrame, keep: Sequence[str] = (), markers: Sequence[str] = parsing.MISSING_MARKERS
 ) -> DataFrame:
     """The ``keep`` columns and then the sixteen staging columns of every record."""
-    absent = [name for name in CATALOG_COLUMNS if name not in raw.columns]
-    if absent:
-        raise BadExportError(f"The export lacks these columns: {', '.join(absent)}")
+    _require_catalog_columns(raw)
     return raw.select(*keep, *(cleaned(name, markers) for name in CATALOG_COLUMNS)).toDF(*keep, *STAGING_COLUMNS)
 
 
@@ -72,23 +77,35 @@ class CleaningReport:
 def run_cleaning(raw: DataFrame, location: str, strict: bool = False) -> CleaningReport:
     """Publish the clean CSV, and beside it the records whose vote counts couldn't be read.
 
-    With ``strict``, any such record fails the job before anything is written.
+    With ``strict``, any such record fails the job before anything is written. Rows are counted as they are written,
+    so a sound export is read in full only once.
     """
-    staging = clean_titles(on_all_cores(raw))
+    _require_catalog_columns(raw)
     unreadable_votes = raw.where(is_unreadable("imdb_votes")).select(*CATALOG_COLUMNS)
     if strict and (examples := unreadable_votes.select("imdb_id", "imdb_votes").take(10)):
         raise BadExportError(f"Some vote counts can't be read, among them {[tuple(row) for row in examples]}")
 
+    seen = Observation()
+    counts = F.count("*").alias("n_rows"), F.count(F.when(is_unreadable("imdb_votes"), 1)).alias("n_unreadable")
+    staging = clean_titles(on_all_cores(raw).observe(seen, *counts))
     draft = Store(raw.sparkSession, location).draft()
-    n_rows, first_records, *_ = run_together(
-        raw.sparkSession,
-        [
-            raw.count,
-            lambda: clean_titles(raw).take(3),
-            partial(draft.write, CSV_TABLE, staging, write_csv_files),
-            partial(draft.write, UNREADABLE_VOTES_TABLE, unreadable_votes),
-        ],
-    )
+
+    def write() -> None:
+        draft.write(CSV_TABLE, staging, write_csv_files)
+        draft.write(UNREADABLE_VOTES_TABLE, unreadable_votes if seen.get["n_unreadable"] else unreadable_votes.limit(0))
+
+    first_records, _ = run_together(raw.sparkSession, [partial(_first_records, raw), write])
     published = draft.publish()
     (folder,) = published.folders(CSV_TABLE)
-    return CleaningReport(folder, n_rows, dict(staging.dtypes), first_records, published.read(UNREADABLE_VOTES_TABLE))
+    listed = published.read(UNREADABLE_VOTES_TABLE)
+    return CleaningReport(folder, seen.get["n_rows"], dict(staging.dtypes), first_records, listed)
+
+
+def _first_records(raw: DataFrame) -> list[Row]:
+    """The first three records, cleaned: in file order for CSV, else by ``record_id``, else by their text."""
+    order, number = (PLACE, f"{PLACE}.line") if PLACE in raw.columns else ("record_id", "record_id")
+    if order not in raw.columns:
+        return clean_titles(preview(raw, CATALOG_COLUMNS)).collect()
+    # Finding their numbers first, in that column alone, lets the scan skip the row groups that don't hold them.
+    numbers = [row[0] for row in preview(raw, [order]).select(number).collect()]
+    return clean_titles(preview(raw.where(F.col(number).isin(numbers) | F.isnull(number)), [order])).collect()

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.functions.labels import outlier_class, rating_band
-from titlemart.functions.numeric import millionths, pearson, round_to, rounded_ratio
+from titlemart.functions.numeric import mean_of_sums, pearson, round_to, summands
 from titlemart.functions.periods import bucket
 from titlemart.operators.moments import with_zscore
-from titlemart.operators.ordering import number_sorted, top_k
+from titlemart.operators.ordering import number_few, number_sorted, top_k
 from titlemart.operators.tabular import require, summarize, union_all
 from titlemart.plans.star import COUNTRY, TIME, TYPE, Star, Warehouse
 from titlemart.session import run_together
@@ -43,10 +43,10 @@ def with_rating_scores(titles: DataFrame) -> DataFrame:
 
 def genre_ratings(star: Star) -> DataFrame:
     """Every genre's mean rating. A title counts once for each bridge row that has its id."""
-    totals = star.genre_totals(require(star.titles(), "imdb_rating"), total=millionths("imdb_rating"))
+    totals = star.genre_totals(require(star.titles(), "imdb_rating"), **summands("imdb_rating"))
     return totals.select(
         "genre_name",
-        rounded_ratio(F.col("total"), F.col("n_matches"), 2).alias("avg_rating"),
+        mean_of_sums(F.col("exact"), F.col("huge"), F.col("n_matches"), 2).alias("avg_rating"),
         F.col("n_matches").alias("n_titles"),
     )
 
@@ -120,6 +120,7 @@ REPORTS = {
     "metric_correlations": metric_correlations,
     "top_outliers": top_outliers,
 }
+_OF_FIXED_LENGTH = ("top_genres", "top_countries", "metric_correlations", "top_outliers")
 
 
 def deliver_reports(warehouse: Warehouse, location: str) -> Snapshot:
@@ -128,7 +129,8 @@ def deliver_reports(warehouse: Warehouse, location: str) -> Snapshot:
     draft = Store(spark, location).draft()
 
     def deliver(name: str) -> None:
-        draft.write(name, number_sorted(REPORTS[name](warehouse), start=1))
+        number = number_few if name in _OF_FIXED_LENGTH else number_sorted
+        draft.write(name, number(REPORTS[name](warehouse), start=1))
 
     with scratch_scope(spark):
         run_together(spark, (partial(deliver, name) for name in REPORTS))
