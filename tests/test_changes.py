@@ -10,8 +10,8 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.samples import frame, read_rows
 from titlemart.plans.changes import GenreTotals, StoredCatalog
 from titlemart.plans.readings import POLLED_MEASURES, RatedCatalog
-from titlemart.queries.changes import REFRESH_TITLE_RATINGS_SQL, UPSERT_TITLE_CHANGES_SQL
-from titlemart.sources.store import Draft
+from titlemart.queries.changes import REFRESH_GENRE_TOTALS_SQL, REFRESH_TITLE_RATINGS_SQL, UPSERT_TITLE_CHANGES_SQL
+from titlemart.sources.store import Draft, Store
 from titlemart.sources.tables import rating_readings, staged_titles, title_changes
 
 
@@ -66,6 +66,17 @@ def test_genre_totals_take_back_what_changes_remove(spark, tmp_path):
     )
 
 
+def test_genre_totals_take_the_rest_of_a_month_and_ignore_a_repeat(spark, odd_dir, tmp_path):
+    totals, changes = GenreTotals(spark, str(tmp_path)), title_changes(spark, odd_dir)
+    totals.load(staged_titles(spark, odd_dir))
+    totals.apply_by_arrival_month(changes.where("month(arrived_at) = 1 AND change_id % 2 = 0"))
+    totals.apply_by_arrival_month(changes)
+    assert_matches_sql(totals.history(), REFRESH_GENRE_TOTALS_SQL, odd_dir)
+    version = Store(spark, str(tmp_path)).snapshot().version
+    totals.apply_by_arrival_month(changes)
+    assert Store(spark, str(tmp_path)).snapshot().version == version
+
+
 def test_newer_readings_survive_older_and_repeated_ones(spark, odd_dir, tmp_path):
     catalog, titles = RatedCatalog(spark, str(tmp_path)), staged_titles(spark, odd_dir)
     readings = rating_readings(spark, odd_dir)

@@ -15,7 +15,7 @@ from titlemart.plans.cleaning import clean_titles, cleaned
 from titlemart.schema import STAGING_COLUMNS
 from titlemart.session import run_together
 from titlemart.sources.scratch import materialize, scratch_scope
-from titlemart.sources.store import Draft, Store
+from titlemart.sources.store import Draft, Snapshot, Store
 
 # Of two changes of a title, the one that is greater in these columns is the later.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -47,10 +47,14 @@ def _latest_changes(changes: DataFrame, within: Sequence[str] = ()) -> DataFrame
     return clean_titles(latest.withColumn("is_deleted", is_delete()), keep=[*within, *CHANGE_ORDER, "is_deleted"])
 
 
+def _newer(tables: Snapshot, latest: DataFrame) -> DataFrame:
+    """Those of the latest changes that are newer than what the catalog has seen."""
+    decided = require(_CATALOG.read_with_superseded(tables), "change_id")
+    return newer_than(latest, decided, "imdb_id", CHANGE_ORDER).select(*decided.columns)
+
+
 def _merge_newer(draft: Draft, latest: DataFrame) -> DataFrame:
-    """Merge those of the latest changes that are newer than what the catalog has seen, and return them."""
-    decided = require(_CATALOG.read_with_superseded(draft), "change_id")
-    return _CATALOG.merge(draft, newer_than(latest, decided, "imdb_id", CHANGE_ORDER).select(*decided.columns))
+    return _CATALOG.merge(draft, _newer(draft, latest))
 
 
 class StoredCatalog:
@@ -120,7 +124,10 @@ class GenreTotals:
         draft.publish()
 
     def apply(self, batch_month: date, changes: DataFrame) -> None:
-        """Apply one month's raw changes. A month that was applied before is skipped."""
+        """Apply raw changes of one month. A month may be given again: only the changes that are new take effect.
+
+        Its totals are then replaced. Once a later month has been applied, they are closed and that month's are.
+        """
         self._apply(batch_month, _latest_changes(changes))
 
     def apply_by_arrival_month(self, changes: DataFrame) -> None:
@@ -132,25 +139,27 @@ class GenreTotals:
             self._apply(month, latest.where(F.col("batch_month") == month))
 
     def history(self) -> DataFrame:
-        """The totals as they were after each batch."""
-        summaries = require(self._store.snapshot().read(self._SUMMARY), "batch_month")
+        """The totals as they were after each month."""
+        snapshot = self._store.snapshot()
+        summaries = snapshot.read(self._SUMMARY).where(F.col("version").isin(list(snapshot.progress.values())))
         return summaries.groupBy("batch_month", "genre_name").agg(
             F.sum("n").alias("n_titles"), F.expr("sum(imdb_rating * n) / sum(n) AS avg_rating")
         )
 
     def _apply(self, batch_month: date, latest: DataFrame) -> None:
         before = self._store.snapshot()
-        if before.has_applied(batch_month.isoformat()):
-            return
+        batch_month = max([batch_month, *map(date.fromisoformat, before.progress)])
         draft = before.draft()
         with scratch_scope(self._store.spark):
+            if before.has_applied(batch_month.isoformat()) and _newer(before, latest).isEmpty():
+                return
             merged = _merge_newer(draft, latest)
             replaced = _CATALOG.read(before, lambda rows: lookup(rows, merged.select("imdb_id"), ["imdb_id"], "semi"))
             added, removed = merged.where("NOT is_deleted"), replaced.where("NOT is_deleted")
             summary = before.read(self._SUMMARY).where(F.col("version") == before.version)
             difference = self._contributions(added, 1).unionByName(self._contributions(removed, -1))
             self._store_summary(draft, summary.select(*difference.columns).unionByName(difference), batch_month)
-        draft.mark_applied(batch_month.isoformat())
+        draft.mark_applied(batch_month.isoformat(), draft.version)
         draft.publish()
 
     @staticmethod
