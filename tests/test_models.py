@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame, read_rows
 from titlemart.plans import models as model_plans
+from titlemart.plans import similarity
 from titlemart.queries import models
 from titlemart.sources.tables import staged_titles
 
@@ -74,6 +75,40 @@ def test_one_training_row_is_enough_and_none_fills_nothing(spark, tmp_path, adde
     assert rows_of(filled.orderBy("record_id").select("metascore", "is_imputed")) == expected
 
 
+def test_the_rarest_of_many_labels_and_an_extreme_runtime_still_count(spark, tmp_path):
+    common = [{"genre": f"G{n % 250}", "runtime_min": 60.0 + n % 61, "metascore": 9 + n % 61 / 8} for n in range(750)]
+    rare = {"genre": "Rarest", "runtime_min": 90.0, "metascore": 90.0}
+    asked = [{"genre": genre, "runtime_min": runtime} for genre in ("G0", "Rarest") for runtime in (1000.0, 1080.0)]
+    stored = model_plans.impute_metascore(frame(spark, "staged_titles", [*asked, rare, *common]), str(tmp_path))
+    estimates = stored.read(model_plans.IMPUTED_TABLE).where("is_imputed").orderBy("record_id").collect()
+    plain, longer, rarest, _ = (row.estimate for row in estimates)
+    assert plain < longer and rarest > plain + 20
+
+
+def test_the_models_publish_their_test_figures(spark, odd_dir, tmp_path):
+    titles = staged_titles(spark, odd_dir)
+    model_plans.classify_bands(titles, str(tmp_path))
+    stored = model_plans.impute_metascore(titles, str(tmp_path))
+
+    bands = [row[2:] for row in stored.read(model_plans.PREDICTIONS_TABLE).where("subset = 'test'").collect()]
+    assert_same_rows(stored.read(model_plans.CONFUSION_TABLE), [(*pair, n) for pair, n in Counter(bands).items()])
+    assert_same_rows(stored.read(model_plans.ACCURACY_TABLE), [(len(bands), np.mean([a == b for a, b in bands]))])
+    tested = stored.read(model_plans.IMPUTED_TABLE).where("subset = 'test'").collect()
+    rmse = np.sqrt(np.mean([(row.metascore - row.estimate) ** 2 for row in tested]))
+    assert_same_rows(stored.read(model_plans.IMPUTATION_ERROR_TABLE), [(len(tested), rmse)])
+
+
+def test_cluster_profiles_describe_their_members(spark, tmp_path):
+    titles = [
+        {"year": year, "runtime_min": runtime + step, "imdb_rating": rating, "imdb_votes": 10.0}
+        for year, runtime, rating in ((1950.0, 10.0, 4.0), (2020.0, 100.0, 8.0))
+        for step in range(3)
+    ]
+    stored = similarity.segment_titles(frame(spark, "staged_titles", titles), str(tmp_path), k=2)
+    profiles = stored.read(similarity.PROFILES_TABLE).drop("cluster_id")
+    assert_same_rows(profiles, [(3, 1950.0, 11.0, 4.0, 10.0), (3, 2020.0, 101.0, 8.0, 10.0)])
+
+
 def test_importances_find_a_planted_effect_that_no_line_would(spark):
     draw = np.random.default_rng(5)
     titles = [

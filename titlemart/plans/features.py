@@ -1,29 +1,24 @@
-"""Turning a title's attributes into a model's input. Any of them may be missing or absurd."""
+"""Turning a title's attributes into a model's input. Any of them may be missing or absurd, and none is left out."""
 
+import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.functions.parsing import award_nominations, award_wins
 from titlemart.functions.text import distinct_items, first_item
-from titlemart.operators.ordering import top_k
-
-# Labels that are rarer than this in the training rows say too little to get a feature of their own.
-_MIN_LABEL_ROWS = 20
-_MAX_LABELS = 200
 
 _NUMBERS = {
-    "rating": lambda: _clip(F.col("imdb_rating"), 0, 10),
-    "critics": lambda: _clip(F.col("metascore"), 0, 100),
-    "votes": lambda: F.log1p(_clip(F.col("imdb_votes"), 0, 1e9)),
-    "runtime": lambda: F.log1p(_clip(F.col("runtime_min"), 0, 1000)),
-    "release": lambda: _clip(F.col("year"), 1880, 2100) - 2000,
-    "age": lambda: _clip(F.year("added_at") - F.col("year"), -5, 150),
-    "wins": lambda: F.log1p(F.least(award_wins("awards"), F.lit(1000))),
-    "nominations": lambda: F.log1p(F.least(award_nominations("awards"), F.lit(1000))),
+    "rating": lambda: _damped(F.col("imdb_rating"), 0, 10),
+    "critics": lambda: _damped(F.col("metascore"), 0, 100),
+    "votes": lambda: _signed_log(F.col("imdb_votes")),
+    "runtime": lambda: _signed_log(F.col("runtime_min")),
+    "release": lambda: _damped(F.col("year"), 1880, 2100) - 2000,
+    "age": lambda: _damped(F.year("added_at") - F.col("year"), -5, 150),
+    "wins": lambda: F.log1p(_finite(award_wins("awards"))),
+    "nominations": lambda: F.log1p(_finite(award_nominations("awards"))),
 }
 _LABELS = {
     "genres": lambda: F.coalesce(distinct_items("genre"), F.array()),
@@ -38,8 +33,19 @@ def _one_label(kind: str, value: Column) -> Column:
     return F.array(F.concat_ws(",", F.lit(kind), F.coalesce(value, F.lit(""))))
 
 
-def _clip(number: Column, lowest: float, highest: float) -> Column:
-    return F.when(number < lowest, lowest).when(number > highest, highest).otherwise(number)
+def _finite(count: Column) -> Column:
+    """A run of hundreds of digits is read as infinity, which no model can use."""
+    return F.least(count, F.lit(sys.float_info.max))
+
+
+def _signed_log(number: Column) -> Column:
+    return F.signum(number) * F.log1p(F.abs(number))
+
+
+def _damped(number: Column, lowest: float, highest: float) -> Column:
+    """Beyond its usual range a number grows only logarithmically, so an absurd one counts but can't dominate."""
+    usual = F.least(F.greatest(number, F.lit(lowest)), F.lit(highest))
+    return usual + _signed_log(number - usual)
 
 
 def attribute_column(attribute: str) -> str:
@@ -48,7 +54,7 @@ def attribute_column(attribute: str) -> str:
 
 
 def with_attributes(titles: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Add the named attributes of staging rows: numbers within sane bounds, and arrays of labels."""
+    """Add the named attributes of staging rows: numbers on a tame scale, and arrays of labels."""
     return titles.withColumns({attribute_column(name): (_NUMBERS | _LABELS)[name]() for name in attributes})
 
 
@@ -56,27 +62,16 @@ def _labels(attributes: Sequence[str]) -> Column:
     return F.concat(*(attribute_column(name) for name in attributes if name in _LABELS))
 
 
-@dataclass(frozen=True)
-class Encoder:
-    """Makes the ``features`` vector: each number with a flag for its absence, and a flag for each common label."""
-
-    attributes: Sequence[str]
-    vocabulary: Sequence[str]
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector to rows from ``with_attributes``."""
-        numbers = {}
-        for column in (attribute_column(name) for name in self.attributes if name in _NUMBERS):
-            numbers[f"{column}_value"] = F.zeroifnull(column)
-            numbers[f"{column}_absent"] = F.isnull(column).cast("double")
-        flags = CountVectorizerModel.from_vocabulary(list(self.vocabulary) or [""], "_labels", "_flags", binary=True)
-        flagged = flags.transform(rows.withColumns({**numbers, "_labels": _labels(self.attributes)}))
-        assembled = VectorAssembler(inputCols=[*numbers, "_flags"], outputCol="features").transform(flagged)
-        return assembled.select(*rows.columns, "features")
-
+def encode(rows: DataFrame, attributes: Sequence[str], label_slots: int) -> DataFrame:
+    """Add ``features`` to rows from ``with_attributes``: each number with a flag for its absence, and label flags.
 
-def fit_encoder(training: DataFrame, attributes: Sequence[str]) -> Encoder:
-    """An encoder whose vocabulary is the commonest labels of rows from ``with_attributes``."""
-    counts = training.select(F.explode(_labels(attributes)).alias("label")).groupBy("label").count()
-    common = top_k(counts.where(F.col("count") >= _MIN_LABEL_ROWS), "count", _MAX_LABELS, ties=["label"])
-    return Encoder(attributes, [row.label for row in common.collect()])
+    Labels are hashed into ``label_slots`` flags, so every label counts however rare, and there is no vocabulary.
+    """
+    numbers = {}
+    for column in (attribute_column(name) for name in attributes if name in _NUMBERS):
+        numbers[f"{column}_value"] = F.zeroifnull(column)
+        numbers[f"{column}_absent"] = F.isnull(column).cast("double")
+    flags = HashingTF(inputCol="_labels", outputCol="_flags", numFeatures=label_slots, binary=True)
+    flagged = flags.transform(rows.withColumns({**numbers, "_labels": _labels(attributes)}))
+    assembled = VectorAssembler(inputCols=[*numbers, "_flags"], outputCol="features").transform(flagged)
+    return assembled.select(*rows.columns, "features")

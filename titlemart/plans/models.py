@@ -12,7 +12,7 @@ from titlemart.functions.labels import rating_band
 from titlemart.functions.numeric import round_to
 from titlemart.operators.sizing import on_all_cores
 from titlemart.operators.tabular import require, small_table
-from titlemart.plans.features import attribute_column, fit_encoder, with_attributes
+from titlemart.plans.features import attribute_column, encode, with_attributes
 from titlemart.sources.scratch import materialize
 from titlemart.sources.store import Snapshot, Store
 
@@ -22,12 +22,16 @@ TEST_FROM = date(2023, 1, 1)
 
 PREDICTIONS_TABLE = "band_predictions"
 CONFUSION_TABLE = "band_confusion"
+ACCURACY_TABLE = "band_accuracy"
 IMPUTED_TABLE = "imputed_titles"
 IMPUTATION_ERROR_TABLE = "imputation_error"
 
 _DESCRIPTIVE = ("genres", "country", "type", "certificate", "release", "runtime", "votes", "wins", "nominations")
 _RANKED = ("genres", "country", "type", "age", "runtime", "votes")
 _ROWS_PER_SHUFFLE_GROUP = 10_000
+# A forest keeps every slot of every row, so it gets fewer than a regression, which keeps only those that are set.
+_REGRESSION_LABEL_SLOTS = 1024
+_FOREST_LABEL_SLOTS = 256
 
 
 def _subset(target: str, unknown: str, test_from: date) -> Column:
@@ -42,22 +46,21 @@ def _estimate(
     The estimate is null if the train subset is empty. The normal equations are solved from sums over the rows, where
     an iterative solver would need dozens of passes.
     """
-    training = with_attributes(titles.where("subset = 'train'"), attributes)
-    if training.isEmpty():
+    if titles.where("subset = 'train'").isEmpty():
         return titles.select(*keep, F.lit(None).cast("double").alias("estimate"))
 
     def on_scale(score: str) -> Column:
         return F.least(F.greatest(score, F.lit(0.0)), F.lit(highest))
 
     described = with_attributes(on_all_cores(titles), attributes)
-    encoded = materialize(fit_encoder(training, attributes).encode(described).select(*keep, "features"))
+    encoded = materialize(encode(described, attributes, _REGRESSION_LABEL_SLOTS).select(*keep, "features"))
     examples = encoded.where("subset = 'train'").select("features", on_scale(target).alias("label"))
     predicted = LinearRegression(solver="normal", regParam=highest / 1000).fit(examples).transform(encoded)
     return predicted.select(*keep, round_to(on_scale("prediction"), 2).alias("estimate"))
 
 
 def classify_bands(titles: DataFrame, location: str, test_from: date = TEST_FROM) -> Snapshot:
-    """Publish a predicted rating band for every title, and the test titles' counts by actual and predicted band.
+    """Publish a predicted rating band for every title, and the test accuracy and counts by actual and predicted band.
 
     The bands are ordered, so the model estimates the rating itself and takes that estimate's band.
     """
@@ -72,10 +75,9 @@ def classify_bands(titles: DataFrame, location: str, test_from: date = TEST_FROM
     )
     draft = Store(titles.sparkSession, location).draft()
     tested = draft.replace(PREDICTIONS_TABLE, predictions).where("subset = 'test'")
-    confusion = draft.replace(CONFUSION_TABLE, tested.groupBy("actual_band", "predicted_band").count()).collect()
-    if confusion:
-        n_right = sum(n for actual, predicted, n in confusion if actual == predicted)
-        log.info("Test accuracy is %.3f: %s", n_right / sum(n for *_, n in confusion), list(map(tuple, confusion)))
+    confusion = draft.replace(CONFUSION_TABLE, tested.groupBy("actual_band", "predicted_band").count())
+    accuracy = tested.selectExpr("count(*) AS n_titles", "avg(int(actual_band = predicted_band)) AS accuracy")
+    log.info("Test accuracy: %s, from %s", draft.replace(ACCURACY_TABLE, accuracy).first(), confusion.collect())
     return draft.publish()
 
 
@@ -118,11 +120,10 @@ def rating_importances(titles: DataFrame, test_from: date = TEST_FROM, seed: int
         return small_table(titles.sparkSession, [], columns)
     training, testing = (rated.where(F.col("subset") == name) if name in sizes else rated for name in ("train", "test"))
 
-    encoder = fit_encoder(training, _RANKED)
     forest = RandomForestRegressor(numTrees=16, maxDepth=7, minInstancesPerNode=10, seed=seed)
-    model = forest.fit(materialize(encoder.encode(training).select("features", "label")))
+    model = forest.fit(materialize(encode(training, _RANKED, _FOREST_LABEL_SLOTS).select("features", "label")))
     variants = _with_each_attribute_shuffled(testing, sizes.get("test") or sizes["train"], seed)
-    errors = model.transform(encoder.encode(variants)).groupBy("shuffled")
+    errors = model.transform(encode(variants, _RANKED, _FOREST_LABEL_SLOTS)).groupBy("shuffled")
     rmse = dict(errors.agg(F.expr("sqrt(avg(pow(label - prediction, 2)))")).collect())
 
     growth = {name: rmse[name] - rmse[None] for name in _RANKED}
