@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
 from titlemart.operators import graph, joins, ordering, quantiles, running, tabular
-from titlemart.operators.clustering import with_clusters
+from titlemart.operators.clustering import UnsettledClustersError, with_clusters
 from titlemart.operators.itemsets import frequent_sets
 from titlemart.operators.keyed_table import DELETED, KeyedTable
 from titlemart.operators.neighbours import nearest_neighbours
 from titlemart.operators.sampling import sample_per_group
 from titlemart.operators.sizing import on_all_cores
 from titlemart.operators.tabular import small_table
+from titlemart.session import settings
 from titlemart.sources.store import Store
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -145,6 +146,25 @@ def test_communities_recover_circles_that_a_hub_connects(spark):
     assert len({found[members[0]] for members in circles}) == len(circles)
 
 
+def test_communities_end_with_no_merge_wanted(spark):
+    chain = [(f"n{place}", f"n{place + 1}", 10 + place) for place in range(4)]
+    links = chain + [(f"a{place}", f"b{place}", 1) for place in range(400)]
+    ties = small_table(spark, links + [(b, a, weight) for a, b, weight in links], "src string, dst string, weight long")
+    found = dict(graph.communities(ties).collect())
+    assert all(found[a] == found[b] for a, b, _ in links)
+
+
+def test_clusters_that_do_not_settle_are_refused(spark):
+    with pytest.raises(UnsettledClustersError):
+        with_clusters(small_table(spark, [(0.0,), (1.0,)], "x double"), ["x"], k=2, max_repairs=0)
+
+
+def test_every_hot_key_is_found_however_many_partitions_there_are(spark):
+    many = {"spark.sql.shuffle.partitions": "800", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with settings(spark, many):
+        assert len(joins.hot_keys(spark.range(45_000).selectExpr("id % 1500 AS key"), ["key"])) == 1500
+
+
 @pytest.mark.parametrize("shape", ["cloud", "copies", "line", "three", "one"])
 def test_nearest_neighbours_are_exact(spark, shape):
     draw = np.random.default_rng(3)

@@ -14,14 +14,18 @@ Point = Sequence[float]
 
 # Clusters are settled once at most this share of the points is nearer to another cluster's mean.
 _UNSETTLED_SHARE = 0.02
-_MAX_REPAIRS = 50
 
 
-def with_clusters(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+class UnsettledClustersError(RuntimeError):
+    """Clusters were still moving or empty after the last repair."""
+
+
+def with_clusters(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0, max_repairs: int = 100) -> DataFrame:
     """Add ``cluster_id``, from 0, and the ``distance`` to the mean of that cluster's points.
 
     MLlib finds the centres, and they are then checked. Where most rows are copies of a few points, its random seeding
-    can miss the rest and leave clusters empty; each is then restarted at the point furthest from its centre.
+    can miss the rest and leave clusters empty; each is then restarted at the point furthest from its centre. Clusters
+    that don't settle within ``max_repairs`` raise an error.
     """
     if points.isEmpty():
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
@@ -30,7 +34,7 @@ def with_clusters(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.02, solver="row").fit(vectors)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
 
-    for _ in range(_MAX_REPAIRS):
+    for _ in range(max_repairs):
         assigned = points.withColumn("cluster_id", _nearest(_distances(axes, centres)))
         summary = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, axes)), F.array(*map(varies, axes))).collect()
         means = {cluster_id: mean for cluster_id, mean, _ in sorted(summary)}
@@ -43,8 +47,8 @@ def with_clusters(points: DataFrame, axes: Sequence[str], k: int, seed: int = 0)
             furthest_first = clustered.where(F.col("cluster_id").isin(splittable)).orderBy(F.desc("distance"), *axes)
             centres.append(furthest_first.select(*axes).first())
         elif _share(clustered, F.array_min(to_means) < F.col("distance")) <= _UNSETTLED_SHARE:
-            break
-    return clustered
+            return clustered
+    raise UnsettledClustersError(f"{k} clusters have not settled after {max_repairs} repairs")
 
 
 def _distances(axes: Sequence[str], centres: Sequence[Point]) -> Column:

@@ -16,7 +16,6 @@ from titlemart.operators.tabular import with_column_once
 from titlemart.sources.scratch import materialize
 
 _ITERATIONS_BETWEEN_STORES = 5
-_MAX_LEVELS = 30
 _MEMBERS_PER_PART = 64
 
 
@@ -73,23 +72,20 @@ def pagerank(ties: DataFrame, iterations: int = 20, damping: float = 0.85) -> Da
     return nodes.join(scores, "id").select("node", "degree", "score")
 
 
-def communities(ties: DataFrame, min_share: float = 0.1, tolerance: float = 0.01) -> DataFrame:
+def communities(ties: DataFrame, min_share: float = 0.1) -> DataFrame:
     """(node, community) from ties that have a ``weight`` and are listed in both directions.
 
     Communities start as single nodes and merge level by level. One joins a heavier neighbour if that raises
     modularity and their tie holds at least ``min_share`` of the weight inside it. Modularity alone would, in a large
     graph, merge any two groups that share one tie. A community that is being joined waits for the next level, so
-    all communities stay connected. Each is named after the node it grew from. Merging ends after the first level
-    in which the communities that want to move number at most ``tolerance`` times the nodes.
+    all communities stay connected. Each is named after the node it grew from. Merging goes on until no
+    community wants to move; the lightest that does is never being joined, so every level makes progress.
     """
     nodes = ties.groupBy("src").agg(F.sum("weight").alias("volume"))
-    n_nodes, total_weight = nodes.agg(F.count("*"), F.zeroifnull(F.sum("volume"))).first()
+    (total_weight,) = nodes.agg(F.zeroifnull(F.sum("volume"))).first()
     merges = [nodes.selectExpr("src AS node", "src AS parent")]
-    for _ in range(_MAX_LEVELS):
-        wishes = materialize(_best_merges(ties, float(total_weight), min_share))
+    while not (wishes := materialize(_best_merges(ties, float(total_weight), min_share))).isEmpty():
         merges.append(wishes.join(wishes.selectExpr("parent AS node").distinct(), "node", "left_anti"))
-        if wishes.count() <= tolerance * n_nodes:
-            break
         merged = _rename(ties, merges[-1], "src", "dst")
         ties = materialize(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     return _follow(merges).withColumnRenamed("parent", "community")
