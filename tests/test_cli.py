@@ -1,5 +1,6 @@
 """The commands, run as a user would run them."""
 
+import re
 import shutil
 from datetime import datetime
 
@@ -9,6 +10,9 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.samples import SMALL_EXPORT, frame
 from titlemart.cli import main
 from titlemart.plans import charts, deliveries, quality, reports
+from titlemart.schema import CATALOG_COLUMNS, STAGING
+from titlemart.session import settings
+from titlemart.sources.csv_files import read_typed
 from titlemart.sources.store import Store
 
 
@@ -64,6 +68,56 @@ def test_an_absent_column_fails_the_cleaning(spark, export, tmp_path, capsys):
     assert "lacks these columns: awards" in capsys.readouterr().err
 
 
+def _records(line_end):
+    return "".join(f't{number},"Two\r\nlines",movie{line_end}' for number in range(2000))
+
+
+_HEADER = ",".join(CATALOG_COLUMNS)
+
+
+@pytest.fixture(params=["128m", "5k"])
+def any_split_size(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("any_split_size")
+def test_mixed_line_ends_lose_no_record(spark, titlemart, export, tmp_path):
+    export.write_text(f"{_HEADER}\r\n{_records('\n')}", newline="")
+    (export.parent / "other.csv").write_text(f"{_HEADER}\n{_records('\r\n')}", newline="")
+    printed = titlemart("clean", export.parent, tmp_path / "clean")
+    assert "Wrote 4000 rows" in printed and re.findall("imdb_id='(.*?)'", printed) == ["t0", "t1", "t2"]
+    cleaned = read_typed(spark, str(tmp_path / "clean"), STAGING)
+    assert rows_of(cleaned.groupBy("title", "type").count()) == [("Two\r\nlines", "movie", 4000)]
+
+
+@pytest.mark.usefixtures("any_split_size")
+@pytest.mark.parametrize(
+    ("damaged", "complaint"),
+    [('t,"never closed', "Bad quoting"), ('t,12" single', "Bad quoting"), (17 * "x,", "Too many fields")],
+)
+def test_a_damaged_export_is_refused(export, tmp_path, capsys, damaged, complaint):
+    # The damaged records are made up for this test.
+    export.write_text(f"{_HEADER}\n{damaged}\n" + 2000 * "t,Plain,movie\n")
+    assert main(["clean", str(export), str(tmp_path / "clean")]) == 1
+    assert re.search(f"{complaint} in .*export.csv: {damaged}", capsys.readouterr().err)
+    assert not (tmp_path / "clean").exists()
+
+
+def test_other_tools_find_the_latest_csv_and_the_tables_by_name(spark, titlemart, export, tmp_path):
+    titlemart("clean", export, tmp_path / "clean")
+    export.write_text(f"{_HEADER}\nt9,Second run\n")
+    titlemart("clean", export, tmp_path / "clean")
+    latest = titlemart("path", tmp_path / "clean", "csv").strip()
+    assert rows_of(spark.read.csv(latest, header=True).select("title")) == [("Second run",)]
+
+    titlemart("build", latest, tmp_path / "warehouse")
+    titlemart("append", latest, tmp_path / "warehouse", "again")
+    titlemart("register", tmp_path / "warehouse", "mart")
+    assert spark.newSession().sql("SELECT count(*) FROM mart.fact_titles").first()[0] == 2
+    assert sum(table.namespace == ["mart"] for table in spark.catalog.listTables("mart")) == 7
+
+
 def test_append_sql_and_audit(titlemart, export, published, tmp_path):
     titlemart("clean", export, tmp_path / "clean", "--single-line")
     titlemart("build", tmp_path / "clean", tmp_path / "warehouse")
@@ -71,7 +125,8 @@ def test_append_sql_and_audit(titlemart, export, published, tmp_path):
     titlemart("sql", tmp_path / "warehouse", "SELECT count(*) AS n FROM fact_titles", "--output", tmp_path / "answer")
     assert published(tmp_path / "answer").read("answer").first().n == 16
     assert "bridge_repeats" in titlemart("audit", tmp_path / "warehouse")
-    assert titlemart("unused", tmp_path / "warehouse") == ""
+    assert titlemart("unused", tmp_path / "warehouse") == f"{tmp_path}/warehouse/_versions/0000000001.json\n"
+    assert titlemart("unused", tmp_path / "warehouse", "--keep", 2) == ""
 
 
 def test_profile_and_validate(titlemart, export, published, tmp_path):
@@ -131,12 +186,13 @@ def test_streams_with_a_horizon(titlemart, odd_dir, published, tmp_path, job, fe
 
 
 def test_a_backfilled_job_goes_on_live(spark, titlemart, odd_dir, published, tmp_path):
-    titlemart("backfill", "additions", f"{odd_dir}/raw_titles.parquet", tmp_path, "--batches", 2)
+    options = ["--batches", 2, "--state-partitions", 3]
+    titlemart("backfill", "additions", f"{odd_dir}/raw_titles.parquet", tmp_path, *options)
     backfilled = rows_of(published(tmp_path).read("quarterly_additions"))
     arrival = frame(spark, "raw_titles", [{"type": "movie", "added_at": "May 1, 2030"}])
     arrival.write.mode("append").parquet(str(tmp_path / "inbox"))
     titlemart("stream", "additions", tmp_path / "inbox", tmp_path)
-    assert backfilled
+    assert backfilled and len(list((tmp_path / "_checkpoint" / "state" / "0").glob("[0-9]*"))) == 3
     assert_same_rows(published(tmp_path).read("quarterly_additions"), [*backfilled, (2030, 2, "movie", 1)])
 
 

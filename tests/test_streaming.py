@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from tests.samples import frame
 from titlemart.operators.moments import Scale
 from titlemart.plans.changes import UNIDENTIFIED_TABLE
@@ -85,7 +85,7 @@ def test_each_late_reading_is_diverted_once(spark, odd_dir, tmp_path):
         replay(readings, "reading_id", ratings.hourly_ratings, str(tmp_path))
 
 
-def test_a_horizon_refuses_only_readings_taken_before_it(spark, tmp_path):
+def test_a_horizon_drops_copies_but_no_late_reading(spark, tmp_path):
     inbox, location = str(tmp_path / "inbox"), str(tmp_path / "alerts")
     for arrivals in ({1: 1, 2: 20}, {1: 1, 2: 20, 3: 2, 4: 19}):
         rows = [
@@ -95,14 +95,20 @@ def test_a_horizon_refuses_only_readings_taken_before_it(spark, tmp_path):
         frame(spark, "rating_readings", rows).write.mode("append").parquet(inbox)
         ALERTS(watch_folder(spark, inbox, RATING_READINGS), horizon="5 days").start(location).awaitTermination()
     alerts = Store(spark, location).snapshot().read(ratings.ALERTS_TABLE)
-    assert sorted(row.reading_id for row in alerts.collect()) == [1, 2, 4]
+    assert sorted(row.reading_id for row in alerts.collect()) == [1, 2, 3, 4]
 
 
-@pytest.mark.parametrize(("horizon", "n_forgotten"), [(None, 0), ("5 days", 1 + 7)])
-def test_a_horizon_frees_old_ids_and_periods(spark, tmp_path, horizon, n_forgotten):
-    rows = [{"imdb_id": "t1", "imdb_votes": 5.0, "read_at": datetime(2025, month, 1)} for month in (1, 3)]
-    frame(spark, "rating_readings", rows).write.parquet(str(tmp_path / "inbox"))
-    readings = watch_folder(spark, str(tmp_path / "inbox"), RATING_READINGS)
-    query = ratings.vote_momentum(readings, horizon=horizon).start(str(tmp_path / "momentum"))
-    query.awaitTermination()
-    assert sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators) == n_forgotten
+@pytest.mark.parametrize(("horizon", "forgets"), [(None, False), ("1 millisecond", True)])
+def test_a_horizon_frees_old_ids_and_still_counts_a_late_reading(spark, tmp_path, horizon, forgets):
+    inbox, location, n_forgotten = str(tmp_path / "inbox"), str(tmp_path / "momentum"), 0
+    for arrivals in ({1: 1, 2: 3}, {3: 1}):
+        rows = [
+            {"reading_id": number, "imdb_id": "t1", "imdb_votes": 5.0 * number, "read_at": datetime(2025, month, 1)}
+            for number, month in arrivals.items()
+        ]
+        frame(spark, "rating_readings", rows).write.mode("append").parquet(inbox)
+        query = ratings.vote_momentum(watch_folder(spark, inbox, RATING_READINGS), horizon=horizon).start(location)
+        query.awaitTermination()
+        n_forgotten += sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
+    assert bool(n_forgotten) == forgets
+    assert rows_of(ratings.VOTE_MOMENTUM.read(Store(spark, location).snapshot()).select("vote_gain")) == 7 * [(10.0,)]

@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 from typing import NamedTuple
 
@@ -22,8 +23,7 @@ from titlemart.plans.star import open_warehouse
 from titlemart.plans.warehouse import append_to_warehouse, build_warehouse
 from titlemart.queries import all_queries
 from titlemart.session import start_session
-from titlemart.sources.csv_files import read_deliveries, read_text_csv, read_typed
-from titlemart.sources.scratch import materialize
+from titlemart.sources.csv_files import BadCsvError, read_deliveries, read_text_csv, read_typed
 from titlemart.sources.store import MissingTableError, Snapshot, Store, save_table
 from titlemart.streaming import catalog, ratings
 from titlemart.streaming.feeds import replay, watch_csv_deliveries, watch_folder
@@ -53,6 +53,8 @@ _ARGUMENTS = {
     "folder": {"help": "folder in which files arrive"},
     "output": {"help": "location to publish to"},
     "location": {"help": "location that a job publishes to"},
+    "table": {"help": "name of a published table; the clean CSV is csv"},
+    "database": {"help": "database to hold the views; it is made if absent"},
     "text": {"help": "Spark SQL over the warehouse's tables"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "folder that holds the input tables as <table>.parquet"},
@@ -61,6 +63,11 @@ _ARGUMENTS = {
     "archive": {"help": "Parquet files of the job's feed"},
     "--titles": {"help": "cleaned titles, for the jobs genres and alerts"},
     "--batches": {"type": int, "default": 3, "help": "parts to replay the archive in (default: %(default)s)"},
+    "--state-partitions": {
+        "type": int,
+        "help": "partitions of the job's state, which can't change later (default: spark.sql.shuffle.partitions)",
+    },
+    "--keep": {"type": int, "default": 1, "help": "newest versions to spare for their readers (default: %(default)s)"},
     "--load-id": {"help": "name of this load; run again with the same name to resume a stopped build"},
     "--strict": {"action": "store_true", "help": "fail, writing nothing, if a vote count can't be read"},
     "--single-line": {"action": "store_true", "help": "no field holds a line break, so large files split for free"},
@@ -71,10 +78,10 @@ _ARGUMENTS = {
 }
 
 
-def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+def _export(spark: SparkSession, args: Namespace, with_place: bool = False) -> DataFrame:
     if args.export.endswith(".parquet"):
         return spark.read.parquet(args.export)
-    return read_text_csv(spark, args.export, multiline=not args.single_line)
+    return read_text_csv(spark, args.export, multiline=not args.single_line, with_place=with_place)
 
 
 def _titles(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -106,7 +113,7 @@ def _list_tables(tables: Snapshot) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run clean, build, report and charts in turn, into subfolders of the output."""
-    outputs = run_all_stages(_export(spark, args), args.output, args.strict)
+    outputs = run_all_stages(_export(spark, args, with_place=True), args.output, args.strict)
     _show_cleaning(outputs.cleaning, args)
     _show_reports(outputs.reports, args)
     _list_tables(outputs.charts)
@@ -114,7 +121,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Turn a raw export into the clean CSV."""
-    _show_cleaning(run_cleaning(_export(spark, args), args.output, args.strict), args)
+    _show_cleaning(run_cleaning(_export(spark, args, with_place=True), args.output, args.strict), args)
 
 
 def _build(spark: SparkSession, args: Namespace) -> None:
@@ -193,12 +200,28 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders at a location that no current table uses."""
-    for folder in Store(spark, args.location).unused_folders():
+    """List the replaced folders and manifests at a location, which a retention job may delete."""
+    store = Store(spark, args.location)
+    for path in store.unused_folders(args.keep) + store.unused_manifests(args.keep):
+        print(path)
+
+
+def _path(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that now hold a published table, for tools that read files."""
+    for folder in Store(spark, args.location).snapshot().folders(args.table):
         print(folder)
 
 
-def _stream_job(args: Namespace, feed: DataFrame) -> StreamJob:
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Make a warehouse's tables views in a database of the session's catalog."""
+    open_warehouse(spark, args.warehouse).register(args.database)
+
+
+def _genres(spark: SparkSession, args: Namespace) -> AbstractContextManager[DataFrame | None]:
+    return ratings.stored_genres(_titles(spark, args)) if args.job == "genres" else nullcontext()
+
+
+def _stream_job(args: Namespace, genres: DataFrame | None, feed: DataFrame) -> StreamJob:
     match args.job:
         case "deliveries":
             return catalog.delivered_staging(feed)
@@ -211,7 +234,6 @@ def _stream_job(args: Namespace, feed: DataFrame) -> StreamJob:
         case "momentum":
             return ratings.vote_momentum(feed, horizon=args.horizon)
         case "genres":
-            genres = materialize(ratings.genres_by_id(_titles(feed.sparkSession, args)))
             return ratings.daily_genre_ratings(feed, genres, args.horizon)
         case "alerts":
             (baseline,) = measure_scales(_titles(feed.sparkSession, args), ["imdb_rating"])
@@ -224,14 +246,17 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         feed = watch_csv_deliveries(spark, args.folder)
     else:
         feed = watch_folder(spark, args.folder, _FEEDS[args.job].schema)
-    _stream_job(args, feed).start(args.output, args.interval).awaitTermination()
+    with _genres(spark, args) as genres:
+        _stream_job(args, genres, feed).start(args.output, args.interval).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Fill a new streaming job's tables from an archive of its feed."""
     feed = _FEEDS[args.job]
     archive = spark.read.schema(feed.schema).parquet(args.archive)
-    _list_tables(replay(archive, feed.arrival, partial(_stream_job, args), args.output, args.batches))
+    with _genres(spark, args) as genres:
+        make_job = partial(_stream_job, args, genres)
+        _list_tables(replay(archive, feed.arrival, make_job, args.output, args.batches, args.state_partitions))
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
@@ -250,9 +275,11 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "merge": (_merge, "changes catalog"),
     "compact": (_compact, "catalog"),
     "stream": (_stream, "job folder output --titles --horizon --interval"),
-    "backfill": (_backfill, "job archive output --titles --horizon --batches"),
+    "backfill": (_backfill, "job archive output --titles --horizon --batches --state-partitions"),
     "query": (_query, "name data_dir --output --rows"),
-    "unused": (_unused, "location"),
+    "path": (_path, "location table"),
+    "register": (_register, "warehouse database"),
+    "unused": (_unused, "location --keep"),
 }
 
 
@@ -277,7 +304,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("titlemart").setLevel(logging.INFO)
     try:
         args.action(start_session(), args)
-    except (BadExportError, MissingTableError, warehouse_audit.BrokenKeysError) as error:
+    except (BadCsvError, BadExportError, MissingTableError, warehouse_audit.BrokenKeysError) as error:
         print(f"titlemart: {error}", file=sys.stderr)
         return 1
     return 0

@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titlemart.operators.moments import measure_scales
 from titlemart.queries import sql_parts as sql
-from titlemart.sources.scratch import materialize, scratch_path
+from titlemart.sources.scratch import scratch_path
 from titlemart.sources.store import Snapshot
 from titlemart.sources.tables import export_files, rating_readings, raw_titles, staged_titles, title_changes
 from titlemart.streaming import catalog, ratings
-from titlemart.streaming.feeds import replay
+from titlemart.streaming.feeds import partitions_for, replay
 from titlemart.streaming.sink import StreamJob
 
 _READINGS = "(SELECT DISTINCT * FROM rating_readings)"
 
 
 def _backfill(archive: DataFrame, make_job: Callable[[DataFrame], StreamJob], arrival: str = "arrived_at") -> Snapshot:
-    return replay(archive, arrival, make_job, scratch_path(archive.sparkSession, "stream"))
+    location = scratch_path(archive.sparkSession, "stream")
+    return replay(archive, arrival, make_job, location, state_partitions=partitions_for(archive))
 
 
 STREAM_QUARTERLY_ADDITIONS_SQL = f"""
@@ -68,8 +69,8 @@ WHERE imdb_rating NOTNULL GROUP BY 1, 2
 
 def stream_daily_genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's daily mean rating, kept current from the readings and the catalog's genres."""
-    genres = materialize(ratings.genres_by_id(staged_titles(spark, data_dir)))
-    tables = _backfill(rating_readings(spark, data_dir), partial(ratings.daily_genre_ratings, genres=genres))
+    with ratings.stored_genres(staged_titles(spark, data_dir)) as genres:
+        tables = _backfill(rating_readings(spark, data_dir), partial(ratings.daily_genre_ratings, genres=genres))
     return tables.read(ratings.DAILY_TABLE).drop("rating_sum")
 
 

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemart.session import shuffle_partitions
 from titlemart.sources.files import FileSystem, write_parquet
 
 _application_folders: dict[str, str] = {}
@@ -60,3 +61,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "rows")
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Store rows in sorted buckets, so that joins on the key leave them where they are.
+
+    Spark knows of buckets only through its catalog, so the table has an entry there for the length of the block.
+    """
+    spark, name = rows.sparkSession, f"titlemart_scratch_{uuid.uuid4().hex}"
+    n_buckets = shuffle_partitions(spark)
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -37,7 +37,7 @@ def current_titles(changes: DataFrame, horizon: str | None = None) -> StreamJob:
     others = [name for name in changes.columns if name not in CHANGE_ORDER]
     # Each change without an id is a group of its own, and so reaches the sink once, in the same batch as the rest.
     latest = (
-        drop_copies(changes, "change_id", "changed_at", horizon)
+        drop_copies(changes, "change_id", horizon)
         .groupBy("imdb_id", F.when(~has_id(), F.col("change_id")).alias("unidentified"))
         .agg(F.max(F.struct(*CHANGE_ORDER, *others)).alias("latest"), F.count("*").alias("n_changes"))
         .select("latest.*", "n_changes")

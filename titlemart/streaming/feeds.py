@@ -16,8 +16,7 @@ from titlemart.sources.csv_files import read_deliveries
 from titlemart.sources.store import Snapshot, Store
 from titlemart.streaming.sink import StreamJob
 
-EVENT_TIME = "event_time"
-
+_PROCESSED_AT = "_processed_at"
 _BYTES_PER_BATCH = 16 * 2**30
 _ARCHIVE_BYTES_PER_STATE_PARTITION = 16 * 2**20
 
@@ -32,30 +31,45 @@ def watch_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return read_deliveries(spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_BATCH), folder)
 
 
-def drop_copies(stream: DataFrame, id_column: str, utc_time: str, horizon: str | None = None) -> DataFrame:
-    """Pass each id on once, with its time as ``EVENT_TIME``. A flood of copies is thinned before the shuffle.
+def drop_copies(stream: DataFrame, key: str, horizon: str | None = None) -> DataFrame:
+    """Pass each value of a key column on once. A flood of copies is thinned before the shuffle.
 
-    By default every id is remembered and no row is ever refused. A ``horizon``, like "30 days", sets a watermark that
-    bounds the state: ids and time windows are forgotten, and rows refused, once they are that far behind the newest.
+    By default every key is remembered. A ``horizon``, like "30 days", bounds that state: a key is forgotten that long
+    after it was processed, and a copy that comes even later counts again. The horizon runs on the clock and not on
+    the rows' own times, so no row is ever refused for being late.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[id_column].to_numpy(), return_index=True)[1])
+            yield batch.take(np.unique(batch[key].dictionary_encode("encode").indices, return_index=True)[1])
 
-    thinned = stream.mapInArrow(thin, stream.schema).withColumn(EVENT_TIME, as_instant(utc_time))
+    thinned = stream.mapInArrow(thin, stream.schema)
     if horizon is None:
-        return thinned.dropDuplicates([id_column])
-    return thinned.withWatermark(EVENT_TIME, horizon).dropDuplicates([id_column, EVENT_TIME])
+        return thinned.dropDuplicates([key])
+    timed = thinned.withColumn(_PROCESSED_AT, F.current_timestamp()).withWatermark(_PROCESSED_AT, horizon)
+    return timed.dropDuplicatesWithinWatermark([key]).drop(_PROCESSED_AT)
+
+
+def partitions_for(archive: DataFrame) -> int:
+    """As many state partitions as cores and data call for, if a job will never see more than this archive."""
+    spark = archive.sparkSession
+    n_needed = estimated_bytes(archive) // _ARCHIVE_BYTES_PER_STATE_PARTITION
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, n_needed))
 
 
 def replay(
-    archive: DataFrame, arrival: str, make_job: Callable[[DataFrame], StreamJob], location: str, n_batches: int = 3
+    archive: DataFrame,
+    arrival: str,
+    make_job: Callable[[DataFrame], StreamJob],
+    location: str,
+    n_batches: int = 3,
+    state_partitions: int | None = None,
 ) -> Snapshot:
     """Backfill a job at a new location from an archived feed, in batches that follow its ``arrival`` column.
 
     The job is stopped after each batch and resumed for the next, as under a scheduler. It can afterwards go on
-    live, watching ``<location>/inbox``. Its state gets no more partitions than cores and data call for.
+    live, watching ``<location>/inbox``. Its ``state_partitions``, by default the session's number of shuffle
+    partitions, are fixed for good.
     """
     spark = archive.sparkSession
     store, inbox = Store(spark, location), f"{location}/inbox"
@@ -65,12 +79,10 @@ def replay(
     place = F.unix_micros(as_instant(arrival)) if is_time else F.col(arrival)
     fractions = [batch_no / n_batches for batch_no in range(1, n_batches)]
     cuts = archive.agg(F.percentile_approx(place, fractions, 100)).first()[0] or []
-    n_needed = estimated_bytes(archive) // _ARCHIVE_BYTES_PER_STATE_PARTITION
-    n_partitions = min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, n_needed))
     for start, end in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
         archive.where((place > start) & (place <= end)).write.mode("append").parquet(inbox)
         job = make_job(watch_folder(spark, inbox, archive.schema))
-        with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_partitions(spark))}):
             query = job.start(location)
         query.awaitTermination()
     return store.snapshot()

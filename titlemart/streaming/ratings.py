@@ -1,5 +1,6 @@
 """Streaming jobs over the rating readings. Copies count once; for ``horizon``, see ``drop_copies``."""
 
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,14 +8,14 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.labels import outlier_class
 from titlemart.functions.numeric import round_to
-from titlemart.functions.periods import as_utc_time
+from titlemart.functions.periods import as_instant, as_utc_time
 from titlemart.operators.keyed_table import KeyedTable
 from titlemart.operators.moments import Scale
 from titlemart.operators.tabular import explode_distinct, require
 from titlemart.plans.readings import READING_ORDER
-from titlemart.sources.scratch import materialize
+from titlemart.sources.scratch import bucketed, materialize
 from titlemart.sources.store import Draft
-from titlemart.streaming.feeds import EVENT_TIME, drop_copies
+from titlemart.streaming.feeds import drop_copies
 from titlemart.streaming.sink import StreamJob
 
 ALERTS_TABLE = "outlier_alerts"
@@ -23,14 +24,12 @@ HOURLY_TABLE = "hourly_ratings"
 LATE_TABLE = "late_readings"
 VOTE_MOMENTUM = KeyedTable("vote_momentum", ["imdb_id", "period_start"])
 
-_TITLE_DAYS_TABLE = "title_days"
-
 
 def outlier_alerts(readings: DataFrame, baseline: Scale, horizon: str | None = None) -> StreamJob:
     """Append an alert for each reading whose rating is an outlier against a fixed baseline."""
     z = baseline.z("imdb_rating")
     outliers = readings.drop("arrived_at", "imdb_votes", "metascore").where(outlier_class(z) != "normal")
-    alerts = drop_copies(outliers, "reading_id", "read_at", horizon).select(
+    alerts = drop_copies(outliers, "reading_id", horizon).select(
         "reading_id",
         "imdb_id",
         "read_at",
@@ -46,8 +45,8 @@ def vote_momentum(readings: DataFrame, days: int = 7, horizon: str | None = None
     voted = require(readings, "imdb_id", "imdb_votes").drop("arrived_at", "imdb_rating", "metascore")
     in_order = F.struct(*READING_ORDER, "imdb_votes")
     periods = (
-        drop_copies(voted, "reading_id", "read_at", horizon)
-        .groupBy("imdb_id", F.window(EVENT_TIME, f"{days} days", "1 day"))
+        drop_copies(voted, "reading_id", horizon)
+        .groupBy("imdb_id", F.window(as_instant("read_at"), f"{days} days", "1 day"))
         .agg(F.count("*").alias("n_readings"), F.min(in_order).alias("first"), F.max(in_order).alias("last"))
     )
     gains = periods.where("n_readings > 1").select(
@@ -80,7 +79,7 @@ def hourly_ratings(
         )
         _add_to_figures(draft, HOURLY_TABLE, ["hour_start"], counts, "n_rated")
 
-    return StreamJob(drop_copies(readings, "reading_id", "read_at", horizon), store_batch)
+    return StreamJob(drop_copies(readings, "reading_id", horizon), store_batch)
 
 
 def genres_by_id(titles: DataFrame) -> DataFrame:
@@ -89,28 +88,34 @@ def genres_by_id(titles: DataFrame) -> DataFrame:
     return genres.select("imdb_id", "genre_name").distinct()
 
 
+def stored_genres(titles: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``genres_by_id`` in buckets by id, so that no batch of a stream has to shuffle them."""
+    return bucketed(genres_by_id(titles), "imdb_id")
+
+
 def daily_genre_ratings(readings: DataFrame, genres: DataFrame, horizon: str | None = None) -> StreamJob:
-    """Keep each genre's daily readings, titles and mean rating. ``genres`` is a stored ``genres_by_id``.
+    """Keep each genre's daily readings, titles and mean rating. ``genres`` is best the ``stored_genres``.
 
     A batch is summed up by title and day before it meets the genres, so a much-polled title is one row in the join.
-    A table of the title-days seen so far keeps the count of distinct titles exact.
+    The stream's state remembers each title and day, so a title is counted once however late a reading comes, and a
+    batch looks up only its own.
     """
-    title_day = ["reading_date", "imdb_id"]
 
     def store_batch(draft: Draft, batch: DataFrame) -> None:
-        days = batch.withColumn("reading_date", F.to_date("read_at")).groupBy(*title_day)
-        sums = materialize(days.agg(F.count("*").alias("n_readings"), F.sum("imdb_rating").alias("rating_sum")))
-        unseen = sums.select(*title_day)
-        if _TITLE_DAYS_TABLE in draft:
-            first_day = sums.agg(F.min("reading_date")).scalar()
-            recent = draft.read(_TITLE_DAYS_TABLE).where(F.col("reading_date") >= first_day)
-            unseen = unseen.join(recent, title_day, "left_anti")
-        new_titles = draft.append(_TITLE_DAYS_TABLE, unseen).withColumn("n_titles", F.lit(1).cast("bigint"))
-        by_genre = sums.unionByName(new_titles, allowMissingColumns=True).join(genres, "imdb_id").drop("imdb_id")
+        sums = batch.groupBy("reading_date", "imdb_id").agg(
+            F.count("imdb_rating").alias("n_readings"),
+            F.sum("imdb_rating").alias("rating_sum"),
+            F.count("title_day").alias("n_titles"),
+        )
+        # Storing the sums computes the whole batch, as the state requires, even if there is no genre to join.
+        by_genre = materialize(sums).join(genres, "imdb_id").drop("imdb_id")
         _add_to_figures(draft, DAILY_TABLE, ["reading_date", "genre_name"], by_genre, "n_readings")
 
-    rated = require(readings, "imdb_id", "imdb_rating").drop("arrived_at", "imdb_votes", "metascore")
-    return StreamJob(drop_copies(rated, "reading_id", "read_at", horizon), store_batch)
+    rated = require(readings, "imdb_id", "imdb_rating").withColumn("reading_date", F.to_date("read_at"))
+    ratings = rated.select("reading_date", "imdb_id", "reading_id", "imdb_rating")
+    title_days = rated.selectExpr("reading_date", "imdb_id", "concat_ws(' ', reading_date, imdb_id) AS title_day")
+    new_ratings, new_title_days = drop_copies(ratings, "reading_id", horizon), drop_copies(title_days, "title_day")
+    return StreamJob(new_ratings.unionByName(new_title_days, allowMissingColumns=True), store_batch)
 
 
 def _add_to_figures(draft: Draft, table: str, key: list[str], additions: DataFrame, n_ratings: str) -> None:
