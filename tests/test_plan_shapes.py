@@ -1,14 +1,17 @@
 """Physical plans keep the shapes that let them scale."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from titlemart.plans import reports as report_plans
 from titlemart.plans.warehouse import build_warehouse
 from titlemart.queries import all_queries
 from titlemart.sources.tables import staged_titles
+from titlemart.streaming.ratings import stored_genres
 
 QUERIES = all_queries()
 WITHOUT_STORED_STEPS = (
@@ -71,3 +74,38 @@ def test_dimensions_are_broadcast_only_while_they_fit(spark, supplied_dir, tmp_p
     assert "SortMergeJoin" not in explain(report_plans.quarterly_additions(warehouse))
     request.getfixturevalue("as_on_a_cluster")
     assert "Broadcast" not in explain(report_plans.quarterly_additions(warehouse))
+
+
+@pytest.fixture
+def stored_steps(spark, supplied_dir, monkeypatch):
+    """A function that runs a query and gives the plan of every table that it stores, and last that of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(explain(writer._df))
+        write(writer, path)
+
+    def run(name):
+        plans.append(explain(QUERIES[name](spark, supplied_dir)))
+        return plans
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return run
+
+
+@pytest.mark.parametrize("name", ["catalog_end_to_end", "similar_titles", "approx_busiest_people", "title_history"])
+def test_no_stored_step_has_a_cross_join_or_gathers_everything_in_one_task(stored_steps, name):
+    for text in stored_steps(name):
+        assert not any(step in text for step in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"))
+        assert not ("SinglePartition" in text and any(step in text for step in ("Window", "ObjectHashAggregate")))
+
+
+def test_no_level_of_the_neighbour_search_repeats_the_joins_of_earlier_ones(stored_steps):
+    *levels, _ = stored_steps("similar_titles")
+    assert max(len(re.findall(r"\) \w+Join", text)) for text in levels) == 1
+
+
+def test_a_stream_batch_meets_the_genres_without_shuffling_them(spark, supplied_dir, as_on_a_cluster):
+    with stored_genres(staged_titles(spark, supplied_dir)) as genres:
+        text = explain(spark.range(9).selectExpr("string(id) AS imdb_id").join(genres, "imdb_id"))
+    assert "Bucketed: true" in text and len(re.findall(r"\) Exchange", text)) == 1

@@ -20,6 +20,7 @@ from titlemart.sources.scratch import materialize
 # Every radius is widened by this much, so that arithmetic noise can't hide a neighbour.
 _SLACK = 1e-9
 _QUERIES_AT_ONCE = 128
+_VISITORS_PER_RESIDENT = 2
 
 
 def nearest_neighbours(
@@ -60,13 +61,25 @@ def _search(points: DataFrame, axes: Sequence[str], k: int, cell_size: int) -> D
 
     visits = at_home.selectExpr("id", *axes, "0L AS cell", "radius", "cell AS home")
     for cuts in levels:
-        visits = _visit_parts_within_radius(visits, cuts, axes)
-    visits = visits.where("cell <> home").drop("home")
-    residents = at_home.select("id", *axes, "cell").toDF("id", *axes, "home")
+        visits = materialize(_visit_parts_within_radius(visits, cuts, axes))
+    visits, residents = _in_parties(visits.where("cell <> home").drop("home"), at_home, axes, cell_size)
     abroad = _by_cell(visits, "cell").cogroup(_by_cell(residents, "home")).applyInArrow(search_cell, result)
     return at_home.unionByName(abroad).select("id", F.inline("found"))
 
 
+def _in_parties(
+    visits: DataFrame, residents: DataFrame, axes: Sequence[str], cell_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split each cell's visitors into parties of bounded size, and give every party a copy of the cell of its own."""
+    n_parties = F.ceil(F.count("*") / (_VISITORS_PER_RESIDENT * cell_size)).alias("n_parties")
+    crowds = materialize(visits.groupBy("cell").agg(n_parties))
+    own_party = F.xxhash64("cell", F.pmod(F.xxhash64("id"), "n_parties"))
+    parties = lookup(visits, crowds, ["cell"]).withColumn("cell", own_party).drop("n_parties")
+    every_party = F.explode(F.sequence(F.lit(0), F.col("n_parties") - 1))
+    copies = lookup(residents, crowds, ["cell"], "inner").withColumn("party", every_party)
+    return parties, copies.select("id", *axes, F.xxhash64("cell", "party")).toDF("id", *axes, "home")
+
+
 def _by_cell(rows: DataFrame, cell: str) -> GroupedData:
     """Points are few bytes but much work, so Spark is kept from merging their partitions."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), cell).groupBy(cell)
@@ -95,7 +108,7 @@ def _cut_into_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> t
             return placed, levels
         levels.append(cuts)
         moved = {"cell": own_part, "radius": F.least("radius", "diagonal")}
-        placed = lookup(placed, cuts, ["cell"]).withColumns(moved).select(*placed.columns)
+        placed = materialize(lookup(placed, cuts, ["cell"]).withColumns(moved).select(*placed.columns))
 
 
 def _cut_point(axis: str) -> Column:

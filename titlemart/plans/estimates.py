@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.parsing import null_if_missing
 from titlemart.functions.text import distinct_items, first_item
+from titlemart.operators.ordering import top_k
 from titlemart.operators.sizing import on_all_cores
-from titlemart.operators.tabular import explode_distinct, require, small_table
+from titlemart.operators.tabular import explode_distinct, require, union_all
+from titlemart.sources.scratch import materialize
 
 # 2**14 registers give a standard error of 0.8%, in about 8 KB.
 _SKETCH_BITS = 14
@@ -14,6 +16,8 @@ _SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 2000
 
+_SUMMARIES_PER_MERGE = 64
+
 # The export's lists of people, by role.
 _ROLES = {"director": "director", "actor": "actors"}
 
@@ -47,20 +51,28 @@ def vote_quantiles(titles: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99
 def busiest_people(raw: DataFrame, one_in: int = 1000) -> DataFrame:
     """The directors and actors who hold at least one in so many of their role's credits.
 
-    A Misra-Gries summary of fixed size names every possible candidate, and a second pass counts only those. The
-    long tail of rare names is never shuffled.
+    Summaries of fixed size name every possible candidate, and a second pass counts only those. The long tail of rare
+    names is never shuffled.
     """
     texts = on_all_cores(raw.select(*_ROLES.values()))
     lists = texts.select(*(distinct_items(null_if_missing(column)).alias(role) for role, column in _ROLES.items()))
     credits = lists.unpivot([], list(_ROLES), "role", "names").select("role", F.explode("names").alias("person_name"))
-    by_role = credits.select(*(F.when(F.col("role") == role, F.col("person_name")).alias(role) for role in _ROLES))
-    summaries = by_role.freqItems(list(_ROLES), support=1 / (2 * one_in)).first()
-    candidates = small_table(
-        raw.sparkSession,
-        [(role, name, name) for role, names in zip(_ROLES, summaries) for name in names],
-        "role string, person_name string, candidate string",
-    )
+    candidates = _frequent_names(credits, one_in).withColumn("candidate", F.col("person_name"))
     counts = credits.join(F.broadcast(candidates), ["role", "person_name"], "left").groupBy("role", "candidate").count()
     shares = counts.selectExpr("*", "sum(count) OVER (PARTITION BY role) AS n_in_role")
     busiest = shares.where(F.isnotnull("candidate") & (F.col("count") * one_in >= F.col("n_in_role")))
     return busiest.selectExpr("role", "candidate AS person_name", "count AS n_credits")
+
+
+def _frequent_names(credits: DataFrame, one_in: int) -> DataFrame:
+    """At most ``4 * one_in`` names of each role, among them all that hold one in so many of its credits.
+
+    No task merges the summaries of more than a fixed number of input tasks. Each merged summary passes on its most
+    frequent names, and so loses less than a quarter of the sought share of any name. They are then added up by name.
+    """
+    n_kept = 4 * one_in
+    most_frequent = F.expr(f"approx_top_k(person_name, {n_kept}, {4 * n_kept})")
+    branches = credits.withColumn("branch", F.floor(F.spark_partition_id() / _SUMMARIES_PER_MERGE))
+    passed_on = branches.groupBy("role", "branch").agg(most_frequent.alias("names")).select("role", F.inline("names"))
+    sums = materialize(passed_on.groupBy("role", F.col("item").alias("person_name")).agg(F.sum("count").alias("n")))
+    return union_all(top_k(sums.where(F.col("role") == role), "n", n_kept, ["person_name"]) for role in _ROLES)

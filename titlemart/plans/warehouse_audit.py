@@ -19,6 +19,9 @@ _CELLS = {
     "date": "string(NULL), double(unix_date({}))",
 }
 
+# Columns whose different values grow with the catalog. Counted apart, they can't crowd the others out of memory.
+_MANY_VALUED = ("imdb_id", "title", "director")
+
 _NULL_CHECKS = {
     "fact_no_type": "type_sk",
     "fact_no_time": "time_sk",
@@ -43,12 +46,19 @@ def describe(warehouse: Warehouse) -> DataFrame:
     tables = {name: warehouse.table(name) for name in TABLES}
     columns = [(name, column) for name, table in tables.items() for column in table.columns]
 
-    def cells(name: str) -> DataFrame:
-        types = tables[name].dtypes
+    def cells(name: str, types: list[tuple[str, str]]) -> DataFrame:
         triples = [f"{columns.index((name, column))}, {_CELLS[kind].format(column)}" for column, kind in types]
         return tables[name].selectExpr(f"stack({len(triples)}, {', '.join(triples)}) AS (column_no, text, number)")
 
-    counts = union_all(map(cells, tables)).groupBy("column_no", "text", "number").count()
+    def value_counts(many_valued: bool) -> DataFrame:
+        chosen = {
+            name: [(column, kind) for column, kind in table.dtypes if (column in _MANY_VALUED) == many_valued]
+            for name, table in tables.items()
+        }
+        stacked = union_all(cells(name, types) for name, types in chosen.items() if types)
+        return stacked.groupBy("column_no", "text", "number").count()
+
+    counts = value_counts(many_valued=False).unionByName(value_counts(many_valued=True))
     is_null = F.isnull("text") & F.isnull("number")
     figures = counts.groupBy("column_no").agg(
         F.sum("count").alias("n_rows"),
