@@ -36,7 +36,8 @@ def test_many_shards_blocks_and_ties(spark, as_on_a_cluster):
 
 def test_repeated_rows_uneven_lengths_and_scores_beyond_doubles(spark):
     vectors = [(1, [2**30, 1]), (2, [2**30, 0]), (3, [2**30, 3, 9]), (4, []), (5, [-1]), (5, [-1])]
-    found = _search(spark, [*vectors, (None, [1]), (6, None)], [*vectors, (None, [1]), (6, None)], 9)
+    rows = [*vectors, (None, [1]), (6, None), (7, [1, None])]
+    found = _search(spark, rows, rows, 9)
     assert_same_rows(found, _by_all_pairs(vectors, vectors, 9))
 
 

@@ -46,6 +46,8 @@ def encode_documents(
     ``decoded``, the bytes that the ids stand for. A null or empty text has no tokens; a text of any length is encoded
     whole. Null and repeated ids and repeated rows are passed on as they are. Other columns are ignored.
     """
+    if regex.compile(pattern).groups:
+        raise ValueError("The pattern may have only non-capturing groups")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(ranks)
@@ -89,6 +91,7 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {_NO_TOKEN: b""} | {rank: token for token, rank in ranks.items()}
+        self.longest_token = max(map(len, ranks))
         self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
         self._by_id = pa.array([self.tokens.get(rank) for rank in range(max(self.tokens) + 1)], pa.binary())
 
@@ -130,7 +133,6 @@ class PrefixTable:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._longest_token = max(map(len, vocabulary.ranks))
         self._data = b""
         self._last = [_NO_TOKEN]
 
@@ -165,7 +167,7 @@ class PrefixTable:
         An entry depends only on the bytes and entries within one token's length before it. So once that many entries
         behind the edit come out as they were, all later ones are taken over.
         """
-        behind, resumed, reach = self._last[stop:], start + len(new), self._longest_token
+        behind, resumed, reach = self._last[stop:], start + len(new), self._vocabulary.longest_token
         self._data = self._data[:start] + new + self._data[stop:]
         del self._last[start + 1 :]
         for done in range(reach, len(behind), reach):

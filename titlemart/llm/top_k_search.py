@@ -37,9 +37,10 @@ def top_inner_products(
     """(query_id, rank, vec_id, score): each query's k highest inner products, or all if there are fewer.
 
     The inputs are (query_id, vector) and (vec_id, vector), with whole-number components. Ties go to the smaller id,
-    and a query never finds a vector that has its own id. Rows with a null id or vector take no part, and a shorter
-    vector counts as filled up with zeros. A repeated query is answered each time, and a repeated vector can be found
-    each time. Vectors so long that a score might not fit 64 bits fail the job. Other columns are ignored.
+    and a query never finds a vector that has its own id. Rows with a null id, vector or component take no part, and
+    a shorter vector counts as filled up with zeros. A repeated query is answered each time, and a repeated vector can
+    be found each time. No rows give no rows. Vectors so long that a score might not fit 64 bits fail the job. Other
+    columns are ignored.
     """
     if k < 1:
         raise ValueError("Ask for one result at least")
@@ -62,7 +63,8 @@ def top_inner_products(
 
 def _dealt(rows: DataFrame, id_column: str, part: str, size: int) -> tuple[DataFrame, int]:
     """The usable rows, numbered and dealt by those numbers into parts of about this size, and the number of parts."""
-    usable = rows.selectExpr(f"bigint({id_column}) AS {id_column}", "CAST(vector AS array<bigint>) AS vector").dropna()
+    typed = rows.selectExpr(f"bigint({id_column}) AS {id_column}", "CAST(vector AS array<bigint>) AS vector")
+    usable = typed.where(F.isnotnull(id_column) & F.forall("vector", F.isnotnull))
     numbered = stored(usable.withColumn("row", F.monotonically_increasing_id()))
     n_parts = max(1, math.ceil(numbered.count() / size))
     return numbered.withColumn(part, F.pmod(F.xxhash64("row"), n_parts).cast("int")), n_parts

@@ -124,7 +124,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """(doc_id, toxic, text) for the sampled labels. Both broadcast sides have at most ``max_examples`` rows."""
-    marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    marks = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     sample = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = ids_and_texts(docs).join(F.broadcast(sample), "doc_id")
     examples = stored(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
