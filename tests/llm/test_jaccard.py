@@ -54,6 +54,23 @@ def test_every_link_is_found_once_however_blocks_are_sliced(spark, as_on_a_clust
     assert_same_rows(found, _by_all_pairs(rows, threshold, width))
 
 
+def test_groups_are_the_same_if_only_strays_meet_every_slice(spark):
+    rows = _families(220)
+    found = jaccard_groups(corpora.documents(spark, rows), threshold=0.9, count_links=False, sets_per_slice=3)
+    expected = [row[:3] for row in _by_all_pairs(rows, threshold=0.9)]
+    assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), expected)
+
+
+def test_texts_that_differ_only_in_words_of_their_own_are_linked_only_if_those_are_few(spark):
+    def numbered(doc_id, seed, n_own):
+        return doc_id, " ".join([corpora.prose(seed, 44), *(f"{doc_id}-{place}" for place in range(n_own))])
+
+    rows = [numbered(10 * seed + copy, seed, n_own) for seed, n_own in enumerate([5, 6, 6]) for copy in range(3)]
+    expected = list(_by_all_pairs([*rows, numbered(30, 2, 0)]))
+    assert [row[2] for row in expected] == [0, 0, 0, 10, 11, 12, 20, 20, 20, 20]
+    assert_same_rows(_groups(spark, [*rows, numbered(30, 2, 0)]), expected)
+
+
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     words = corpora.prose(3, 14).split()
     borderline = [(20 + cut, " ".join(words[: 14 - cut])) for cut in (0, 2, 5)]
@@ -73,7 +90,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_a_prefix_grows_only_while_that_is_cheaper_than_verifying():
     cheap_tail, costly_tail = 100 * [50], 21 * [2] + 79 * [100_000]
     totals = np.array(cheap_tail + costly_tail + 79 * [2])
-    roster, rows = pa.table({"n_shingles": [100, 100, 100]}), np.repeat([0, 1, 2], [100, 100, 79])
+    roster = pa.table({"text_key": [b"a", b"b", b"c"], "n_shingles": [100, 100, 100]})
+    rows = np.repeat([0, 1, 2], [100, 100, 79])
     chosen = choose_prefixes(SharedShingles(roster, rows, np.arange(len(rows)), totals), Fraction(4, 5))
     assert chosen["basic_prefix"].to_pylist() == [21, 21, 0]
     assert chosen["n_matches"].to_pylist() == [8, 1, 1]

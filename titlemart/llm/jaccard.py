@@ -2,12 +2,14 @@
 
 1. ``shingles`` orders every document's shingles by their frequency, and ``prefix_filter`` picks its prefix. A document
    whose prefix has only shingles of its own is done: it can't be linked.
-2. Documents with equal sets become one set with a number of copies.
+2. Copies become one set, and so do documents that differ only in shingles of their own, such as a serial number.
 3. The first set that has a shingle in its basic prefix names the block of all sets that do. Linked sets share such a
    shingle, so they meet in a block, and a set is sent once per block instead of once per shingle.
 4. A large block is cut into slices, and each tile of two slices is joined by a task. A tile returns one row per set,
-   not per pair, so the links within a mass of near copies are counted but never listed.
+   not per pair, so the links within a mass of near copies are never listed.
 5. The tiles' components are connected.
+
+Counting every link takes all tiles of a block. Finding the groups doesn't: see ``_spanning_links``.
 """
 
 from fractions import Fraction
@@ -24,10 +26,13 @@ from titlemart.operators.joins import lookup
 from titlemart.session import shuffle_partitions
 
 _SHINGLES_PER_SLICE = 2**19
+_NEIGHBOURING_SLICES = 4
 
 
-def jaccard_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, sets_per_slice: int = 768) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links, text_key, is_first) for every row.
+def jaccard_groups(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, count_links: bool = True, sets_per_slice: int = 768
+) -> DataFrame:
+    """(doc_id, text_key, n_shingles, component_id, is_linked, is_first) for every row, and ``n_links`` if asked for.
 
     Two rows are linked if the intersection of their sets of ``width``-word shingles is at least ``threshold`` times
     the union, compared in whole numbers. ``component_id`` is the smallest id that links lead to, the row's own
@@ -35,7 +40,8 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, sets
 
     Words are split at ASCII white space, with A to Z lower-cased. A shorter text is one shingle, and a text of any
     length counts whole. A null text or one without words is linked with nothing. Every row is a document of its own,
-    so repeated rows are linked to each other. Null ids count as larger than all others. Other columns are ignored.
+    so repeated rows are linked to each other. Null ids count as larger than all others. No rows give no rows. Other
+    columns are ignored.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
     if not 0 < ratio <= 1 or width < 1:
@@ -43,16 +49,17 @@ def jaccard_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5, sets
     rows = stored(map_shared_shingles(docs, width, partial(choose_prefixes, threshold=ratio), PREFIX_COLUMNS))
     rows = rows.withColumn("own", F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_key"))
     sets = _distinct_sets(rows.where("basic_prefix > 0"))
-    outcomes = _outcomes(sets, _links(sets, _block_members(sets, sets_per_slice), ratio))
+    links = (_all_links if count_links else _spanning_links)(sets, _block_members(sets, sets_per_slice), ratio)
 
-    documents = rows.select("doc_id", "n_shingles", "text_key", "fingerprint", "own")
-    return lookup(documents, outcomes, ["fingerprint"]).selectExpr(
+    documents = rows.select("doc_id", "text_key", "n_shingles", "fingerprint", "own")
+    return lookup(documents, _outcomes(sets, links, ratio), ["fingerprint"]).selectExpr(
         "doc_id",
+        "text_key",
         "n_shingles",
         "coalesce(first.doc_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
-        "text_key",
+        "first IS NOT NULL AS is_linked",
         "coalesce(first, own) = own AS is_first",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
     )
 
 
@@ -61,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
 
     Of rows with the same id and text, any one stays. Rows without words are in no group, so they all stay.
     """
-    linked = jaccard_groups(docs, threshold, width).where("n_links > 0")
+    linked = jaccard_groups(docs, threshold, width, count_links=False).where("is_linked")
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "text_key").alias("key")
     counted = linked.groupBy(key, "is_first").count()
     removed = stored(counted.where("NOT is_first OR count > 1").drop("count"))
@@ -76,11 +83,11 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     sets = rows.groupBy("fingerprint", "n_shingles", "basic_prefix", "n_matches").agg(
         F.count("*").alias("n_copies"), F.min("own").alias("first"), F.any_value("shared").alias("shared")
     )
-    return stored(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    return stored(sets.withColumns({"set_id": F.monotonically_increasing_id(), "n_shared": F.size("shared")}))
 
 
 def _block_members(sets: DataFrame, sets_per_slice: int) -> DataFrame:
-    """(block, set_id, earlier_blocks, n_slices) for every block in which some pair may meet for the first time."""
+    """(block, set_id, earlier_blocks, n_slices, slice) for every block in which a pair may meet for the first time."""
     postings = sets.selectExpr("set_id", "n_shingles", "explode(slice(shared, 1, basic_prefix)) AS shingle")
     index = postings.groupBy("shingle").agg(F.min("set_id").alias("block"), F.count("*").alias("n_sets"))
     placed = lookup(postings, stored(index.where("n_sets > 1").drop("n_sets")), ["shingle"], "inner")
@@ -93,32 +100,63 @@ def _block_members(sets: DataFrame, sets_per_slice: int) -> DataFrame:
     blocks = members.groupBy("block").agg(F.ceil(fill).alias("n_slices"), have_all_met.alias("have_all_met"))
     needed = stored(blocks.where("NOT have_all_met").drop("have_all_met"))
     members = members.selectExpr("block", "set_id", "filter(blocks, other -> other < block) AS earlier_blocks")
-    return lookup(members, needed, ["block"], "inner")
+    return lookup(members, needed, ["block"], "inner").withColumn("slice", F.expr("pmod(xxhash64(set_id), n_slices)"))
+
+
+def _all_links(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    return _join_tiles(sets, members, "0", "n_slices - 1", threshold)
+
+
+def _spanning_links(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links that give the same components as all links do, with linear work on a mass of near copies.
+
+    Every slice first meets a few neighbours, which connects the mass. A link within a block's largest component can
+    then change nothing, so only the strays outside it go on to meet the whole block.
+    """
+    reach = _NEIGHBOURING_SLICES
+    neighbours = f"greatest(slice - {reach}, 0)", f"least(slice + {reach}, n_slices - 1)"
+    near = _join_tiles(sets, members, *neighbours, threshold)
+    unfinished = members.where(F.col("n_slices") > reach + 1)
+    if unfinished.isEmpty():
+        return near
+
+    placed = stored(_with_components(unfinished, near))
+    sizes = placed.groupBy("block", "n_slices", "component").count()
+    blocks = sizes.groupBy("block").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.expr("ceil(max(n_slices) * (sum(count) - max(count)) / sum(count)) AS n_stray_slices"),
+    )
+    # Strays get slices of their own, numbered below zero.
+    resliced = lookup(placed, stored(blocks.where("n_stray_slices > 0")), ["block"], "inner").withColumn(
+        "slice", F.expr("IF(component = largest, slice, -1 - pmod(xxhash64(set_id), n_stray_slices))")
+    )
+    return near.union(_join_tiles(sets, resliced, "-n_stray_slices", "IF(slice < 0, n_slices - 1, -1)", threshold))
 
 
-def _links(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    sliced = members.join(sets.drop("fingerprint", "first"), "set_id").selectExpr(
-        "*", "pmod(xxhash64(set_id), n_slices) AS slice", "explode(sequence(0, n_slices - 1)) AS partner"
+def _join_tiles(sets: DataFrame, members: DataFrame, first: str, last: str, threshold: Fraction) -> DataFrame:
+    """Join each member's slice with the slices from ``first`` to ``last``, two SQL expressions."""
+    paired = members.join(sets.drop("fingerprint", "first"), "set_id")
+    tiles = paired.selectExpr("*", f"explode(sequence({first}, {last})) AS partner").selectExpr(
+        "*", "least(slice, partner) AS low_slice", "greatest(slice, partner) AS high_slice"
     )
-    tiles = sliced.selectExpr("*", "least(slice, partner) AS low_slice", "greatest(slice, partner) AS high_slice")
     tile = ["block", "low_slice", "high_slice"]
     # Tiles are few bytes but much work, so Spark is kept from merging their partitions.
     by_tile = tiles.repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
     return stored(by_tile.applyInArrow(lambda rows: link_tile(rows.sort_by("set_id"), threshold), LINK_COLUMNS))
 
 
-def _outcomes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """(fingerprint, n_links, first) for each set, with the first document of its whole component."""
+def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
     components = connected_components(links.selectExpr("set_id AS src", "root AS dst")).toDF("set_id", "component")
+    return rows.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+
+
+def _outcomes(sets: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+    """(fingerprint, n_links, first) for each set whose documents have links, with the first of its whole component."""
+    common, either = F.col("n_shared").cast("bigint"), F.expr("2 * n_shingles - n_shared")
+    within = F.when(common * threshold.denominator >= either * threshold.numerator, F.col("n_copies") - 1).otherwise(0)
     degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    placed = sets.join(degrees, "set_id", "left").join(components, "set_id", "left")
-    placed = stored(
-        placed.selectExpr(
-            "fingerprint",
-            "first",
-            "coalesce(n_links, 0) + n_copies - 1 AS n_links",
-            "coalesce(component, set_id) AS component",
-        )
-    )
+    linked = sets.join(degrees, "set_id", "left").withColumn("n_links", F.zeroifnull("n_links") + within)
+    placed = _with_components(linked.where("n_links > 0"), links)
+    placed = stored(placed.select("fingerprint", "first", "n_links", "component"))
     firsts = stored(placed.groupBy("component").agg(F.min("first").alias("first")))
     return stored(lookup(placed.drop("first"), firsts, ["component"]).drop("component"))

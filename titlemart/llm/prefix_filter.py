@@ -14,11 +14,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from titlemart.llm import arrays
 from titlemart.llm.shingles import ROSTER_COLUMNS, SharedShingles
 
-PREFIX_COLUMNS = f"{ROSTER_COLUMNS}, shared array<bigint>, basic_prefix int, n_matches int"
+PREFIX_COLUMNS = f"{ROSTER_COLUMNS}, fingerprint binary, shared array<bigint>, basic_prefix int, n_matches int"
 LINK_COLUMNS = "set_id bigint, root bigint, n_links bigint"
 
 _MAX_MATCHES = 8
@@ -26,7 +27,11 @@ _COLUMNS_AT_ONCE = 2048
 
 
 def choose_prefixes(chunk: SharedShingles, threshold: Fraction) -> pa.Table:
-    """The roster with ``PREFIX_COLUMNS``. A set with too few shared shingles for any link keeps none of them."""
+    """The roster with ``PREFIX_COLUMNS``. A set with too few shared shingles for any link keeps none of them.
+
+    The other sets share a fingerprint if they have one size and the same shared shingles, since no third set can then
+    tell them apart.
+    """
     sizes = chunk.roster["n_shingles"].to_numpy()
     n_shared = np.bincount(chunk.rows, minlength=len(sizes))
     least_overlap = np.maximum(-(-sizes * threshold.numerator // threshold.denominator), 1)
@@ -41,8 +46,10 @@ def choose_prefixes(chunk: SharedShingles, threshold: Fraction) -> pa.Table:
     n_matches = np.argmin(steps + steps // options * sizes[:, None].astype(float), axis=1) + 1
 
     shared = arrays.lists(chunk.shingles[basic[chunk.rows] > 0], n_shared * (basic > 0))
+    digests = [xxhash.xxh3_128_digest(own.values.to_numpy(), int(size)) for own, size in zip(shared, sizes)]
     return (
-        chunk.roster.append_column("shared", shared)
+        chunk.roster.append_column("fingerprint", pc.if_else(basic > 0, pa.array(digests), chunk.roster["text_key"]))
+        .append_column("shared", shared)
         .append_column("basic_prefix", pa.array(basic, pa.int32()))
         .append_column("n_matches", pa.array(n_matches, pa.int32()))
     )

@@ -17,7 +17,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -27,11 +26,9 @@ from titlemart.llm.frames import ids_and_texts, source_bytes, text_key
 from titlemart.operators.sizing import measured, on_all_cores
 from titlemart.session import shuffle_partitions
 
-ROSTER_COLUMNS = "doc_id bigint, text_key binary, n_shingles bigint, fingerprint binary"
+ROSTER_COLUMNS = "doc_id bigint, text_key binary, n_shingles bigint"
 
-_ROSTER = pa.struct(
-    [("doc_id", pa.int64()), ("text_key", pa.binary()), ("n_shingles", pa.int64()), ("fingerprint", pa.binary())]
-)
+_ROSTER = pa.struct([("doc_id", pa.int64()), ("text_key", pa.binary()), ("n_shingles", pa.int64())])
 # ``holders`` has, for each shingle, the place of its document in the chunk, or minus the number of its documents.
 # The message with a ``roster`` stays out of the count: it lists the shingles of that second kind once per document.
 _MESSAGE = pa.schema(
@@ -63,7 +60,7 @@ def map_shared_shingles(
     """Count the shingles of all documents, and apply a function to the ``SharedShingles`` of each chunk.
 
     A shingle is the 64-bit hash of ``width`` consecutive words with A to Z lower-cased. A shorter text is one
-    shingle, and a text without words has none. Equal sets of shingles have equal fingerprints.
+    shingle, and a text without words has none.
     """
     # Chunks are cut from files, so a retried task makes the very same ones.
     docs = measured(on_all_cores(docs))
@@ -88,13 +85,11 @@ def _shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
 
 def _questions(chunk: pa.RecordBatch, number: int, width: int, n_buckets: int) -> Iterator[dict]:
     sets = _shingle_sets(chunk["text"], width)
-    shingles, rows = np.concatenate(sets), np.arange(len(sets)).repeat([len(each) for each in sets])
+    sizes = [len(each) for each in sets]
+    shingles, rows = np.concatenate(sets), np.arange(len(sets)).repeat(sizes)
     _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     is_repeated = counts[kinds] > 1
-    roster = [
-        {**document, "n_shingles": len(each), "fingerprint": xxhash.xxh3_128_digest(each.tobytes())}
-        for document, each in zip(chunk.select(["doc_id", "text_key"]).to_pylist(), sets)
-    ]
+    roster = chunk.select(["doc_id", "text_key"]).append_column("n_shingles", pa.array(sizes)).to_pylist()
     repeats = _packed(is_repeated, shingles=shingles, holders=rows)
     yield {"chunk": number, "bucket": -1 - number, "roster": roster, **repeats}
 
