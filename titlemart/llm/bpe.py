@@ -44,7 +44,8 @@ def encode_documents(
 
     Each match of the pattern is encoded separately, and there are no special tokens. ``round_trip`` adds
     ``decoded``, the bytes that the ids stand for. A null or empty text has no tokens; a text of any length is encoded
-    whole. Null and repeated ids and repeated rows are passed on as they are. Other columns are ignored.
+    whole. Null and repeated ids and repeated rows are passed on as they are, and no rows give no rows. Other columns
+    are ignored. Letters and digits are those of the Unicode version that the ``regex`` package knows.
     """
     if regex.compile(pattern).groups:
         raise ValueError("The pattern may have only non-capturing groups")

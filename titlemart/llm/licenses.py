@@ -44,7 +44,8 @@ def scan_licenses(
     as the shortest of them. Case is ignored for A to Z, and so is ASCII punctuation.
 
     A null or empty text has no words and no spans, and texts of any length are scanned whole. Spans of different
-    templates may overlap. Rows with null or repeated ids each get their own result. Other columns are ignored.
+    templates may overlap. Rows with null or repeated ids each get their own result, and no rows give no rows. Other
+    columns are ignored.
     """
     lengths = [len(re.findall(WORD, template.text.lower())) for template in templates]
     if not lengths or not 0 < min(lengths) <= max(lengths) <= _MAX_WORDS_IN_ONE or sum(lengths) > _MAX_WORDS_IN_ALL:

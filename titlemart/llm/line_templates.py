@@ -57,7 +57,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     and are treated alike, so repeated rows stay repeated. Lines without letters or with too few tokens always stay.
 
     Null and empty texts stay as they are; a text that loses every line becomes empty. Texts and lines of any length
-    are parsed whole. Other columns are passed on, but for any that have the names of the two counts.
+    are parsed whole. No rows give no rows. Other columns are passed on, but for any named like the two counts.
     """
     lines = find_boilerplate(docs, tree).lines
     unwanted = lines.where("NOT is_first") if keep_first else lines

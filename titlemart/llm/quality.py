@@ -122,9 +122,7 @@ def fit_label_model(statistics: DataFrame, rules: Sequence[Rule] = RULES) -> Lab
     is_good = 1.0 - is_against.any(axis=1)
     while True:
         good_share = (counts @ is_good + 1) / (counts.sum() + 2)
-        on_good = _accuracies(counts * is_good, is_for, is_against)
-        # No rule may count as worse than chance, which keeps the two classes from swapping their meanings.
-        on_bad = np.maximum(_accuracies(counts * (1 - is_good), is_against, is_for), 1 - on_good)
+        on_good, on_bad = _accuracies(counts * is_good, counts * (1 - is_good), is_for, is_against)
         if_good = good_share * np.exp(is_for @ np.log(on_good) + is_against @ np.log1p(-on_good))
         if_bad = (1 - good_share) * np.exp(is_against @ np.log(on_bad) + is_for @ np.log1p(-on_bad))
         earlier, is_good = is_good, if_good / (if_good + if_bad)
@@ -132,9 +130,18 @@ def fit_label_model(statistics: DataFrame, rules: Sequence[Rule] = RULES) -> Lab
             return LabelModel(rules, float(good_share), on_good.tolist(), on_bad.tolist())
 
 
-def _accuracies(weights: np.ndarray, is_right: np.ndarray, is_wrong: np.ndarray) -> np.ndarray:
-    right, wrong = weights @ is_right + _PRIOR_RIGHT, weights @ is_wrong + _PRIOR_WRONG
-    return right / (right + wrong)
+def _accuracies(
+    n_good: np.ndarray, n_bad: np.ndarray, is_for: np.ndarray, is_against: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each rule's likeliest accuracies on good and on bad documents.
+
+    A rule that would be worse than chance counts as telling nothing, so the classes can't swap their meanings.
+    """
+    good_for, good_against = n_good @ is_for + _PRIOR_RIGHT, n_good @ is_against + _PRIOR_WRONG
+    bad_for, bad_against = n_bad @ is_for + _PRIOR_WRONG, n_bad @ is_against + _PRIOR_RIGHT
+    on_good, on_bad = good_for / (good_for + good_against), bad_against / (bad_for + bad_against)
+    share_for = (good_for + bad_for) / (good_for + good_against + bad_for + bad_against)
+    return np.maximum(on_good, share_for), np.maximum(on_bad, 1 - share_for)
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

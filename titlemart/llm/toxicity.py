@@ -113,12 +113,15 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score, evidence) for every row, repeated or not. See ``ToxicityModel.verdict``. No shuffle."""
+    """(doc_id, score, evidence) for every row, repeated or not, without a shuffle. See ``ToxicityModel.verdict``.
+
+    No rows give no rows. Other columns are ignored.
+    """
     return on_all_cores(docs).select("doc_id", model.verdict("text").alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below the threshold, unchanged."""
+    """The rows that score below the threshold, with all their columns whatever their names."""
     return on_all_cores(docs).where(model.verdict("text")["score"] < threshold)
 
 

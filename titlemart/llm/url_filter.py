@@ -49,7 +49,7 @@ def filter_urls(
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null HTML has no links, and HTML of
     any length is read whole. Rules with a null are ignored. Every row is judged, whatever its id, and repeated links
-    count once. Other columns are ignored.
+    count once. No pages give no rows. Other columns are ignored.
     """
     parsed = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"), "html")
     links = stored(host_links(parsed))
