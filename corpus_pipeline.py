@@ -3,11 +3,14 @@
 Each stage takes the documents that the one before it kept, and all but the last return the same columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.llm import bpe, jaccard, line_templates, mixing, queries, tables, toxicity
-from titlemart.llm.frames import stored
+from titlemart.session import start_session
+from titlemart.sources.scratch import scratch_path, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -66,6 +69,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Columns beyond ``DOCUMENT_COLUMNS`` are dropped, and no documents give no rows.
     """
     docs = tables.documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(start_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
