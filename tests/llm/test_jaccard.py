@@ -75,6 +75,7 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     words = corpora.prose(3, 14).split()
     borderline = [(20 + cut, " ".join(words[: 14 - cut])) for cut in (0, 2, 5)]
     rows = [*corpora.odd_rows(), *borderline, (30, "ONE"), (31, corpora.prose(7)), (32, "É"), (33, "é")]
+    rows.append((34, f"A very long text again: {dict(rows)[9]}"))
     expected = list(_by_all_pairs(rows))
     assert (22, 8, 20, 1) in expected
     assert_same_rows(_groups(spark, rows), expected)

@@ -94,7 +94,8 @@ def _block_members(sets: DataFrame, sets_per_slice: int) -> DataFrame:
     blocks_of_sets = stored(placed.groupBy("set_id", "n_shingles").agg(F.collect_set("block").alias("blocks")))
     members = blocks_of_sets.withColumn("block", F.explode("blocks"))
 
-    fill = F.greatest(F.count("*") / sets_per_slice, F.sum("n_shingles") / _SHINGLES_PER_SLICE)
+    load = F.least(F.col("n_shingles") / _SHINGLES_PER_SLICE, F.lit(1))
+    fill = F.greatest(F.count("*") / sets_per_slice, F.sum(load))
     first_block = F.array_min("blocks")
     have_all_met = (F.min(first_block) == F.max(first_block)) & (F.min(first_block) < F.col("block"))
     blocks = members.groupBy("block").agg(F.ceil(fill).alias("n_slices"), have_all_met.alias("have_all_met"))

@@ -23,7 +23,7 @@ PREFIX_COLUMNS = f"{ROSTER_COLUMNS}, fingerprint binary, shared array<bigint>, b
 LINK_COLUMNS = "set_id bigint, root bigint, n_links bigint"
 
 _MAX_MATCHES = 8
-_COLUMNS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 2**21
 
 
 def choose_prefixes(chunk: SharedShingles, threshold: Fraction) -> pa.Table:
@@ -105,21 +105,22 @@ def _overlaps(sets: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 def _common_counts(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
-    """The product of two incidence matrices, over the values that both sides have and a few thousand at a time."""
+    """The product of two incidence matrices, over the values that both sides have, in bands of bounded size."""
     values = pc.unique(left.flatten())
     values = values.filter(pc.is_in(values, right.flatten()))
     counts = np.zeros((len(left), len(right)), np.int32)
-    for one, other in zip(_incidence(left, values), _incidence(right, values)):
+    band = _CELLS_AT_ONCE // max(len(left), len(right), 1)
+    for one, other in zip(_incidence(left, values, band), _incidence(right, values, band)):
         counts += (one @ other.T).astype(np.int32)
     return counts
 
 
-def _incidence(sets: pa.ListArray, values: pa.Array) -> Iterator[np.ndarray]:
+def _incidence(sets: pa.ListArray, values: pa.Array, band: int) -> Iterator[np.ndarray]:
     rows = pc.list_parent_indices(sets).to_numpy()
     columns = pc.index_in(sets.flatten(), values).fill_null(-1).to_numpy()
-    for start in range(0, len(values), _COLUMNS_AT_ONCE):
-        matrix = np.zeros((len(sets), min(_COLUMNS_AT_ONCE, len(values) - start)), np.float32)
-        inside = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
+    for start in range(0, len(values), band):
+        matrix = np.zeros((len(sets), min(band, len(values) - start)), np.float32)
+        inside = (columns >= start) & (columns < start + band)
         matrix[rows[inside], columns[inside] - start] = 1
         yield matrix
 
