@@ -63,6 +63,12 @@ def test_odd_rows_are_written_in_order_and_stray_files_are_ignored(spark, tmp_pa
     assert [row.start for row in read_back] == [0, *accumulate(row.n_tokens for row in read_back[:-1])]
 
 
+def test_rows_of_unknown_size_are_measured_first(spark, tmp_path):
+    docs = spark.createDataFrame([(2, "two"), (1, "one")], "doc_id int, text string")
+    manifest = write_token_files(docs, str(tmp_path), queries.tokenizer_file(queries.WORD_TOKENIZER), 2)
+    assert_same_rows(manifest.select("first_doc_id", "start", "n_tokens"), [(1, 0, 2), (2, 2, 2)])
+
+
 def test_no_rows_give_no_files(spark, tmp_path):
     tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER)
     assert write_token_files(corpora.documents(spark, []), str(tmp_path), tokenizer, 2).isEmpty()

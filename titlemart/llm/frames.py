@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from titlemart.functions import ColumnOrName
+from titlemart.operators.sizing import measured
 from titlemart.session import settings
 from titlemart.sources.scratch import materialize
 
@@ -21,8 +22,14 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def from_files(rows: DataFrame) -> DataFrame:
+    """The rows as a plain scan of files, stored first if need be. A retried task then reads just what it did before."""
+    scan = measured(rows)
+    return scan if scan.inputFiles() else stored(scan)
+
+
 def source_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a plain scan. Spark's estimate for a projection takes every text for short."""
+    """The size behind rows ``from_files``. Spark's own estimate for a projection takes every text for short."""
     return int(str(scan._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()))
 
 

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemart.llm.frames import ascii_lower, ids_and_texts, literal_table
+from titlemart.llm.frames import ascii_lower, from_files, ids_and_texts, literal_table
 from titlemart.llm.license_templates import TEMPLATES, Template
-from titlemart.operators.sizing import measured, on_all_cores
+from titlemart.operators.sizing import on_all_cores
 from titlemart.operators.tabular import with_column_once
 
 # A word of lower-cased text: digits, a to z and anything beyond ASCII.
@@ -96,7 +96,7 @@ def _hits(docs: DataFrame, table: DataFrame, widths: Sequence[int]) -> DataFrame
         F.expr("get(words, offset - 1) AS word_before"),
     )
     # Rows are numbered as they are read from files, so a retried task numbers them in the same way.
-    rows = ids_and_texts(measured(on_all_cores(docs))).withColumn("row", F.monotonically_increasing_id())
+    rows = from_files(ids_and_texts(on_all_cores(docs))).withColumn("row", F.monotonically_increasing_id())
     places = with_column_once(rows, "words", _words()).selectExpr("*", "explode(sequence(-1, size(words) - 1)) AS at")
     grams = places.withColumn("gram", F.explode(F.array(*_grams("at", widths))))
     hits = grams.join(F.broadcast(template_grams), "gram", "left").where("template IS NOT NULL OR at = -1")

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from titlemart.llm import arrays
-from titlemart.llm.frames import ids_and_texts, source_bytes, text_key
-from titlemart.operators.sizing import measured, on_all_cores
+from titlemart.llm.frames import from_files, ids_and_texts, source_bytes, text_key
+from titlemart.operators.sizing import on_all_cores
 from titlemart.session import shuffle_partitions
 
 ROSTER_COLUMNS = "doc_id bigint, text_key binary, n_shingles bigint"
@@ -63,7 +63,7 @@ def map_shared_shingles(
     shingle, and a text without words has none.
     """
     # Chunks are cut from files, so a retried task makes the very same ones.
-    docs = measured(on_all_cores(docs))
+    docs = from_files(ids_and_texts(on_all_cores(docs)))
     n_buckets = max(shuffle_partitions(docs.sparkSession), math.ceil(source_bytes(docs) / _INPUT_BYTES_PER_BUCKET))
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,7 @@ def map_shared_shingles(
             yield pa.RecordBatch.from_pylist(list(_questions(chunk, number, width, n_buckets)), _MESSAGE)
 
     messages = from_arrow_schema(_MESSAGE)
-    questions = ids_and_texts(docs).withColumn("text_key", text_key("text")).mapInArrow(send, messages)
+    questions = docs.withColumn("text_key", text_key("text")).mapInArrow(send, messages)
     answers = questions.groupBy("bucket").applyInArrow(_answer, messages)
     return answers.groupBy("chunk").applyInArrow(lambda received: function(_deal_out(received)), columns)
 

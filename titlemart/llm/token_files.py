@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from titlemart.llm import arrays
-from titlemart.llm.frames import ids_and_texts, source_bytes, stored
+from titlemart.llm.frames import from_files, ids_and_texts, source_bytes, stored
 from titlemart.llm.packed_file import PackedReader, PackedWriter, bits_for
 from titlemart.operators import running
-from titlemart.operators.sizing import measured
 
 _FILE_COLUMNS = "part bigint, file string, n_documents bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint"
 _WORDS_PER_CALL = 256
@@ -60,10 +59,10 @@ def write_token_files(
         if (first := next(batches, None)) is not None:
             yield _write_file(chain([first], batches), folder, _encoder(definition, word_by_word), end_id, bits)
 
-    docs = measured(docs)
+    docs = from_files(ids_and_texts(docs))
     n_files = max(spark.sparkContext.defaultParallelism, math.ceil(source_bytes(docs) / input_bytes_per_file))
     order = [F.asc_nulls_last("doc_id"), "tie"]
-    keyed = ids_and_texts(docs).withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    keyed = docs.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     in_order = keyed.repartitionByRange(n_files, *order, "origin").sortWithinPartitions(*order)
     files = stored(in_order.select("doc_id", "text").mapInArrow(write, _FILE_COLUMNS))
     manifest = running.order_groups(files, [], ["part"], hot=[]).before(start=running.total("n_tokens")).rows()
