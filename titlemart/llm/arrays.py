@@ -30,8 +30,11 @@ def text_runs(texts: pa.Array) -> Iterator[slice]:
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """A task's rows, cut by the ``text_runs`` of one column."""
-    return (batch[run] for batch in batches for run in text_runs(batch[column]))
+    """A task's rows, cut by the ``text_runs`` of one column. The memory that a chunk took is then given back."""
+    for batch in batches:
+        for run in text_runs(batch[column]):
+            yield batch[run]
+            pa.default_memory_pool().release_unused()
 
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
@@ -104,7 +107,7 @@ class TokenMemo:
     It starts afresh when it outgrows ``max_bytes``, which costs time and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], max_bytes: int = 48 * 2**20) -> None:
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], max_bytes: int = 32 * 2**20) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
         self._forget()
