@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from titlemart.operators.joins import narrowed_to
 from titlemart.plans import reports as report_plans
 from titlemart.plans.warehouse import build_warehouse
 from titlemart.queries import all_queries
@@ -105,7 +106,8 @@ def test_no_level_of_the_neighbour_search_repeats_the_joins_of_earlier_ones(stor
     assert max(len(re.findall(r"\) \w+Join", text)) for text in levels) == 1
 
 
-def test_a_stream_batch_meets_the_genres_without_shuffling_them(spark, supplied_dir, as_on_a_cluster):
+def test_a_stream_batch_reads_only_its_buckets_of_genres_and_shuffles_none(spark, supplied_dir, as_on_a_cluster):
     with stored_genres(staged_titles(spark, supplied_dir)) as genres:
-        text = explain(spark.range(9).selectExpr("string(id) AS imdb_id").join(genres, "imdb_id"))
-    assert "Bucketed: true" in text and len(re.findall(r"\) Exchange", text)) == 1
+        batch = spark.range(9).selectExpr("string(id % 1) AS imdb_id")
+        text = explain(batch.join(narrowed_to(genres, batch, "imdb_id"), "imdb_id"))
+    assert "SelectedBucketsCount: 1 out of 8" in text and len(re.findall(r"\) Exchange", text)) == 1

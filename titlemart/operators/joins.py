@@ -59,5 +59,12 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
     return _rows_first(salted.join(replicated, [*on, _SALT], how).drop(_SALT), rows)
 
 
+def narrowed_to(buckets: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A bucketed table for a join with rows. If those have only a few keys, the other buckets aren't read."""
+    n_buckets = shuffle_partitions(rows.sparkSession)
+    keys = [value for (value,) in rows.select(key).distinct().take(n_buckets + 1)]
+    return buckets if len(keys) > n_buckets else buckets.where(F.col(key).isin(keys))
+
+
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in rows.columns))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from titlemart.functions.labels import outlier_class
 from titlemart.functions.numeric import round_to
 from titlemart.functions.periods import as_instant, as_utc_time
+from titlemart.operators.joins import narrowed_to
 from titlemart.operators.keyed_table import KeyedTable
 from titlemart.operators.moments import Scale
 from titlemart.operators.tabular import explode_distinct, require
@@ -89,7 +90,7 @@ def genres_by_id(titles: DataFrame) -> DataFrame:
 
 
 def stored_genres(titles: DataFrame) -> AbstractContextManager[DataFrame]:
-    """``genres_by_id`` in buckets by id, so that no batch of a stream has to shuffle them."""
+    """``genres_by_id`` in buckets by id, so that no batch shuffles them and a small one reads few of them."""
     return bucketed(genres_by_id(titles), "imdb_id")
 
 
@@ -107,8 +108,8 @@ def daily_genre_ratings(readings: DataFrame, genres: DataFrame, horizon: str | N
             F.sum("imdb_rating").alias("rating_sum"),
             F.count("title_day").alias("n_titles"),
         )
-        # Storing the sums computes the whole batch, as the state requires, even if there is no genre to join.
-        by_genre = materialize(sums).join(genres, "imdb_id").drop("imdb_id")
+        sums = materialize(sums)
+        by_genre = sums.join(narrowed_to(genres, sums, "imdb_id"), "imdb_id").drop("imdb_id")
         _add_to_figures(draft, DAILY_TABLE, ["reading_date", "genre_name"], by_genre, "n_readings")
 
     rated = require(readings, "imdb_id", "imdb_rating").withColumn("reading_date", F.to_date("read_at"))
