@@ -11,6 +11,7 @@ their order and needs the whole leaf in one place. Here a leaf is clustered by a
 So a leaf, a cluster or a line may hold any share of the corpus, and the result doesn't depend on partitioning.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,7 @@ WILDCARD = "<*>"
 NUMBER = "<#>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s\d]*+\d\S*+"
+_DIGIT_OR_CONTROL = r"[0-9\t-\r]"
 
 
 class TemplateTree(NamedTuple):
@@ -80,11 +82,13 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Bo
     if tree.min_texts < 2 or tree.n_stripes < 1:
         raise ValueError("A template recurs in two texts at least, and a line has one stripe at least")
     every_line = _parse(on_all_cores(docs), tree)
-    lines = stored(lookup(every_line, _busy_leaves(every_line, tree), ["leaf"], "left_semi"))
-    lines = lookup(lines, _generalise(lines, tree), ["shape"]).withColumn("template", F.coalesce("template", "tokens"))
-    lines = lines.withColumn("template_id", F.xxhash64("template"))
+    busy = lookup(every_line, _busy_leaves(every_line, tree), ["leaf"], "left_semi")
+    lines = stored(busy.withColumn("shape_id", F.xxhash64("shape")))
+    template = F.coalesce("template", "shape")
+    lines = lookup(lines, _generalise(lines, tree), ["shape_id"])
+    lines = lines.withColumns({"template": template, "template_id": F.xxhash64(template)})
 
-    templates = lines.groupBy("template_id", F.array_join("template", " ").alias("template")).agg(
+    templates = lines.groupBy("template_id", "template").agg(
         F.count_distinct("text_key").alias("n_texts"),
         F.count("*").alias("n_lines"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first_text"),
@@ -99,25 +103,27 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Bo
 
 
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line that could be boilerplate, with its masked ``tokens``, their hash as ``shape``, and its ``leaf``."""
+    """Each line that could be boilerplate, as its ``shape``: the masked tokens between single spaces.
+
+    Most lines are in that form already, and their tokens are counted and cut out without splitting them.
+    """
     keyed = with_column_once(ids_and_texts(docs), "text_key", text_key("text"))
     lines = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     line = F.col("line")
-    masked = F.when(line.rlike(r"\d"), F.regexp_replace(line, _TOKEN_WITH_DIGIT, NUMBER)).otherwise(line)
-    tokens = F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
-    parsed = with_column_once(lines.where(line.rlike(r"\p{L}")), "tokens", tokens)
-    has_constant = F.size(F.array_remove("tokens", NUMBER)) > 0
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth))
-    eligible = parsed.where((F.size("tokens") >= tree.min_tokens) & has_constant).drop("line")
-    return eligible.withColumns({"shape": F.xxhash64("tokens"), "leaf": leaf})
+    masked = F.regexp_replace(F.regexp_replace(line, _TOKEN_WITH_DIGIT, NUMBER), r"\s+", " ")
+    shape = F.trim(F.when(line.rlike(_DIGIT_OR_CONTROL) | line.contains("  "), masked).otherwise(line))
+    shaped = with_column_once(lines, "shape", shape).drop("line").where(F.col("shape").rlike(r"\p{L}"))
+    n_spaces = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
+    eligible = with_column_once(shaped, "n_tokens", n_spaces + 1).where(F.col("n_tokens") >= tree.min_tokens)
+    return eligible.withColumn("leaf", F.xxhash64("n_tokens", F.substring_index("shape", " ", tree.depth)))
 
 
 def _in_clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line once for every stripe, with the ``cluster`` of its leaf that has this stripe."""
-    n_rest = F.greatest(F.size("tokens") - tree.depth, F.lit(0))
-    cuts = [tree.depth + (n_rest * stripe / tree.n_stripes).cast("int") for stripe in range(tree.n_stripes + 1)]
-    stripes = (F.slice("tokens", cuts[stripe] + 1, cuts[stripe + 1] - cuts[stripe]) for stripe in range(tree.n_stripes))
-    clusters = (F.xxhash64("leaf", F.lit(place), stripe) for place, stripe in enumerate(stripes))
+    n_rest = f"greatest(n_tokens - {tree.depth}, 0)"
+    cuts = [f"int({tree.depth} + {n_rest} * {cut} DIV {tree.n_stripes})" for cut in range(tree.n_stripes + 1)]
+    stripes = (f"substring_index(substring_index(shape, ' ', {b}), ' ', {a} - {b})" for a, b in pairwise(cuts))
+    clusters = (F.xxhash64("leaf", F.lit(place), F.expr(stripe)) for place, stripe in enumerate(stripes))
     return lines.withColumn("cluster", F.explode(F.array(*clusters)))
 
 
@@ -129,20 +135,22 @@ def _busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(shape, template) for each different line that fits the template of one of its clusters."""
-    shapes = lines.groupBy("leaf", "shape", "tokens").agg(F.count_distinct("text_key").alias("n_texts"))
+    """(shape_id, template) for each different line that fits the template of one of its clusters."""
+    shapes = lines.groupBy("shape_id", "shape", "n_tokens", "leaf").agg(F.count_distinct("text_key").alias("n_texts"))
     members = _in_clusters(stored(shapes), tree)
     offers = lookup(members, _cluster_templates(members, tree), ["cluster"], "inner")
-    n_agreeing = F.size(F.array_remove(F.zip_with("tokens", "template", lambda own, other: own == other), False))
-    fitting = offers.where(n_agreeing >= F.greatest(F.size("tokens") * tree.similarity, F.lit(tree.min_tokens)))
-    return stored(fitting.groupBy("shape").agg(F.max(F.struct("support", "template"))["template"].alias("template")))
+    tokens = F.split("shape", " ")
+    n_agreeing = F.size(F.array_remove(F.zip_with(tokens, "template", lambda own, other: own == other), False))
+    fitting = offers.where(n_agreeing >= F.greatest(F.col("n_tokens") * tree.similarity, F.lit(tree.min_tokens)))
+    of_largest = F.max(F.struct("support", F.array_join("template", " ").alias("text")))["text"]
+    return stored(fitting.groupBy("shape_id").agg(of_largest.alias("template")))
 
 
 def _cluster_templates(members: DataFrame, tree: TemplateTree) -> DataFrame:
     """(cluster, support, template) for each cluster of several different lines that may recur."""
     sizes = members.groupBy("cluster").agg(F.count("*").alias("n_shapes"), F.sum("n_texts").alias("support"))
     varied = stored(sizes.where((F.col("n_shapes") > 1) & (F.col("support") >= tree.min_texts)))
-    cells = lookup(members, varied, ["cluster"], "inner").select(*varied.columns, F.posexplode("tokens"))
+    cells = lookup(members, varied, ["cluster"], "inner").select(*varied.columns, F.posexplode(F.split("shape", " ")))
     counted = cells.groupBy(*cells.columns).count()
     majority = F.coalesce(F.max(F.when(2 * F.col("count") > F.col("n_shapes"), F.col("col"))), F.lit(WILDCARD))
     places = counted.groupBy("cluster", "support", "pos").agg(majority.alias("token"))
