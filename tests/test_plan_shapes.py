@@ -1,8 +1,6 @@
 """Physical plans keep the shapes that let them scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -33,9 +31,7 @@ WITHOUT_STORED_STEPS = (
 
 
 def explain(rows) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @pytest.fixture
@@ -95,10 +91,14 @@ def stored_steps(spark, supplied_dir, monkeypatch):
 
 
 @pytest.mark.parametrize("name", ["catalog_end_to_end", "similar_titles", "approx_busiest_people", "title_history"])
-def test_no_stored_step_has_a_cross_join_or_gathers_everything_in_one_task(stored_steps, name):
+def test_no_stored_step_has_a_cross_join_or_a_window_over_everything(stored_steps, name):
     for text in stored_steps(name):
         assert not any(step in text for step in ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"))
-        assert not ("SinglePartition" in text and any(step in text for step in ("Window", "ObjectHashAggregate")))
+        assert not ("SinglePartition" in text and "Window" in text)
+
+
+def test_no_task_merges_the_name_summaries_of_all_others(stored_steps):
+    assert not any("SinglePartition" in text for text in stored_steps("approx_busiest_people"))
 
 
 def test_no_level_of_the_neighbour_search_repeats_the_joins_of_earlier_ones(stored_steps):

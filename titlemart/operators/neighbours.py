@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from titlemart.operators.joins import lookup
 from titlemart.operators.ordering import first_per_group
+from titlemart.operators.tabular import with_column_once
 from titlemart.session import shuffle_partitions
 from titlemart.sources.scratch import materialize
 
@@ -59,7 +60,7 @@ def _search(points: DataFrame, axes: Sequence[str], k: int, cell_size: int) -> D
     )
     at_home = materialize(_by_cell(placed, "cell").applyInArrow(lambda cell: search_cell(cell, cell), result))
 
-    visits = at_home.selectExpr("id", *axes, "0L AS cell", "radius", "cell AS home")
+    visits = _in_root_cell(at_home.selectExpr("id", *axes, "radius", "cell AS home"))
     for cuts in levels:
         visits = materialize(_visit_parts_within_radius(visits, cuts, axes))
     visits, residents = _in_parties(visits.where("cell <> home").drop("home"), at_home, axes, cell_size)
@@ -80,6 +81,11 @@ def _in_parties(
     return parties, copies.select("id", *axes, F.xxhash64("cell", "party")).toDF("id", *axes, "home")
 
 
+def _in_root_cell(rows: DataFrame) -> DataFrame:
+    """A plain constant would turn the join with the first cuts into a nested loop."""
+    return with_column_once(rows, "cell", F.lit(0).cast("bigint"))
+
+
 def _by_cell(rows: DataFrame, cell: str) -> GroupedData:
     """Points are few bytes but much work, so Spark is kept from merging their partitions."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), cell).groupBy(cell)
@@ -90,7 +96,7 @@ def _cut_into_cells(points: DataFrame, axes: Sequence[str], cell_size: int) -> t
 
     A point's first ``radius`` is the diagonal of the last overfull cell that held it, which surely contains k others.
     """
-    placed = points.selectExpr("*", "0L AS cell", "double('Infinity') AS radius")
+    placed = _in_root_cell(points).withColumn("radius", F.lit(np.inf))
     n_points = F.count("*")
     diagonal = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in axes))
     cut_points = [_cut_point(axis) for axis in axes]

@@ -120,7 +120,10 @@ def rating_importances(titles: DataFrame, test_from: date = TEST_FROM, seed: int
         return small_table(titles.sparkSession, [], columns)
     training, testing = (rated.where(F.col("subset") == name) if name in sizes else rated for name in ("train", "test"))
 
-    forest = RandomForestRegressor(numTrees=16, maxDepth=7, minInstancesPerNode=10, seed=seed)
+    # Most label slots are empty, so a split that saw only some features would often find none to use.
+    forest = RandomForestRegressor(
+        numTrees=16, maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="all", seed=seed
+    )
     model = forest.fit(materialize(encode(training, _RANKED, _FOREST_LABEL_SLOTS).select("features", "label")))
     variants = _with_each_attribute_shuffled(testing, sizes.get("test") or sizes["train"], seed)
     errors = model.transform(encode(variants, _RANKED, _FOREST_LABEL_SLOTS)).groupBy("shuffled")
