@@ -1,7 +1,12 @@
 """Line templates: what counts as boilerplate, and what is left alone."""
 
+import random
+import re
+from collections import Counter, defaultdict
+
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
+from titlemart.llm import queries
 from titlemart.llm.line_templates import TemplateTree, drop_template_lines, find_boilerplate
 
 _NAMES = ["ana", "bo", "cyd", "dee", "eli", "fay"]
@@ -23,6 +28,61 @@ def _cleaned(spark, rows, **options):
     return drop_template_lines(corpora.documents(spark, rows), **options).select("doc_id", "text", "n_dropped_lines")
 
 
+def _shape(line):
+    tokens = tuple("<#>" if re.search("[0-9]", token) else token for token in re.findall(r"\S+", line, re.ASCII))
+    return tokens if len(tokens) >= 3 and any(map(str.isalpha, "".join(tokens))) else None
+
+
+def _templates(texts_by_shape):
+    """Each shape's template under the default tree, found cluster by cluster on one machine."""
+    clusters, best = defaultdict(list), {shape: (0, " ".join(shape)) for shape in texts_by_shape}
+    for shape in texts_by_shape:
+        cuts = [2 + (len(shape) - 2) * third // 3 for third in range(4)]
+        for third in range(3):
+            clusters[len(shape), shape[:2], third, shape[cuts[third] : cuts[third + 1]]].append(shape)
+    for shapes in clusters.values():
+        support = sum(len(texts_by_shape[shape]) for shape in shapes)
+        leaders = [Counter(column).most_common(1)[0] for column in zip(*shapes)]
+        template = [token if 2 * count > len(shapes) else "<*>" for token, count in leaders]
+        for shape in shapes if len(shapes) > 1 and support >= 5 else []:
+            if sum(map(str.__eq__, shape, template)) >= max(0.7 * len(shape), 3):
+                best[shape] = max(best[shape], (support, " ".join(template)))
+    return {shape: template for shape, (_, template) in best.items()}
+
+
+def _by_plain_python(rows):
+    texts_by_shape, texts_by_template = defaultdict(set), defaultdict(set)
+    for _, text in rows:
+        for shape in filter(None, map(_shape, (text or "").split("\n"))):
+            texts_by_shape[shape].add(text)
+    template_of = _templates(texts_by_shape)
+    for shape, texts in texts_by_shape.items():
+        texts_by_template[template_of[shape]] |= texts
+
+    def stays(line, own):
+        texts = texts_by_template[template_of.get(_shape(line))]
+        return len(texts) < 5 or own == min(row for row in rows if row[1] in texts)[1]
+
+    for doc_id, text in rows:
+        lines = [] if text is None else text.split("\n")
+        kept = [line for line in lines if stays(line, text)]
+        yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
+
+
+def test_the_query_agrees_with_plain_python_on_randomly_varied_lines(spark, tmp_path):
+    def line():
+        family = draw.randrange(25)
+        words = corpora.prose(family, 2 + family % 11).split()
+        return " ".join(word if draw.random() < 0.8 else draw.choice([*_NAMES, "7", "v2", "\t"]) for word in words)
+
+    draw = random.Random(0)
+    rows = [(doc_id, "\n".join(line() for _ in range(4))) for doc_id in range(100, 200)] + corpora.odd_rows()
+    expected = list(_by_plain_python(rows))
+    assert 100 < sum(row[3] for row in expected) < 300
+    folder = corpora.write_table(spark, tmp_path, "documents", rows, "doc_id bigint, text string")
+    assert_same_rows(queries.template_line_dedup(spark, folder), expected)
+
+
 def test_variable_fields_are_generalised(spark):
     docs = corpora.documents(spark, [(seed, "\n".join(_page(seed))) for seed in range(6)])
     assert_same_rows(

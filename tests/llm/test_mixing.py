@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
+from titlemart.llm import queries
 from titlemart.llm.mixing import MixTarget, mix_sources, solve_exponent
 
 _COLUMNS = "doc_id bigint, text string, source string"
@@ -54,6 +55,18 @@ def test_sources_get_their_budgets_evenly_and_in_any_partitioning(spark, as_on_a
     assert_same_rows(mix_sources(docs.repartition(3), target, block_tokens=100).documents, map(tuple, uses))
 
 
+def test_the_query_delivers_the_weights_that_trying_every_exponent_finds(spark, tmp_path):
+    names = ["web", "books", None]
+    sizes = np.array([sum(len(text.split()) for _, text, source in _ROWS if source == name) for name in names])
+    options = [sizes**exponent / (sizes**exponent).sum() for exponent in np.linspace(1, 0, 10_001)]
+    allowed = [weights for weights in options if (weights * sizes.sum() <= 4 * sizes).all()]
+    best = next((weights for weights in allowed if -weights @ np.log(weights) >= 0.95 * math.log(3)), allowed[-1])
+
+    mixed = queries.temperature_mix(spark, corpora.write_table(spark, tmp_path, "documents", _ROWS, _COLUMNS))
+    delivered = dict(mixed.groupBy("source").sum("n_tokens").collect())
+    assert [delivered[name] for name in names] == pytest.approx(best * sizes.sum(), abs=11)
+
+
 def test_one_source_of_odd_rows_is_used_once_but_for_empty_texts(spark):
     rows = [(*row, None) for row in corpora.odd_rows()]
     mixed = mix_sources(corpora.documents(spark, rows, _COLUMNS)).documents
