@@ -7,7 +7,7 @@ stands before it. A table of these holds the encoding of every prefix at once, a
 
 import base64
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -86,6 +86,16 @@ def _pieces(texts: pa.StringArray, pattern: str) -> arrays.Words:
     return arrays.Words(pieces.dictionary, pieces.indices.to_numpy(), np.arange(len(texts)).repeat(lengths), lengths)
 
 
+def _may_follow(ranks: Mapping[bytes, int], tokens: Mapping[int, bytes], left: int, right: int) -> bool:
+    """Whether merging two tokens' bytes, lowest rank first, ends in these same two tokens."""
+    pair = [token for token in (tokens[left], tokens[right]) if token]
+    parts = [bytes([byte]) for byte in chain(*pair)]
+    while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        _, at = min(merges)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == pair
+
+
 class Vocabulary:
     """Ranked tokens, and which of them may stand next to each other."""
 
@@ -93,18 +103,9 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {_NO_TOKEN: b""} | {rank: token for token, rank in ranks.items()}
         self.longest_token = max(map(len, ranks))
-        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
+        self.may_follow = lru_cache(_REMEMBERED_PAIRS)(partial(_may_follow, ranks, self.tokens))
         self._by_id = pa.array([self.tokens.get(rank) for rank in range(max(self.tokens) + 1)], pa.binary())
 
-    def _may_follow(self, left: int, right: int) -> bool:
-        """Whether merging the two tokens' bytes, lowest rank first, ends in these same two tokens."""
-        pair = [token for token in (self.tokens[left], self.tokens[right]) if token]
-        parts = [bytes([byte]) for byte in chain(*pair)]
-        while merges := [(self.ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self.ranks]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == pair
-
     def encode_pieces(self, pieces: list[str]) -> pa.ListArray:
         """The ids of each piece. A piece that is itself a token is that token, whether or not merges lead to it.
 
