@@ -9,8 +9,9 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
 from titlemart.llm.block_max import BlockMaxIndex
+from titlemart.llm.calibration import platt_scaling
 from titlemart.llm.tfidf import fit_vectorizer
-from titlemart.llm.toxicity import drop_toxic, fit_toxicity, platt_scaling, score_toxicity
+from titlemart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
 _INSULTS = ["Yuxqop!", "jexjex", "qyx,"]
 _LABEL_COLUMNS = "doc_id bigint, toxic int"
@@ -41,17 +42,47 @@ def test_the_index_finds_what_scoring_every_vector_finds(k):
 def test_vectors_are_tf_idf_of_words_and_stems(spark):
     texts = ["Rude, rude words", "wordy", None]
     vectorizer = fit_vectorizer(corpora.documents(spark, enumerate(texts)), ["rude", "word*"])
-    lengths, terms, weights = vectorizer.vectors(pa.array(texts).fill_null(""))
+    lengths, terms, weights, norms, n_words = vectorizer.vectors(pa.array(texts).fill_null(""))
     raw = np.array([(1 + math.log(2)) * (1 + math.log(4 / 2)), 1 + math.log(4 / 3)])
     assert (list(lengths), list(terms)) == ([2, 1, 0], [0, 1, 1])
     assert weights == pytest.approx([*raw / np.linalg.norm(raw), 1])
+    assert norms == pytest.approx([np.linalg.norm(raw), raw[1], 0]) and list(n_words) == [3, 1, 0]
 
 
 def test_scaling_recovers_true_probabilities():
     draw = np.random.default_rng(0)
     votes = draw.random(50_000)
     outcomes = draw.random(50_000) < 1 / (1 + np.exp(3 - 7 * votes))
-    assert platt_scaling(votes, outcomes) == pytest.approx((7, -3), abs=0.2)
+    slopes, intercept = platt_scaling(np.column_stack([votes, draw.random(50_000)]), outcomes)
+    assert (*slopes, intercept) == pytest.approx((7, 0, -3), abs=0.2)
+
+
+@pytest.mark.parametrize("outcomes", [[True], [True, True], [True, False]])
+def test_scaling_stays_finite_on_a_few_perfect_votes(outcomes):
+    signals = np.outer(outcomes, [1.0, 2.0, 5.0])
+    fitted = platt_scaling(signals, np.array(outcomes)).probabilities(signals)
+    assert list(fitted > 0.5) == outcomes and 0.2 < fitted.min() <= fitted.max() < 0.8
+
+
+def test_a_stray_word_in_a_long_text_is_told_from_abuse(spark):
+    def text(n):
+        if n % 10 == 0:
+            return f"{corpora.prose(n, 20)} qyx qyx qyx"
+        return f"{corpora.prose(n, 400)} qyx" if n % 10 == 1 else corpora.prose(n)
+
+    labels = corpora.documents(spark, [(n, int(n % 10 == 0)) for n in range(400)], _LABEL_COLUMNS)
+    docs = corpora.documents(spark, [(n, text(n)) for n in range(500)])
+    unseen = score_toxicity(docs.where("doc_id >= 400"), fit_toxicity(docs, labels))
+    assert_same_rows(unseen.where("score >= 0.5").select("doc_id"), [(n,) for n in range(400, 500, 10)])
+    with pytest.raises(ValueError, match="80 postings"):
+        fit_toxicity(docs, labels, max_postings=79)
+
+
+def test_every_one_of_thousands_of_insults_counts(spark):
+    insults, draw = [f"q{n:03x}" for n in range(3000)], np.random.default_rng(0)
+    rows = [(n, " ".join(draw.permutation(insults)) if n < 10 else corpora.prose(n)) for n in range(100)]
+    labels = corpora.documents(spark, [(n, int(n < 10)) for n in range(100)], _LABEL_COLUMNS)
+    assert fit_toxicity(corpora.documents(spark, rows), labels).vectorizer.vocabulary.to_pylist() == insults
 
 
 def test_one_insult_ending_a_very_long_text_is_caught_with_evidence(spark, model):

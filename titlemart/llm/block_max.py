@@ -9,7 +9,10 @@ _PLACES = 9
 
 
 class BlockMaxIndex:
-    """Each term's list of (vector, weight), cut into blocks of neighbouring vectors that know their largest weight."""
+    """Each term's list of (vector, weight), cut into blocks of neighbouring vectors that know their largest weight.
+
+    A cell is one term's part of one block. Empty cells aren't kept, so the index grows only with its postings.
+    """
 
     def __init__(
         self, vectors: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_size: int = 64
@@ -22,14 +25,13 @@ class BlockMaxIndex:
         slot_of = np.zeros(n_vectors, np.int64)
         slot_of[self._vectors] = np.arange(len(self._vectors))
 
-        shape = (n_terms, -(-len(self._vectors) // block_size))
-        cells = terms.astype(np.int64) * shape[1] + slot_of[vectors] // block_size
+        cells = terms.astype(np.int64) << 32 | slot_of[vectors] // block_size
         in_order = np.argsort(cells)
         self._slots, self._weights = slot_of[vectors][in_order].astype(np.int32), weights[in_order]
-        self._lengths = np.bincount(cells, minlength=shape[0] * shape[1]).reshape(shape).astype(np.int32)
-        self._starts = arrays.offsets(self._lengths.ravel())[:-1].reshape(shape)
-        self._maxima = np.zeros(shape)
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        cells, self._starts, self._lengths = np.unique(cells[in_order], return_index=True, return_counts=True)
+        self._blocks, self._maxima = cells & 0xFFFFFFFF, np.maximum.reduceat(self._weights, self._starts)
+        self._n_cells = np.bincount(cells >> 32, minlength=n_terms)
+        self._first_cells = arrays.offsets(self._n_cells)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k vectors with the highest cosine above 0, and those cosines. Ties go to the vector that came first.
@@ -37,11 +39,14 @@ class BlockMaxIndex:
         Blocks are opened in the order of the most that they could score, twice as many each time, until none of the
         rest could reach the k-th best.
         """
-        bounds = weights @ self._maxima[terms]
+        cells = arrays.ranges(self._first_cells[terms], self._n_cells[terms])
+        blocks, weights = self._blocks[cells], weights.repeat(self._n_cells[terms])
+        bounds = np.bincount(blocks, weights * self._maxima[cells])
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         found, cosines, n_opened = np.empty(0, np.int64), np.empty(0), 2
         while len(waiting):
-            more, more_cosines = self._score(terms, weights, waiting[:n_opened])
+            is_opened = np.bincount(waiting[:n_opened], minlength=len(bounds))[blocks] > 0
+            more, more_cosines = self._score(cells[is_opened], weights[is_opened])
             found, cosines = np.concatenate([found, more]), np.concatenate([cosines, more_cosines])
             best = np.lexsort((found, -cosines))[:k]
             found, cosines = found[best], cosines[best]
@@ -50,9 +55,8 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] >= cosines[-1] - 10.0**-_PLACES]
         return found, cosines
 
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lengths = self._lengths[terms[:, None], blocks]
-        postings = arrays.ranges(self._starts[terms[:, None], blocks].ravel(), lengths.ravel())
-        products = np.bincount(self._slots[postings], self._weights[postings] * weights.repeat(lengths.sum(axis=1)))
+    def _score(self, cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        postings = arrays.ranges(self._starts[cells], self._lengths[cells])
+        products = np.bincount(self._slots[postings], self._weights[postings] * weights.repeat(self._lengths[cells]))
         slots = np.flatnonzero(products)
         return self._vectors[slots], products[slots].round(_PLACES)

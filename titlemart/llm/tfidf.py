@@ -19,12 +19,16 @@ _STEM_LENGTH = 4
 
 
 class TermCounts(NamedTuple):
-    """How often each text has each term, sorted by text and term. ``terms`` are places in the vocabulary."""
+    """How often each text has each term, sorted by text and term, and how many words of any kind it has.
+
+    ``terms`` are places in the vocabulary.
+    """
 
     vocabulary: pa.StringArray
     rows: np.ndarray
     terms: np.ndarray
     counts: np.ndarray
+    n_words: np.ndarray
 
 
 def count_terms(texts: pa.StringArray, vocabulary: pa.StringArray | None = None) -> TermCounts:
@@ -45,7 +49,17 @@ def count_terms(texts: pa.StringArray, vocabulary: pa.StringArray | None = None)
     ids, rows = words.ids[has_terms], words.rows[has_terms]
     terms = places[np.argsort(owners)][arrays.ranges(arrays.offsets(n_terms)[ids], n_terms[ids])]
     cells, counts = np.unique(rows.repeat(n_terms[ids]) << 32 | terms, return_counts=True)
-    return TermCounts(vocabulary, cells >> 32, cells & 0xFFFFFFFF, counts)
+    return TermCounts(vocabulary, cells >> 32, cells & 0xFFFFFFFF, counts, words.lengths)
+
+
+class Vectors(NamedTuple):
+    """Sparse unit vectors, one after the other, with each text's norm before scaling and its number of words."""
+
+    n_terms: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    norms: np.ndarray
+    n_words: np.ndarray
 
 
 class Vectorizer(NamedTuple):
@@ -54,11 +68,12 @@ class Vectorizer(NamedTuple):
     vocabulary: pa.StringArray
     idf: np.ndarray
 
-    def vectors(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' unit vectors of (1 + log count) * idf: each one's number of terms, all terms and all weights."""
-        _, rows, terms, counts = count_terms(texts, self.vocabulary)
+    def vectors(self, texts: pa.StringArray) -> Vectors:
+        """The texts' unit vectors of (1 + log count) * idf."""
+        _, rows, terms, counts, n_words = count_terms(texts, self.vocabulary)
         weights = (1 + np.log(counts)) * self.idf[terms]
-        return np.bincount(rows, minlength=len(texts)), terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
+        norms = np.sqrt(np.bincount(rows, weights**2, len(texts)))
+        return Vectors(np.bincount(rows, minlength=len(texts)), terms, weights / norms[rows], norms, n_words)
 
 
 def fit_vectorizer(docs: DataFrame, terms: Sequence[str]) -> Vectorizer:

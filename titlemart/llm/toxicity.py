@@ -4,6 +4,9 @@ An insult is a few words in a text about anything, so over all terms the nearest
 topic. The vocabulary is therefore the terms that the examples tie to toxicity. Over it, every document gets its exact
 nearest examples by TF-IDF cosine. They vote with weights that fall with distance, and a logistic curve, fitted to
 the votes that each example gets from the others, turns the vote into a probability.
+
+A cosine is blind to size: one doubtful word in a long text points the same way as a short text full of it. So the
+curve also sees how heavy the document's vector is and how long its text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from titlemart.functions import ColumnOrName
 from titlemart.llm import arrays
 from titlemart.llm.block_max import BlockMaxIndex
+from titlemart.llm.calibration import Curve, platt_scaling
 from titlemart.llm.frames import ids_and_texts, stored
 from titlemart.llm.tfidf import Vectorizer, count_terms, fit_vectorizer
 from titlemart.operators.sizing import on_all_cores
@@ -25,7 +29,7 @@ from titlemart.operators.sizing import on_all_cores
 # A term is telling if its log-likelihood ratio G is this high, which chance reaches once in 100,000 times,
 # and toxic examples have it this many times as often as clean ones.
 _MIN_G = 19.5
-_MIN_LIFT = 10
+_MIN_LIFT = 4
 # Examples with one label that agree on any of this many minimum hashes of their shingles count as copies.
 _MIN_HASHES = 4
 _SHINGLE_WIDTH = 5
@@ -34,27 +38,37 @@ _REHASH = 0x2545F4914F6CDD1D
 # neighbours can't carry it.
 _SHARPNESS = 4
 _DOUBT = 0.1
-_NEWTON_STEPS = 50
 
+_VECTOR = "doc_id bigint, toxic boolean, terms array<bigint>, weights array<double>, norm double, n_words bigint"
 _VERDICT = "score double, evidence array<struct<doc_id: bigint, similarity: double, toxic: boolean>>"
 
 
-class ToxicityModel(NamedTuple):
-    """Indexed examples, sorted by id, with the number that vote and the curve from votes to probabilities."""
+class Examples(NamedTuple):
+    """Indexed examples, sorted by id, and how many of them vote."""
 
-    vectorizer: Vectorizer
     index: BlockMaxIndex
     doc_ids: np.ndarray
     is_toxic: np.ndarray
     k: int
-    slope: float = 0.0
-    intercept: float = -np.inf
 
     def vote(self, neighbours: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic examples' share of the neighbours' weight."""
         weights = cosines**_SHARPNESS
         return weights @ self.is_toxic[neighbours] / (weights.sum() + _DOUBT)
 
+    def evidence(self, neighbours: np.ndarray, cosines: np.ndarray) -> pa.StructArray:
+        """(doc_id, similarity, toxic) for each neighbour."""
+        columns = [self.doc_ids[neighbours], cosines, self.is_toxic[neighbours]]
+        return pa.StructArray.from_arrays(columns, ["doc_id", "similarity", "toxic"])
+
+
+class ToxicityModel(NamedTuple):
+    """The vocabulary, the examples, and the curve from their votes to probabilities."""
+
+    vectorizer: Vectorizer
+    examples: Examples
+    curve: Curve
+
     def verdict(self, text: ColumnOrName) -> Column:
         """A struct of the ``score`` from 0 to 1 and the ``evidence``: the examples that voted, the nearest first.
 
@@ -68,29 +82,27 @@ class ToxicityModel(NamedTuple):
         return F.arrow_udf(judge, _VERDICT)(F.coalesce(text, F.lit("")))
 
     def _judge(self, texts: pa.StringArray) -> pa.StructArray:
-        lengths, terms, weights = self.vectorizer.vectors(texts)
-        starts = arrays.offsets(lengths)
+        vectors, examples = self.vectorizer.vectors(texts), self.examples
+        starts = arrays.offsets(vectors.n_terms)
         votes, n_found = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         found = [(np.empty(0, np.int64), np.empty(0))]
-        for row in np.flatnonzero(lengths):
+        for row in np.flatnonzero(vectors.n_terms):
             own = slice(starts[row], starts[row + 1])
-            found.append(self.index.nearest(terms[own], weights[own], self.k))
-            votes[row], n_found[row] = self.vote(*found[-1]), len(found[-1][0])
-        neighbours, cosines = map(np.concatenate, zip(*found))
-        evidence = pa.StructArray.from_arrays(
-            [self.doc_ids[neighbours], cosines, self.is_toxic[neighbours]], ["doc_id", "similarity", "toxic"]
-        )
-        scores = _logistic(self.slope * votes + self.intercept)
-        return pa.StructArray.from_arrays([scores, arrays.lists(evidence, n_found)], ["score", "evidence"])
+            found.append(examples.index.nearest(vectors.terms[own], vectors.weights[own], examples.k))
+            votes[row], n_found[row] = examples.vote(*found[-1]), len(found[-1][0])
+        evidence = arrays.lists(examples.evidence(*map(np.concatenate, zip(*found))), n_found)
+        scores = self.curve.probabilities(_signals(votes, vectors.norms, vectors.n_words))
+        return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, k: int = 15, max_examples: int = 20_000, max_terms: int = 2048
+    docs: DataFrame, labels: DataFrame, k: int = 15, max_examples: int = 20_000, max_postings: int = 4_000_000
 ) -> ToxicityModel:
     """Learn from the documents that ``labels``, (doc_id, toxic), marks 1 or 0. Only texts and those marks are used.
 
-    The examples are a fixed pseudo-random sample of at most ``max_examples`` labelled ids, and the vocabulary has at
-    most ``max_terms``; the two bound the model that tasks are sent. Document frequencies come from all documents.
+    The examples are a fixed pseudo-random sample of at most ``max_examples`` labelled ids. Every telling term of
+    theirs counts, and document frequencies come from all documents. Tasks are sent the whole model, so a sample with
+    more than ``max_postings`` pairs of an example and a telling term is refused before any of it is collected.
 
     Null ids and marks, labels without a document and texts without words teach nothing. An id that is ever marked 1
     is toxic, and of several texts with one id the greatest is used. Copies and near copies count as one example.
@@ -98,7 +110,7 @@ def fit_toxicity(
     """
     docs = on_all_cores(docs)
     examples = _examples(docs, labels, max_examples)
-    vectorizer = fit_vectorizer(docs, _telling_terms(examples, max_terms))
+    vectorizer = fit_vectorizer(docs, _telling_terms(examples, max_postings))
     vectors = stored(_vectors(examples, vectorizer))
     table = vectors.toArrow().sort_by("doc_id")
     terms, weights = (table[name].combine_chunks() for name in ("terms", "weights"))
@@ -108,8 +120,9 @@ def fit_toxicity(
         weights.flatten().to_numpy(),
         len(vectorizer.vocabulary),
     )
-    model = ToxicityModel(vectorizer, index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k)
-    return _calibrated(model, vectors) if model.is_toxic.any() else model
+    indexed = Examples(index, table["doc_id"].to_numpy(), table["toxic"].to_numpy(), k)
+    signals = _signals(_votes_of_others(indexed, vectors), table["norm"].to_numpy(), table["n_words"].to_numpy())
+    return ToxicityModel(vectorizer, indexed, platt_scaling(signals, indexed.is_toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -150,7 +163,7 @@ def _min_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield marks.append_column("slot", pa.repeat(slot, len(marks))).append_column("hash", smallest)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(examples: DataFrame, max_postings: int) -> list[str]:
     """The terms that toxic examples have far more often than clean ones, sorted."""
     sizes = dict(examples.groupBy("toxic").count().collect())
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
@@ -164,12 +177,15 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     apart = log_likelihood(toxic, n_toxic - toxic) + log_likelihood(clean, n_clean - clean)
     together = log_likelihood(toxic + clean, n_toxic + n_clean - toxic - clean)
     tested = counts.where(toxic * n_clean >= _MIN_LIFT * clean * n_toxic).withColumn("g", 2 * (apart - together))
-    return sorted(row.term for row in tested.where(F.col("g") >= _MIN_G).orderBy(F.desc("g"), "term").take(max_terms))
+    telling = stored(tested.where(F.col("g") >= _MIN_G))
+    if (n_postings := telling.agg(F.sum(toxic + clean)).first()[0] or 0) > max_postings:
+        raise ValueError(f"The model would have {n_postings} postings: lower max_examples or raise max_postings")
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def _examples_by_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches):
-        vocabulary, rows, terms, _ = count_terms(chunk["text"])
+        vocabulary, rows, terms, *_ = count_terms(chunk["text"])
         in_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[rows]
         toxic, clean = (np.bincount(terms[which], minlength=len(vocabulary)) for which in (in_toxic, ~in_toxic))
         yield pa.record_batch({"term": vocabulary, "toxic": toxic, "clean": clean})
@@ -178,42 +194,38 @@ def _examples_by_term(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _vectors(examples: DataFrame, vectorizer: Vectorizer) -> DataFrame:
     def vectorize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.chunks(batches):
-            lengths, terms, weights = vectorizer.vectors(chunk["text"])
-            vectors = {"terms": arrays.lists(terms, lengths), "weights": arrays.lists(weights, lengths)}
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], **vectors})
+            vectors = vectorizer.vectors(chunk["text"])
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "toxic": chunk["toxic"],
+                    "terms": arrays.lists(vectors.terms, vectors.n_terms),
+                    "weights": arrays.lists(vectors.weights, vectors.n_terms),
+                    "norm": vectors.norms,
+                    "n_words": vectors.n_words,
+                }
+            )
 
-    return examples.mapInArrow(vectorize, "doc_id bigint, toxic boolean, terms array<bigint>, weights array<double>")
+    return examples.mapInArrow(vectorize, _VECTOR)
 
 
-def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
-    """Fit the curve to the vote that each example gets when it is left out itself."""
+def _votes_of_others(examples: Examples, vectors: DataFrame) -> np.ndarray:
+    """The vote that each example gets when it is left out itself."""
 
-    def vote_of_others(doc_id: int, terms: list[int], weights: list[float]) -> float:
-        neighbours, cosines = model.index.nearest(np.array(terms, np.int64), np.array(weights), model.k + 1)
-        others = np.flatnonzero(model.doc_ids[neighbours] != doc_id)[: model.k]
-        return model.vote(neighbours[others], cosines[others])
+    def vote_on(doc_id: int, terms: list[int], weights: list[float]) -> float:
+        neighbours, cosines = examples.index.nearest(np.array(terms, np.int64), np.array(weights), examples.k + 1)
+        others = np.flatnonzero(examples.doc_ids[neighbours] != doc_id)[: examples.k]
+        return examples.vote(neighbours[others], cosines[others])
 
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = [vote_of_others(**example) for example in batch.drop_columns("toxic").to_pylist()]
+            votes = [vote_on(**example) for example in batch.to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "vote": pa.array(votes, pa.float64())})
 
-    votes = vectors.mapInArrow(vote, "doc_id bigint, vote double").toArrow().sort_by("doc_id")["vote"].to_numpy()
-    slope, intercept = platt_scaling(votes, model.is_toxic)
-    return model._replace(slope=slope, intercept=intercept)
-
-
-def platt_scaling(votes: np.ndarray, is_positive: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic curve, with targets softened so that it stays finite (Platt, 1999)."""
-    n_positive, n_negative = is_positive.sum(), (~is_positive).sum()
-    targets = np.where(is_positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-    inputs, curve = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        fitted = _logistic(inputs @ curve)
-        curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs
-        curve -= np.linalg.lstsq(curvature, inputs.T @ (fitted - targets), rcond=None)[0]
-    return float(curve[0]), float(curve[1])
+    votes = vectors.select("doc_id", "terms", "weights").mapInArrow(vote, "doc_id bigint, vote double")
+    return votes.toArrow().sort_by("doc_id")["vote"].to_numpy()
 
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+def _signals(votes: np.ndarray, norms: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """What the curve sees of each text. Length matters only as the chance to meet a telling term by accident."""
+    return np.column_stack([votes, np.log1p(norms), np.log1p(n_words) * (norms > 0)])
