@@ -50,10 +50,20 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
 
 
+def binaries(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Consecutive runs of numbers as a binary column of their bytes."""
+    bounds = pa.array(values.itemsize * offsets(lengths), pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, bounds, pa.py_buffer(values)])
+
+
+def numbers(column: pa.BinaryArray, dtype: np.dtype | type | str) -> np.ndarray:
+    """The numbers in a column of ``binaries``, one row's after the other's. A null row has none."""
+    return np.frombuffer(pc.binary_join(lists(column.fill_null(b""), [len(column)]), b"")[0].as_py(), dtype)
+
+
 def id_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """Consecutive runs of token ids as a binary column of little-endian unsigned 32-bit integers."""
-    bounds = pa.array(4 * offsets(lengths), pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, bounds, pa.py_buffer(ids.astype("<u4"))])
+    return binaries(ids.astype("<u4"), lengths)
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:

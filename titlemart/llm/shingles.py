@@ -8,10 +8,12 @@ travel as packed arrays, in one round trip:
 3. The answers meet the chunk's roster of documents, and are dealt out to them.
 
 A shingle that a third of all documents have reaches its bucket once per chunk, and the texts are read only once.
+A larger corpus has more buckets and so more and shorter messages, down to one shingle each. They are therefore built
+and read as whole columns, never one by one.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -68,7 +70,7 @@ def map_shared_shingles(
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, chunk in enumerate(arrays.chunks(batches), start=TaskContext.get().partitionId() << 32):
-            yield pa.RecordBatch.from_pylist(list(_questions(chunk, number, width, n_buckets)), _MESSAGE)
+            yield from _questions(chunk, number, width, n_buckets)
 
     messages = from_arrow_schema(_MESSAGE)
     questions = docs.withColumn("text_key", text_key("text")).mapInArrow(send, messages)
@@ -83,24 +85,24 @@ def _shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
     return [shingles[arrays.run_starts(shingles)] for shingles in in_order]
 
 
-def _questions(chunk: pa.RecordBatch, number: int, width: int, n_buckets: int) -> Iterator[dict]:
+def _questions(chunk: pa.RecordBatch, number: int, width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
     sets = _shingle_sets(chunk["text"], width)
     sizes = [len(each) for each in sets]
     shingles, rows = np.concatenate(sets), np.arange(len(sets)).repeat(sizes)
     _, kinds, counts = np.unique(shingles, return_inverse=True, return_counts=True)
     is_repeated = counts[kinds] > 1
-    roster = chunk.select(["doc_id", "text_key"]).append_column("n_shingles", pa.array(sizes)).to_pylist()
-    repeats = _packed(is_repeated, shingles=shingles, holders=rows)
-    yield {"chunk": number, "bucket": -1 - number, "roster": roster, **repeats}
+    roster = chunk.select(["doc_id", "text_key"]).append_column("n_shingles", pa.array(sizes)).to_struct_array()
+    repeats = _packed(is_repeated, [is_repeated.sum()], shingles=shingles, holders=rows)
+    yield _messages(chunk=[number], bucket=[-1 - number], roster=arrays.lists(roster, [len(roster)]), **repeats)
 
     one_of_each = np.empty(len(counts), np.int64)
     one_of_each[kinds] = np.arange(len(shingles))
     # Within a bucket the shingles stay in the order of their documents, in which the holders compress well.
     routes = np.sort(shingles[one_of_each] % n_buckets << 32 | one_of_each)
     holders = np.where(is_repeated, -counts[kinds], rows)
-    for route in np.split(routes, np.flatnonzero(arrays.run_starts(routes >> 32)))[1:]:
-        sent = _packed(route & 0xFFFFFFFF, shingles=shingles, holders=holders)
-        yield {"chunk": number, "bucket": route[0] >> 32, **sent}
+    buckets, lengths = np.unique(routes >> 32, return_counts=True)
+    sent = _packed(routes & 0xFFFFFFFF, lengths, shingles=shingles, holders=holders)
+    yield _messages(chunk=np.full(len(buckets), number), bucket=buckets, **sent)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -111,12 +113,9 @@ def _answer(questions: pa.Table) -> pa.Table:
     totals = np.bincount(kinds, np.maximum(-holders, 1))[kinds]
     shared = np.flatnonzero(totals > 1)
     ends = np.cumsum(pc.binary_length(questions["shingles"]).to_numpy() // shingles.itemsize)
-    answers = [
-        {"chunk": number, **_packed(own, shingles=shingles, holders=holders, totals=totals)}
-        for number, own in zip(questions["chunk"].to_pylist(), np.split(shared, np.searchsorted(shared, ends)))
-        if len(own)
-    ]
-    return pa.Table.from_pylist(answers, _MESSAGE)
+    lengths = np.diff(np.searchsorted(shared, ends), prepend=0)
+    sent = _packed(shared, lengths[lengths > 0], shingles=shingles, holders=holders, totals=totals)
+    return pa.Table.from_batches([_messages(chunk=questions["chunk"].to_numpy()[lengths > 0], **sent)])
 
 
 def _deal_out(received: pa.Table) -> SharedShingles:
@@ -131,9 +130,16 @@ def _deal_out(received: pa.Table) -> SharedShingles:
     return SharedShingles(roster, rows[order], shingles[dealt[order]], totals[dealt[order]])
 
 
-def _packed(which: np.ndarray, **columns: np.ndarray) -> dict[str, bytes]:
-    return {name: values[which].astype(_PACKED_AS[name]).tobytes() for name, values in columns.items()}
+def _messages(**columns: Sequence) -> pa.RecordBatch:
+    """Messages with these columns, and nulls in the others."""
+    missing = {field.name: pa.nulls(len(columns["chunk"]), field.type) for field in _MESSAGE}
+    return pa.record_batch(missing | columns, _MESSAGE)
+
+
+def _packed(which: np.ndarray, lengths: Sequence[int], **columns: np.ndarray) -> dict[str, pa.BinaryArray]:
+    """The chosen values of each column, cut into messages of these lengths."""
+    return {name: arrays.binaries(values[which].astype(_PACKED_AS[name]), lengths) for name, values in columns.items()}
 
 
 def _unpacked(messages: pa.Table, name: str) -> np.ndarray:
-    return np.frombuffer(b"".join(messages[name].to_pylist()), _PACKED_AS[name])
+    return arrays.numbers(messages[name].combine_chunks(), _PACKED_AS[name])
