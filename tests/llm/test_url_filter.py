@@ -55,7 +55,7 @@ def test_scores_solve_the_equations_of_a_graph_with_cycles_and_a_hub(spark, as_o
     links = small_table(spark, [(str(a), str(b)) for a, b in pairs], "src string, dst string")
     marked = small_table(spark, [(str(host), kind) for host, kind in seeds.items()], "host string, seed string")
     found = np.zeros((n_hosts, 2))
-    for host, *scores in propagate(links, marked, damping).collect():
+    for host, *scores in propagate(links, marked, damping, links_per_bundle=8).collect():
         found[int(host)] = scores
 
     forward = np.zeros((n_hosts, n_hosts))

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from titlemart.functions import ColumnOrName
 from titlemart.llm.frames import ascii_lower, stored
-from titlemart.operators.joins import hot_keys, lookup, salted_join
+from titlemart.operators.joins import lookup
 from titlemart.operators.tabular import union_all
+from titlemart.sources.scratch import bucketed
 
 RULE_COLUMNS = "verdict string, host string, path string"
 
 # Words that make a host a blocked seed if they stand between the dots and hyphens of its name.
 BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
 
+_SENDER = ("seed", "host")
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)??href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]++)"""
 
 
@@ -78,32 +80,50 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("dst", ascii_lower("dst")).where("src <> '' AND src <> dst").distinct()
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def propagate(
+    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, links_per_bundle: int = 10_000
+) -> DataFrame:
     """(host, trust, distrust) for every host that the (host, seed) rows, "allow" or "block", reach over the links.
 
     Every seed starts with a mass of 1, so scores don't shrink as the graph grows. In each step a host keeps
     ``1 - damping`` of the mass that arrives and splits the rest evenly among its links; without links that rest is
     lost. Steps are stored, and go on until no host would keep as much as the tolerance.
+
+    The links are put into buckets once, so a step shuffles only masses. A hub's links are spread over the buckets in
+    bundles of about ``links_per_bundle``, which changes no score.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Damping must be from 0 to below 1, and the tolerance above 0")
-    sender = ["seed", "host"]
     forward = links.selectExpr("'allow' AS seed", "src AS host", "dst AS receiver")
     edges = forward.union(links.selectExpr("'block'", "dst", "src"))
-    edges = stored(lookup(edges, edges.groupBy(*sender).agg(F.count("*").alias("n_links")), sender))
-    hubs = hot_keys(edges, sender)
-
-    steps = [seeds.withColumn("kept", F.lit(1 - damping))]
-    while not steps[-1].where(F.col("kept") >= tolerance).isEmpty():
-        sent = salted_join(edges, steps[-1], sender, "inner", hubs)
-        arrived = sent.groupBy("seed", F.col("receiver").alias("host"))
-        steps.append(stored(arrived.agg((damping * F.sum(F.col("kept") / F.col("n_links"))).alias("kept"))))
+    degrees = edges.groupBy(*_SENDER).agg(F.count("*").alias("n_links"))
+    degrees = stored(degrees.withColumn("n_bundles", F.ceil(F.col("n_links") / links_per_bundle)))
+    hubs = stored(degrees.where("n_bundles > 1").drop("n_links"))
+    bundle = _bundle(F.pmod(F.xxhash64("receiver"), "n_bundles"))
+
+    steps = [stored(seeds.withColumn("kept", F.lit(1 - damping)))]
+    with bucketed(lookup(edges, degrees, _SENDER).select(bundle, "receiver", "n_links"), "bundle") as bundles:
+        while not steps[-1].where(F.col("kept") >= tolerance).isEmpty():
+            steps.append(stored(_passed_on(steps[-1], bundles, hubs, damping)))
     totals = union_all(steps).groupBy("host")
     return totals.agg(
         F.expr("sum(IF(seed = 'allow', kept, 0)) AS trust"), F.expr("sum(IF(seed = 'block', kept, 0)) AS distrust")
     )
 
 
+def _bundle(number: ColumnOrName) -> Column:
+    return F.concat_ws(" ", number, *_SENDER).alias("bundle")
+
+
+def _passed_on(masses: DataFrame, bundles: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
+    """(seed, host, kept) one step further along the links."""
+    numbers = F.expr("sequence(0, coalesce(n_bundles, 1) - 1)")
+    copies = lookup(masses, hubs, _SENDER).withColumn("number", F.explode(numbers))
+    sent = bundles.join(copies.select(_bundle("number"), "seed", "kept"), "bundle")
+    arrived = sent.groupBy("seed", F.col("receiver").alias("host"))
+    return arrived.agg((damping * F.sum(F.col("kept") / F.col("n_links"))).alias("kept"))
+
+
 def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Add each host's ``rules``, found by joining on its parent domains, so a block list may be of any size."""
     rules = rules.select("verdict", ascii_lower("host").alias("domain"), "path").dropna().distinct()
