@@ -2,9 +2,12 @@
 
 import hashlib
 import struct
+import sys
+import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -58,6 +61,14 @@ def test_the_query_gives_the_digests_of_the_supplied_texts(spark, supplied_dir,
     assert_same_rows(queries.bpe_round_trip(spark, supplied_dir), [(doc.doc_id, *digests(doc.text)) for doc in docs])
 
 
+def test_letters_and_digits_of_every_age_encode_as_in_the_library(spark, ranks):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    newer_than_python = [char for char in characters if unicodedata.category(char) == "Cn"]
+    texts = [" ".join(f"{char}'s {char}..." for char in some) for some in (characters[::50], newer_than_python)]
+    encoded = bpe.encode_documents(corpora.documents(spark, enumerate(texts)), ranks)
+    assert_same_rows(encoded.select("ids"), [(_packed(ids),) for ids in map(_library(ranks), texts)])
+
+
 def test_no_rows_give_no_rows(spark, ranks):
     assert bpe.encode_documents(corpora.documents(spark, []), ranks, round_trip=True).collect() == []
 

@@ -11,14 +11,13 @@ from functools import lru_cache, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from titlemart.llm import arrays
 from titlemart.llm.frames import ids_and_texts
+from titlemart.llm.pieces import Splitter
 from titlemart.operators.sizing import on_all_cores
 
 # The pattern that cuts text into pieces for the public 50k byte-level vocabularies.
@@ -45,16 +44,15 @@ def encode_documents(
     Each match of the pattern is encoded separately, and there are no special tokens. ``round_trip`` adds
     ``decoded``, the bytes that the ids stand for. A null or empty text has no tokens; a text of any length is encoded
     whole. Null and repeated ids and repeated rows are passed on as they are, and no rows give no rows. Other columns
-    are ignored. Letters and digits are those of the Unicode version that the ``regex`` package knows.
+    are ignored. Letters and digits are those of the Unicode version that the ``tokenizers`` library knows.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("The pattern may have only non-capturing groups")
+    splitter = Splitter(pattern)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(ranks)
         memo = arrays.TokenMemo(vocabulary.encode_pieces)
         for chunk in arrays.chunks(batches):
-            ids, lengths = memo.encode(_pieces(chunk["text"], pattern))
+            ids, lengths = memo.encode(splitter.split(chunk["text"]))
             columns = {"doc_id": chunk["doc_id"], "n_tokens": lengths, "ids": arrays.id_bytes(ids, lengths)}
             if round_trip:
                 columns["decoded"] = vocabulary.decode(columns["ids"])
@@ -78,14 +76,6 @@ def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFram
     return encoded.selectExpr("bigint(doc_id) AS doc_id", "ids").mapInArrow(decode, "doc_id bigint, decoded binary")
 
 
-def _pieces(texts: pa.StringArray, pattern: str) -> arrays.Words:
-    splitter = regex.compile(pattern)
-    found = [pa.array(splitter.findall(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
-    lengths = np.array([len(pieces) for pieces in found])
-    pieces = pa.concat_arrays(found).dictionary_encode()
-    return arrays.Words(pieces.dictionary, pieces.indices.to_numpy(), np.arange(len(texts)).repeat(lengths), lengths)
-
-
 def _may_follow(ranks: Mapping[bytes, int], tokens: Mapping[int, bytes], left: int, right: int) -> bool:
     """Whether merging two tokens' bytes, lowest rank first, ends in these same two tokens."""
     pair = [token for token in (tokens[left], tokens[right]) if token]
@@ -124,7 +114,7 @@ class Vocabulary:
     def decode(self, ids: pa.BinaryArray) -> pa.BinaryArray:
         """The bytes that each row's ids stand for."""
         ids = ids.fill_null(b"")
-        tokens = self._by_id.take(np.frombuffer(b"".join(ids.to_pylist()), "<u4"))
+        tokens = self._by_id.take(arrays.numbers(ids, "<u4"))
         if tokens.null_count:
             raise IndexError("Some ids are not in the vocabulary")
         return pc.binary_join(arrays.lists(tokens, pc.binary_length(ids).to_numpy() // 4), b"")
