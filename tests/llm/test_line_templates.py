@@ -29,8 +29,10 @@ def _cleaned(spark, rows, **options):
 
 
 def _shape(line):
-    tokens = tuple("<#>" if re.search("[0-9]", token) else token for token in re.findall(r"\S+", line, re.ASCII))
-    return tokens if len(tokens) >= 3 and any(map(str.isalpha, "".join(tokens))) else None
+    tokens = tuple(re.findall(r"\S+", line, re.ASCII))
+    if len(tokens) >= 3:
+        tokens = tuple("<#>" if re.search("[0-9]", token) else token for token in tokens)
+    return tokens if any(map(str.isalpha, "".join(tokens))) else None
 
 
 def _templates(texts_by_shape):
@@ -58,10 +60,13 @@ def _by_plain_python(rows):
     template_of = _templates(texts_by_shape)
     for shape, texts in texts_by_shape.items():
         texts_by_template[template_of[shape]] |= texts
+    beyond_chance = max(10, min(len({text or "" for _, text in rows}) / 100, 50))
 
     def stays(line, own):
-        texts = texts_by_template[template_of.get(_shape(line))]
-        return len(texts) < 5 or own == min(row for row in rows if row[1] in texts)[1]
+        shape = _shape(line) or ()
+        texts = texts_by_template[template_of.get(shape)]
+        needed = beyond_chance if len(shape) < 3 and len(" ".join(shape).encode()) < 24 else 5
+        return len(texts) < needed or own == min(row for row in rows if row[1] in texts)[1]
 
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
@@ -99,6 +104,24 @@ def test_recurring_lines_stay_only_in_the_first_text(spark, as_on_a_cluster):
     assert_same_rows(_cleaned(spark, rows + copies), [(*rows[0], 0), (*copies[0], 0), *expected, expected[-1]])
 
 
+def test_lines_of_one_or_two_tokens_go_if_they_recur_exactly(spark, as_on_a_cluster):
+    # The footers and the address are made up for the test.
+    recurring = {"Read more": 10, "Privacy  Policy\r": 30, "版权所有2020年保留一切权利": 5, "https://news.test/terms/v2": 5}
+    rows, expected = [], []
+    for seed in range(30):
+        own = [corpora.prose(seed), f"Chapter {seed}", f"https://news.test/story/{seed}", "42", *["And."] * (seed < 9)]
+        footer = [line for line, n_texts in recurring.items() if seed < n_texts]
+        rows.append((seed, "\n".join(own + footer)))
+        expected.append((seed, "\n".join(own), len(footer)) if seed else (*rows[0], 0))
+    assert_same_rows(_cleaned(spark, rows), expected)
+
+
+def test_a_short_line_needs_more_texts_in_a_large_corpus_but_no_fixed_share(spark):
+    footers = ["Read more"] * 50 + ["And."] * 49 + [""] * 6000
+    docs = corpora.documents(spark, [(doc_id, f"{doc_id}\n{footer}") for doc_id, footer in enumerate(footers)])
+    assert_same_rows(find_boilerplate(docs).templates.select("template", "n_texts"), [("Read more", 50)])
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     rows = [*((doc_id, "the very same line") for doc_id in range(9)), (9, "the very same line\n" * 9)]
     assert_same_rows(_cleaned(spark, rows), [(*row, 0) for row in rows])

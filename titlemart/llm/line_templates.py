@@ -8,13 +8,15 @@ their order and needs the whole leaf in one place. Here a leaf is clustered by a
 2. A cluster's template has the token that most of its different lines have at a place, and else ``<*>``.
 3. A line takes the template of its largest cluster that is similar enough. Failing that, it is its own template.
 
+A line with too few tokens to tell fixed from variable ones is its own template, with nothing masked.
+
 So a leaf, a cluster or a line may hold any share of the corpus, and the result doesn't depend on partitioning.
 """
 
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.llm.frames import ids_and_texts, stored, text_key
@@ -35,6 +37,9 @@ class TemplateTree(NamedTuple):
     ``depth`` leading tokens choose the leaf. Lines are sure to meet in a cluster if they differ at fewer than
     ``n_stripes`` places behind those. A line fits a template if they agree on ``similarity`` of its tokens and on
     at least ``min_tokens``. A template recurs if it is found in ``min_texts`` different texts.
+
+    A line below both ``min_tokens`` and ``short_bytes``, such as "And.", also repeats by chance. It must be in
+    ``short_share`` of the different texts, but never in fewer than twice ``min_texts``, and ``short_texts`` suffice.
     """
 
     depth: int = 2
@@ -42,6 +47,9 @@ class TemplateTree(NamedTuple):
     similarity: float = 0.7
     min_tokens: int = 3
     min_texts: int = 5
+    short_bytes: int = 24
+    short_share: float = 0.01
+    short_texts: int = 50
 
 
 class Boilerplate(NamedTuple):
@@ -56,7 +64,7 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
 
     With ``keep_first``, a template's lines stay in the text with the smallest ``doc_id``, so that a much-copied
     passage isn't lost altogether. Null ids come last, and ties go to the smaller text key. Equal texts count once
-    and are treated alike, so repeated rows stay repeated. Lines without letters or with too few tokens always stay.
+    and are treated alike, so repeated rows stay repeated. Lines whose template has no letters always stay.
 
     Null and empty texts stay as they are; a text that loses every line becomes empty. Texts and lines of any length
     are parsed whole. No rows give no rows. Other columns are passed on, but for any named like the two counts.
@@ -88,12 +96,12 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Bo
     lines = lookup(lines, _generalise(lines, tree), ["shape_id"])
     lines = lines.withColumns({"template": template, "template_id": F.xxhash64(template)})
 
-    templates = lines.groupBy("template_id", "template").agg(
+    templates = lines.groupBy("template_id", "template", "n_tokens").agg(
         F.count_distinct("text_key").alias("n_texts"),
         F.count("*").alias("n_lines"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first_text"),
     )
-    recurring = stored(templates.where(F.col("n_texts") >= tree.min_texts))
+    recurring = stored(templates.where(F.col("n_texts") >= _texts_needed(docs, tree)).drop("n_tokens"))
     places = lines.select("template_id", "doc_id", "text_key", "line_no")
     places = lookup(places, recurring.select("template_id", "first_text"), ["template_id"], "inner")
     return Boilerplate(
@@ -102,6 +110,14 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Bo
     )
 
 
+def _texts_needed(docs: DataFrame, tree: TemplateTree) -> Column:
+    """In how many different texts a ``template`` of ``n_tokens`` must be found to recur."""
+    n_texts = ids_and_texts(docs).agg(F.count_distinct(F.xxhash64("text"))).first()[0]
+    beyond_chance = max(2 * tree.min_texts, min(tree.short_share * n_texts, tree.short_texts))
+    is_short = (F.col("n_tokens") < tree.min_tokens) & (F.octet_length("template") < tree.short_bytes)
+    return F.when(is_short, beyond_chance).otherwise(tree.min_texts)
+
+
 def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line that could be boilerplate, as its ``shape``: the masked tokens between single spaces.
 
@@ -112,9 +128,12 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     line = F.col("line")
     masked = F.regexp_replace(F.regexp_replace(line, _TOKEN_WITH_DIGIT, NUMBER), r"\s+", " ")
     shape = F.trim(F.when(line.rlike(_DIGIT_OR_CONTROL) | line.contains("  "), masked).otherwise(line))
-    shaped = with_column_once(lines, "shape", shape).drop("line").where(F.col("shape").rlike(r"\p{L}"))
+    shaped = with_column_once(lines, "shape", shape)
     n_spaces = F.octet_length("shape") - F.octet_length(F.replace("shape", F.lit(" ")))
-    eligible = with_column_once(shaped, "n_tokens", n_spaces + 1).where(F.col("n_tokens") >= tree.min_tokens)
+    counted = with_column_once(shaped, "n_tokens", n_spaces + 1)
+    unmasked = F.trim(F.regexp_replace(line, r"\s+", " "))
+    own_shape = F.when(F.col("n_tokens") < tree.min_tokens, unmasked).otherwise(F.col("shape"))
+    eligible = counted.withColumn("shape", own_shape).drop("line").where(F.col("shape").rlike(r"\p{L}"))
     return eligible.withColumn("leaf", F.xxhash64("n_tokens", F.substring_index("shape", " ", tree.depth)))
 
 
