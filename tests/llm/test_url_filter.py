@@ -14,6 +14,12 @@ from titlemart.operators.tabular import small_table
 _PAGE_COLUMNS = "page_id bigint, url string, html string"
 
 
+def _judged(spark, links, rules):
+    anchors = {host: "".join(f'<a href="//{other}">' for other in others) for host, others in links.items()}
+    pages = corpora.documents(spark, [(1, f"http://{host}/", html) for host, html in anchors.items()], _PAGE_COLUMNS)
+    return {row.host: row for row in filter_urls(pages, small_table(spark, rules, RULE_COLUMNS)).collect()}
+
+
 def test_the_longest_rule_wins_in_odd_rows(spark, tmp_path):
     cases = [
         ("HTTP://Blog.Example.ORG/es/x?a=/b", "blog.example.org", "/es/x", "example.org/es/", "block"),
@@ -48,6 +54,19 @@ def test_linking_to_blocked_hosts_blocks_unless_trust_outweighs_it(spark):
     assert {host for host in links if verdicts[host] == "block"} == {"bad.test", "farm.test", "feeder.test"}
 
 
+def test_verdicts_do_not_depend_on_the_size_of_a_link_farm(spark):
+    links, rules, expected = {}, [], {}
+    for size in (12, 13, 2000):
+        farm = [f"farm{number}.of{size}.test" for number in range(size)]
+        others = [f"shop{number}.test" for number in range(200)]
+        links |= dict.fromkeys(farm, [f"bad{size}.test"]) | {f"feeder{size}.test": farm[:1]}
+        links |= {f"portal{size}.test": [farm[0], *others], f"good{size}.test": [farm[1], *others]}
+        rules += [("block", f"bad{size}.test", "/"), ("allow", f"good{size}.test", "/")]
+        expected |= dict.fromkeys([*farm, f"feeder{size}.test"], "block")
+        expected |= dict.fromkeys([f"portal{size}.test", f"good{size}.test"], "allow")
+    assert_same_rows([(host, row.verdict) for host, row in _judged(spark, links, rules).items()], [*expected.items()])
+
+
 def test_scores_solve_the_equations_of_a_graph_with_cycles_and_a_hub(spark, as_on_a_cluster):
     draw, n_hosts, damping = random.Random(0), 60, 0.4
     pairs = {tuple(draw.sample(range(n_hosts), 2)) for _ in range(90)} | {(host, 0) for host in range(1, 50)}

@@ -3,6 +3,9 @@
 Rules decide where they fit. Every other page is judged by its host's place in the graph of links between hosts:
 trust flows along links from trusted hosts (Gyöngyi and others, 2004), and distrust flows against them from blocked
 hosts (Krishnan and Raj, 2006). Both are personalised PageRank, and are computed in the same pass.
+
+A blocked host's distrust is divided among all that link to it, so a large link farm has next to none per host.
+Verdicts therefore rest on exposure: distrust that is divided by the receiver's own number of links instead.
 """
 
 from collections.abc import Sequence
@@ -47,7 +50,8 @@ def filter_urls(
     ``rules`` has ``RULE_COLUMNS``. A rule fits its host and all subdomains if the page's path starts with its own.
     The longest one wins, and of equally long ones a block. Hosts that a rule covers whole are seeds of trust or
     distrust, and hosts with a blocked word are seeds of distrust. A page without a rule is blocked if its host is
-    such a seed, or has more distrust than trust and at least ``min_distrust``.
+    such a seed, or has more exposure than trust and at least ``min_distrust`` of the exposure that a seed starts with.
+    That share is 0.85 by default if all its links lead to blocked seeds, however many other hosts link to them.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Null HTML has no links, and HTML of
     any length is read whole. Rules with a null are ignored. Every row is judged, whatever its id, and repeated links
@@ -57,9 +61,9 @@ def filter_urls(
     links = stored(host_links(parsed))
     names = parsed.select("host").union(links.select("dst")).where("host <> ''").distinct()
     hosts = stored(_with_rules(names, rules).withColumn("seed", _seed(blocked_words)))
-    scores = propagate(links, hosts.where("seed IS NOT NULL").select("host", "seed"), damping)
+    scores = propagate(links, hosts.where("seed IS NOT NULL").select("host", "seed"), damping, with_exposure=True)
 
-    is_distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
+    is_distrusted = (F.col("exposure") >= min_distrust * (1 - damping)) & (F.col("exposure") > F.col("trust"))
     own_verdict = F.when((F.col("seed") == "block") | is_distrusted, "block").otherwise("allow")
     judged = lookup(parsed.drop("html"), stored(hosts.join(scores, "host", "left")), ["host"])
     return judged.withColumn("best", _best_rule(F.col("path"))).select(
@@ -81,7 +85,12 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, links_per_bundle: int = 10_000
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-4,
+    links_per_bundle: int = 10_000,
+    with_exposure: bool = False,
 ) -> DataFrame:
     """(host, trust, distrust) for every host that the (host, seed) rows, "allow" or "block", reach over the links.
 
@@ -89,6 +98,9 @@ def propagate(
     ``1 - damping`` of the mass that arrives and splits the rest evenly among its links; without links that rest is
     lost. Steps are stored, and go on until no host would keep as much as the tolerance.
 
+    ``with_exposure`` adds the column ``exposure``: ``damping`` times the mean exposure of the hosts that a host links
+    to, plus ``1 - damping`` for a blocked seed. It is the chance that a surfer who starts there stops on such a seed.
+
     The links are put into buckets once, so a step shuffles only masses. A hub's links are spread over the buckets in
     bundles of about ``links_per_bundle``, which changes no score.
     """
@@ -100,15 +112,21 @@ def propagate(
     degrees = stored(degrees.withColumn("n_bundles", F.ceil(F.col("n_links") / links_per_bundle)))
     hubs = stored(degrees.where("n_bundles > 1").drop("n_links"))
     bundle = _bundle(F.pmod(F.xxhash64("receiver"), "n_bundles"))
+    receivers = degrees.where("seed = 'allow'").selectExpr("host AS receiver", "n_links AS n_receiver_links")
+    edges = lookup(lookup(edges, degrees, _SENDER), receivers, ["receiver"])
 
-    steps = [stored(seeds.withColumn("kept", F.lit(1 - damping)))]
-    with bucketed(lookup(edges, degrees, _SENDER).select(bundle, "receiver", "n_links"), "bundle") as bundles:
-        while not steps[-1].where(F.col("kept") >= tolerance).isEmpty():
+    start = F.lit(1.0 - damping)
+    steps = [stored(seeds.withColumns({"kept": start, "exposure": F.when(F.col("seed") == "block", start)}))]
+    with bucketed(edges.select(bundle, "receiver", "n_links", "n_receiver_links"), "bundle") as bundles:
+        while not steps[-1].where(F.greatest("kept", "exposure") >= tolerance).isEmpty():
             steps.append(stored(_passed_on(steps[-1], bundles, hubs, damping)))
-    totals = union_all(steps).groupBy("host")
-    return totals.agg(
-        F.expr("sum(IF(seed = 'allow', kept, 0)) AS trust"), F.expr("sum(IF(seed = 'block', kept, 0)) AS distrust")
+    by_host = union_all(steps).groupBy("host")
+    totals = by_host.agg(
+        F.expr("sum(IF(seed = 'allow', kept, 0)) AS trust"),
+        F.expr("sum(IF(seed = 'block', kept, 0)) AS distrust"),
+        F.zeroifnull(F.sum("exposure")).alias("exposure"),
     )
+    return totals if with_exposure else totals.drop("exposure")
 
 
 def _bundle(number: ColumnOrName) -> Column:
@@ -116,12 +134,15 @@ def _bundle(number: ColumnOrName) -> Column:
 
 
 def _passed_on(masses: DataFrame, bundles: DataFrame, hubs: DataFrame, damping: float) -> DataFrame:
-    """(seed, host, kept) one step further along the links."""
+    """(seed, host, kept, exposure) one step further along the links."""
     numbers = F.expr("sequence(0, coalesce(n_bundles, 1) - 1)")
     copies = lookup(masses, hubs, _SENDER).withColumn("number", F.explode(numbers))
-    sent = bundles.join(copies.select(_bundle("number"), "seed", "kept"), "bundle")
+    sent = bundles.join(copies.select(_bundle("number"), "seed", "kept", "exposure"), "bundle")
     arrived = sent.groupBy("seed", F.col("receiver").alias("host"))
-    return arrived.agg((damping * F.sum(F.col("kept") / F.col("n_links"))).alias("kept"))
+    return arrived.agg(
+        (damping * F.sum(F.col("kept") / F.col("n_links"))).alias("kept"),
+        (damping * F.sum(F.col("exposure") / F.col("n_receiver_links"))).alias("exposure"),
+    )
 
 
 def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
