@@ -67,6 +67,15 @@ def test_verdicts_do_not_depend_on_the_size_of_a_link_farm(spark):
     assert_same_rows([(host, row.verdict) for host, row in _judged(spark, links, rules).items()], [*expected.items()])
 
 
+@pytest.mark.parametrize("verdict, score", [("block", "distrust"), ("allow", "trust")])
+def test_thinly_spread_mass_still_reaches_the_host_where_it_meets(spark, verdict, score):
+    farm = [f"farm{number}.test" for number in range(2000)]
+    first, last = ("directory.test", "seed.test") if verdict == "block" else ("seed.test", "directory.test")
+    judged = _judged(spark, {first: farm, last: []} | dict.fromkeys(farm, [last]), [(verdict, "seed.test", "/")])
+    assert judged["directory.test"][score] == pytest.approx(0.15 * 0.85**2)
+    assert judged["directory.test"].verdict == verdict
+
+
 def test_scores_solve_the_equations_of_a_graph_with_cycles_and_a_hub(spark, as_on_a_cluster):
     draw, n_hosts, damping = random.Random(0), 60, 0.4
     pairs = {tuple(draw.sample(range(n_hosts), 2)) for _ in range(90)} | {(host, 0) for host in range(1, 50)}

@@ -96,7 +96,7 @@ def propagate(
 
     Every seed starts with a mass of 1, so scores don't shrink as the graph grows. In each step a host keeps
     ``1 - damping`` of the mass that arrives and splits the rest evenly among its links; without links that rest is
-    lost. Steps are stored, and go on until no host would keep as much as the tolerance.
+    lost. Steps are stored, and go on until all further ones together can't add the tolerance to any score.
 
     ``with_exposure`` adds the column ``exposure``: ``damping`` times the mean exposure of the hosts that a host links
     to, plus ``1 - damping`` for a blocked seed. It is the chance that a surfer who starts there stops on such a seed.
@@ -118,7 +118,7 @@ def propagate(
     start = F.lit(1.0 - damping)
     steps = [stored(seeds.withColumns({"kept": start, "exposure": F.when(F.col("seed") == "block", start)}))]
     with bucketed(edges.select(bundle, "receiver", "n_links", "n_receiver_links"), "bundle") as bundles:
-        while not steps[-1].where(F.greatest("kept", "exposure") >= tolerance).isEmpty():
+        while _still_to_come(steps[-1], damping) >= tolerance:
             steps.append(stored(_passed_on(steps[-1], bundles, hubs, damping)))
     by_host = union_all(steps).groupBy("host")
     totals = by_host.agg(
@@ -129,6 +129,15 @@ def propagate(
     return totals if with_exposure else totals.drop("exposure")
 
 
+def _still_to_come(masses: DataFrame, damping: float) -> float:
+    """The most that the steps after this one can add to one score of one host.
+
+    All the mass of a kind may yet meet in one host. Exposure is averaged, so it can't exceed its largest value.
+    """
+    moving = masses.groupBy("seed").agg(F.greatest(F.sum("kept"), F.max("exposure")).alias("bound"))
+    return max((row.bound for row in moving.collect()), default=0.0) * damping / (1 - damping)
+
+
 def _bundle(number: ColumnOrName) -> Column:
     return F.concat_ws(" ", number, *_SENDER).alias("bundle")
 
