@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.llm import bpe, jaccard, line_templates, mixing, queries, tables, toxicity
+from titlemart.llm.frames import stored
 from titlemart.session import start_session
 from titlemart.sources.scratch import scratch_path, scratch_scope
 
@@ -27,9 +28,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the lines of recurring templates, with ``n_chars`` counted anew where lines went.
 
-    A document that consisted of such lines goes. Null and empty texts and repeated rows stay.
+    A document that consisted of such lines goes. Null and empty texts and repeated rows stay. Passages that only a few
+    texts share are left to the next stage, which needs them to recognise near copies.
     """
-    cleaned = line_templates.drop_template_lines(docs.select(DOCUMENT_COLUMNS))
+    return _remaining(line_templates.drop_template_lines(docs.select(DOCUMENT_COLUMNS), with_passages=False))
+
+
+def _remaining(cleaned: DataFrame) -> DataFrame:
     is_untouched = F.col("n_dropped_lines") == 0
     n_chars = F.when(is_untouched, F.col("n_chars")).otherwise(F.length("text"))
     remaining = cleaned.where(is_untouched | F.col("text").rlike(r"\S"))
@@ -37,8 +42,12 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of copies and near copies: that with the smallest id. Texts without words stay."""
-    return jaccard.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    """One document of each group of copies and near copies: that with the smallest id. Texts without words stay.
+
+    A long passage that the remaining texts still share stays only in the first, and a document left blank goes.
+    """
+    unique = stored(jaccard.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS)))
+    return _remaining(line_templates.drop_shared_passages(unique))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

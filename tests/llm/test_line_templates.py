@@ -122,6 +122,14 @@ def test_a_short_line_needs_more_texts_in_a_large_corpus_but_no_fixed_share(spar
     assert_same_rows(find_boilerplate(docs).templates.select("template", "n_texts"), [("Read more", 50)])
 
 
+def test_a_long_passage_goes_from_its_second_text_on(spark, as_on_a_cluster):
+    passage, shorter, copied = corpora.prose(70, 51), corpora.prose(71, 50), corpora.prose(72, 80)
+    own = [f"{shorter}\nTotals {' '.join(map(str, range(seed, seed + 60)))}" for seed in range(2)]
+    rows = [(0, f"{own[0]}\n{passage}"), (2, f"{copied}\n{copied}"), (3, f"{copied}\n{copied}")]
+    cleaned = _cleaned(spark, [*rows, (1, f"{passage}\r\n{own[1]}")])
+    assert_same_rows(cleaned, [*((*row, 0) for row in rows), (1, own[1], 1)])
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     rows = [*((doc_id, "the very same line") for doc_id in range(9)), (9, "the very same line\n" * 9)]
     assert_same_rows(_cleaned(spark, rows), [(*row, 0) for row in rows])

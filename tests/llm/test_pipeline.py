@@ -43,6 +43,17 @@ def test_every_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert_same_rows(decoded, results[4].selectExpr("doc_id", "binary(text)"))
 
 
+def test_near_copies_go_whole_and_other_texts_lose_only_the_shared_passage(spark):
+    passages = [corpora.prose(seed) for seed in range(5)]
+    original = "\n".join(passages[:4])
+    texts = [original, f"{original} thanks", f"{passages[4]}\n{passages[0]}", passages[1]]
+    docs = corpora.documents(spark, [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)], _COLUMNS)
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = stored(stage(spark, docs, ""))
+    expected = [(0, original, len(original)), (2, passages[4], len(passages[4]))]
+    assert_same_rows(docs.select("doc_id", "text", "n_chars"), expected)
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, _folder(spark, tmp_path, [], []))
     assert result.columns == ["doc_id", "n_tokens", "ids"] and result.isEmpty()

@@ -40,6 +40,7 @@ class TemplateTree(NamedTuple):
 
     A line below both ``min_tokens`` and ``short_bytes``, such as "And.", also repeats by chance. It must be in
     ``short_share`` of the different texts, but never in fewer than twice ``min_texts``, and ``short_texts`` suffice.
+    A line of over ``passage_tokens`` is a passage. It never repeats by chance, so word for word two texts suffice.
     """
 
     depth: int = 2
@@ -50,26 +51,47 @@ class TemplateTree(NamedTuple):
     short_bytes: int = 24
     short_share: float = 0.01
     short_texts: int = 50
+    passage_tokens: int = 50
 
 
 class Boilerplate(NamedTuple):
-    """The recurring (template_id, template, n_texts, n_lines), and their (template_id, text_key, line_no, is_first)."""
+    """The recurring (template_id, template, n_texts, n_lines), and their (template_id, text_key, line_no, is_first).
+
+    ``passages`` has (text_key, line_no, is_first) for each passage that different texts share.
+    """
 
     templates: DataFrame
     lines: DataFrame
+    passages: DataFrame
 
 
-def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
+def drop_template_lines(
+    docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True, with_passages: bool = True
+) -> DataFrame:
     """Every row with the lines of recurring templates cut from ``text``, plus ``n_lines`` and ``n_dropped_lines``.
 
     With ``keep_first``, a template's lines stay in the text with the smallest ``doc_id``, so that a much-copied
     passage isn't lost altogether. Null ids come last, and ties go to the smaller text key. Equal texts count once
     and are treated alike, so repeated rows stay repeated. Lines whose template has no letters always stay.
 
+    ``with_passages`` cuts shared passages too, which leaves little of a near copy but its edits. If near copies are
+    still to be removed, turn it off and call ``drop_shared_passages`` after that.
+
     Null and empty texts stay as they are; a text that loses every line becomes empty. Texts and lines of any length
     are parsed whole. No rows give no rows. Other columns are passed on, but for any named like the two counts.
     """
-    lines = find_boilerplate(docs, tree).lines
+    found = find_boilerplate(docs, tree)
+    lines = found.lines.drop("template_id")
+    return _without_lines(docs, lines.unionByName(found.passages) if with_passages else lines, keep_first)
+
+
+def drop_shared_passages(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
+    """Like ``drop_template_lines``, but cuts only the passages that different texts share word for word."""
+    passages = _parse(on_all_cores(docs), tree).select("doc_id", "text_key", "line_no", "passage_key")
+    return _without_lines(docs, _shared_passages(stored(passages)), keep_first)
+
+
+def _without_lines(docs: DataFrame, lines: DataFrame, keep_first: bool) -> DataFrame:
     unwanted = lines.where("NOT is_first") if keep_first else lines
     by_text = stored(unwanted.groupBy("text_key").agg(F.collect_set("line_no").alias("dropped")))
 
@@ -92,6 +114,7 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Bo
     every_line = _parse(on_all_cores(docs), tree)
     busy = lookup(every_line, _busy_leaves(every_line, tree), ["leaf"], "left_semi")
     lines = stored(busy.withColumn("shape_id", F.xxhash64("shape")))
+    passages = _shared_passages(lines)
     template = F.coalesce("template", "shape")
     lines = lookup(lines, _generalise(lines, tree), ["shape_id"])
     lines = lines.withColumns({"template": template, "template_id": F.xxhash64(template)})
@@ -99,7 +122,7 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Bo
     templates = lines.groupBy("template_id", "template", "n_tokens").agg(
         F.count_distinct("text_key").alias("n_texts"),
         F.count("*").alias("n_lines"),
-        F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first_text"),
+        _first_text(),
     )
     recurring = stored(templates.where(F.col("n_texts") >= _texts_needed(docs, tree)).drop("n_tokens"))
     places = lines.select("template_id", "doc_id", "text_key", "line_no")
@@ -107,9 +130,26 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Bo
     return Boilerplate(
         recurring.drop("first_text"),
         places.selectExpr("template_id", "text_key", "line_no", "text_key = first_text AS is_first"),
+        passages,
     )
 
 
+def _first_text() -> Column:
+    return F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first_text")
+
+
+def _in_different_texts() -> Column:
+    return F.min(F.xxhash64("text_key")) < F.max(F.xxhash64("text_key"))
+
+
+def _shared_passages(lines: DataFrame) -> DataFrame:
+    """(text_key, line_no, is_first) for each of the parsed lines whose passage is also in another text."""
+    passages = lines.where("passage_key IS NOT NULL").select("passage_key", "doc_id", "text_key", "line_no")
+    groups = passages.groupBy("passage_key").agg(_first_text(), _in_different_texts().alias("is_shared"))
+    places = lookup(passages, stored(groups.where("is_shared").drop("is_shared")), ["passage_key"], "inner")
+    return places.selectExpr("text_key", "line_no", "text_key = first_text AS is_first")
+
+
 def _texts_needed(docs: DataFrame, tree: TemplateTree) -> Column:
     """In how many different texts a ``template`` of ``n_tokens`` must be found to recur."""
     n_texts = ids_and_texts(docs).agg(F.count_distinct(F.xxhash64("text"))).first()[0]
@@ -133,7 +173,9 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     counted = with_column_once(shaped, "n_tokens", n_spaces + 1)
     unmasked = F.trim(F.regexp_replace(line, r"\s+", " "))
     own_shape = F.when(F.col("n_tokens") < tree.min_tokens, unmasked).otherwise(F.col("shape"))
-    eligible = counted.withColumn("shape", own_shape).drop("line").where(F.col("shape").rlike(r"\p{L}"))
+    passage_key = F.when(F.col("n_tokens") > tree.passage_tokens, text_key(F.btrim(line, F.lit(" \t\r"))))
+    parsed = counted.withColumns({"shape": own_shape, "passage_key": passage_key})
+    eligible = parsed.drop("line").where(F.col("shape").rlike(r"\p{L}"))
     return eligible.withColumn("leaf", F.xxhash64("n_tokens", F.substring_index("shape", " ", tree.depth)))
 
 
@@ -148,7 +190,8 @@ def _in_clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The leaves with a cluster large enough to recur. Only hashes are shuffled to rule out all the others."""
-    is_large = (F.count("*") >= tree.min_texts) & (F.min(F.xxhash64("text_key")) < F.max(F.xxhash64("text_key")))
+    needed = F.when(F.max("n_tokens") > tree.passage_tokens, 2).otherwise(tree.min_texts)
+    is_large = (F.count("*") >= needed) & _in_different_texts()
     clusters = _in_clusters(lines, tree).groupBy("leaf", "cluster").agg(is_large.alias("is_large"))
     return stored(clusters.where("is_large").select("leaf").distinct())
 
