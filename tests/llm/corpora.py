@@ -1,6 +1,7 @@
 """Small corpora for tests. All texts, hosts and insults here are made up."""
 
 import random
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,12 @@ def prose(seed: int, n_words: int = 60) -> str:
     return " ".join("".join(draw.choices(_SYLLABLES, k=draw.randint(1, 3))) for _ in range(n_words))
 
 
+def bulky_prose(seed: int, n_words: int) -> str:
+    """Very long random words, whose bytes outweigh any hashes of them and don't compress."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(string.ascii_lowercase, k=500)) for _ in range(n_words))
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """(doc_id, text) with nulls, empty and very long texts, repeated rows and ids, and awkward characters."""
     return [

@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
+from tests.measuring import rows_and_shuffled_bytes
 from titlemart.llm import queries
+from titlemart.llm.frames import stored
 from titlemart.llm.line_templates import TemplateTree, drop_template_lines, find_boilerplate
 
 _NAMES = ["ana", "bo", "cyd", "dee", "eli", "fay"]
@@ -130,6 +132,16 @@ def test_a_long_passage_goes_from_its_second_text_on(spark, as_on_a_cluster):
     assert_same_rows(cleaned, [*((*row, 0) for row in rows), (1, own[1], 1)])
 
 
+def test_texts_and_lines_without_boilerplate_are_not_shuffled(spark, as_on_a_cluster):
+    bodies = {doc_id: f"Posted by {corpora.bulky_prose(doc_id, 6)}" for doc_id in range(600)}
+    footer = "\nPosted by the editors of our weekly letter"
+    rows = [(doc_id, body + footer * (doc_id < 10)) for doc_id, body in bodies.items()]
+    docs = stored(corpora.documents(spark, rows).select("doc_id", "text").repartition(8))
+    cleaned, shuffled = rows_and_shuffled_bytes(spark, lambda: drop_template_lines(docs).select("doc_id", "text"))
+    assert_same_rows(cleaned, (bodies | {0: bodies[0] + footer}).items())
+    assert 0 < shuffled < sum(map(len, bodies.values())) / 4
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     rows = [*((doc_id, "the very same line") for doc_id in range(9)), (9, "the very same line\n" * 9)]
     assert_same_rows(_cleaned(spark, rows), [(*row, 0) for row in rows])

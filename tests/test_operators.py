@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
-from titlemart.operators import graph, joins, ordering, quantiles, running, tabular
+from titlemart.operators import graph, joins, key_filter, ordering, quantiles, running, tabular
 from titlemart.operators.clustering import UnsettledClustersError, with_clusters
 from titlemart.operators.itemsets import frequent_sets
+from titlemart.operators.key_filter import KeyFilter
 from titlemart.operators.keyed_table import DELETED, KeyedTable
 from titlemart.operators.neighbours import nearest_neighbours
 from titlemart.operators.sampling import sample_per_group
@@ -50,6 +51,20 @@ def test_lookup_spreads_hot_and_null_keys(spark, skewed):
     assert largest_partition_share(joins.lookup(skewed, table, ["key"])) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_sparse_lookup_equals_a_plain_join_even_with_an_overfull_filter(spark, skewed, how, monkeypatch):
+    monkeypatch.setattr(key_filter, "_MAX_WORDS", 1500)
+    table = spark.range(0, 120_000, 3).selectExpr("nullif(id, 3) AS key", "-id AS found")
+    looked_up = joins.sparse_lookup(skewed, table, ["key"], how)
+    assert Counter(rows_of(looked_up)) == Counter(rows_of(skewed.join(table, "key", how).select(*looked_up.columns)))
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    passed = KeyFilter(spark.range(20_000), ["id"]).mark(spark.range(120_000), ["id"], "passes").where("passes")
+    n_own, n_others = passed.selectExpr("count_if(id < 20000)", "count_if(id >= 20000)").first()
+    assert n_own == 20_000 and n_others < 1000
+
+
 def test_only_a_small_input_in_few_files_is_spread(spark, tmp_path):
     noise = spark.range(40_000).selectExpr("sha2(string(id), 256) AS text")
     noise.coalesce(1).write.parquet(str(tmp_path / "one-file"))

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemart.llm.frames import ids_and_texts, stored, text_key
-from titlemart.operators.joins import lookup
+from titlemart.operators.joins import lookup, sparse_lookup
+from titlemart.operators.key_filter import KeyFilter
 from titlemart.operators.sizing import on_all_cores
 from titlemart.operators.tabular import with_column_once
 
@@ -96,7 +97,7 @@ def _without_lines(docs: DataFrame, lines: DataFrame, keep_first: bool) -> DataF
     by_text = stored(unwanted.groupBy("text_key").agg(F.collect_set("line_no").alias("dropped")))
 
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key("text").alias("text_key"))
-    rows = with_column_once(lookup(rows, by_text, ["text_key"]), "lines", F.split("row.text", "\n"))
+    rows = with_column_once(sparse_lookup(rows, by_text, ["text_key"]), "lines", F.split("row.text", "\n"))
     kept_lines = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])")
     cleaned = (
         F.col("row")
@@ -112,9 +113,12 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Bo
     if tree.min_texts < 2 or tree.n_stripes < 1:
         raise ValueError("A template recurs in two texts at least, and a line has one stripe at least")
     every_line = _parse(on_all_cores(docs), tree)
-    busy = lookup(every_line, _busy_leaves(every_line, tree), ["leaf"], "left_semi")
+    clusters = _busy_clusters(every_line, tree)
+    candidates = _candidates(every_line, clusters, tree)
+    passages = _shared_passages(candidates)
+    busy_leaves = stored(clusters.where("is_large").select("leaf").distinct())
+    busy = lookup(candidates.where("shape IS NOT NULL").drop("passage_key"), busy_leaves, ["leaf"], "left_semi")
     lines = stored(busy.withColumn("shape_id", F.xxhash64("shape")))
-    passages = _shared_passages(lines)
     template = F.coalesce("template", "shape")
     lines = lookup(lines, _generalise(lines, tree), ["shape_id"])
     lines = lines.withColumns({"template": template, "template_id": F.xxhash64(template)})
@@ -138,15 +142,15 @@ def _first_text() -> Column:
     return F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key"))["text_key"].alias("first_text")
 
 
-def _in_different_texts() -> Column:
-    return F.min(F.xxhash64("text_key")) < F.max(F.xxhash64("text_key"))
+def _varies(digest: Column) -> Column:
+    return F.min(digest) < F.max(digest)
 
 
 def _shared_passages(lines: DataFrame) -> DataFrame:
     """(text_key, line_no, is_first) for each of the parsed lines whose passage is also in another text."""
     passages = lines.where("passage_key IS NOT NULL").select("passage_key", "doc_id", "text_key", "line_no")
-    groups = passages.groupBy("passage_key").agg(_first_text(), _in_different_texts().alias("is_shared"))
-    places = lookup(passages, stored(groups.where("is_shared").drop("is_shared")), ["passage_key"], "inner")
+    groups = passages.groupBy("passage_key").agg(_first_text(), _varies(F.xxhash64("text_key")).alias("is_shared"))
+    places = sparse_lookup(passages, stored(groups.where("is_shared").drop("is_shared")), ["passage_key"], "inner")
     return places.selectExpr("text_key", "line_no", "text_key = first_text AS is_first")
 
 
@@ -179,21 +183,46 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return eligible.withColumn("leaf", F.xxhash64("n_tokens", F.substring_index("shape", " ", tree.depth)))
 
 
-def _in_clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line once for every stripe, with the ``cluster`` of its leaf that has this stripe."""
+def _clusters(tree: TemplateTree) -> list[Column]:
+    """For every stripe of a line, the cluster of its leaf that has this stripe."""
     n_rest = f"greatest(n_tokens - {tree.depth}, 0)"
     cuts = [f"int({tree.depth} + {n_rest} * {cut} DIV {tree.n_stripes})" for cut in range(tree.n_stripes + 1)]
     stripes = (f"substring_index(substring_index(shape, ' ', {b}), ' ', {a} - {b})" for a, b in pairwise(cuts))
-    clusters = (F.xxhash64("leaf", F.lit(place), F.expr(stripe)) for place, stripe in enumerate(stripes))
-    return lines.withColumn("cluster", F.explode(F.array(*clusters)))
+    return [F.xxhash64("leaf", F.lit(place), F.expr(stripe)) for place, stripe in enumerate(stripes)]
+
+
+def _in_clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line once for every ``stripe``, with its ``cluster``."""
+    return lines.select("*", F.posexplode(F.array(*_clusters(tree))).alias("stripe", "cluster"))
+
 
+def _busy_clusters(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(leaf, cluster, is_passage, is_large) for the clusters that can matter. Only hashes are shuffled to find them.
 
-def _busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The leaves with a cluster large enough to recur. Only hashes are shuffled to rule out all the others."""
-    needed = F.when(F.max("n_tokens") > tree.passage_tokens, 2).otherwise(tree.min_texts)
-    is_large = (F.count("*") >= needed) & _in_different_texts()
-    clusters = _in_clusters(lines, tree).groupBy("leaf", "cluster").agg(is_large.alias("is_large"))
-    return stored(clusters.where("is_large").select("leaf").distinct())
+    A template can recur only through a large cluster, and a shared passage meets itself in that of its first stripe.
+    Mere copies of one line in one text make neither.
+    """
+    members = _in_clusters(lines.withColumn("origin", F.xxhash64("text_key", "shape")), tree)
+    is_passage = (F.col("n_tokens") > tree.passage_tokens) & (F.col("stripe") == 0)
+    clusters = members.groupBy("leaf", "cluster", is_passage.alias("is_passage")).agg(
+        (F.count("*") >= tree.min_texts).alias("is_large"), _varies(F.col("origin")).alias("is_mixed")
+    )
+    return stored(clusters.where("is_mixed AND (is_large OR is_passage)").drop("is_mixed"))
+
+
+def _candidates(lines: DataFrame, clusters: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines of the busy clusters, picked out without a shuffle. Only those of large ones keep their ``shape``.
+
+    A few other lines come along. They are counted like the rest, and fall short.
+    """
+    large, shared = (KeyFilter(clusters.where(kind), ["cluster"]) for kind in ("is_large", "is_passage"))
+    own_clusters = {f"cluster_{stripe}": cluster for stripe, cluster in enumerate(_clusters(tree))}
+    marked = shared.mark(lines.withColumns(own_clusters), ["cluster_0"], "is_passage")
+    for cluster in own_clusters:
+        marked = large.mark(marked, [cluster], f"{cluster}_is_large")
+    is_large = F.expr(" OR ".join(f"{cluster}_is_large" for cluster in own_clusters))
+    wanted = marked.where(is_large | F.col("is_passage")).withColumn("shape", F.when(is_large, F.col("shape")))
+    return stored(wanted.select(lines.columns))
 
 
 def _generalise(lines: DataFrame, tree: TemplateTree) -> DataFrame:

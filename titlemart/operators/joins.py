@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlemart.operators.key_filter import KeyFilter
 from titlemart.operators.sizing import estimated_bytes, fits_broadcast, measured
 from titlemart.session import shuffle_partitions
 
 _SALT = "_salt"
+_MAY_MATCH = "_may_match"
 
 # Hot keys are looked for in about this much of a table, but in no less than this fraction of it.
 _INSPECTED_BYTES = 2**20
@@ -30,6 +32,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return salted_join(rows, table, on, how, hot_keys(rows, on))
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` for wide rows of which many match nothing. Only those that may match are shuffled.
+
+    A join that keeps the others takes them from a second scan.
+    """
+    table = measured(table)
+    if fits_broadcast(table) or rows.select(*on).dtypes != table.select(*on).dtypes:
+        return lookup(rows, table, on, how)
+    marked = KeyFilter(table, on).mark(rows, on, _MAY_MATCH)
+    joined = lookup(marked.where(F.col(_MAY_MATCH)).drop(_MAY_MATCH), table, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(marked.where(~F.col(_MAY_MATCH)).drop(_MAY_MATCH), allowMissingColumns=True)
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """The ``xxhash64`` of each key that would fill over half a shuffle partition: fewer than two per partition.
 
