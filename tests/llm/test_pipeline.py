@@ -5,6 +5,7 @@ from collections import Counter
 import corpus_pipeline
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
+from tests.measuring import rows_and_shuffled_bytes
 from titlemart.llm import bpe, queries, tables
 from titlemart.llm.frames import stored
 
@@ -54,6 +55,15 @@ def test_near_copies_go_whole_and_other_texts_lose_only_the_shared_passage(spark
     assert_same_rows(docs.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_removing_a_few_copies_does_not_shuffle_the_other_texts(spark, as_on_a_cluster):
+    rows = [(doc_id, corpora.bulky_prose(doc_id, 10), "en", "web", 5009) for doc_id in range(400)]
+    copies = [rows[0], (None, *rows[1][1:]), (400, *rows[2][1:])]
+    docs = stored(corpora.documents(spark, rows + copies, _COLUMNS).repartition(8))
+    unique, shuffled = rows_and_shuffled_bytes(spark, lambda: corpus_pipeline.remove_near_duplicates(spark, docs, ""))
+    assert_same_rows(unique, rows)
+    assert 0 < shuffled < sum(len(row[1]) for row in rows) / 4
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, _folder(spark, tmp_path, [], []))
     assert result.columns == ["doc_id", "n_tokens", "ids"] and result.isEmpty()

@@ -22,7 +22,7 @@ from titlemart.llm.frames import stored, text_key
 from titlemart.llm.prefix_filter import LINK_COLUMNS, PREFIX_COLUMNS, choose_prefixes, link_tile
 from titlemart.llm.shingles import map_shared_shingles
 from titlemart.operators.graph import connected_components
-from titlemart.operators.joins import lookup
+from titlemart.operators.joins import lookup, sparse_lookup
 from titlemart.session import shuffle_partitions
 
 _SHINGLES_PER_SLICE = 2**19
@@ -74,8 +74,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     removed = stored(counted.where("NOT is_first OR count > 1").drop("count"))
 
     rows = docs.select(F.struct("*").alias("row"), "doc_id", text_key("text").alias("text_key")).select("row", key)
-    untouched = lookup(rows, removed.select("key"), ["key"], "left_anti")
-    repeated_firsts = lookup(rows, stored(removed.where("is_first").select("key")), ["key"], "left_semi")
+    untouched = sparse_lookup(rows, removed.select("key"), ["key"], "left_anti")
+    repeated_firsts = sparse_lookup(rows, stored(removed.where("is_first").select("key")), ["key"], "left_semi")
     return untouched.unionByName(repeated_firsts.dropDuplicates(["key"])).select("row.*")
 
 
