@@ -5,6 +5,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -127,6 +128,24 @@ def test_importances_find_a_planted_effect_that_no_line_would(spark):
     assert ranking[0].model_rmse < 0.5 * np.std([row["imdb_rating"] for row in titles])
 
 
+def test_the_forest_gets_every_title_in_tasks_of_bounded_size(spark, monkeypatch):
+    task_sizes, fit = [], RandomForestRegressor.fit
+
+    def recording_fit(forest, examples):
+        task_sizes.extend(size for _, size in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(forest, examples)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording_fit)
+    kinds = [{"runtime_min": 30.0, "imdb_rating": 4.0}, {"runtime_min": 90.0, "imdb_rating": 8.0}]
+    titles = frame(spark, "staged_titles", kinds).coalesce(1)
+    many = titles.withColumn("copy", F.explode(F.expr("sequence(1, 125000)"))).withColumns(
+        {"record_id": F.expr("2 * copy + record_id"), "added_at": F.expr("IF(copy <= 500, DATE '2024-01-01', NULL)")}
+    )
+    ranking = model_plans.rating_importances(many).orderBy("importance_rank").collect()
+    assert sum(task_sizes) == 249_000 and max(task_sizes) <= 100_000
+    assert ranking[0].attribute == "runtime"
+
+
 def test_the_ranked_model_beats_the_mean(spark, supplied_dir):
     ranking = models.rating_drivers(spark, supplied_dir).collect()
     titles = read_rows(supplied_dir, "staged_titles")

@@ -1,6 +1,9 @@
 """Decisions that depend on how large a table is."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from titlemart.sources.scratch import materialize
 
@@ -34,3 +37,15 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     is_underspread = size <= _ROW_GROUP_BYTES and n_tasks > max(1, len(rows.inputFiles()))
     return rows.repartition(n_tasks) if is_underspread else rows
+
+
+def in_bounded_tasks(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal out a stored table anew if a task would get more rows than this. For rows that swell once they are read.
+
+    Spark cuts its tasks by the bytes in files. Dealt rows are put in a fixed order, so that seeded draws repeat.
+    """
+    n_rows, most = rows.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    if not n_rows or most <= rows_per_task:
+        return rows
+    n_tasks = max(math.ceil(n_rows / rows_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks).sortWithinPartitions(F.xxhash64(*rows.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from titlemart.functions.labels import rating_band
 from titlemart.functions.numeric import round_to
-from titlemart.operators.sizing import on_all_cores
+from titlemart.operators.sizing import in_bounded_tasks, on_all_cores
 from titlemart.operators.tabular import require, small_table
 from titlemart.plans.features import attribute_column, encode, with_attributes
 from titlemart.sources.scratch import materialize
@@ -32,6 +32,8 @@ _ROWS_PER_SHUFFLE_GROUP = 10_000
 # A forest keeps every slot of every row, so it gets fewer than a regression, which keeps only those that are set.
 _REGRESSION_LABEL_SLOTS = 1024
 _FOREST_LABEL_SLOTS = 256
+# Even so a row of a few stored bytes takes over a kilobyte in the forest's cache, which is read for every level.
+_FOREST_ROWS_PER_TASK = 100_000
 
 
 def _subset(target: str, unknown: str, test_from: date) -> Column:
@@ -124,7 +126,8 @@ def rating_importances(titles: DataFrame, test_from: date = TEST_FROM, seed: int
     forest = RandomForestRegressor(
         numTrees=16, maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="all", seed=seed
     )
-    model = forest.fit(materialize(encode(training, _RANKED, _FOREST_LABEL_SLOTS).select("features", "label")))
+    examples = materialize(encode(training, _RANKED, _FOREST_LABEL_SLOTS).select("features", "label"))
+    model = forest.fit(in_bounded_tasks(examples, _FOREST_ROWS_PER_TASK))
     variants = _with_each_attribute_shuffled(testing, sizes.get("test") or sizes["train"], seed)
     errors = model.transform(encode(variants, _RANKED, _FOREST_LABEL_SLOTS)).groupBy("shuffled")
     rmse = dict(errors.agg(F.expr("sqrt(avg(pow(label - prediction, 2)))")).collect())
