@@ -1,6 +1,9 @@
 """From raw documents to training tokens: drop toxic ones, cut boilerplate, deduplicate, mix the sources and encode.
 
 Each stage takes the documents that the one before it kept, and all but the last return the same columns.
+
+The stages that hand texts to Python limit the session's Arrow batches to a few megabytes. Their results are computed
+only when they are written, so the limit stays when a stage is called on its own; ``run`` puts the earlier one back.
 """
 
 import argparse
@@ -9,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemart.llm import bpe, jaccard, line_templates, mixing, queries, tables, toxicity
-from titlemart.llm.frames import stored
-from titlemart.session import start_session
+from titlemart.llm.frames import SMALL_BATCHES, stored
+from titlemart.session import settings, start_session
 from titlemart.sources.scratch import scratch_path, scratch_scope
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, value)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are more likely clean than toxic, by the folder's labels. Without toxic labels, all of them.
 
     Null and empty texts score like any text without a telling term. Repeated rows stay or go together.
     """
+    _use_small_batches(spark)
     docs = docs.select(DOCUMENT_COLUMNS)
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, queries.training_labels(spark, sf_dir)))
 
@@ -46,6 +55,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A long passage that the remaining texts still share stays only in the first, and a document left blank goes.
     """
+    _use_small_batches(spark)
     unique = stored(jaccard.drop_near_duplicates(docs.select(DOCUMENT_COLUMNS)))
     return _remaining(line_templates.drop_shared_passages(unique))
 
@@ -60,6 +70,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, ids) for every row. A null or empty text has no tokens."""
+    _use_small_batches(spark)
     return bpe.encode_documents(docs, bpe.read_ranks(queries.tokenizer_file(queries.BYTE_RANKS)))
 
 
@@ -80,7 +91,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = tables.documents(spark, sf_dir)
     for name, stage in STAGES:
         folder = scratch_path(spark, name)
-        with scratch_scope(spark):
+        with scratch_scope(spark), settings(spark, SMALL_BATCHES):
             stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.comparing import assert_same_rows
 from tests.llm import corpora
@@ -64,6 +66,20 @@ def test_removing_a_few_copies_does_not_shuffle_the_other_texts(spark, as_on_a_c
     assert 0 < shuffled < sum(len(row[1]) for row in rows) / 4
 
 
+@pytest.mark.parametrize("name", ["toxicity", "near_duplicates", "bpe_encoding"])
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, large_batches_fail, name):
+    columns = ["id AS doc_id", "repeat(concat('w', id, ' '), 20000) AS text", "'en' AS lang", "'web' AS source"]
+    docs = spark.range(100, 180, numPartitions=1).selectExpr(*columns, "100000L AS n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, _folder(spark, tmp_path, [], []))
+    assert_same_rows(result.select("doc_id"), [(doc_id,) for doc_id in range(100, 180)])
+
+
+def test_a_whole_run_leaves_the_batch_size_as_it_was(spark, tmp_path, monkeypatch, large_batches_fail):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    assert corpus_pipeline.run(spark, _folder(spark, tmp_path, [(1, "one", "en", "web", 3)], [])).count() == 1
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64m"
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, _folder(spark, tmp_path, [], []))
     assert result.columns == ["doc_id", "n_tokens", "ids"] and result.isEmpty()

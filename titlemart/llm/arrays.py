@@ -120,23 +120,33 @@ class TokenMemo:
         self._forget()
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], pa.list_(pa.int32()))
+
+    def _learn(self, words: pa.StringArray) -> list[pa.ListArray]:
+        """Encode and remember new words. Few are Python objects at a time, and the earlier ones aren't copied."""
+        ids = [self._encode(words[run].to_numpy(zero_copy_only=False).tolist()) for run in text_runs(words)]
+        if ids:
+            self._words = pa.chunked_array([*self._words.chunks, words])
+            self._ids = pa.chunked_array([*self._ids.chunks, *ids])
+        return ids
 
     def ids_of(self, vocabulary: pa.StringArray) -> pa.ListArray:
-        """The token ids of each of these different words."""
+        """The token ids of each of these different words. New ones reach the encoder in sorted order."""
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        asked_at = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[asked_at[asked_at >= 0]] = np.flatnonzero(asked_at >= 0)
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._encode(new_words.to_numpy(zero_copy_only=False).tolist())])
-        return self._ids.take(places)
+        asked_at = pc.index_in(self._words, vocabulary)
+        known_at, known = asked_at.drop_null().to_numpy(), self._ids.filter(asked_at.is_valid())
+        new_at = np.delete(np.arange(len(vocabulary)), known_at)
+        new_at = new_at[pc.sort_indices(vocabulary.take(new_at)).to_numpy()]
+        ids = pa.chunked_array([*known.chunks, *self._learn(vocabulary.take(new_at))], known.type)
+        places = np.empty(len(vocabulary), np.int64)
+        places[np.concatenate([known_at, new_at])] = np.arange(len(vocabulary))
+        return ids.combine_chunks().take(places)
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words in order, and how many belong to each text."""
+        # Arrow keeps what splitting the texts has freed, where neither Python nor the encoder can use it.
+        pa.default_memory_pool().release_unused()
         known = self.ids_of(words.vocabulary)
         return known.take(words.ids).flatten().to_numpy(), words.total(known.value_lengths())

@@ -13,6 +13,10 @@ from titlemart.operators.sizing import measured
 from titlemart.session import settings
 from titlemart.sources.scratch import materialize
 
+# A batch on its way to Python is held several times over, all outside the executor's heap, and Spark's own limit is
+# 64 MB. This one lies a little below a chunk of ``arrays``, because a batch ends with the row that passes it.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
