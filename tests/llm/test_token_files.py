@@ -69,6 +69,17 @@ def test_rows_of_unknown_size_are_measured_first(spark, tmp_path):
     assert_same_rows(manifest.select("first_doc_id", "start", "n_tokens"), [(1, 0, 2), (2, 2, 2)])
 
 
+def test_long_texts_reach_the_writer_a_few_megabytes_at_a_time(spark, tmp_path, large_batches_fail):
+    # Equal rows of one partition go to one file, however many cores there are.
+    docs = spark.range(0, 80, numPartitions=1).selectExpr("1L AS doc_id", "repeat('word ', 20000) AS text")
+    write_token_files(docs, str(tmp_path), queries.tokenizer_file(queries.WORD_TOKENIZER), 2, word_by_word=True)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64m"
+
+    ids = _ids_with_end(queries.WORD_TOKENIZER)("word " * 20_000)
+    expected = [(1, place * len(ids) // 4, len(ids) // 4, ids) for place in range(80)]
+    assert_same_rows(read_token_files(spark, str(tmp_path)), expected)
+
+
 def test_no_rows_give_no_files(spark, tmp_path):
     tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER)
     assert write_token_files(corpora.documents(spark, []), str(tmp_path), tokenizer, 2).isEmpty()

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from titlemart.llm import arrays
-from titlemart.llm.frames import from_files, ids_and_texts, source_bytes, stored
+from titlemart.llm.frames import SMALL_BATCHES, from_files, ids_and_texts, source_bytes, stored
 from titlemart.llm.packed_file import PackedReader, PackedWriter, bits_for
 from titlemart.operators import running
+from titlemart.session import settings
 
 _FILE_COLUMNS = "part bigint, file string, n_documents bigint, n_tokens bigint, first_doc_id bigint, last_doc_id bigint"
 _WORDS_PER_CALL = 256
@@ -64,7 +65,8 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), "tie"]
     keyed = docs.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     in_order = keyed.repartitionByRange(n_files, *order, "origin").sortWithinPartitions(*order)
-    files = stored(in_order.select("doc_id", "text").mapInArrow(write, _FILE_COLUMNS))
+    with settings(spark, SMALL_BATCHES):
+        files = stored(in_order.select("doc_id", "text").mapInArrow(write, _FILE_COLUMNS))
     manifest = running.order_groups(files, [], ["part"], hot=[]).before(start=running.total("n_tokens")).rows()
     manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
